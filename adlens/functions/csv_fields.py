@@ -1,41 +1,54 @@
-"""Strict splitting and typing of one CSV line.
+"""Strict splitting, checking and typing of one CSV line.
 
 Spark's CSV reader repairs what it can: it accepts stray quotes, ``1e3``, ``NaN`` or ``2025-2-1``, and does not
 say which field of a line was wrong. An audited load must refuse such lines and name the field.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
 
-# The only accepted spelling of each type. The cast then rejects impossible days and numbers beyond 64 bits.
+# The only accepted spelling of each type. A cast must still rule out impossible days and numbers over 64 bits.
 _SPELLINGS = {
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "bigint": r"-?[0-9]++",
-    "double": r"-?[0-9]++(?:\.[0-9]++)?",
+    "double": r"-?[0-9]++(?:\.[0-9]++)?+",
 }
 
+# Spellings that need no unquoting, and whole numbers too short to overflow.
+_PLAIN_SPELLINGS = {**_SPELLINGS, "bigint": r"-?[0-9]{1,18}+", "string": r'[^",]++'}
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes. Null if the line misuses quotes."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), quoted_fields)
 
-
-def field_text(field: str) -> str:
-    """The text that a field from ``split_fields`` stands for, null if it is empty."""
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+def split_fields(line: str) -> str:
+    """The line's fields without their outer quotes. Null if the line misuses quotes."""
+    well_quoted = rf'\A(?:(?:"{_INSIDE_QUOTES}"|{_BARE}),)++\z'
+    field = rf'"?+((?<="){_INSIDE_QUOTES}|{_BARE})"?+,'
     return f"""
-        CASE WHEN {field} IN ('', '""') THEN NULL
-             WHEN startswith({field}, '"') THEN {unquoted}
-             ELSE {field} END"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {line} || ',' RLIKE r'{well_quoted}' THEN regexp_extract_all({line} || ',', r'{field}') END"""
+
+
+def plainly_fits(line: str, required: Iterable[str], optional: Iterable[str]) -> str:
+    """A quick test that passes nearly all good lines and no bad one. Only the first field may be a date."""
+    fields = [_PLAIN_SPELLINGS[sql_type] for sql_type in required]
+    fields += [f"(?:{_PLAIN_SPELLINGS[sql_type]})?+" for sql_type in optional]
+    return rf"({line} RLIKE r'\A{','.join(fields)}\z' AND try_cast(left({line}, 10) AS date) IS NOT NULL)"
+
+
+def first_misfit(fields: str, sql_types: str) -> str:
+    """The position, from 1, of the first non-empty field that does not fit its type. 0 if all do."""
+    rules = " ".join(
+        rf"WHEN '{name}' THEN field RLIKE r'\A{spelling}\z' AND try_cast(field AS {name}) IS NOT NULL"
+        for name, spelling in _SPELLINGS.items()
+    )
+    fits = f"(field, sql_type) -> field = '' OR CASE sql_type {rules} ELSE true END"
+    return f"int(array_position(zip_with({fields}, {sql_types}, {fits}), false))"
 
 
-def typed_value(text: str, sql_type: str) -> str:
-    """``text`` as a value of the type, null if it is not spelled as one."""
+def typed_value(field: str, sql_type: str) -> str:
+    """The value of a field that fits its type, null if it is empty."""
     if sql_type == "string":
-        return text
-    return rf"if({text} RLIKE r'\A{_SPELLINGS[sql_type]}\z', try_cast({text} AS {sql_type}), NULL)"
+        return f"""replace(nullif({field}, ''), '""', '"')"""
+    return f"cast(nullif({field}, '') AS {sql_type})"

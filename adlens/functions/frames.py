@@ -15,6 +15,11 @@ def aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
 
 
+def each(name: str, values: Iterable[int]) -> str:
+    """A select expression that repeats every row once for each of a few whole numbers, as column ``name``."""
+    return f"explode(array({', '.join(f'{value:d}' for value in dict.fromkeys(values))})) AS {name}"
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

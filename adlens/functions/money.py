@@ -1,10 +1,10 @@
 """Exact arithmetic on decimal amounts that are stored as doubles.
 
-Summing doubles depends on the order of the rows, so ties and thresholds would change from run to run: 0.10 +
-0.20 is not 0.30. Amounts are therefore scaled to whole millionths ("micros") first. Doubles add whole numbers
-exactly up to 2**53, which is nine billion currency units per group, and beyond that they lose the sixteenth
-digit instead of overflowing. Dividing two such sums rounds once, so equal fractions give equal doubles.
-Unlike wide decimals, all of this stays in primitive generated code.
+A sum of doubles depends on the order of the rows, and 0.10 + 0.20 is not 0.30, so ties and thresholds would
+change from run to run. Amounts are therefore scaled to whole millionths ("micros") first. Doubles add whole
+numbers exactly up to 2**53, which is nine billion currency units per group, and beyond that they lose the
+sixteenth digit instead of overflowing. The quotient of two such sums is rounded once, so equal fractions give
+equal doubles. Unlike wide decimals, all of this stays in primitive generated code.
 """
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from adlens.functions.frames import literal_rows, stack
 from adlens.functions.metrics import relative_change, summarize, sums, total_delivery
-from adlens.operators.halo import BRAND_SEARCH_ROWS, carried_over
+from adlens.operators.halo import carried_over
+from adlens.platforms import BRAND_SEARCH_ROWS
 from adlens.schemas import CAMPAIGN
 from adlens.session import materialize
 

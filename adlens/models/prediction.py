@@ -51,16 +51,16 @@ def conversion_prediction(fact: DataFrame, holdout_days: int = 14) -> DataFrame:
         campaign_won=("sum", "won"),
     )
     own = f"OVER (PARTITION BY {', '.join(AD_GROUP)})"
-    held_out = evidence.selectExpr("*", f"sum(tried) {own} AS own_tried", f"sum(won) {own} AS own_won").where(
-        "date IS NOT NULL"
-    )
+    held_out = evidence.selectExpr(
+        "*", "dayofweek(date) AS weekday", f"sum(tried) {own} AS own_tried", f"sum(won) {own} AS own_won"
+    ).where("date IS NOT NULL")
 
     def drawn_towards(prior: str, strength: int, level: str) -> str:
         return f"{prior} * ({level}_won + {strength}) / ({level}_tried * {prior} + {strength})"
 
     return (
-        # The broadcast side has one row per platform and date.
-        held_out.join(F.broadcast(_platform_rates(days, known)), ["platform", "date"])
+        # The broadcast side has one row per platform and weekday.
+        held_out.join(F.broadcast(_platform_rates(days, known)), ["platform", "weekday"])
         .selectExpr("*", f"{drawn_towards('prior_rate', _CAMPAIGN_PRIOR, 'campaign')} AS campaign_rate")
         .selectExpr(
             *(*GRAIN, "clicks", "conversions"),
@@ -127,15 +127,18 @@ def _last_date(rows: DataFrame) -> str:
 
 
 def _platform_rates(days: DataFrame, known: str) -> DataFrame:
-    """For each platform and date, what the known days say about the platform and about that weekday."""
+    """For each platform and weekday, what the known days say about the platform and about the weekday."""
 
     def rate(scope: str) -> str:
         return f"try_divide(sum(won) OVER ({scope}), sum(tried) OVER ({scope}))"
 
-    rates = days.selectExpr(
-        "platform", "date", f"if({known}, clicks, 0) AS tried", f"if({known}, conversions, 0) AS won"
+    rates = aggregate(
+        days,
+        ["platform", "dayofweek(date) AS weekday"],
+        f"sum(if({known}, clicks, 0)) AS tried",
+        f"sum(if({known}, conversions, 0)) AS won",
     ).selectExpr("*", f"{rate('PARTITION BY platform')} AS own_rate", f"{rate('')} AS overall_rate")
-    weekday = "OVER (PARTITION BY dayofweek(date))"
+    weekday = "OVER (PARTITION BY weekday)"
     observed = f"greatest(sum(won) {weekday}, 0) + {_WEEKDAY_PRIOR}"
     expected = f"greatest(sum(tried * own_rate) {weekday}, 0) + {_WEEKDAY_PRIOR}"
     return rates.selectExpr(

@@ -1,5 +1,6 @@
 """Least-squares fits, each from a single pass of sufficient statistics."""
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -8,9 +9,8 @@ from pyspark.sql import DataFrame
 from adlens.functions.frames import aggregate, literal_rows
 from adlens.functions.metrics import summarize
 from adlens.functions.statistics import intercept, pearson, slope
-from adlens.operators.halo import TIKTOK_ROWS
-from adlens.operators.search import GOOGLE_ROWS
 from adlens.operators.video import SOCIAL_SIGNALS
+from adlens.platforms import FACEBOOK_ROWS, GOOGLE_ROWS, TIKTOK_ROWS
 from adlens.schemas import CAMPAIGN
 
 # Relative to its natural scale, a deviation or an eigenvalue below this is floating-point error around zero.
@@ -44,25 +44,19 @@ def quality_score_cpa_model(fact: DataFrame) -> DataFrame:
     The 'pooled' model compares all rows, so it also credits the score with whatever else good campaigns do well.
     'within_campaign' compares each campaign only with itself, which is nearer to what raising a score brings.
     """
-    rows = fact.where(f"{GOOGLE_ROWS} AND quality_score IS NOT NULL AND spend > 0 AND conversions > 0")
-    moments = {"n": "1L", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
-    campaigns = aggregate(
-        rows.selectExpr("campaign_id", "double(quality_score) AS x", "ln(cpa) AS y"),
-        ["campaign_id"],
-        *(f"sum({value}) AS {name}" for name, value in moments.items()),
-        "min(x) AS lowest",
-        "max(x) AS highest",
-    )
-    pooled = """
-        if(min(lowest) < max(highest),
-           try_divide(sum(xy) - sum(x) * sum(y) / sum(n), sum(xx) - sum(x) * sum(x) / sum(n)), NULL)"""
-    within = """
-        try_divide(sum(xy - x * y / n) FILTER (WHERE lowest < highest),
-                   sum(xx - x * x / n) FILTER (WHERE lowest < highest))"""
-    fits = campaigns.selectExpr("zeroifnull(sum(n)) AS n", f"{pooled} AS pooled", f"{within} AS within_campaign")
-    return fits.selectExpr(
-        "stack(2, 'pooled', n, pooled, 'within_campaign', n, within_campaign) AS (model, observations, slope)"
-    ).selectExpr("*", "expm1(slope) AS cpa_change_per_point")
+    fits = _log_cpa_slopes(fact.where(GOOGLE_ROWS), "quality_score", "within_campaign", ["campaign_id"])
+    return fits.selectExpr("*", "expm1(slope) AS cpa_change_per_point")
+
+
+def frequency_cpa_model(fact: DataFrame) -> DataFrame:
+    """The change in Facebook's CPA when people see an ad once more, from the slope of log CPA on frequency.
+
+    Retargeting is both frequent and cheap, so the 'pooled' model can hide fatigue or even reverse it.
+    'within_ad_set' compares each audience only with itself.
+    """
+    ad_set = ["campaign_id", "ad_group_id"]
+    fits = _log_cpa_slopes(fact.where(FACEBOOK_ROWS), "frequency", "within_ad_set", ad_set)
+    return fits.selectExpr("*", "expm1(slope) AS cpa_change_per_exposure")
 
 
 def social_signal_regression(fact: DataFrame) -> DataFrame:
@@ -88,6 +82,29 @@ def social_signal_regression(fact: DataFrame) -> DataFrame:
     )
 
 
+def _log_cpa_slopes(fact: DataFrame, cause: str, within_name: str, group: Sequence[str]) -> DataFrame:
+    """The slope of log CPA on a column: 'pooled' with one intercept, and with an intercept per group."""
+    rows = fact.where(f"{cause} IS NOT NULL AND spend > 0 AND conversions > 0")
+    moments = {"n": "1L", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
+    groups = aggregate(
+        rows.selectExpr(*group, f"double({cause}) AS x", "ln(cpa) AS y"),
+        group,
+        *(f"sum({value}) AS {name}" for name, value in moments.items()),
+        "min(x) AS lowest",
+        "max(x) AS highest",
+    )
+    pooled = """
+        if(min(lowest) < max(highest),
+           try_divide(sum(xy) - sum(x) * sum(y) / sum(n), sum(xx) - sum(x) * sum(x) / sum(n)), NULL)"""
+    within = """
+        try_divide(sum(xy - x * y / n) FILTER (WHERE lowest < highest),
+                   sum(xx - x * x / n) FILTER (WHERE lowest < highest))"""
+    fits = groups.selectExpr("zeroifnull(sum(n)) AS n", f"{pooled} AS pooled", f"{within} AS separate")
+    return fits.selectExpr(
+        f"stack(2, 'pooled', n, pooled, '{within_name}', n, separate) AS (model, observations, slope)"
+    )
+
+
 def _solve_normal_equations(means: np.ndarray, upper_triangle: np.ndarray) -> list[tuple[float, ...]] | None:
     """Per feature: coefficient, standardized coefficient, intercept and R². The response is the last variable."""
     covariance = np.zeros((len(means), len(means)))

@@ -6,6 +6,7 @@ from adlens.distributed.ordering import with_running_totals
 from adlens.functions.frames import aggregate, with_constants
 from adlens.functions.metrics import summarize, sums
 from adlens.functions.money import micros
+from adlens.functions.statistics import without_noise
 from adlens.operators.quadrants import quadrant_totals
 from adlens.schemas import CAMPAIGN
 from adlens.session import materialize
@@ -70,6 +71,28 @@ def project_scenarios(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
 
 
+def reallocation_break_even(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """How much each proposed move depends on its guess of the target's CPA degradation.
+
+    ``best_case_gain`` is the change in conversions if the target's CPA holds, and ``break_even_degradation`` the
+    rise in that CPA at which the gain is gone. The move ``pays`` if the scenario assumes less.
+    """
+    moves = scenario_sides(quadrant_totals(fact), scenarios).selectExpr(
+        "*",
+        "source_conversions * fraction AS lost_conversions",
+        "target_conversions * try_divide(source_micros * fraction, target_micros) AS won_conversions",
+    )
+    return moves.selectExpr(
+        "scenario",
+        "source_micros * fraction / 1e6 AS moved_spend",
+        "lost_conversions",
+        "won_conversions - lost_conversions AS best_case_gain",
+        "try_divide(best_case_gain, target_conversions + lost_conversions) AS break_even_degradation",
+        "cpa_degradation AS assumed_degradation",
+        f"{without_noise('break_even_degradation - cpa_degradation')} > 0 AS pays",
+    )
+
+
 def scenario_sides(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Each scenario with the present ``_micros`` and ``_conversions`` of its source, its target and the total.
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from adlens.distributed.groups import with_group_totals
+from adlens.functions.csv_fields import split_fields, typed_value
 from adlens.functions.frames import aggregate
-from adlens.schemas import CORE
+from adlens.platforms import PLATFORMS
 from adlens.session import materialize
 from adlens.sources import exports
 
+# One count for each required field, in file order.
 _NULL_COUNTS = (
     "null_dates",
     "null_campaign_ids",
@@ -28,14 +30,15 @@ def export_load_audit(files: DataFrame) -> DataFrame:
     SHA-256, so only digests are shuffled.
     """
     files = exports.with_status(files)
-    loads = "status = 'accepted' AND reason IS NULL"
+    loads = f"status = 'accepted' AND {exports.line_fault()} IS NULL"
+    line_date = typed_value(f"get({split_fields('line')}, 0)", "date")
     line_counts = aggregate(
-        exports.parse_lines(exports.data_lines(files.select("file_id", "platform", "status", "content"))),
+        exports.data_lines(files).selectExpr("file_id", f"if({loads}, {line_date}, NULL) AS date"),
         ["file_id"],
         "count(*) AS data_lines",
-        f"count_if({loads}) AS good_lines",
-        f"min(if({loads}, date, NULL)) AS first_date",
-        f"max(if({loads}, date, NULL)) AS last_date",
+        "count(date) AS good_lines",
+        "min(date) AS first_date",
+        "max(date) AS last_date",
     )
     digest = "sha2(coalesce(content, ''), 256) || platform AS digest"
     deliveries = with_group_totals(
@@ -59,10 +62,13 @@ def check_export_nulls(files: DataFrame) -> DataFrame:
 
     Staging refuses such lines, so the raw exports are the only place where they can be counted.
     """
-    lines = exports.with_field_texts(exports.accepted_lines(files).select("platform", "line"))
+    width = exports.per_platform({platform.name: len(platform.layout) for platform in PLATFORMS})
+    lines = exports.accepted_lines(files).selectExpr(
+        "platform", f"{split_fields('line')} AS fields", f"array_size(fields) = {width} AS complete"
+    )
     empties = (
-        f"count_if(complete AND {column}_text IS NULL) AS {name}"
-        for column, name in zip(CORE, _NULL_COUNTS, strict=True)
+        f"count_if(complete AND get(fields, {position}) = '') AS {name}"
+        for position, name in enumerate(_NULL_COUNTS)
     )
     counts = aggregate(lines, ["platform"], "count_if(complete) AS checked_lines", *empties)
     return counts.where("checked_lines > 0")

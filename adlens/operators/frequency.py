@@ -6,8 +6,7 @@ from adlens.functions.dates import WEEK_START, in_previous_period
 from adlens.functions.frames import aggregate
 from adlens.functions.metrics import relative_change, summarize
 from adlens.functions.money import micros
-
-FACEBOOK_ROWS = "platform = 'facebook'"
+from adlens.platforms import FACEBOOK_ROWS
 
 
 def frequency_fatigue(fact: DataFrame, start: float = 1.15, width: float = 0.05) -> DataFrame:

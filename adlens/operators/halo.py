@@ -9,14 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.frames import aggregate, literal_rows, stack
+from adlens.functions.frames import aggregate, each, literal_rows, stack
 from adlens.functions.metrics import summarize
 from adlens.functions.money import exact_sum, micros
 from adlens.functions.statistics import intercept, pearson, slope, without_noise
-
-TIKTOK_ROWS = "platform = 'tiktok'"
-# Google's brand search campaigns go by this exact name.
-BRAND_SEARCH_ROWS = "platform = 'google' AND campaign_name = 'Search_Brand_Terms'"
+from adlens.platforms import BRAND_SEARCH_ROWS, TIKTOK_ROWS
 
 
 def daily_series(fact: DataFrame, stimulus: str = TIKTOK_ROWS, response: str = BRAND_SEARCH_ROWS) -> DataFrame:
@@ -24,13 +21,16 @@ def daily_series(fact: DataFrame, stimulus: str = TIKTOK_ROWS, response: str = B
 
     The total of a side without rows is null.
     """
+    sides = fact.where(f"({stimulus}) OR ({response})").selectExpr(
+        "date", f"if({stimulus}, spend, NULL) AS spend", f"if({response}, conversions, NULL) AS conversions"
+    )
     return aggregate(
-        fact.where(f"({stimulus}) OR ({response})"),
+        sides,
         ["date"],
-        f"count_if({stimulus}) AS tt_rows",
-        f"{exact_sum(f'if({stimulus}, spend, NULL)')} AS tt_spend",
-        f"count_if({response}) AS g_brand_rows",
-        f"sum(if({response}, conversions, NULL)) AS g_brand_conv",
+        "count(spend) AS tt_rows",
+        f"{exact_sum('spend')} AS tt_spend",
+        "count(conversions) AS g_brand_rows",
+        "sum(conversions) AS g_brand_conv",
     )
 
 
@@ -48,7 +48,7 @@ def halo_correlation(
 ) -> DataFrame:
     """For each lag, Pearson's r between a day's stimulus spend and the response that many days later."""
     # Each date offers its spend to itself and its conversions to the date one lag earlier.
-    offers = daily_series(fact, stimulus, response).selectExpr("*", _each("lag_days", lags)).selectExpr(
+    offers = daily_series(fact, stimulus, response).selectExpr("*", each("lag_days", lags)).selectExpr(
         "lag_days",
         "stack(2, date, tt_spend, NULL, date - lag_days, NULL, g_brand_conv) AS (date, spend, conversions)",
     )
@@ -72,7 +72,7 @@ def halo_by_campaign(
     spend = summarize(fact.where(stimulus), ["campaign_id", "date"]).select("campaign_id", "date", "spend")
     responses = (
         aggregate(fact.where(response), ["date"], "sum(conversions) AS conversions")
-        .selectExpr("*", _each("lag_days", lags))
+        .selectExpr("*", each("lag_days", lags))
         .selectExpr("date - lag_days AS date", "lag_days", "conversions")
     )
     # Campaigns are brought together before the join multiplies their days by the lags. The broadcast side has
@@ -100,7 +100,7 @@ def carried_over(daily_spend: DataFrame, by: Sequence[str], decay_pcts: Sequence
         aggregate(calendar, array(0D), (stocks, day) ->
             array_append(stocks, coalesce(spent[day], 0) + element_at(stocks, -1) * decay_pct / 100))"""
     return (
-        series.selectExpr("*", _each("decay_pct", decay_pcts))
+        series.selectExpr("*", each("decay_pct", decay_pcts))
         .selectExpr(*by, "decay_pct", "calendar[0] AS first_date", f"{stocks} AS stocks")
         .selectExpr("* EXCEPT (stocks)", "posexplode(stocks) AS (day, stock)")
         .where("day > 0")
@@ -133,10 +133,6 @@ def halo_carryover_fit(
     return fits.selectExpr("*", f"r IS NOT NULL AND {standing} = 1 AS is_best")
 
 
-def _each(name: str, values: Sequence[int]) -> str:
-    return f"explode(array({', '.join(f'{value:d}' for value in dict.fromkeys(values))})) AS {name}"
-
-
 def _with_every(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
     """Add an otherwise null row for each value, so that one without any pairs is still reported."""
     return stack([rows, literal_rows(rows.sparkSession, [(value,) for value in values], f"{name} int")])

@@ -29,11 +29,13 @@ def column_profile(staging: Staging) -> DataFrame:
     Values are counted within each task first, so a very common one costs a single shuffled row per task.
     """
     tables = by_platform(staging)
+    columns = [(platform.name, column) for platform, _ in tables for column in _numeric_columns(platform)]
+    cells = stack(_numeric_cells(platform, staged, columns) for platform, staged in tables)
     profiles = aggregate(
-        stack(_numeric_cells(*table) for table in tables),
-        ["platform", "column_name"],
+        cells,
+        ["column_id"],
         "count(*) AS row_count",
-        "count_if(value IS NULL) AS null_count",
+        "count(*) - count(value) AS null_count",
         "count_if(value = 0) AS zero_count",
         "count(DISTINCT value, exact_value) AS distinct_count",
         "min(value) AS min_value",
@@ -41,22 +43,23 @@ def column_profile(staging: Staging) -> DataFrame:
         "avg(value) AS mean_value",
         "stddev_samp(value) AS std_dev",
     )
-    expected = [(platform.name, column) for platform, _ in tables for column in _numeric_columns(platform)]
-    columns = literal_rows(profiles.sparkSession, expected, "platform string, column_name string")
-    counts = ["row_count", "null_count", "zero_count", "distinct_count"]
-    return columns.join(profiles, ["platform", "column_name"], "left").fillna(0, counts)
+    names = literal_rows(
+        cells.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        "column_id int, platform string, column_name string",
+    )
+    report = names.join(profiles, "column_id", "left").drop("column_id")
+    return report.fillna(0, ["row_count", "null_count", "zero_count", "distinct_count"])
 
 
 def _numeric_columns(platform: Platform) -> dict[str, str]:
     return {column: kind for column, kind in platform.layout.items() if kind in ("bigint", "double")}
 
 
-def _numeric_cells(platform: Platform, staged: DataFrame) -> DataFrame:
+def _numeric_cells(platform: Platform, staged: DataFrame, numbering: list[tuple[str, str]]) -> DataFrame:
     """A row per numeric cell. ``exact_value`` tells apart whole numbers that are too large for a double."""
-    columns = _numeric_columns(platform)
-    cells = ", ".join(
-        f"'{column}', double({column}), {column if kind == 'bigint' else '0L'}" for column, kind in columns.items()
-    )
-    return staged.selectExpr(
-        f"'{platform.name}' AS platform", f"stack({len(columns)}, {cells}) AS (column_name, value, exact_value)"
-    )
+    cells = [
+        f"{numbering.index((platform.name, column))}, double({column}), {column if kind == 'bigint' else '0L'}"
+        for column, kind in _numeric_columns(platform).items()
+    ]
+    return staged.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_id, value, exact_value)")

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from adlens.functions.frames import aggregate, with_overall
+from adlens.distributed.ordering import with_running_totals
+from adlens.functions.frames import with_overall
 from adlens.functions.metrics import relative_change, summarize, sums
+from adlens.platforms import GOOGLE_ROWS
 from adlens.schemas import DELIVERY
 
-GOOGLE_ROWS = "platform = 'google'"
-
 
 def google_quality_score(fact: DataFrame) -> DataFrame:
     """Cost and efficiency at each quality score, ascending. Rows without a score form the first group."""
@@ -43,17 +43,30 @@ def quality_score_leverage(fact: DataFrame) -> DataFrame:
 
 def impression_share_headroom(fact: DataFrame) -> DataFrame:
     """The conversions that each campaign would add by appearing in every auction, at its present rate."""
-    campaigns = aggregate(
-        fact.where(GOOGLE_ROWS),
-        ["campaign_id"],
-        "avg(search_impression_share) AS avg_share",
-        *sums("conversions"),
-    )
-    headroom = campaigns.selectExpr(
-        "campaign_id",
-        "avg_share",
-        "1 - avg_share AS lost_share",
-        "conversions",
-        "try_divide(conversions * (1 - avg_share), avg_share) AS extra_conversions",
+    headroom = _headroom(fact).selectExpr(
+        "campaign_id", "avg_share", "1 - avg_share AS lost_share", "conversions", "extra_conversions"
     )
     return with_overall(headroom, "sum(extra_conversions) AS total_extra_conversions")
+
+
+def headroom_priorities(fact: DataFrame) -> DataFrame:
+    """The order in which to buy lost impression share: cheapest conversions first, with the budget needed so far.
+
+    Extra conversions are priced at the campaign's present CPA, so the costs are lower bounds.
+    """
+    openings = _headroom(fact).where("extra_conversions > 0 AND cpa > 0")
+    priced = openings.selectExpr(
+        "campaign_id", "avg_share", "cpa", "extra_conversions", "extra_conversions * cpa AS extra_spend"
+    )
+    return with_running_totals(
+        priced,
+        ["cpa", "campaign_id"],
+        priority="1",
+        cum_extra_conversions="extra_conversions",
+        cum_extra_spend="extra_spend",
+    )
+
+
+def _headroom(fact: DataFrame) -> DataFrame:
+    campaigns = summarize(fact.where(GOOGLE_ROWS), ["campaign_id"], "avg(search_impression_share) AS avg_share")
+    return campaigns.selectExpr("*", "try_divide(conversions * (1 - avg_share), avg_share) AS extra_conversions")

@@ -6,10 +6,10 @@ The funnels are per campaign name, since a name stands for a creative concept ac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.frames import aggregate, with_constants
+from adlens.functions.frames import with_constants
 from adlens.functions.metrics import summarize
 from adlens.functions.statistics import pearson, without_noise
-from adlens.operators.halo import TIKTOK_ROWS
+from adlens.platforms import TIKTOK_ROWS
 from adlens.session import materialize
 
 # The percentages of a video's length at which TikTok counts the remaining viewers.

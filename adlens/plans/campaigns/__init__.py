@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import campaigns, families, quadrants, rankings, sketches
+from adlens.operators import campaigns, families, flights, quadrants, rankings, sketches
 from adlens.sources.tables import InputTables
 from adlens.warehouse import Warehouse, publishing
 
@@ -33,6 +33,11 @@ def campaign_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_name_history(InputTables(spark, data_dir).fact())
 
 
+def campaign_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's flights: the stretches in which it spent without pausing for three days."""
+    return flights.campaign_flights(InputTables(spark, data_dir).fact())
+
+
 def campaign_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns grouped by shared names across platforms and renames, to report an initiative whole."""
     return families.campaign_families(InputTables(spark, data_dir).fact())

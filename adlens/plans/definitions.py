@@ -16,7 +16,9 @@ _RELATIONS = (
     "good_lines",
     "standing_restatements",
     "campaign_quadrants",
+    "scenario_segments",
     "halo_days",
+    "flights",
 )
 
 

@@ -42,6 +42,11 @@ def quality_score_leverage(spark: SparkSession, data_dir: str, warehouse_dir: st
     return publishing.publish_quality_score_leverage(Warehouse(spark, warehouse_dir), fact)
 
 
+def quality_score_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which Google campaigns sit at each quality score, and what they spend and win there."""
+    return search.quality_score_campaigns(InputTables(spark, data_dir).fact(GOOGLE))
+
+
 def target_cpa_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each campaign would save if it bought its conversions at a target CPA."""
     inputs = InputTables(spark, data_dir)
@@ -58,6 +63,11 @@ def impression_share_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.impression_share_headroom(InputTables(spark, data_dir).fact(GOOGLE))
 
 
+def headroom_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where lost impression share is cheapest to buy, and what budget each step down that list takes."""
+    return search.headroom_priorities(InputTables(spark, data_dir).fact(GOOGLE))
+
+
 def video_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each TikTok campaign's completion and conversions per view against those of the most viewed."""
     return video.video_retention(InputTables(spark, data_dir).fact(TIKTOK))
@@ -97,3 +107,9 @@ def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend, conversions and blended CPA that each proposed budget move would lead to."""
     inputs = InputTables(spark, data_dir)
     return budget.budget_reallocation(inputs.fact(), inputs.budget_scenarios())
+
+
+def reallocation_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the target's CPA may rise before each proposed budget move stops paying."""
+    inputs = InputTables(spark, data_dir)
+    return budget.reallocation_break_even(inputs.fact(), inputs.budget_scenarios())

@@ -1,27 +1,11 @@
-WITH assigned AS (
-    SELECT scenario, micros, conversions,
-           MAP {'platform': platform, 'campaign_id': campaign_id, 'quadrant': quadrant} AS attribute,
-           CASE WHEN attribute[target_level] = target_value THEN 'target'
-                WHEN attribute[source_level] = source_value THEN 'source'
-                ELSE 'others' END AS segment
-    FROM (SELECT *, unnest((SELECT list(campaign) FROM campaign_quadrants campaign), recursive := true)
-          FROM budget_scenarios)
-),
-segments AS (
-    SELECT scenario, segment, coalesce(fraction, 0) AS moved, coalesce(cpa_degradation, 0) AS degradation,
-           coalesce(sum(micros), 0) / 1e6 AS spend, coalesce(sum(conversions), 0)::BIGINT AS conversions
-    FROM (SELECT *, unnest(['source', 'target', 'others']) AS segment FROM budget_scenarios)
-    LEFT JOIN assigned USING (scenario, segment)
-    GROUP BY ALL
-),
-projected AS (
+WITH projected AS (
     SELECT scenario, segment, spend, conversions,
            spend + CASE segment WHEN 'source' THEN -moved WHEN 'target' THEN moved ELSE 0 END
                    * sum(spend) FILTER (segment = 'source') OVER (PARTITION BY scenario) AS new_spend,
            CASE segment WHEN 'source' THEN conversions * (1 - moved)
                         WHEN 'target' THEN new_spend / nullif(spend / nullif(conversions, 0) * (1 + degradation), 0)
                         ELSE conversions END AS new_conversions
-    FROM segments
+    FROM scenario_segments
 )
 SELECT *, new_conversions - conversions AS conversion_change, new_spend / nullif(new_conversions, 0) AS new_cpa
 FROM (

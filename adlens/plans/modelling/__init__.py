@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.models import attribution, day_effects, prediction, regressions, segments
+from adlens.models import attribution, day_effects, growth, prediction, regressions, segments
 from adlens.operators import budget, halo
-from adlens.platforms import GOOGLE, TIKTOK
+from adlens.platforms import FACEBOOK, GOOGLE, TIKTOK
 from adlens.sources.tables import InputTables
 
 
@@ -18,6 +18,11 @@ def quality_score_cpa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressions.quality_score_cpa_model(InputTables(spark, data_dir).fact(GOOGLE))
 
 
+def frequency_cpa_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much one more exposure per person changes Facebook's CPA, across ad sets and within them."""
+    return regressions.frequency_cpa_model(InputTables(spark, data_dir).fact(FACEBOOK))
+
+
 def social_signal_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which TikTok signals still predict conversions once cost and the other signals are held equal."""
     return regressions.social_signal_regression(InputTables(spark, data_dir).fact(TIKTOK))
@@ -48,6 +53,11 @@ def optimal_budget_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.optimal_budget_split(InputTables(spark, data_dir).fact())
 
 
+def scale_up_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What 10% to 100% more budget for the 'Scale' campaigns would do to conversions and blended CPA."""
+    return growth.scale_up_projection(InputTables(spark, data_dir).fact())
+
+
 def campaign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four learned groups of campaigns with similar click rate, click cost and conversion rate."""
     return segments.campaign_segments(InputTables(spark, data_dir).fact())

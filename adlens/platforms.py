@@ -74,3 +74,9 @@ TIKTOK = Platform(
 
 PLATFORMS = (FACEBOOK, GOOGLE, TIKTOK)
 PLATFORM_NAMES = tuple(platform.name for platform in PLATFORMS)
+
+# Conditions that select a channel's fact rows. Google's brand search campaigns go by one exact name.
+FACEBOOK_ROWS = "platform = 'facebook'"
+GOOGLE_ROWS = "platform = 'google'"
+TIKTOK_ROWS = "platform = 'tiktok'"
+BRAND_SEARCH_ROWS = f"{GOOGLE_ROWS} AND campaign_name = 'Search_Brand_Terms'"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.platforms import FACEBOOK, GOOGLE, PLATFORM_NAMES, TIKTOK, Platform
-from adlens.schemas import FACT, ddl
+from adlens.platforms import FACEBOOK, GOOGLE, PLATFORM_NAMES, TIKTOK
+from adlens.schemas import FACT, Layout, ddl
 
 # RFC 4180: a quote inside quotes is doubled, and backslashes and outer spaces are ordinary characters.
 _DIALECT = {
@@ -18,28 +18,28 @@ _DIALECT = {
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 
-def read_export_csv(spark: SparkSession, path: str, platform: Platform) -> DataFrame:
-    """A platform's trusted exports under its declared schema. Reading fails at the first fault.
+def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Trusted, headered CSV files under a declared layout. Reading fails at the first fault.
 
-    Files may be of any size, as they are split between tasks. To set faults aside instead, pass
+    Files may be of any size, as they are split between tasks. To set the faults in exports aside instead, pass
     ``read_deliveries`` to the warehouse's loaders.
     """
-    return spark.read.options(**_DIALECT, **_STRICT).schema(ddl(platform.layout)).csv(path)
+    return spark.read.options(**_DIALECT, **_STRICT).schema(ddl(layout)).csv(path)
 
 
 def stage_facebook(spark: SparkSession, path: str) -> DataFrame:
-    """Facebook's 13-column exports."""
-    return read_export_csv(spark, path, FACEBOOK)
+    """Facebook's 13-column exports, ready for ``save_staging``."""
+    return read_csv(spark, path, FACEBOOK.layout)
 
 
 def stage_google(spark: SparkSession, path: str) -> DataFrame:
-    """Google's 14-column exports."""
-    return read_export_csv(spark, path, GOOGLE)
+    """Google's 14-column exports, ready for ``save_staging``."""
+    return read_csv(spark, path, GOOGLE.layout)
 
 
 def stage_tiktok(spark: SparkSession, path: str) -> DataFrame:
-    """TikTok's 17-column exports."""
-    return read_export_csv(spark, path, TIKTOK)
+    """TikTok's 17-column exports, ready for ``save_staging``."""
+    return read_csv(spark, path, TIKTOK.layout)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,9 @@
 ``files`` has one row per delivery, with the whole CSV text in ``content``. A file counts only if its first line
 is its platform's header. Lines end in LF or CRLF and no field spans lines, so each line is judged alone and a
 bad line never takes its neighbours with it.
+
+Nothing here shuffles. A file is cut and checked by the task that reads it, which costs little more than handing
+its lines on would, and a cell cannot exceed 2 GB. The warehouse spreads the rows evenly before writing them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,38 +13,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.csv_fields import field_text, split_fields, typed_value
+from adlens.functions.csv_fields import first_misfit, plainly_fits, split_fields, typed_value
 from adlens.operators.unify import row_metrics
 from adlens.platforms import PLATFORMS, Platform
-from adlens.schemas import CORE, FACT
+from adlens.schemas import CORE, FACT, PLATFORM_SPECIFIC
 
-LINES_PER_BLOCK = 1000
 
-_PLACE = ("file_id", "line_no", "platform")
+def per_platform(choices: Mapping[str, object]) -> str:
+    """SQL that picks an expression by the row's platform, null for any other platform."""
+    return "CASE platform " + " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in choices.items()) + " END"
 
 
 def with_status(files: DataFrame) -> DataFrame:
     """Add ``status``: 'accepted', 'empty', or 'bad_header', which also covers unknown platforms."""
-    header_fits = {p.name: rf"content RLIKE r'\A{p.header}(?:\r?\n|\z)'" for p in PLATFORMS}
+    header = per_platform({platform.name: f"'{platform.header}'" for platform in PLATFORMS})
     return files.selectExpr(
         "*",
-        f"""CASE WHEN content IS NULL OR content = '' THEN 'empty'
-                 WHEN {_per_platform(header_fits)} THEN 'accepted'
-                 ELSE 'bad_header' END AS status""",
+        rf"""CASE WHEN content IS NULL OR content = '' THEN 'empty'
+                  WHEN startswith(content, {header} || '\n') OR startswith(content, {header} || '\r\n')
+                       OR content = {header} THEN 'accepted'
+                  ELSE 'bad_header' END AS status""",
     )
 
 
 def data_lines(files: DataFrame) -> DataFrame:
-    """Each non-empty ``line`` after a file's first, with its ``line_no`` from 1 and the file's other columns.
-
-    Cutting lines is cheap and parsing them is not, so blocks of lines are spread over the cluster in between.
-    Otherwise one large delivery would keep a single task busy.
-    """
+    """Each non-empty ``line`` after a file's first, with its ``line_no`` from 1 and the file's other columns."""
+    every_line = r"posexplode(split(replace(content, '\r\n', '\n'), '\n')) AS (position, line)"
     return (
-        files.selectExpr("* EXCEPT (content)", r"posexplode(split(content, r'\r?\n')) AS (position, line)")
+        files.selectExpr("* EXCEPT (content)", every_line)
         .where("position > 0 AND line != ''")
         .selectExpr("* EXCEPT (position)", "position + 1L AS line_no")
-        .repartition("file_id", F.expr(f"line_no DIV {LINES_PER_BLOCK}"))
     )
 
 
@@ -50,79 +51,59 @@ def accepted_lines(files: DataFrame) -> DataFrame:
     return data_lines(with_status(files).where("status = 'accepted'"))
 
 
-def with_field_texts(lines: DataFrame, platforms: Sequence[Platform] = PLATFORMS) -> DataFrame:
-    """Add ``<column>_text`` for each field, and ``complete``: whether there are as many as in the header."""
-    widths = _per_platform({platform.name: len(platform.layout) for platform in platforms})
-    columns = _columns(platforms)
-    return (
-        lines.withColumn("fields", split_fields(F.col("line")))
-        .selectExpr(
-            *lines.columns,
-            f"coalesce(array_size(fields) = {widths}, false) AS complete",
-            *(f"get(fields, {_position(column, platforms)}) AS {column}_field" for column in columns),
-        )
-        .selectExpr(
-            *lines.columns,
-            "complete",
-            *(f"{field_text(f'{column}_field')} AS {column}_text" for column in columns),
-        )
-    )
-
+def line_fault(platforms: Sequence[Platform] = PLATFORMS) -> str:
+    """SQL for what keeps a ``line`` from loading: a struct of ``reason`` and ``column_name``, or null.
 
-def parse_lines(lines: DataFrame, platforms: Sequence[Platform] = PLATFORMS) -> DataFrame:
-    """Add each field's typed value and, for a line that cannot be loaded, its ``reason`` and ``column_name``.
-
-    The reason is the first that applies of 'field_count', 'missing_required' and 'bad_value'. The column is the
-    leftmost with that fault, under its name in the header.
+    The reason is the first that applies of 'field_count', 'missing_required' and 'bad_value', and the column is
+    the leftmost with that fault. Only the few lines that fail a quick test are examined field by field.
     """
-    columns = _columns(platforms)
-    missing = ", ".join(f"if({column}_text IS NULL, {at}, NULL)" for at, column in enumerate(CORE))
-    misspelled = ", ".join(
-        f"if({column} IS NULL AND {column}_text IS NOT NULL, {_position(column, platforms)}, NULL)"
-        for column, sql_type in columns.items()
-        if sql_type != "string"
-    )
-    header = _per_platform({platform.name: f"split('{platform.header}', ',')" for platform in platforms})
-    reason = """
-        CASE WHEN NOT complete THEN 'field_count'
-             WHEN first_missing IS NOT NULL THEN 'missing_required'
-             WHEN first_misspelled IS NOT NULL THEN 'bad_value' END"""
-    values = (f"{typed_value(f'{column}_text', sql_type)} AS {column}" for column, sql_type in columns.items())
-    return (
-        with_field_texts(lines, platforms)
-        .selectExpr("*", *values)
-        .selectExpr("*", f"least({missing}) AS first_missing", f"least({misspelled}) AS first_misspelled")
-        .selectExpr(
-            *lines.columns,
-            *columns,
-            f"if(complete, get({header}, coalesce(first_missing, first_misspelled)), NULL) AS column_name",
-            # A filter is not pushed through a generator. Pushed down, it would split the line once per use.
-            f"explode(array({reason})) AS reason",
-        )
-    )
+    quick_test = {p.name: plainly_fits("line", p.required.values(), p.optional.values()) for p in platforms}
+    names = per_platform({p.name: f"split('{p.header}', ',')" for p in platforms})
+    types = per_platform({p.name: f"split('{','.join(p.layout.values())}', ',')" for p in platforms})
+    missing = f"int(array_position(slice(fields, 1, {len(CORE)}), ''))"
+    misfit = first_misfit("fields", types)
 
+    def fault(reason: str, position: str) -> str:
+        return f"struct('{reason}' AS reason, element_at({names}, {position}) AS column_name)"
 
-def parse_exports(files: DataFrame, platforms: Sequence[Platform] = PLATFORMS) -> DataFrame:
-    """``parse_lines`` over the accepted files of the given platforms."""
-    chosen = files.where(F.col("platform").isin([platform.name for platform in platforms]))
-    return parse_lines(accepted_lines(chosen).select(*_PLACE, "line"), platforms)
+    examination = f"""
+        CASE WHEN array_size(fields) IS DISTINCT FROM array_size({names}) THEN {fault("field_count", "int(NULL)")}
+             WHEN {missing} > 0 THEN {fault("missing_required", missing)}
+             WHEN {misfit} > 0 THEN {fault("bad_value", misfit)} END"""
+    # Mapping over a one-element array gives the fields a name, so that the line is split once.
+    examined = f"transform(array({split_fields('line')}), fields -> {examination})[0]"
+    return f"if({per_platform(quick_test)}, NULL, {examined})"
 
 
-def staging_rows(parsed: DataFrame, platform: Platform) -> DataFrame:
+def staging_rows(files: DataFrame, platform: Platform) -> DataFrame:
     """One platform's good lines, untransformed and under the platform's own column names."""
-    required = (f"{column} AS {platform.own_name(column)}" for column in CORE)
-    good = parsed.where(f"reason IS NULL AND platform = '{platform.name}'")
-    return good.selectExpr(*required, *platform.optional)
+    good = _good_lines(files.where(F.col("platform") == platform.name), [platform])
+    return good.selectExpr(
+        *(
+            f"{typed_value(f'get(fields, {position})', sql_type)} AS {column}"
+            for position, (column, sql_type) in enumerate(platform.layout.items())
+        )
+    )
 
 
-def fact_rows(parsed: DataFrame) -> DataFrame:
+def fact_rows(files: DataFrame) -> DataFrame:
     """All platforms' good lines as fact rows, each with the ``file_id`` and ``line_no`` it came from."""
-    return row_metrics(parsed.where("reason IS NULL")).selectExpr("file_id", "line_no", *FACT)
+    values = (
+        f"{typed_value(f'get(fields, {_position(column)})', sql_type)} AS {column}"
+        for column, sql_type in {**CORE, **PLATFORM_SPECIFIC}.items()
+    )
+    typed = _good_lines(files, PLATFORMS).selectExpr("file_id", "line_no", "platform", *values)
+    return row_metrics(typed).selectExpr("file_id", "line_no", *FACT)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, unchanged, with their place and what is wrong with them."""
-    return parsed.where("reason IS NOT NULL").select(*_PLACE, "reason", "column_name", "line")
+def rejected_lines(files: DataFrame) -> DataFrame:
+    """The accepted files' lines that cannot be loaded, unchanged, with their place and their fault."""
+    return (
+        accepted_lines(files)
+        .selectExpr("*", f"{line_fault()} AS fault")
+        .where("fault IS NOT NULL")
+        .selectExpr("file_id", "line_no", "platform", "fault.*", "line")
+    )
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -130,17 +111,13 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return with_status(files).where("status != 'accepted'")
 
 
-def _per_platform(choices: Mapping[str, object]) -> str:
-    return "CASE platform " + " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in choices.items()) + " END"
-
-
-def _columns(platforms: Sequence[Platform]) -> dict[str, str]:
-    optional = {column: sql_type for platform in platforms for column, sql_type in platform.optional.items()}
-    return {**CORE, **optional}
+def _good_lines(files: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
+    good = accepted_lines(files).where(f"{line_fault(platforms)} IS NULL")
+    return good.selectExpr("*", f"{split_fields('line')} AS fields")
 
 
-def _position(column: str, platforms: Sequence[Platform]) -> str:
-    """Where a line holds the column, from 0. Null on a platform that lacks it."""
+def _position(column: str) -> str:
+    """Where a line holds a fact column, from 0. Null on a platform that lacks it."""
     if column in CORE:
         return str(list(CORE).index(column))
-    return _per_platform({p.name: list(p.layout).index(column) for p in platforms if column in p.optional})
+    return per_platform({p.name: list(p.layout).index(column) for p in PLATFORMS if column in p.optional})

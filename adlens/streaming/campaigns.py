@@ -29,7 +29,7 @@ def keep_target_cpa_alerts(
     """
     key = ["week_start", *CAMPAIGN]
 
-    def review(update: Update, changed: DataFrame) -> None:
+    def reassess(update: Update, changed: DataFrame) -> None:
         # A join may stop reading early, but the state is saved only if the batch is read to its end.
         with_targets = materialize(changed).join(lowest_targets(targets), list(CAMPAIGN))
         weeks = with_targets.selectExpr(
@@ -39,7 +39,7 @@ def keep_target_cpa_alerts(
 
     totals = summarize(fact, [WEEK_START, *CAMPAIGN]).select(*key, "spend_micros", "spend", "conversions")
     with state_on_disk(fact.sparkSession):
-        return start_stream(TARGET_CPA_ALERTS.name, totals, warehouse, review, "update", trigger)
+        return start_stream(TARGET_CPA_ALERTS.name, totals, warehouse, reassess, "update", trigger)
 
 
 def keep_campaign_flights(fact: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:

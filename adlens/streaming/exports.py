@@ -15,6 +15,6 @@ def load_arriving_exports(files: DataFrame, warehouse: Warehouse, trigger: Trigg
 
     def load(update: Update, batch: DataFrame) -> None:
         fresh = staging.new_files(update, batch)
-        staging.load(update, fresh, {STREAMED_FACT: exports.fact_rows(exports.parse_exports(fresh))})
+        staging.load(update, fresh, {STREAMED_FACT: exports.fact_rows(fresh)})
 
     return start_stream(STREAMED_FACT.name, files, warehouse, load, trigger=trigger)

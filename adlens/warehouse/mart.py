@@ -63,11 +63,11 @@ def append_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         if not update.has(DAILY_LOAD_SUMMARY):
             _summarize_fact(update)
         files = staging.new_files(update, files)
-        added = materialize(exports.fact_rows(exports.parse_exports(files)).selectExpr(*FACT))
+        added = materialize(exports.fact_rows(files).selectExpr(*FACT))
         staging.load(update, files, {UNIFIED: added})
 
         day = ["date", "platform"]
-        increments = _load_summary(added.selectExpr("*", "0L AS old_rows", "1L AS new_rows"))
+        increments = materialize(_load_summary(added.selectExpr("*", "0L AS old_rows", "1L AS new_rows")))
         affected = update.read(DAILY_LOAD_SUMMARY).join(increments, day, "left_semi")
         update.upsert(DAILY_LOAD_SUMMARY, _load_summary(stack([affected, increments])), day)
     return warehouse.read(DAILY_LOAD_SUMMARY)

@@ -1,6 +1,6 @@
 """The staging layer: typed, untransformed copies of the exports, and a quarantine for what does not fit."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -46,8 +46,7 @@ def stage_exports(warehouse: Warehouse, files: DataFrame, only: Platform | None
     platforms = [only] if only else PLATFORMS
     with warehouse.update() as update:
         files = new_files(update, files.where(F.col("platform") == only.name) if only else files)
-        staged = {staging_table(p): exports.staging_rows(exports.parse_exports(files, [p]), p) for p in platforms}
-        load(update, files, staged, platforms)
+        load(update, files, {staging_table(p): exports.staging_rows(files, p) for p in platforms})
 
 
 def new_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
@@ -57,21 +56,16 @@ def new_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
     return files.join(snapshot.read(LOADED_FILES).select("file_id"), "file_id", "left_anti")
 
 
-def load(
-    update: Update,
-    files: DataFrame,
-    good_rows: Mapping[Table, DataFrame],
-    platforms: Sequence[Platform] = PLATFORMS,
-) -> None:
+def load(update: Update, files: DataFrame, good_rows: Mapping[Table, DataFrame]) -> None:
     """Append the files' good rows to their tables, quarantine the rest, and record the files as loaded.
 
     All of it is part of one update, which is why no file can be loaded twice or in part.
     """
     additions = {
         **good_rows,
-        QUARANTINED_LINES: exports.rejected_lines(exports.parse_exports(files, platforms)).hint("rebalance"),
-        QUARANTINED_FILES: exports.rejected_files(files).hint("rebalance"),
-        LOADED_FILES: files.select("file_id", "platform", "file_name", "received_at").hint("rebalance"),
+        QUARANTINED_LINES: exports.rejected_lines(files),
+        QUARANTINED_FILES: exports.rejected_files(files),
+        LOADED_FILES: files.select("file_id", "platform", "file_name", "received_at"),
     }
     run_concurrently(update.spark, (partial(update.append, table, rows) for table, rows in additions.items()))
 
@@ -80,5 +74,5 @@ def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store the rejected lines of all given files for repair, without loading anything, and return them."""
     table = Table("rejected_export_lines")
     with warehouse.update() as update:
-        update.replace(table, exports.rejected_lines(exports.parse_exports(files)).hint("rebalance"))
+        update.replace(table, exports.rejected_lines(files).hint("rebalance"))
     return warehouse.read(table)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.schemas import ddl
-from adlens.session import materialize, scratch_path
+from adlens.session import scratch_path
 from adlens.warehouse.folder import Folder
 
 
@@ -92,7 +92,7 @@ class Update(Snapshot):
         if table.order_by:
             # The input partition is the last range key, so that even one very frequent key is split.
             rows = rows.repartitionByRange(*table.order_by, F.spark_partition_id())
-        else:
+        elif table.partition_by:
             rows = _clustered(rows, table)
         self._write(table, rows, keep=[])
 
@@ -112,11 +112,11 @@ class Update(Snapshot):
         """Put each change in place of all rows of its key, or delete them if it fails ``keep_if``.
 
         The key must determine the partition. Only the partitions that have changes are read and rewritten.
+        ``changes`` is read more than once, so it should be materialized.
         """
         if not self.has(table):
             self.append(table, changes.where(keep_if))
             return
-        changes = materialize(changes)
         touched = table.partitions_in(changes) if table.partition_by else None
         unchanged = self.read(table, touched).join(changes, list(key), "left_anti")
         merged = unchanged.selectExpr(*changes.columns).unionByName(changes.where(keep_if))
@@ -184,4 +184,4 @@ def _listing(version: int) -> str:
 
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
     """Bring each partition's rows together in evenly sized tasks, so that files are neither tiny nor huge."""
-    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")

@@ -23,10 +23,10 @@ NAMES = [
     "two\nlines",
     "carriage\r\nreturn",
     "Été",
-    "Été",
+    "E\u0301te\u0301",
     "İndirim",
     "\U0001f381",
-    "￮",
+    "\uffee",
     "__",
     "",
     "long_" * 120,
@@ -92,7 +92,7 @@ def _export_files(draw: random.Random, ads: dict[str, list[dict]]) -> list[dict]
     for platform in PLATFORMS:
         header = platform.header
         texts = [None, None, "", "", "\n", header, header + "\r\n", header + "\r"]
-        for first_line in [header] * 8 + [header + ",", "﻿" + header, header.upper(), ""]:
+        for first_line in [header] * 8 + [header + ",", "\ufeff" + header, header.upper(), ""]:
             ending = draw.choice(["\n", "\r\n"])
             lines = [_csv_line(draw, row) for row in draw.choices(ads[platform.table], k=30)]
             texts.append(ending.join([first_line, *lines]) + draw.choice(["", ending, "\r"]))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens import schemas
 from adlens.operators.unify import row_metrics
-from adlens.platforms import PLATFORMS
+from adlens.platforms import FACEBOOK, PLATFORMS
 
 LAYOUTS = {
     **{platform.table: platform.layout for platform in PLATFORMS},
@@ -79,6 +79,12 @@ def delivery(file_id: int, platform: str, content: str | None, hour: int = 0) ->
     }
 
 
+def facebook_line(**fields: str) -> str:
+    """A loadable line of a Facebook export, with some fields replaced by the given raw text."""
+    plain = {FACEBOOK.own_name(column): value for column, value in PLAIN_ROW.items()}
+    return ",".join(str({**plain, **fields}.get(column, "")) for column in FACEBOOK.layout)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]], part: int = 0) -> str:
     """Add one file to every input table of a data folder. Tables that are not given get a file without rows."""
     for name, layout in LAYOUTS.items():
