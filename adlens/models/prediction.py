@@ -143,7 +143,7 @@ def _platform_rates(days: DataFrame, known: str) -> DataFrame:
     expected = f"greatest(sum(tried * own_rate) {weekday}, 0) + {_WEEKDAY_PRIOR}"
     return rates.selectExpr(
         "platform",
-        "date",
+        "weekday",
         "coalesce(own_rate, 0) AS platform_rate",
         "greatest(coalesce(own_rate, overall_rate), 0) AS prior_rate",
         f"round(({observed}) / ({expected}), 6) AS weekday_factor",

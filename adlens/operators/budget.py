@@ -26,7 +26,9 @@ def lowest_targets(targets: DataFrame) -> DataFrame:
 def target_cpa_savings(fact: DataFrame, targets: DataFrame) -> DataFrame:
     """What each campaign would save at each of its distinct targets. Negative if it already beats one."""
     distinct_targets = targets.select(*CAMPAIGN, "target_cpa").dropna().distinct()
-    matched = distinct_targets.join(summarize(fact, CAMPAIGN), list(CAMPAIGN))
+    # Against a stored side, unlike an aggregation, Spark can split a campaign that has very many targets.
+    campaigns = materialize(summarize(fact, CAMPAIGN).select(*CAMPAIGN, "spend_micros", "spend", "conversions", "cpa"))
+    matched = distinct_targets.join(campaigns, list(CAMPAIGN))
     return matched.selectExpr(
         *CAMPAIGN, "target_cpa", "spend", "conversions", "cpa", f"{SPEND_OVER_TARGET} AS savings"
     )
