@@ -1,9 +1,9 @@
 """Exact medians of very many values.
 
-Spark's ``median`` gathers every distinct value of a group in one task. A median does not change when the
-values below it are raised, or those above it lowered, as long as none passes it. So a quantile sketch first
-finds two values that are certain to enclose the middle, and every value is clamped between them. What reaches
-the exact median is two counters and a sliver of at most ``6 / accuracy`` of the values.
+Spark's ``median`` gathers every distinct value of a group in one task. But a median does not change when the
+values below it are raised, or those above it lowered, as long as none passes it. So histograms first locate the
+bucket that holds the middle, and every value is clamped to that bucket's range. After two histograms the range
+is so narrow that only about a million doubles exist in it, whatever the number and distribution of the values.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from adlens.functions.frames import aggregate, with_constants
 
+SINGLE_TASK_ROWS = 1_000_000
+
+# Histogram buckets between a value and its double. There are 2**52 doubles in that range.
+_RESOLUTIONS = (2**12, 2**32)
+
 # For an even count, "continuous" averages the two middle values and "upper" takes the greater.
 _MEDIANS = {
-    "continuous": "median({})",
-    "upper": "percentile_disc(0.5) WITHIN GROUP (ORDER BY {} DESC)",
+    "continuous": "median(value)",
+    "upper": "percentile_disc(0.5) WITHIN GROUP (ORDER BY value DESC)",
 }
 
 
@@ -25,30 +30,43 @@ def with_medians(
     columns: Sequence[str],
     period: str | None = None,
     kind: str = "continuous",
-    accuracy: int = 100_000,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``median_<column>`` for each column, over all rows or over those of the same ``period`` date.
 
-    Each median skips its own nulls. ``accuracy`` moves work between the two passes and never changes the
-    result. ``rows`` is read three times, so it should be materialized.
+    Each median skips its own nulls. The histograms are left out if a count finds at most ``single_task_rows``
+    rows; with 0 nothing is counted and no job starts. ``rows`` is read repeatedly, so it should be materialized.
     """
     if kind not in _MEDIANS:
         raise ValueError(f"Unknown median {kind!r}; expected one of {sorted(_MEDIANS)}.")
     by = [period] if period else []
+    series = [*by, "position"]
+    values = rows.selectExpr(*by, f"posexplode(array({', '.join(columns)})) AS (position, value)")
+    clamped = values = values.where("value IS NOT NULL")
+
+    # Both broadcast sides have at most one row per period and column.
+    if not single_task_rows or rows.count() > single_task_rows:
+        for resolution in _RESOLUTIONS:
+            ranges = _middle_ranges(clamped, series, resolution)
+            clamped = values.join(F.broadcast(ranges), series).selectExpr(
+                *series, "least(greatest(value, lowest), highest) AS value"
+            )
+    medians = aggregate(
+        clamped,
+        by,
+        *(f"{_MEDIANS[kind]} FILTER (WHERE position = {at}) AS median_{name}" for at, name in enumerate(columns)),
+    )
+    return rows.join(F.broadcast(medians), period, "left") if period else with_constants(rows, medians)
+
 
-    def attach(summary: DataFrame) -> DataFrame:
-        # A summary per period is bounded by the calendar.
-        return rows.join(F.broadcast(summary), period) if period else with_constants(rows, summary)
-
-    # The sketch errs by at most 1 / accuracy in rank, so this quantile is never past the middle. The same
-    # quantile of the negated values gives that guarantee from above.
-    short_of_half = max(0.0, 0.5 - 2 / accuracy)
-    bounds, medians = [], []
-    for column in columns:
-        bounds.append(f"percentile_approx({column}, {short_of_half}D, {accuracy}) AS {column}_floor")
-        bounds.append(f"-percentile_approx(-{column}, {short_of_half}D, {accuracy}) AS {column}_ceiling")
-        clamped = f"if({column} IS NULL, NULL, least(greatest({column}, {column}_floor), {column}_ceiling))"
-        medians.append(f"{_MEDIANS[kind].format(clamped)} AS median_{column}")
-
-    bounded = attach(aggregate(rows, by, *bounds))
-    return attach(aggregate(bounded, by, *medians))
+def _middle_ranges(values: DataFrame, series: list[str], resolution: int) -> DataFrame:
+    """For each series, the ``lowest`` and ``highest`` value in the one or two buckets that hold its middle."""
+    # No double's logarithm is below -1074, so the buckets are in the order of the values, negative ones included.
+    bucket = f"if(value = 0, 0, sign(value) * floor((log2(abs(value)) + 1100) * {resolution})) AS bucket"
+    histogram = aggregate(values, [*series, bucket], "count(*) AS n", "min(value) AS lowest", "max(value) AS highest")
+    own = f"PARTITION BY {', '.join(series)}"
+    placed = histogram.selectExpr(
+        "*", f"sum(n) OVER ({own} ORDER BY bucket) AS reached", f"sum(n) OVER ({own}) AS total"
+    )
+    middle = placed.where("total BETWEEN 2 * (reached - n) AND 2 * reached")
+    return aggregate(middle, series, "min(lowest) AS lowest", "max(highest) AS highest")

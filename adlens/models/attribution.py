@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from adlens.functions.frames import literal_rows, stack
 from adlens.functions.metrics import relative_change, summarize, sums, total_delivery
-from adlens.operators.halo import carried_over
 from adlens.platforms import BRAND_SEARCH_ROWS
 from adlens.schemas import CAMPAIGN
 from adlens.session import materialize
@@ -67,29 +66,33 @@ def _channel_days(fact: DataFrame, brand_search: str) -> DataFrame:
 
 
 def _halo_effects(days: DataFrame) -> DataFrame:
-    # Both collected tables have a fixed number of rows per date.
-    stocks = carried_over(summarize(days, ["platform", "date"]), ["platform"], DECAY_PCTS)
-    stocks = stocks.selectExpr("decay_pct", "platform", "unix_date(date) AS day", "stock").toArrow().to_pandas()
-    channels = days.where("expected > 0").selectExpr("*", "unix_date(date) AS day").toArrow().to_pandas()
+    # At most two rows per platform and date reach the application.
+    local = days.selectExpr("*", "unix_date(date) AS day").toArrow().to_pandas().set_index("day").sort_index()
+    spend = local.pivot_table("spend_micros", index="day", columns="platform", aggfunc="sum", fill_value=0.0)
+    stocks = {(platform, pct): _stock(spend[platform], pct / 100) for platform in spend for pct in DECAY_PCTS}
 
     effects = []
-    for (platform, is_brand_search), channel in channels.groupby(["platform", "brand_search"]):
+    for (platform, is_brand_search), channel in local[local["expected"] > 0].groupby(["platform", "brand_search"]):
         if len(channel) >= MIN_DAYS:
-            found = _explain(channel.set_index("day").sort_index(), stocks[stocks["platform"] != platform])
-            effects += [(platform, bool(is_brand_search), *effect) for effect in found]
+            others = {key: stock[channel.index].to_numpy() for key, stock in stocks.items() if key[0] != platform}
+            effects += [(platform, bool(is_brand_search), *effect) for effect in _explain(channel, others)]
     return literal_rows(days.sparkSession, effects, _EFFECT_COLUMNS)
 
 
-def _explain(channel: pd.DataFrame, stocks: pd.DataFrame) -> list[tuple[str, int, float, float]]:
-    """The platforms that lift one channel, as (platform, decay, t statistic, conversions).
+def _stock(spend: pd.Series, decay: float) -> pd.Series:
+    """Each day's spend plus what is left of all earlier days', for a series indexed by day number."""
+    stock = spend.to_numpy(copy=True)
+    for position, days_passed in enumerate(np.diff(spend.index), start=1):
+        stock[position] += stock[position - 1] * decay**days_passed
+    return pd.Series(stock, spend.index)
+
+
+def _explain(channel: pd.DataFrame, candidates: dict[tuple[str, int], np.ndarray]) -> list[tuple]:
+    """The stocks that lift one channel, as (platform, decay, t statistic, conversions).
 
     Forward selection: the platform and decay with the clearest effect enters, until none is clear.
     """
     days = channel.index.to_numpy()
-    candidates = {
-        key: series.set_index("day")["stock"].reindex(days, fill_value=0.0).to_numpy()
-        for key, series in stocks.groupby(["platform", "decay_pct"])
-    }
     controls = [days % 7 == weekday for weekday in np.unique(days % 7)] + [days - days.mean()]
     expected = channel["expected"].to_numpy()
     lift = channel["conversions"].to_numpy() / expected

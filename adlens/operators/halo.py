@@ -84,30 +84,6 @@ def halo_by_campaign(
     return fits.where(F.col("pairs") >= min_pairs)
 
 
-def carried_over(daily_spend: DataFrame, by: Sequence[str], decay_pcts: Sequence[int]) -> DataFrame:
-    """The advertising ``stock`` of each series on every day from its first ``date`` to its last.
-
-    A day's stock is its ``spend``, 0 without a row, plus ``decay_pct`` percent of the stock the day before.
-    The recurrence is folded over one array per series, whose length the calendar bounds.
-    """
-    series = aggregate(
-        daily_spend,
-        by,
-        "sequence(min(date), max(date)) AS calendar",
-        f"map_from_entries(collect_list(struct(date, {micros('spend')}))) AS spent",
-    )
-    stocks = """
-        aggregate(calendar, array(0D), (stocks, day) ->
-            array_append(stocks, coalesce(spent[day], 0) + element_at(stocks, -1) * decay_pct / 100))"""
-    return (
-        series.selectExpr("*", each("decay_pct", decay_pcts))
-        .selectExpr(*by, "decay_pct", "calendar[0] AS first_date", f"{stocks} AS stocks")
-        .selectExpr("* EXCEPT (stocks)", "posexplode(stocks) AS (day, stock)")
-        .where("day > 0")
-        .selectExpr(*by, "decay_pct", "first_date + (day - 1) AS date", "stock / 1e6 AS stock")
-    )
-
-
 def halo_carryover_fit(
     fact: DataFrame,
     stimulus: str = TIKTOK_ROWS,
@@ -116,13 +92,33 @@ def halo_carryover_fit(
 ) -> DataFrame:
     """How long spend keeps echoing: the line of response conversions on stock, for each rate of carry-over.
 
-    ``is_best`` marks the rate with the greatest r, the lowest of several.
+    From the first date of the stimulus to its last, a day's stock is its spend plus ``decay_pct`` percent of the
+    stock the day before. ``is_best`` marks the rate with the greatest r, the lowest of several.
     """
-    stocks = carried_over(summarize(fact.where(stimulus), ["date"]), [], decay_pcts)
-    responses = aggregate(fact.where(response), ["date"], "sum(conversions) AS conversions")
+    # The recurrence is folded over one array, whose length the calendar bounds.
+    timeline = aggregate(
+        daily_series(fact, stimulus, response),
+        [],
+        f"sort_array(collect_list(struct(date, {micros('tt_spend')} AS spent, g_brand_conv AS conversions))) AS days",
+        "min(date) FILTER (WHERE tt_rows > 0) AS first_date",
+        "max(date) FILTER (WHERE tt_rows > 0) AS last_date",
+    )
+    idle_days = "zeroifnull(datediff(day.date, get(days, size(stocks) - 1).date) - 1)"
+    carried = f"zeroifnull(try_element_at(stocks, -1)) * decay_pct / 100 * pow(decay_pct / 100, {idle_days})"
+    stocks = f"""
+        aggregate(days, cast(array() AS array<double>),
+                  (stocks, day) -> array_append(stocks, zeroifnull(day.spent) + {carried}))"""
+    pairs = (
+        timeline.selectExpr("*", each("decay_pct", decay_pcts))
+        .selectExpr(
+            "* EXCEPT (days)",
+            f"inline(zip_with(days, {stocks}, (day, stock) -> struct(day.date, day.conversions, stock / 1e6)))"
+            " AS (date, conversions, stock)",
+        )
+        .where("conversions IS NOT NULL AND date BETWEEN first_date AND last_date")
+    )
     fits = aggregate(
-        # The broadcast side has one row per date.
-        _with_every(stocks.join(F.broadcast(responses), "date"), "decay_pct", decay_pcts),
+        _with_every(pairs, "decay_pct", decay_pcts),
         ["decay_pct"],
         "count(stock) AS pairs",
         f"{slope('stock', 'conversions')} AS slope",

@@ -22,19 +22,16 @@ _QUADRANT = f"""
          WHEN cpa <= median_cpa THEN if(cvr >= median_cvr, '{SCALE}', '{OPTIMIZE_FUNNEL}')
          ELSE if(cvr >= median_cvr, '{REDUCE_COST}', '{FIX_OR_KILL}') END AS quadrant"""
 
+_REPORT_COLUMNS = (
+    *NAMED_CAMPAIGN,
+    *("spend", "conversions", "clicks", "impressions", "cpa", "cvr", "ctr", "active_days"),
+    *("quadrant", "median_cpa", "median_cvr"),
+)
 
-def with_quadrant(rows: DataFrame, period: str | None = None, median: str = "continuous") -> DataFrame:
-    """Add the exact medians of ``cpa`` and ``cvr``, overall or per ``period``, and each row's ``quadrant``."""
-    return with_medians(rows, ["cpa", "cvr"], period, kind=median).selectExpr("*", _QUADRANT)
 
-
-def classify(performance: DataFrame, median: str = "continuous") -> DataFrame:
-    """``campaign_quadrant`` from the output of ``campaign_performance``. Starts no job, so it suits a view."""
-    return with_quadrant(performance, median=median).selectExpr(
-        *NAMED_CAMPAIGN,
-        *("spend", "conversions", "clicks", "impressions", "cpa", "cvr", "ctr", "active_days"),
-        *("quadrant", "median_cpa", "median_cvr"),
-    )
+def with_quadrant(rows: DataFrame, **median_options) -> DataFrame:
+    """Add the exact medians of ``cpa`` and ``cvr``, as ``with_medians`` does, and each row's ``quadrant``."""
+    return with_medians(rows, ["cpa", "cvr"], **median_options).selectExpr("*", _QUADRANT)
 
 
 def campaign_quadrant(fact: DataFrame, median: str = "continuous") -> DataFrame:
@@ -43,7 +40,12 @@ def campaign_quadrant(fact: DataFrame, median: str = "continuous") -> DataFrame:
     ``median="upper"`` takes the greater of two middle values instead of their mean, so that each threshold is
     the figure of a real campaign.
     """
-    return classify(materialize(campaign_performance(fact)), median)
+    return with_quadrant(materialize(campaign_performance(fact)), kind=median).selectExpr(*_REPORT_COLUMNS)
+
+
+def campaign_quadrant_view(fact: DataFrame) -> DataFrame:
+    """``campaign_quadrant`` as one lazy plan. It reads ``fact`` twice, but starts no job and stores nothing."""
+    return with_quadrant(campaign_performance(fact), single_task_rows=0).selectExpr(*_REPORT_COLUMNS)
 
 
 def quadrant_totals(fact: DataFrame) -> DataFrame:

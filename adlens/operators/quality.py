@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from adlens.functions.dates import DAY_BLOCK, DAY_MASK, streak_edges
 from adlens.functions.frames import aggregate, stack
 from adlens.functions.money import micros
-from adlens.operators.unify import Staging, by_platform
+from adlens.operators.unify import Staging, by_platform, common_columns
 from adlens.platforms import Platform
-from adlens.schemas import AD_GROUP, CORE, GRAIN
+from adlens.schemas import AD_GROUP, GRAIN
 
 _COMMON_RULES = {
     "negative_spend": "spend < 0",
@@ -35,7 +35,7 @@ def check_duplicate_grain(staging: Staging) -> DataFrame:
     ``kind`` is 'copy' if all those rows agree in every staged column, else 'conflict'. The excess figures are
     what the surplus copies add to every total; conflicting rows may both be right, so they are not excess.
     """
-    return stack(_duplicate_grain(_with_core_names(*table)) for table in by_platform(staging))
+    return stack(_duplicate_grain(*table) for table in by_platform(staging))
 
 
 def check_metric_consistency(staging: Staging) -> DataFrame:
@@ -69,13 +69,8 @@ def reporting_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
-def _with_core_names(platform: Platform, staged: DataFrame) -> DataFrame:
-    """All staged columns, the required ones under the fact table's names."""
-    required = (f"{platform.own_name(column)} AS {column}" for column in CORE)
-    return staged.selectExpr(f"'{platform.name}' AS platform", *required, *platform.optional)
-
-
-def _duplicate_grain(rows: DataFrame) -> DataFrame:
+def _duplicate_grain(platform: Platform, staged: DataFrame) -> DataFrame:
+    rows = staged.selectExpr(*common_columns(platform), *platform.optional)
     versions = aggregate(rows, rows.columns, "count(*) AS copies")
     keys = aggregate(
         versions,
@@ -92,7 +87,7 @@ def _duplicate_grain(rows: DataFrame) -> DataFrame:
 def _rule_violations(platform: Platform, staged: DataFrame) -> DataFrame:
     rules = {**_COMMON_RULES, **_PLATFORM_RULES.get(platform.name, {})}
     campaigns = aggregate(
-        _with_core_names(platform, staged),
+        staged.selectExpr(*common_columns(platform), *platform.optional),
         ["campaign_id"],
         "count(*) AS reports",
         *(f"count_if({broken}) AS {name}" for name, broken in rules.items()),

@@ -22,17 +22,20 @@ def row_metrics(rows: DataFrame) -> DataFrame:
 
 
 def normalize(staged: DataFrame, platform: Platform) -> DataFrame:
-    """One platform's rows in the fact table's layout, with null for what the platform does not report.
+    """One platform's columns under the fact table's names, with null for what the platform does not report.
 
     ``platform`` is a literal, so a later filter on it removes the other platforms' scans from the plan.
     """
-    reported = [f"{platform.own_name(column)} AS {column}" for column in CORE]
-    optional = [
+    optional = (
         column if column in platform.optional else f"cast(NULL AS {sql_type}) AS {column}"
         for column, sql_type in PLATFORM_SPECIFIC.items()
-    ]
-    renamed = staged.selectExpr(f"'{platform.name}' AS platform", *reported, *optional)
-    return row_metrics(renamed).selectExpr(*FACT)
+    )
+    return staged.selectExpr(*common_columns(platform), *optional)
+
+
+def common_columns(platform: Platform) -> list[str]:
+    """Select expressions that tag a staged row with its platform and give its required columns the common names."""
+    return [f"'{platform.name}' AS platform", *(f"{platform.own_name(column)} AS {column}" for column in CORE)]
 
 
 def by_platform(staging: Staging) -> list[tuple[Platform, DataFrame]]:
@@ -45,4 +48,5 @@ def by_platform(staging: Staging) -> list[tuple[Platform, DataFrame]]:
 
 def unify(staging: Staging) -> DataFrame:
     """The fact table: one row per staged row. Repeats stay, so that totals reconcile with the sources."""
-    return stack(normalize(staged, platform) for platform, staged in by_platform(staging))
+    stacked = stack(normalize(staged, platform) for platform, staged in by_platform(staging))
+    return row_metrics(stacked).selectExpr(*FACT)

@@ -58,12 +58,12 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write headered CSV files, one per partition, into a folder that must not exist yet.
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write headered CSV files into a folder that must not exist yet.
 
     A null is an empty field and an empty text is ``""``.
     """
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from adlens.operators.budget import SPEND_OVER_TARGET, lowest_targets
 from adlens.operators.flights import MAX_STEP_DAYS, join_flights, one_day_flights
 from adlens.schemas import CAMPAIGN
 from adlens.session import materialize
-from adlens.streaming.sink import CATCH_UP, Trigger, start_stream, state_on_disk
+from adlens.streaming.sink import CATCH_UP, LARGE_STATE, Trigger, start_stream, starting_with
 from adlens.warehouse import Table, Update, Warehouse
 
 TARGET_CPA_ALERTS = Table("target_cpa_alerts", partition_by="week_start")
@@ -38,7 +38,7 @@ def keep_target_cpa_alerts(
         update.upsert(TARGET_CPA_ALERTS, weeks, key, keep_if="overspend > 0")
 
     totals = summarize(fact, [WEEK_START, *CAMPAIGN]).select(*key, "spend_micros", "spend", "conversions")
-    with state_on_disk(fact.sparkSession):
+    with starting_with(fact.sparkSession, LARGE_STATE):
         return start_stream(TARGET_CPA_ALERTS.name, totals, warehouse, reassess, "update", trigger)
 
 

@@ -14,7 +14,11 @@ Trigger = Mapping[str, object]
 # Process what has arrived, then stop. Pass e.g. {"processingTime": "5 minutes"} to keep running.
 CATCH_UP: Trigger = MappingProxyType({"availableNow": True})
 
-_DISK_STATE = {
+# Every state partition is saved in every batch, so a few hundred keys should not be spread over thousands.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# The default store holds all state in the executors' heaps, which does not suit state that grows with the data.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -50,16 +54,16 @@ def start_stream(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session has made its own choice.
-
-    The default store holds all state in the executors' heaps, which suits only state of a calendar's size.
-    """
-    unset = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Queries started in this block take a copy of these settings. The session gets its own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,12 +1,14 @@
 """Live daily figures. The state is a row per date and platform, so each batch republishes the whole table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.functions.metrics import summarize, total_delivery
 from adlens.operators.halo import daily_series
 from adlens.schemas import DELIVERY, RATIOS
-from adlens.streaming.sink import CATCH_UP, Trigger, start_stream
+from adlens.streaming.sink import CATCH_UP, SMALL_STATE, Trigger, start_stream, starting_with
 from adlens.warehouse import Table, Update, Warehouse
 
 LIVE_DAILY_SUMMARY = Table("live_daily_channel_summary")
@@ -36,20 +38,25 @@ def keep_trailing_weeks(fact: DataFrame, warehouse: Warehouse, trigger: Trigger
     The windows are formed from daily totals, so an arriving row is added once rather than seven times.
     """
 
-    def publish(update: Update, days: DataFrame) -> None:
+    def trailing_weeks(days: DataFrame) -> DataFrame:
         memberships = days.selectExpr("*", "explode(sequence(date - 6, date)) AS window_start")
-        windows = summarize(memberships.repartition(1), ["window_start", "platform"])
-        report = windows.selectExpr(
+        return summarize(memberships, ["window_start", "platform"]).selectExpr(
             "window_start", "window_start + 6 AS window_end", "platform", *DELIVERY, "cpa", "ctr"
         )
-        update.replace(LIVE_TRAILING_WEEKS, report)
 
     days = total_delivery(fact, ["date", "platform"])
-    return start_stream(LIVE_TRAILING_WEEKS.name, days, warehouse, publish, "complete", trigger)
+    return _mirror(days, LIVE_TRAILING_WEEKS, warehouse, trigger, trailing_weeks)
 
 
-def _mirror(totals: DataFrame, table: Table, warehouse: Warehouse, trigger: Trigger) -> StreamingQuery:
-    def publish(update: Update, batch: DataFrame) -> None:
-        update.replace(table, batch.repartition(1))
+def _mirror(
+    days: DataFrame,
+    table: Table,
+    warehouse: Warehouse,
+    trigger: Trigger,
+    report: Callable[[DataFrame], DataFrame] = lambda days: days,
+) -> StreamingQuery:
+    def publish(update: Update, all_days: DataFrame) -> None:
+        update.replace(table, report(all_days.repartition(1)))
 
-    return start_stream(table.name, totals, warehouse, publish, "complete", trigger)
+    with starting_with(days.sparkSession, SMALL_STATE):
+        return start_stream(table.name, days, warehouse, publish, "complete", trigger)

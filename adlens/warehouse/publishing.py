@@ -17,7 +17,7 @@ VIEWS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
     "v_campaign_performance": (views.campaign_performance, "conversions"),
     "v_platform_summary": (views.platform_summary, "total_conversions"),
     "v_weekly_trend": (trends.weekly_trend, "conversions"),
-    "v_campaign_quadrant": (lambda fact: quadrants.classify(views.campaign_performance(fact)), "conversions"),
+    "v_campaign_quadrant": (quadrants.campaign_quadrant_view, "conversions"),
     "v_day_of_week": (trends.day_of_week, "total_conversions"),
     "v_weekly_momentum": (trends.weekly_momentum, "conversions"),
     "v_google_quality_score": (search.google_quality_score, "total_conversions"),
@@ -35,8 +35,9 @@ DAILY_SKETCHES = Table("daily_activity_sketches")
 def register_views(fact: DataFrame, all_sessions: bool = False) -> list[str]:
     """Publish the reporting views for SQL users, in place of any of the same names, and return the names.
 
-    Nothing is computed until a view is queried. With ``all_sessions`` the views go to the ``global_temp``
-    database, where every session of the application finds them.
+    The full video funnel thereby replaces a basic one. Nothing is computed until a view is queried, but views
+    show the version of the table that ``fact`` was read from, so publish them again after a load. With
+    ``all_sessions`` they go to the ``global_temp`` database, where every session of the application finds them.
     """
     for name, (define, _) in VIEWS.items():
         view = define(fact)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.platforms import PLATFORMS, Platform
-from adlens.session import run_concurrently
+from adlens.session import materialize, run_concurrently
 from adlens.sources import exports
 from adlens.warehouse.store import Snapshot, Table, Update, Warehouse
 
@@ -53,7 +53,9 @@ def new_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
     """The files whose id has not been loaded. The same content under another id is a new file."""
     if not snapshot.has(LOADED_FILES):
         return files
-    return files.join(snapshot.read(LOADED_FILES).select("file_id"), "file_id", "left_anti")
+    # Ids are compared on their own, so that the contents of old files are not shuffled for a small delivery.
+    new_ids = materialize(files.select("file_id").join(snapshot.read(LOADED_FILES), "file_id", "left_anti"))
+    return materialize(files.join(new_ids, "file_id", "left_semi"))
 
 
 def load(update: Update, files: DataFrame, good_rows: Mapping[Table, DataFrame]) -> None:

@@ -25,22 +25,24 @@ few_examples = settings(max_examples=15, deadline=None, derandomize=True, databa
 def test_medians_of_any_short_list(spark, values):
     rows = literal_rows(spark, [(value,) for value in values], "v double")
     present = [value for value in values if value is not None]
-    found = with_medians(rows, ["v"], accuracy=10).first().median_v
+    found = with_medians(rows, ["v"], single_task_rows=0).first().median_v
     assert found == (pytest.approx(statistics.median(present)) if present else None)
 
 
-@pytest.mark.parametrize("accuracy", [3, 50, 100_000])
+@pytest.mark.parametrize("single_task_rows", [0, 100, 10**6])
 @pytest.mark.parametrize("kind, median", [("continuous", statistics.median), ("upper", statistics.median_high)])
-def test_medians_per_period_do_not_depend_on_the_sketch(spark, accuracy, kind, median):
-    draw = random.Random(accuracy)
+def test_medians_per_period_are_exact_with_and_without_histograms(spark, single_task_rows, kind, median):
+    draw = random.Random(single_task_rows)
     periods = {
         day(0): [draw.lognormvariate(0, 3) for _ in range(20_000)],
         day(1): [draw.choice([2.0, draw.uniform(0, 5), draw.uniform(0, 5)]) for _ in range(5001)],
         day(2): [1.0] * 500 + [9.0] * 500,
         day(3): [4.0],
+        day(4): [-1 - draw.randrange(10**7) * 2**-52 for _ in range(3000)],
+        day(5): [-1e300, -5e-324, 0.0, 5e-324, 1e300],
     }
     rows = literal_rows(spark, [(on, v) for on, values in periods.items() for v in values], "date date, v double")
-    found = with_medians(rows.repartition(7), ["v"], "date", kind, accuracy).drop("v").distinct()
+    found = with_medians(rows.repartition(7), ["v"], "date", kind, single_task_rows).drop("v").distinct()
     assert keyed(found, "date", "median_v") == {on: median(values) for on, values in periods.items()}
 
 
