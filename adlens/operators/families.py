@@ -46,7 +46,7 @@ def campaign_families(fact: DataFrame, single_task_edges: int = SINGLE_TASK_EDGE
         member=["node"],
         family_id=("min", "node"),
         family_size=("sum", "1"),
-        platform_bits=("bit_or", f"decode(platform, {_PLATFORM_BITS})"),
+        platform_bits=("bit_or", f"map({_PLATFORM_BITS})[platform]"),
         family_micros=("sum", "spend_micros"),
         family_conversions=("sum", "conversions"),
     )

@@ -6,7 +6,7 @@ from adlens.platforms import FACEBOOK, GOOGLE, TIKTOK, Platform
 from adlens.session import scratch_path
 from adlens.sources.csv_files import export_fact_csv
 from adlens.sources.tables import InputTables
-from adlens.warehouse import Warehouse, mart, staging
+from adlens.warehouse import Warehouse, corrections, mart, staging
 
 
 def load_facebook_exports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -70,8 +70,9 @@ def append_exports_incrementally(
 def merge_restatements(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the platforms' corrections into a stored copy of the facts, and return the corrected table."""
     inputs, warehouse = InputTables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    mart.start_restated_table(warehouse, inputs.fact())
-    return mart.merge_restatements(warehouse, inputs.restatements())
+    if not warehouse.snapshot().has(corrections.RESTATED):
+        corrections.rebuild_restated_table(warehouse, inputs.fact())
+    return corrections.merge_restatements(warehouse, inputs.restatements())
 
 
 def export_unified_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:

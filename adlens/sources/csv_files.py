@@ -58,7 +58,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
     """Write headered CSV files into a folder that must not exist yet.
 
     A null is an empty field and an empty text is ``""``.

@@ -5,16 +5,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adlens.sources import exports
 from adlens.streaming.sink import CATCH_UP, Trigger, start_stream
-from adlens.warehouse import Table, Update, Warehouse, staging
+from adlens.warehouse import Table, Update, Warehouse
+from adlens.warehouse.intake import Intake
 
 STREAMED_FACT = Table("streamed_ad_performance", partition_by="date")
+INTAKE = Intake("streamed")
 
 
 def load_arriving_exports(files: DataFrame, warehouse: Warehouse, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Append each good line to ``STREAMED_FACT``, with all fact columns and its origin, and quarantine the rest."""
 
     def load(update: Update, batch: DataFrame) -> None:
-        fresh = staging.new_files(update, batch)
-        staging.load(update, fresh, {STREAMED_FACT: exports.fact_rows(fresh)})
+        fresh = INTAKE.new_files(update, batch)
+        INTAKE.load(update, fresh, {STREAMED_FACT: exports.fact_rows(fresh)})
 
     return start_stream(STREAMED_FACT.name, files, warehouse, load, trigger=trigger)

@@ -1,4 +1,4 @@
-"""The stored fact table: full rebuilds, incremental loads and corrections."""
+"""The stored fact table: full rebuilds and incremental loads."""
 
 import logging
 
@@ -6,25 +6,22 @@ from pyspark.sql import DataFrame
 
 from adlens.functions.frames import stack
 from adlens.functions.metrics import summarize, sums
-from adlens.operators.restatements import newest_restatements
-from adlens.operators.unify import row_metrics, unify
+from adlens.operators.unify import unify
 from adlens.operators.validation import reconcile
-from adlens.schemas import COMMON, DELIVERY, FACT, GRAIN
+from adlens.schemas import DELIVERY, FACT
 from adlens.session import materialize
 from adlens.sources import exports
 from adlens.warehouse import staging
+from adlens.warehouse.intake import Intake
 from adlens.warehouse.publishing import register_views
 from adlens.warehouse.store import Table, Update, Warehouse
 
 log = logging.getLogger(__name__)
 
-_FILE_ORDER = ("date", "platform", "campaign_id")
-
-UNIFIED = Table("unified_ad_performance", partition_by="date", order_by=_FILE_ORDER)
-RESTATED = Table("restated_ad_performance", partition_by="date")
-APPLIED_RESTATEMENTS = Table("applied_restatements", partition_by="month_start")
+UNIFIED = Table("unified_ad_performance", partition_by="date", order_by=("date", "platform", "campaign_id"))
 DAILY_LOAD_SUMMARY = Table("daily_load_summary")
 VALIDATION_REPORT = Table("validation_report")
+INTAKE = Intake("unified")
 
 
 def save_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
@@ -44,6 +41,7 @@ def build_from_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     with warehouse.update() as update:
         staged = staging.read_staging(update)
         _replace_fact(update, unify(staged))
+        update.replace(INTAKE.loaded_files, update.read(staging.INTAKE.loaded_files))
         update.replace(VALIDATION_REPORT, reconcile(update.read(UNIFIED), staged))
     register_views(update.read(UNIFIED))
 
@@ -62,9 +60,9 @@ def append_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     with warehouse.update() as update:
         if not update.has(DAILY_LOAD_SUMMARY):
             _summarize_fact(update)
-        files = staging.new_files(update, files)
+        files = INTAKE.new_files(update, files)
         added = materialize(exports.fact_rows(files).selectExpr(*FACT))
-        staging.load(update, files, {UNIFIED: added})
+        INTAKE.load(update, files, {UNIFIED: added})
 
         day = ["date", "platform"]
         increments = materialize(_load_summary(added.selectExpr("*", "0L AS old_rows", "1L AS new_rows")))
@@ -73,37 +71,9 @@ def append_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.read(DAILY_LOAD_SUMMARY)
 
 
-def start_restated_table(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Store the table that corrections are merged into, unless it exists.
-
-    It has only the columns that all platforms share, because corrections carry no others.
-    """
-    with warehouse.update() as update:
-        if not update.has(RESTATED):
-            update.replace(RESTATED, fact.selectExpr(*COMMON, "bigint(NULL) AS restatement_id"))
-
-
-def merge_restatements(warehouse: Warehouse, restatements: DataFrame) -> DataFrame:
-    """Make the newest correction of each ad group and day its only row, and return the whole table.
-
-    Corrections that were applied before are remembered. Offering them again rewrites nothing, and an older one
-    that turns up in a later merge does not displace them.
-    """
-    with warehouse.update() as update:
-        offered = restatements.selectExpr("*", "trunc(date, 'month') AS month_start")
-        if update.has(APPLIED_RESTATEMENTS):
-            applied = update.read(APPLIED_RESTATEMENTS, APPLIED_RESTATEMENTS.partitions_in(offered))
-            winners = newest_restatements(stack([applied, offered])).join(applied, "restatement_id", "left_anti")
-        else:
-            winners = newest_restatements(offered)
-        winners = materialize(winners)
-        update.upsert(APPLIED_RESTATEMENTS, winners, GRAIN)
-        update.upsert(RESTATED, row_metrics(winners).selectExpr(*COMMON, "restatement_id"), GRAIN)
-    return warehouse.read(RESTATED)
-
-
 def _replace_fact(update: Update, fact: DataFrame) -> None:
     update.replace(UNIFIED, fact)
+    INTAKE.reset(update)
     if update.has(DAILY_LOAD_SUMMARY):
         _summarize_fact(update)
 

@@ -1,19 +1,15 @@
 """The staging layer: typed, untransformed copies of the exports, and a quarantine for what does not fit."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.platforms import PLATFORMS, Platform
-from adlens.session import materialize, run_concurrently
 from adlens.sources import exports
-from adlens.warehouse.store import Snapshot, Table, Update, Warehouse
+from adlens.warehouse.intake import Intake
+from adlens.warehouse.store import Snapshot, Table, Warehouse
 
-LOADED_FILES = Table("loaded_files")
-QUARANTINED_FILES = Table("quarantined_files")
-QUARANTINED_LINES = Table("quarantined_lines")
+INTAKE = Intake("staging")
+REJECTED_LINES = Table("rejected_export_lines")
 
 
 def staging_table(platform: Platform) -> Table:
@@ -45,36 +41,12 @@ def stage_exports(warehouse: Warehouse, files: DataFrame, only: Platform | None
     """Load the files that are new, of all platforms or ``only`` one, into staging and the quarantine."""
     platforms = [only] if only else PLATFORMS
     with warehouse.update() as update:
-        files = new_files(update, files.where(F.col("platform") == only.name) if only else files)
-        load(update, files, {staging_table(p): exports.staging_rows(files, p) for p in platforms})
-
-
-def new_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
-    """The files whose id has not been loaded. The same content under another id is a new file."""
-    if not snapshot.has(LOADED_FILES):
-        return files
-    # Ids are compared on their own, so that the contents of old files are not shuffled for a small delivery.
-    new_ids = materialize(files.select("file_id").join(snapshot.read(LOADED_FILES), "file_id", "left_anti"))
-    return materialize(files.join(new_ids, "file_id", "left_semi"))
-
-
-def load(update: Update, files: DataFrame, good_rows: Mapping[Table, DataFrame]) -> None:
-    """Append the files' good rows to their tables, quarantine the rest, and record the files as loaded.
-
-    All of it is part of one update, which is why no file can be loaded twice or in part.
-    """
-    additions = {
-        **good_rows,
-        QUARANTINED_LINES: exports.rejected_lines(files),
-        QUARANTINED_FILES: exports.rejected_files(files),
-        LOADED_FILES: files.select("file_id", "platform", "file_name", "received_at"),
-    }
-    run_concurrently(update.spark, (partial(update.append, table, rows) for table, rows in additions.items()))
+        files = INTAKE.new_files(update, files.where(F.col("platform") == only.name) if only else files)
+        INTAKE.load(update, files, {staging_table(p): exports.staging_rows(files, p) for p in platforms})
 
 
 def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store the rejected lines of all given files for repair, without loading anything, and return them."""
-    table = Table("rejected_export_lines")
     with warehouse.update() as update:
-        update.replace(table, exports.rejected_lines(files).hint("rebalance"))
-    return warehouse.read(table)
+        update.replace(REJECTED_LINES, exports.rejected_lines(files).hint("rebalance"))
+    return warehouse.read(REJECTED_LINES)

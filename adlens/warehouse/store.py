@@ -52,7 +52,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: Folder) -> None:
         self.spark = spark
         self._root = root
-        versions = [int(name[:-5]) for name in root.list("_published") if name.endswith(".json")]
+        versions = [int(name.removesuffix(".json")) for name in root.list("_published") if name.endswith(".json")]
         self.version = max(versions, default=0)
         state = json.loads(root.read_text(_listing(self.version))) if versions else {}
         self._tables: dict[str, dict] = state.get("tables", {})
@@ -125,6 +125,15 @@ class Update(Snapshot):
         else:
             self.replace_partitions(table, merged, touched)
 
+    def drop(self, table: Table) -> None:
+        """Take the table off the list, if it is on it. Its files stay."""
+        self._tables.pop(table.name, None)
+
+    def publish(self) -> None:
+        state = json.dumps({"tables": self._tables, "stream_batches": self.stream_batches}, indent=1)
+        if not self._root.create_text(_listing(self.version + 1), state):
+            raise ConcurrentUpdateError(f"{self._root.path} changed after version {self.version} was read.")
+
     def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> None:
         folder = f"write={uuid.uuid4().hex}"
         writer = (rows.sortWithinPartitions(*table.order_by) if table.order_by else rows).write
@@ -135,11 +144,6 @@ class Update(Snapshot):
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
         self._tables[table.name] = {"columns": dict(rows.dtypes), "folders": keep + written}
 
-    def publish(self) -> None:
-        state = json.dumps({"tables": self._tables, "stream_batches": self.stream_batches}, indent=1)
-        if not self._root.create_text(_listing(self.version + 1), state):
-            raise ConcurrentUpdateError(f"{self._root.path} changed after version {self.version} was read.")
-
 
 class Warehouse:
     """The tables under ``root``, which all executors must reach. The default is a new, empty scratch folder."""
@@ -168,13 +172,15 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may delete while nothing else runs."""
         snapshot, unused = self.snapshot(), []
-        for name in snapshot.table_names():
+        for name in self._folder.list("."):
             current = set(snapshot.folders(Table(name)))
             in_use = {folder.partition("/")[0] for folder in current}
             for write in self._folder.list(name):
-                parts = [f"{write}/{part}" for part in self._folder.list(f"{name}/{write}") if "=" in part]
-                stale = [part for part in parts if part not in current] if write in in_use else [write]
-                unused += [f"{self.root}/{name}/{folder}" for folder in stale]
+                if write in in_use:
+                    parts = (f"{write}/{part}" for part in self._folder.list(f"{name}/{write}") if "=" in part)
+                    unused += [f"{self.root}/{name}/{part}" for part in parts if part not in current]
+                elif write.startswith("write="):
+                    unused.append(f"{self.root}/{name}/{write}")
         return unused
 
 

@@ -113,11 +113,12 @@ def keyed(result: DataFrame, key: str, *columns: str) -> dict:
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and types and the same rows in any order, doubles to nine digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
+    assert columns[0] == columns[1], f"columns {columns[0]} instead of {columns[1]}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         differing = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}
-        assert not differing, f"in row {wanted}"
+        assert not differing, f"{differing} in row {wanted}"
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:

@@ -9,7 +9,7 @@ from adlens.plans.definitions import sql_definition
 from adlens.platforms import FACEBOOK
 from adlens.sources.tables import InputStreams
 from adlens.streaming import exports, summaries
-from adlens.warehouse import Update, staging
+from adlens.warehouse import Update
 from tests import awkward
 from tests.support import PLAIN_ROW, assert_same_rows, day, delivery, facebook_line, keyed, run_sql, write_tables
 
@@ -89,5 +89,5 @@ def test_streamed_exports_keep_platform_columns_and_a_quarantine(spark, tmp_path
     files = [delivery(1, "facebook", content), delivery(2, "google", content)]
     live.stream_exports_to_unified(spark, write_tables(tmp_path / "data", {"export_files": files}), warehouse.root)
     assert keyed(warehouse.read(exports.STREAMED_FACT), "line_no", "reach") == {2: 77}
-    assert keyed(warehouse.read(staging.QUARANTINED_LINES), "line_no", "reason") == {3: "field_count"}
-    assert keyed(warehouse.read(staging.QUARANTINED_FILES), "file_id", "status") == {2: "bad_header"}
+    assert keyed(warehouse.read(exports.INTAKE.quarantined_lines), "line_no", "reason") == {3: "field_count"}
+    assert keyed(warehouse.read(exports.INTAKE.quarantined_files), "file_id", "status") == {2: "bad_header"}

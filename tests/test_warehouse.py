@@ -13,7 +13,7 @@ from adlens.plans.definitions import sql_definition
 from adlens.platforms import FACEBOOK
 from adlens.schemas import EXPORT_FILES, RESTATEMENTS
 from adlens.sources.tables import InputTables
-from adlens.warehouse import ConcurrentUpdateError, Table, Update, Warehouse, mart, publishing, staging
+from adlens.warehouse import ConcurrentUpdateError, Table, Update, Warehouse, corrections, mart, publishing, staging
 from tests.support import (
     assert_same_rows,
     day,
@@ -105,8 +105,8 @@ class TestStaging:
         staging.stage_exports(warehouse, frame(spark, [*files, delivery(4, "facebook", content)], EXPORT_FILES))
 
         assert warehouse.read(staging.staging_table(FACEBOOK)).count() == 2
-        assert keyed(warehouse.read(staging.QUARANTINED_LINES), "file_id", "line") == {1: "oops", 4: "oops"}
-        assert keyed(warehouse.read(staging.QUARANTINED_FILES), "file_id", "status", "content") == {
+        assert keyed(warehouse.read(staging.INTAKE.quarantined_lines), "file_id", "line") == {1: "oops", 4: "oops"}
+        assert keyed(warehouse.read(staging.INTAKE.quarantined_files), "file_id", "status", "content") == {
             2: ("bad_header", "no header"),
             3: ("empty", None),
         }
@@ -150,34 +150,47 @@ class TestFactTable:
         assert warehouse.read(mart.UNIFIED).count() == summary.selectExpr("sum(old_rows + new_rows)").first()[0]
         assert set(built) <= set(warehouse.snapshot().folders(mart.UNIFIED))
 
-    def test_a_rebuild_resets_the_load_summary(self, spark, warehouse):
+    def test_builds_and_appends_can_alternate(self, spark, warehouse):
+        def files(*ids):
+            content = f"{FACEBOOK.header}\n{facebook_line()}"
+            return frame(spark, [delivery(file_id, "facebook", content) for file_id in ids], EXPORT_FILES)
+
+        for delivered, load in enumerate([mart.build_from_exports, mart.append_exports] * 2, start=1):
+            load(warehouse, files(*range(delivered)))
+            assert warehouse.read(mart.UNIFIED).count() == delivered
+
+    def test_a_rebuild_resets_the_summary_and_the_record_of_files(self, spark, warehouse):
         files = frame(spark, [delivery(1, "facebook", f"{FACEBOOK.header}\n{facebook_line()}")], EXPORT_FILES)
         mart.save_fact(warehouse, facts(spark, {}))
         assert keyed(mart.append_exports(warehouse, files), "old_rows", "new_rows") == {1: 1}
         mart.save_fact(warehouse, facts(spark, {}, {}, {}))
         assert keyed(warehouse.read(mart.DAILY_LOAD_SUMMARY), "old_rows", "new_rows") == {3: 0}
+        assert keyed(mart.append_exports(warehouse, files), "old_rows", "new_rows") == {3: 1}
 
 
 class TestRestatements:
     def test_merges_in_any_order_and_after_a_stop_equal_one_merge(self, spark, datasets, warehouse):
         merge, inputs = loading.merge_restatements, InputTables(spark, datasets["awkward"])
-        mart.start_restated_table(warehouse, inputs.fact())
-        mart.merge_restatements(warehouse, inputs.restatements().where("day(received_at) = 8"))
+        corrections.rebuild_restated_table(warehouse, inputs.fact())
+        corrections.merge_restatements(warehouse, inputs.restatements().where("day(received_at) = 8"))
         with stopping_before_publication():
-            mart.merge_restatements(warehouse, inputs.restatements())
-        merged = mart.merge_restatements(warehouse, inputs.restatements().where("day(received_at) != 8"))
+            corrections.merge_restatements(warehouse, inputs.restatements())
+        merged = corrections.merge_restatements(warehouse, inputs.restatements().where("day(received_at) != 8"))
         assert_same_rows(merged, expected(merge, inputs.folder))
 
-        folders = warehouse.snapshot().folders(mart.RESTATED)
+        folders = warehouse.snapshot().folders(corrections.RESTATED)
         assert_same_rows(merge(spark, inputs.folder, warehouse.root), merged)
-        assert warehouse.snapshot().folders(mart.RESTATED) == folders
+        assert warehouse.snapshot().folders(corrections.RESTATED) == folders
 
-    def test_a_correction_to_zero_replaces_every_row_of_its_key(self, spark, warehouse):
-        mart.start_restated_table(warehouse, facts(spark, {}, {}))
-        corrections = [restatement(9, hour=1), restatement(3, hour=2), restatement(4, hour=2, spend=0.0)]
-        merged = mart.merge_restatements(warehouse, frame(spark, corrections, RESTATEMENTS))
+    def test_a_correction_replaces_every_row_of_its_key_and_outlives_a_rebuild(self, spark, warehouse):
+        corrections.rebuild_restated_table(warehouse, facts(spark, {}, {}))
+        offered = [restatement(9, hour=1), restatement(3, hour=2), restatement(4, hour=2, spend=0.0)]
+        merged = corrections.merge_restatements(warehouse, frame(spark, offered, RESTATEMENTS))
         assert keyed(merged, "restatement_id", "spend") == {4: 0}
 
+        corrections.rebuild_restated_table(warehouse, facts(spark, {}, {"date": day(1)}))
+        assert keyed(warehouse.read(corrections.RESTATED), "restatement_id", "spend") == {4: 0, None: 10}
+
 
 class TestPublishing:
     def test_each_view_is_the_report_of_its_name(self, spark, datasets):
