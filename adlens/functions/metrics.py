@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from adlens.functions.dates import ACTIVE_DAYS, DAY_BLOCK, DAY_MASK
 from adlens.functions.frames import aggregate
 from adlens.functions.money import cost_per, micros
+from adlens.session import materialize
 
 ROW_RATIOS = {
     "ctr": "try_divide(clicks, impressions)",
@@ -18,13 +19,16 @@ ROW_RATIOS = {
     "cvr": "try_divide(conversions, clicks)",
 }
 
-GROUP_METRICS = {
-    "spend": "spend_micros / 1e6",
-    "ctr": ROW_RATIOS["ctr"],
-    "cpc": cost_per("spend_micros", "clicks"),
-    "cpa": cost_per("spend_micros", "conversions"),
-    "cvr": ROW_RATIOS["cvr"],
-    "cpm": f"{cost_per('spend_micros', 'impressions')} * 1000",
+_COUNTS = ("impressions", "clicks", "conversions")
+
+# Each metric's formula over a group's totals, followed by the counts that it needs.
+_GROUP_METRICS = {
+    "spend": ("spend_micros / 1e6",),
+    "ctr": (ROW_RATIOS["ctr"], "clicks", "impressions"),
+    "cpc": (cost_per("spend_micros", "clicks"), "clicks"),
+    "cpa": (cost_per("spend_micros", "conversions"), "conversions"),
+    "cvr": (ROW_RATIOS["cvr"], "conversions", "clicks"),
+    "cpm": (f"{cost_per('spend_micros', 'impressions')} * 1000", "impressions"),
 }
 
 
@@ -46,17 +50,18 @@ def share_of_total(column: str) -> str:
 def total_delivery(rows: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
     """Sum ``impressions``, ``clicks``, ``spend_micros`` and ``conversions`` per group, plus ``more``.
 
-    ``rows`` are fact rows or the output of a finer ``total_delivery``. Spark prunes the sums that the caller
-    does not go on to use, down to the file scan.
+    ``rows`` are fact rows or finer totals, which may lack some of the counts. Spark prunes the sums that the
+    caller does not go on to use, down to the file scan.
     """
     spend = "spend_micros" if "spend_micros" in rows.columns else micros("spend")
-    counts = sums("impressions", "clicks", "conversions")
+    counts = sums(*(count for count in _COUNTS if count in rows.columns))
     return aggregate(rows, by, f"sum({spend}) AS spend_micros", *counts, *more)
 
 
 def with_metrics(totals: DataFrame) -> DataFrame:
-    """Add ``spend``, ``ctr``, ``cpc``, ``cpa``, ``cvr`` and ``cpm`` to the output of ``total_delivery``."""
-    return totals.selectExpr("*", *(f"{formula} AS {name}" for name, formula in GROUP_METRICS.items()))
+    """Add ``spend``, ``ctr``, ``cpc``, ``cpa``, ``cvr`` and ``cpm`` to totals that have the counts for them."""
+    metrics = (f"{sql} AS {name}" for name, (sql, *counts) in _GROUP_METRICS.items() if {*counts} <= {*totals.columns})
+    return totals.selectExpr("*", *metrics)
 
 
 def summarize(rows: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
@@ -67,3 +72,9 @@ def summarize(rows: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
 def summarize_with_active_days(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     """``summarize``, plus each group's exact number of distinct dates as ``active_days``."""
     return summarize(total_delivery(fact, [*by, DAY_BLOCK], DAY_MASK), by, ACTIVE_DAYS)
+
+
+def summarize_once(fact: DataFrame, by: Sequence[str], *counts: str) -> DataFrame:
+    """``summarize`` for a plan that reads the groups repeatedly. Only spend and the given counts are stored."""
+    unused = (count for count in _COUNTS if count not in counts)
+    return with_metrics(materialize(total_delivery(fact, by).drop(*unused)))

@@ -1,9 +1,12 @@
 """Conversions credited to the platforms that caused them, not only to the one that got the last click.
 
 A channel is a platform, with brand search kept apart because that is where demand from elsewhere surfaces.
-Each channel's daily conversions are first compared with what its own spend explains: every campaign's spend
-times that campaign's usual rate. The ratio is then regressed on the other platforms' carried-over spend,
-holding weekday and trend fixed. Conversions move to another platform only where its effect is clearly positive.
+A channel's daily lift is its conversions over what its own spend explains: every campaign's spend times that
+campaign's usual rate. The lift is regressed on the other platforms' carried-over spend, and conversions move to
+another platform only where its effect is clearly positive.
+
+In a shopping season all platforms spend more and all convert better, which looks like a halo in every direction.
+So the regression holds fixed the weekday, a trend that may bend every fortnight, and the rest of the market's lift.
 
 This is observational evidence. It says where a holdout experiment is worth running, and does not replace one.
 """
@@ -12,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from adlens.functions.frames import literal_rows, stack
+from adlens.functions.frames import aggregate, literal_rows, stack
 from adlens.functions.metrics import relative_change, summarize, sums, total_delivery
 from adlens.platforms import BRAND_SEARCH_ROWS
 from adlens.schemas import CAMPAIGN
@@ -21,8 +24,11 @@ from adlens.session import materialize
 DECAY_PCTS = range(0, 100, 10)
 MIN_DAYS = 28
 
-# Stricter than the usual 2, since several platforms and rates of carry-over are tried for each channel.
-MIN_T_STATISTIC = 3.0
+# Some eighty combinations of channel, platform and decay are tried. This keeps the chance that any of them passes
+# by luck below one percent.
+MIN_T_STATISTIC = 4.0
+
+_TREND_DAYS = 14
 
 _EFFECT_COLUMNS = (
     "platform string, brand_search boolean, caused_by string, decay_pct int, t_statistic double,"
@@ -61,22 +67,29 @@ def _channel_days(fact: DataFrame, brand_search: str) -> DataFrame:
     campaign = f"OVER (PARTITION BY {', '.join(CAMPAIGN)}, brand_search)"
     paid = "greatest(spend_micros, 0)"
     expected = f"{paid} * try_divide(sum(conversions) {campaign}, sum({paid}) {campaign}) AS expected"
-    channel_day = ["platform", "brand_search", "date"]
-    return materialize(total_delivery(campaign_days.selectExpr("*", expected), channel_day, *sums("expected")))
+    channel_days = aggregate(
+        campaign_days.selectExpr("*", expected),
+        ["platform", "brand_search", "unix_date(date) AS day"],
+        *sums("spend_micros", "conversions", "expected"),
+    )
+    return materialize(channel_days)
 
 
-def _halo_effects(days: DataFrame) -> DataFrame:
+def _halo_effects(channel_days: DataFrame) -> DataFrame:
     # At most two rows per platform and date reach the application.
-    local = days.selectExpr("*", "unix_date(date) AS day").toArrow().to_pandas().set_index("day").sort_index()
-    spend = local.pivot_table("spend_micros", index="day", columns="platform", aggfunc="sum", fill_value=0.0)
+    days = channel_days.toArrow().to_pandas().set_index("day").sort_index()
+    spend = days.pivot_table("spend_micros", index="day", columns="platform", aggfunc="sum", fill_value=0.0)
     stocks = {(platform, pct): _stock(spend[platform], pct / 100) for platform in spend for pct in DECAY_PCTS}
 
-    effects = []
-    for (platform, is_brand_search), channel in local[local["expected"] > 0].groupby(["platform", "brand_search"]):
-        if len(channel) >= MIN_DAYS:
-            others = {key: stock[channel.index].to_numpy() for key, stock in stocks.items() if key[0] != platform}
-            effects += [(platform, bool(is_brand_search), *effect) for effect in _explain(channel, others)]
-    return literal_rows(days.sparkSession, effects, _EFFECT_COLUMNS)
+    effects, days = [], days[days["expected"] > 0]
+    for (platform, is_brand_search), channel in days.groupby(["platform", "brand_search"]):
+        if len(channel) < MIN_DAYS:
+            continue
+        causes = {key: stock[channel.index].to_numpy() for key, stock in stocks.items() if key[0] != platform}
+        market = days[~days["brand_search"] & (is_brand_search | (days["platform"] != platform))]
+        found = _explain(channel, causes, _controls(channel.index.to_numpy(), market))
+        effects += [(platform, bool(is_brand_search), *effect) for effect in found]
+    return literal_rows(channel_days.sparkSession, effects, _EFFECT_COLUMNS)
 
 
 def _stock(spend: pd.Series, decay: float) -> pd.Series:
@@ -87,23 +100,27 @@ def _stock(spend: pd.Series, decay: float) -> pd.Series:
     return pd.Series(stock, spend.index)
 
 
-def _explain(channel: pd.DataFrame, candidates: dict[tuple[str, int], np.ndarray]) -> list[tuple]:
+def _controls(days: np.ndarray, market: pd.DataFrame) -> np.ndarray:
+    totals = market.groupby("day")[["conversions", "expected"]].sum()
+    market_lift = (totals["conversions"] / totals["expected"]).reindex(days, fill_value=1.0)
+    weekdays = (days % 7 == weekday for weekday in range(7))
+    trend = (np.maximum(days - bend, 0) for bend in days[: -_TREND_DAYS // 2 : _TREND_DAYS])
+    return np.column_stack([market_lift, *weekdays, *trend])
+
+
+def _explain(channel: pd.DataFrame, causes: dict[tuple[str, int], np.ndarray], controls: np.ndarray) -> list[tuple]:
     """The stocks that lift one channel, as (platform, decay, t statistic, conversions).
 
     Forward selection: the platform and decay with the clearest effect enters, until none is clear.
     """
-    days = channel.index.to_numpy()
-    controls = [days % 7 == weekday for weekday in np.unique(days % 7)] + [days - days.mean()]
-    expected = channel["expected"].to_numpy()
-    lift = channel["conversions"].to_numpy() / expected
+    expected, conversions = channel["expected"].to_numpy(), channel["conversions"].to_numpy()
 
     def fit(keys: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
-        design = np.column_stack([*(candidates[key] for key in keys), *controls])
-        coefficients, t_statistics = _weighted_fit(design, lift, expected)
-        return coefficients[: len(keys)], t_statistics[: len(keys)]
+        stocks = np.column_stack([causes[key] for key in keys])
+        return _weighted_fit(conversions / expected, stocks, controls, weights=expected)
 
     chosen = []
-    while open_keys := [key for key in candidates if key[0] not in dict(chosen)]:
+    while open_keys := [key for key in causes if key[0] not in dict(chosen)]:
         clarity, key = max((fit([*chosen, key])[1].min(), key) for key in open_keys)
         if clarity < MIN_T_STATISTIC:
             break
@@ -112,22 +129,28 @@ def _explain(channel: pd.DataFrame, candidates: dict[tuple[str, int], np.ndarray
         return []
 
     coefficients, t_statistics = fit(chosen)
-    caused = (coefficients * [candidates[key] @ expected for key in chosen]).clip(min=0)
+    caused = (coefficients * [causes[key] @ expected for key in chosen]).clip(min=0)
     # Extending a line to zero spend can overshoot, but a channel cannot give away more than it has.
-    if caused.sum() > (available := max(channel["conversions"].sum(), 0)):
+    if caused.sum() > (available := max(conversions.sum(), 0)):
         caused *= available / caused.sum()
-    return [(*key, t, conversions) for key, t, conversions in zip(chosen, t_statistics, caused, strict=True)]
+    return [(*key, t, amount) for key, t, amount in zip(chosen, t_statistics, caused, strict=True)]
 
 
-def _weighted_fit(design: np.ndarray, response: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted least squares: coefficients and t statistics, all zero if the columns cannot be told apart."""
-    design, response = design * np.sqrt(weights)[:, None], response * np.sqrt(weights)
+def _weighted_fit(
+    response: np.ndarray, causes: np.ndarray, controls: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The causes' least-squares coefficients and t statistics, all zero if they cannot be told from the controls."""
+    count = causes.shape[1]
+    design, response = np.hstack([causes, controls]) * np.sqrt(weights)[:, None], response * np.sqrt(weights)
     norms = np.linalg.norm(design, axis=0)
-    if not norms.all() or np.linalg.matrix_rank(design / norms, tol=1e-6) < len(norms):
-        return np.zeros(len(norms)), np.zeros(len(norms))
-    solver = np.linalg.pinv(design / norms) / norms[:, None]
-    coefficients = solver @ response
-    noise = np.linalg.norm(response - design @ coefficients) / np.sqrt(len(response) - len(norms))
+    design = design / np.where(norms > 0, norms, 1)
+    rank = np.linalg.matrix_rank(design, tol=1e-8)
+    if rank < count + np.linalg.matrix_rank(design[:, count:], tol=1e-8):
+        return np.zeros(count), np.zeros(count)
+
+    solver = np.linalg.pinv(design, 1e-9)
+    solution = solver @ response
+    noise = np.linalg.norm(response - design @ solution) / np.sqrt(len(response) - rank)
     # Without a floor, a perfect fit would make floating-point error look like a clear effect.
-    noise = max(noise, 1e-9 * np.linalg.norm(response), np.finfo(float).tiny)
-    return coefficients, coefficients / (noise * np.linalg.norm(solver, axis=1))
+    errors = max(noise, 1e-9 * np.linalg.norm(response), 1e-12) * np.linalg.norm(solver[:count], axis=1)
+    return solution[:count] / norms[:count], solution[:count] / errors

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from adlens.distributed.ordering import with_running_totals
 from adlens.functions.frames import aggregate, with_constants
-from adlens.functions.metrics import summarize, sums
+from adlens.functions.metrics import summarize, summarize_once, sums
 from adlens.functions.money import micros
 from adlens.functions.statistics import without_noise
 from adlens.operators.quadrants import quadrant_totals
@@ -27,8 +27,7 @@ def target_cpa_savings(fact: DataFrame, targets: DataFrame) -> DataFrame:
     """What each campaign would save at each of its distinct targets. Negative if it already beats one."""
     distinct_targets = targets.select(*CAMPAIGN, "target_cpa").dropna().distinct()
     # Against a stored side, unlike an aggregation, Spark can split a campaign that has very many targets.
-    campaigns = materialize(summarize(fact, CAMPAIGN).select(*CAMPAIGN, "spend_micros", "spend", "conversions", "cpa"))
-    matched = distinct_targets.join(campaigns, list(CAMPAIGN))
+    matched = distinct_targets.join(summarize_once(fact, CAMPAIGN, "conversions"), list(CAMPAIGN))
     return matched.selectExpr(
         *CAMPAIGN, "target_cpa", "spend", "conversions", "cpa", f"{SPEND_OVER_TARGET} AS savings"
     )
@@ -142,8 +141,8 @@ def optimal_budget_split(fact: DataFrame, floor: float = 0.5, ceiling: float = 2
     """
     if not 0 < floor <= 1 <= ceiling:
         raise ValueError("The limits must satisfy 0 < floor <= 1 <= ceiling.")
-    converting = summarize(fact, CAMPAIGN).where("spend > 0 AND conversions > 0")
-    campaigns = materialize(converting.selectExpr(*CAMPAIGN, "spend", "conversions", "cpa * cpa AS cpa_squared"))
+    converting = summarize_once(fact, CAMPAIGN, "conversions").where("spend > 0 AND conversions > 0")
+    campaigns = converting.selectExpr("*", "cpa * cpa AS cpa_squared")
 
     # Above the floors, a campaign draws level * spend / cpa**2 - floor * spend from its first bend on. The second
     # bend cancels that slope and leaves (ceiling - floor) * spend.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from adlens.distributed.medians import with_medians
 from adlens.functions.dates import MONTH_START, in_previous_period
 from adlens.functions.frames import with_overall
-from adlens.functions.metrics import share_of_total, summarize, total_delivery, with_metrics
+from adlens.functions.metrics import share_of_total, summarize, summarize_once
 from adlens.operators.views import campaign_performance
 from adlens.schemas import AD_GROUP, CAMPAIGN, NAMED_CAMPAIGN
 from adlens.session import materialize
@@ -50,8 +50,7 @@ def campaign_quadrant_view(fact: DataFrame) -> DataFrame:
 
 def quadrant_totals(fact: DataFrame) -> DataFrame:
     """Each campaign's spend, conversions and quadrant, without the cost of counting its days."""
-    campaigns = materialize(total_delivery(fact, NAMED_CAMPAIGN).drop("campaign_name"))
-    return with_quadrant(with_metrics(campaigns))
+    return with_quadrant(summarize_once(fact, NAMED_CAMPAIGN, "clicks", "conversions"))
 
 
 def quadrant_shares(campaigns: DataFrame) -> DataFrame:
@@ -71,11 +70,10 @@ def quadrant_summary(fact: DataFrame) -> DataFrame:
 
 def monthly_quadrant_moves(fact: DataFrame) -> DataFrame:
     """Each campaign's quadrant against every month's own medians, next to its quadrant the month before."""
-    columns = ("month_start", *CAMPAIGN, "cpa", "cvr")
-    months = materialize(summarize(fact, [MONTH_START, *CAMPAIGN]).selectExpr(*columns))
+    months = summarize_once(fact, [MONTH_START, *CAMPAIGN], "clicks", "conversions")
     previous = in_previous_period("quadrant", CAMPAIGN, "month_start", "1 MONTH")
     classified = with_quadrant(months, period="month_start")
-    return classified.selectExpr(*columns, "quadrant", f"{previous} AS previous_quadrant")
+    return classified.selectExpr("month_start", *CAMPAIGN, "cpa", "cvr", "quadrant", f"{previous} AS previous_quadrant")
 
 
 def approx_ad_group_quadrant(fact: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -7,22 +7,22 @@ from adlens.distributed.ordering import with_running_totals
 from adlens.distributed.skyline import pareto_optimal
 from adlens.functions.dates import WEEK_START
 from adlens.functions.frames import aggregate, with_constants
-from adlens.functions.metrics import summarize
+from adlens.functions.metrics import summarize_once
 from adlens.schemas import CAMPAIGN
 from adlens.session import materialize
 
 
 def efficient_frontier(fact: DataFrame) -> DataFrame:
     """The campaigns that no other beats on CPA, conversion rate and conversions at once."""
-    contenders = summarize(fact, CAMPAIGN).where("spend > 0 AND clicks > 0 AND conversions > 0")
-    campaigns = materialize(contenders.selectExpr(*CAMPAIGN, "spend", "conversions", "cpa", "cvr"))
-    return pareto_optimal(campaigns, ["cpa", "-cvr", "-conversions"])
+    campaigns = summarize_once(fact, CAMPAIGN, "clicks", "conversions")
+    contenders = campaigns.where("spend > 0 AND clicks > 0 AND conversions > 0")
+    frontier = pareto_optimal(contenders, ["cpa", "-cvr", "-conversions"])
+    return frontier.selectExpr(*CAMPAIGN, "spend", "conversions", "cpa", "cvr")
 
 
 def cumulative_efficiency_curve(fact: DataFrame) -> DataFrame:
     """With campaigns in order of CPA, the share of all spend and of all conversions reached at each."""
-    columns = (*CAMPAIGN, "spend", "conversions", "cpa")
-    campaigns = materialize(summarize(fact, CAMPAIGN).selectExpr(*columns, "spend_micros"))
+    campaigns = summarize_once(fact, CAMPAIGN, "conversions")
     curve = with_running_totals(
         campaigns,
         [F.asc_nulls_last("cpa"), *CAMPAIGN],
@@ -32,8 +32,7 @@ def cumulative_efficiency_curve(fact: DataFrame) -> DataFrame:
     )
     totals = aggregate(campaigns, [], "sum(spend_micros) AS all_micros", "sum(conversions) AS all_conversions")
     return with_constants(curve, totals).selectExpr(
-        *columns,
-        "cpa_rank",
+        *(*CAMPAIGN, "spend", "conversions", "cpa", "cpa_rank"),
         "try_divide(micros_so_far, all_micros) AS cum_spend_share",
         "try_divide(conversions_so_far, all_conversions) AS cum_conversion_share",
     )
@@ -48,15 +47,14 @@ def weekly_top_campaigns(fact: DataFrame, top: int = 5) -> DataFrame:
     if not 1 <= top <= 100:
         raise ValueError("A leader board has between 1 and 100 places.")
     board = ["week_start", "platform"]
-    weeks = summarize(fact, [WEEK_START, *CAMPAIGN])
-    weeks = materialize(weeks.selectExpr(*board, "campaign_id", "spend", "conversions", "cpa")).selectExpr(
-        "*", "struct(-conversions AS volume, spend, campaign_id) AS standing"
-    )
+    weeks = summarize_once(fact, [WEEK_START, *CAMPAIGN], "conversions")
     place = "row_number() OVER (PARTITION BY week_start, platform ORDER BY conversions DESC, spend, campaign_id)"
-    leaders = materialize(weeks.drop("standing").selectExpr("*", f"{place} AS place").where(f"place <= {top:d}"))
+    leaders = materialize(weeks.selectExpr("*", f"{place} AS place").where(f"place <= {top:d}"))
 
     # Everything broadcast below has at most ``top`` rows per week and platform.
-    week_before = weeks.selectExpr("week_start + 7 AS week_start", *CAMPAIGN, "standing")
+    week_before = weeks.selectExpr(
+        "week_start + 7 AS week_start", *CAMPAIGN, "struct(-conversions, spend, campaign_id) AS standing"
+    )
     leaders_before = week_before.join(F.broadcast(leaders), [*board, "campaign_id"], "left_semi")
     rivals = week_before.selectExpr(*board, "standing AS rival").join(F.broadcast(leaders_before), board)
     earlier = aggregate(rivals, [*board, "campaign_id"], "count_if(rival <= standing) AS previous_rank")

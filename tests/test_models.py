@@ -251,15 +251,19 @@ class TestPrediction:
 
 class TestAttribution:
     @staticmethod
-    def market(spark, strength):
-        """Brand search converts better with TikTok's stock, which halves daily. Facebook has no such effect."""
+    def market(spark, strength, season=0.0):
+        """Brand search converts better with TikTok's stock, which halves daily. Facebook has no such effect.
+
+        For ten days, all platforms spend more and convert better by the fraction ``season``.
+        """
         draw, rows, stock, caused = random.Random(0), [], 0.0, 0.0
         for n in range(120):
-            spends = {name: draw.uniform(500, 1500) for name in ("tiktok", "facebook", "google")}
+            demand = 1 + season * (55 <= n < 65)
+            spends = {name: demand * draw.uniform(500, 1500) for name in ("tiktok", "facebook", "google")}
             stock = spends["tiktok"] + stock / 2
             for platform, spend in spends.items():
                 halo = spend * strength * stock / 2000 if platform == "google" else 0
-                conversions = int((spend + halo) * draw.gauss(1, 0.01))
+                conversions = int((spend + halo) * demand * draw.gauss(1, 0.01))
                 rows.append({"date": day(n), "platform": platform, "spend": spend, "conversions": conversions})
                 caused += halo
         return facts(spark, *rows, campaign_name="Search_Brand_Terms"), caused
@@ -273,8 +277,10 @@ class TestAttribution:
         about = approx(caused, rel=0.1)
         assert moves == {"tiktok": (about, 0), "google": (0, about), "facebook": (0, 0)}
 
-    def test_without_a_halo_last_click_stands(self, spark):
-        assert attribution.halo_effects(self.market(spark, strength=0)[0]).isEmpty()
+    @pytest.mark.parametrize("season", [0.0, 0.5])
+    def test_without_a_halo_last_click_stands(self, spark, season):
+        fact, _ = self.market(spark, strength=0, season=season)
+        assert attribution.halo_effects(fact).isEmpty()
 
     @on_datasets("sample", "awkward")
     def test_conversions_are_moved_but_never_made(self, fact):
