@@ -3,20 +3,20 @@
 ``files`` has one row per delivery, with the whole CSV text in ``content``. A file counts only if its first line
 is its platform's header. Lines end in LF or CRLF and no field spans lines, so each line is judged alone and a
 bad line never takes its neighbours with it.
-
-Nothing here shuffles. A file is cut and checked by the task that reads it, which costs little more than handing
-its lines on would, and a cell cannot exceed 2 GB. The warehouse spreads the rows evenly before writing them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adlens.functions.csv_fields import first_misfit, plainly_fits, split_fields, typed_value
 from adlens.operators.unify import row_metrics
 from adlens.platforms import PLATFORMS, Platform
-from adlens.schemas import CORE, FACT, PLATFORM_SPECIFIC
+from adlens.schemas import CORE, FACT
+
+# A file above this size is not parsed by the task that reads it, but handed out in blocks of lines.
+LARGE_FILE_BYTES = 4 * 2**20
+LINES_PER_BLOCK = 5000
 
 
 def per_platform(choices: Mapping[str, object]) -> str:
@@ -37,12 +37,27 @@ def with_status(files: DataFrame) -> DataFrame:
 
 
 def data_lines(files: DataFrame) -> DataFrame:
-    """Each non-empty ``line`` after a file's first, with its ``line_no`` from 1 and the file's other columns."""
-    every_line = r"posexplode(split(replace(content, '\r\n', '\n'), '\n')) AS (position, line)"
+    """Each non-empty ``line`` after a file's first, with its ``line_no`` from 1 and the file's other columns.
+
+    Cutting a file into lines is cheap and parsing them is not, so one huge delivery cannot hold up a load. The
+    ordinary ones are not shuffled.
+    """
+    lines = ["* EXCEPT (content)", r"split(replace(content, '\r\n', '\n'), '\n') AS lines"]
+    is_large = f"octet_length(content) > {LARGE_FILE_BYTES}"
+    whole = files.where(f"NOT {is_large}").selectExpr(*lines, "1 AS first_line")
+    blocks = (
+        files.where(is_large)
+        .selectExpr(*lines)
+        .selectExpr("*", f"explode(sequence(1, size(lines), {LINES_PER_BLOCK})) AS first_line")
+        .selectExpr("* EXCEPT (lines)", f"slice(lines, first_line, {LINES_PER_BLOCK}) AS lines")
+        .repartition("file_id", "first_line")
+    )
     return (
-        files.selectExpr("* EXCEPT (content)", every_line)
-        .where("position > 0 AND line != ''")
-        .selectExpr("* EXCEPT (position)", "position + 1L AS line_no")
+        whole.unionByName(blocks)
+        # For a plain explode, Spark would infer a filter on the array's size and split every file again for it.
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
+        .selectExpr("* EXCEPT (first_line, position)", "bigint(first_line + position) AS line_no")
+        .where("line_no > 1 AND line != ''")
     )
 
 
@@ -51,15 +66,15 @@ def accepted_lines(files: DataFrame) -> DataFrame:
     return data_lines(with_status(files).where("status = 'accepted'"))
 
 
-def line_fault(platforms: Sequence[Platform] = PLATFORMS) -> str:
+def line_fault() -> str:
     """SQL for what keeps a ``line`` from loading: a struct of ``reason`` and ``column_name``, or null.
 
     The reason is the first that applies of 'field_count', 'missing_required' and 'bad_value', and the column is
     the leftmost with that fault. Only the few lines that fail a quick test are examined field by field.
     """
-    quick_test = {p.name: plainly_fits("line", p.required.values(), p.optional.values()) for p in platforms}
-    names = per_platform({p.name: f"split('{p.header}', ',')" for p in platforms})
-    types = per_platform({p.name: f"split('{','.join(p.layout.values())}', ',')" for p in platforms})
+    quick_test = {p.name: plainly_fits("line", p.required.values(), p.optional.values()) for p in PLATFORMS}
+    names = per_platform({p.name: f"split('{p.header}', ',')" for p in PLATFORMS})
+    types = per_platform({p.name: f"split('{','.join(p.layout.values())}', ',')" for p in PLATFORMS})
     missing = f"int(array_position(slice(fields, 1, {len(CORE)}), ''))"
     misfit = first_misfit("fields", types)
 
@@ -75,35 +90,34 @@ def line_fault(platforms: Sequence[Platform] = PLATFORMS) -> str:
     return f"if({per_platform(quick_test)}, NULL, {examined})"
 
 
-def staging_rows(files: DataFrame, platform: Platform) -> DataFrame:
-    """One platform's good lines, untransformed and under the platform's own column names."""
-    good = _good_lines(files.where(F.col("platform") == platform.name), [platform])
-    return good.selectExpr(
-        *(
-            f"{typed_value(f'get(fields, {position})', sql_type)} AS {column}"
-            for position, (column, sql_type) in enumerate(platform.layout.items())
-        )
+def parse_lines(files: DataFrame) -> DataFrame:
+    """The accepted files' data lines: a good one as typed values, a bad one as its ``line`` and ``fault``.
+
+    Values are under the fact table's names where it has them, and null where the platform lacks the column.
+    """
+    columns = {**CORE, **{name: sql_type for platform in PLATFORMS for name, sql_type in platform.optional.items()}}
+    checked = accepted_lines(files).selectExpr("*", f"{line_fault()} AS fault")
+    return checked.selectExpr("*", f"if(fault IS NULL, {split_fields('line')}, NULL) AS fields").selectExpr(
+        *("file_id", "line_no", "platform", "fault"),
+        "if(fault IS NULL, NULL, line) AS line",
+        *(f"{typed_value(f'get(fields, {_position(name)})', kind)} AS {name}" for name, kind in columns.items()),
     )
 
 
-def fact_rows(files: DataFrame) -> DataFrame:
+def staging_rows(parsed: DataFrame, platform: Platform) -> DataFrame:
+    """One platform's good lines, untransformed and under the platform's own column names."""
+    required = (f"{column} AS {platform.own_name(column)}" for column in CORE)
+    return parsed.where(f"fault IS NULL AND platform = '{platform.name}'").selectExpr(*required, *platform.optional)
+
+
+def fact_rows(parsed: DataFrame) -> DataFrame:
     """All platforms' good lines as fact rows, each with the ``file_id`` and ``line_no`` it came from."""
-    values = (
-        f"{typed_value(f'get(fields, {_position(column)})', sql_type)} AS {column}"
-        for column, sql_type in {**CORE, **PLATFORM_SPECIFIC}.items()
-    )
-    typed = _good_lines(files, PLATFORMS).selectExpr("file_id", "line_no", "platform", *values)
-    return row_metrics(typed).selectExpr("file_id", "line_no", *FACT)
+    return row_metrics(parsed.where("fault IS NULL")).selectExpr("file_id", "line_no", *FACT)
 
 
-def rejected_lines(files: DataFrame) -> DataFrame:
-    """The accepted files' lines that cannot be loaded, unchanged, with their place and their fault."""
-    return (
-        accepted_lines(files)
-        .selectExpr("*", f"{line_fault()} AS fault")
-        .where("fault IS NOT NULL")
-        .selectExpr("file_id", "line_no", "platform", "fault.*", "line")
-    )
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that cannot be loaded, unchanged, with their place and their fault."""
+    return parsed.where("fault IS NOT NULL").selectExpr("file_id", "line_no", "platform", "fault.*", "line")
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -111,13 +125,8 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return with_status(files).where("status != 'accepted'")
 
 
-def _good_lines(files: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
-    good = accepted_lines(files).where(f"{line_fault(platforms)} IS NULL")
-    return good.selectExpr("*", f"{split_fields('line')} AS fields")
-
-
 def _position(column: str) -> str:
-    """Where a line holds a fact column, from 0. Null on a platform that lacks it."""
+    """Where a line holds a column, from 0. Null on a platform that lacks it."""
     if column in CORE:
         return str(list(CORE).index(column))
     return per_platform({p.name: list(p.layout).index(column) for p in PLATFORMS if column in p.optional})

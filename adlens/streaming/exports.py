@@ -16,7 +16,6 @@ def load_arriving_exports(files: DataFrame, warehouse: Warehouse, trigger: Trigg
     """Append each good line to ``STREAMED_FACT``, with all fact columns and its origin, and quarantine the rest."""
 
     def load(update: Update, batch: DataFrame) -> None:
-        fresh = INTAKE.new_files(update, batch)
-        INTAKE.load(update, fresh, {STREAMED_FACT: exports.fact_rows(fresh)})
+        INTAKE.load(update, batch, {STREAMED_FACT: exports.fact_rows})
 
     return start_stream(STREAMED_FACT.name, files, warehouse, load, trigger=trigger)

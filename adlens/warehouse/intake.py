@@ -1,6 +1,6 @@
 """The bookkeeping of loads: which export files a destination holds, and what in them was refused."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,28 +21,34 @@ class Intake:
         self.quarantined_files = Table(f"{destination}_quarantined_files")
         self.quarantined_lines = Table(f"{destination}_quarantined_lines")
 
-    def new_files(self, snapshot: Snapshot, files: DataFrame) -> DataFrame:
-        """The files whose id has not been loaded. The same content under another id is a new file."""
-        if not snapshot.has(self.loaded_files):
-            return files
-        # Ids are compared on their own, so that the contents of old files are not shuffled for a small delivery.
-        new_ids = files.select("file_id").join(snapshot.read(self.loaded_files), "file_id", "left_anti")
-        return materialize(files.join(materialize(new_ids), "file_id", "left_semi"))
-
-    def load(self, update: Update, files: DataFrame, good_rows: Mapping[Table, DataFrame]) -> None:
-        """Append the files' good rows to their tables, quarantine the rest, and record the files as loaded.
+    def load(
+        self, update: Update, files: DataFrame, good_rows: Mapping[Table, Callable[[DataFrame], DataFrame]]
+    ) -> DataFrame:
+        """Parse the new files once, append what ``good_rows`` picks from their lines, and quarantine the rest.
 
-        All of it is part of one update, which is why no file can be loaded twice or in part.
+        The files are recorded as loaded in the same update, which is why none can be loaded twice or in part.
+        Returns the parsed lines.
         """
+        files = self._new_files(update, files)
+        parsed = materialize(exports.parse_lines(files))
         additions = {
-            **good_rows,
-            self.quarantined_lines: exports.rejected_lines(files),
+            **{table: pick(parsed) for table, pick in good_rows.items()},
+            self.quarantined_lines: exports.rejected_lines(parsed),
             self.quarantined_files: exports.rejected_files(files),
             self.loaded_files: files.select("file_id", "platform", "file_name", "received_at"),
         }
         run_concurrently(update.spark, (partial(update.append, table, rows) for table, rows in additions.items()))
+        return parsed
 
     def reset(self, update: Update) -> None:
         """Forget all loads, because the destination is being replaced."""
         for table in (self.loaded_files, self.quarantined_files, self.quarantined_lines):
             update.drop(table)
+
+    def _new_files(self, snapshot: Snapshot, files: DataFrame) -> DataFrame:
+        """The files whose id has not been loaded. The same content under another id is a new file."""
+        if not snapshot.has(self.loaded_files):
+            return files
+        # Ids are compared on their own, so that the contents of old files are not shuffled for a small delivery.
+        new_ids = files.select("file_id").join(snapshot.read(self.loaded_files), "file_id", "left_anti")
+        return materialize(files.join(materialize(new_ids), "file_id", "left_semi"))

@@ -60,9 +60,7 @@ def append_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     with warehouse.update() as update:
         if not update.has(DAILY_LOAD_SUMMARY):
             _summarize_fact(update)
-        files = INTAKE.new_files(update, files)
-        added = materialize(exports.fact_rows(files).selectExpr(*FACT))
-        INTAKE.load(update, files, {UNIFIED: added})
+        added = _fact_rows(INTAKE.load(update, files, {UNIFIED: _fact_rows}))
 
         day = ["date", "platform"]
         increments = materialize(_load_summary(added.selectExpr("*", "0L AS old_rows", "1L AS new_rows")))
@@ -71,6 +69,10 @@ def append_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.read(DAILY_LOAD_SUMMARY)
 
 
+def _fact_rows(parsed: DataFrame) -> DataFrame:
+    return exports.fact_rows(parsed).selectExpr(*FACT)
+
+
 def _replace_fact(update: Update, fact: DataFrame) -> None:
     update.replace(UNIFIED, fact)
     INTAKE.reset(update)

@@ -1,5 +1,7 @@
 """The staging layer: typed, untransformed copies of the exports, and a quarantine for what does not fit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +41,18 @@ def save_staging(warehouse: Warehouse, rows: DataFrame, platform: Platform) -> D
 
 def stage_exports(warehouse: Warehouse, files: DataFrame, only: Platform | None = None) -> None:
     """Load the files that are new, of all platforms or ``only`` one, into staging and the quarantine."""
-    platforms = [only] if only else PLATFORMS
+    if only:
+        files = files.where(F.col("platform") == only.name)
+    good_rows = {
+        staging_table(platform): partial(exports.staging_rows, platform=platform)
+        for platform in ([only] if only else PLATFORMS)
+    }
     with warehouse.update() as update:
-        files = INTAKE.new_files(update, files.where(F.col("platform") == only.name) if only else files)
-        INTAKE.load(update, files, {staging_table(p): exports.staging_rows(files, p) for p in platforms})
+        INTAKE.load(update, files, good_rows)
 
 
 def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store the rejected lines of all given files for repair, without loading anything, and return them."""
     with warehouse.update() as update:
-        update.replace(REJECTED_LINES, exports.rejected_lines(files).hint("rebalance"))
+        update.replace(REJECTED_LINES, exports.rejected_lines(exports.parse_lines(files)).hint("rebalance"))
     return warehouse.read(REJECTED_LINES)

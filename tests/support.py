@@ -1,7 +1,8 @@
 """Builders for small test inputs, and comparison of results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -103,6 +104,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def without_coalescing(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles in several partitions, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def keyed(result: DataFrame, key: str, *columns: str) -> dict:
     """A result as a mapping from one column to another, or to a tuple of others."""
     rows = result.select(key, *columns).collect()

@@ -15,7 +15,7 @@ from adlens.distributed.medians import with_medians
 from adlens.distributed.ordering import with_running_totals, with_slice
 from adlens.distributed.skyline import pareto_optimal
 from adlens.functions.frames import literal_rows
-from tests.support import day, keyed
+from tests.support import day, keyed, without_coalescing
 
 few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None)
 
@@ -117,10 +117,7 @@ def test_pareto_optimal_rows_equal_all_pairs_comparison(spark, shape, points_per
         return any(rival != own and all(r <= o for r, o in zip(rival, own, strict=True)) for rival in points)
 
     rows = literal_rows(spark, [(n, *p) for n, p in enumerate(points)], "id int, x int, y int, z bigint")
-    # Without coalescing the first sweep sees only an eighth of the points, which leaves work for the grid.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    # The first sweep then sees only an eighth of the points, which leaves work for the grid.
+    with without_coalescing(spark):
         found = pareto_optimal(rows, ["x", "y", "z"], points_per_task).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted(row.id for row in found) == [n for n, own in enumerate(points) if not beaten(own)]

@@ -11,13 +11,17 @@ from adlens.platforms import FACEBOOK, GOOGLE, TIKTOK
 from adlens.schemas import EXPORT_FILES
 from adlens.sources import csv_files, exports
 from adlens.sources.tables import InputTables
-from tests.support import assert_same_rows, delivery, facebook_line, facts, frame, keyed
+from tests.support import assert_same_rows, delivery, facebook_line, facts, frame, keyed, without_coalescing
 
 
 def facebook_file(spark, *lines):
     return frame(spark, [delivery(1, "facebook", "\n".join([FACEBOOK.header, *lines]))], EXPORT_FILES)
 
 
+def parsed(spark, *lines):
+    return exports.parse_lines(facebook_file(spark, *lines))
+
+
 def test_each_bad_line_gets_its_first_reason_and_leftmost_column(spark):
     cases = {
         "Total,,3": ("field_count", None),
@@ -37,9 +41,9 @@ def test_each_bad_line_gets_its_first_reason_and_leftmost_column(spark):
         facebook_line(conversions=" 1"): ("bad_value", "conversions"),
         facebook_line(frequency="NaN"): ("bad_value", "frequency"),
     }
-    files = facebook_file(spark, *cases, facebook_line())
-    assert keyed(exports.rejected_lines(files), "line", "reason", "column_name") == cases
-    assert exports.staging_rows(files, FACEBOOK).count() == 1
+    lines = parsed(spark, *cases, facebook_line())
+    assert keyed(exports.rejected_lines(lines), "line", "reason", "column_name") == cases
+    assert exports.staging_rows(lines, FACEBOOK).count() == 1
 
 
 def test_good_fields_load_untransformed(spark):
@@ -52,7 +56,7 @@ def test_good_fields_load_untransformed(spark):
         spend='"-0.50"',
         reach='""',
     )
-    (row,) = exports.staging_rows(facebook_file(spark, line), FACEBOOK).collect()
+    (row,) = exports.staging_rows(parsed(spark, line), FACEBOOK).collect()
     assert row[:6] == (date(2024, 2, 29), "007", 'Sale, "winter" \\', "g", " Größe ", 2**63 - 1)
     assert (row.spend, row.reach) == (-0.5, None)
 
@@ -61,19 +65,30 @@ def test_good_fields_load_untransformed(spark):
 @given(st.lists(st.text(st.sampled_from('",\\ a\r\x00\u2028\uffff🎁'), min_size=1), min_size=1, max_size=40))
 def test_any_quoted_name_comes_back(spark, names):
     lines = (facebook_line(campaign_name='"' + name.replace('"', '""') + '"') for name in names)
-    loaded = keyed(exports.fact_rows(facebook_file(spark, *lines)), "line_no", "campaign_name")
+    loaded = keyed(exports.fact_rows(parsed(spark, *lines)), "line_no", "campaign_name")
     assert loaded == dict(enumerate(names, start=2))
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = facebook_line(campaign_name='"' + 'a,""' * 200_000 + '"')
-    assert exports.fact_rows(facebook_file(spark, line)).first().campaign_name == 'a,"' * 200_000
+    assert exports.fact_rows(parsed(spark, line)).first().campaign_name == 'a,"' * 200_000
 
 
 def test_line_numbers_count_the_header_and_empty_lines(spark):
-    files = facebook_file(spark, "", facebook_line() + "\r", "\r", "oops\r", "")
-    assert keyed(exports.rejected_lines(files), "line_no", "line") == {5: "oops"}
-    assert exports.fact_rows(files).first().line_no == 3
+    lines = parsed(spark, "", facebook_line() + "\r", "\r", "oops\r", "")
+    assert keyed(exports.rejected_lines(lines), "line_no", "line") == {5: "oops"}
+    assert exports.fact_rows(lines).first().line_no == 3
+
+
+def test_a_huge_file_is_shared_out_and_keeps_its_line_numbers(spark):
+    name = "n" * 300
+    count = 2 * exports.LARGE_FILE_BYTES // len(name)
+    lines = (facebook_line(campaign_name=name, clicks=str(line_no)) for line_no in range(2, count + 2))
+    rows = exports.fact_rows(parsed(spark, *lines)).selectExpr("line_no", "clicks", "spark_partition_id() AS task")
+    with without_coalescing(spark):
+        loaded = rows.collect()
+    assert sorted(row.clicks for row in loaded if row.clicks == row.line_no) == list(range(2, count + 2))
+    assert len({row.task for row in loaded}) > 2
 
 
 def test_audit_tells_statuses_and_repeats_apart(spark):
