@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens import schemas
@@ -11,7 +13,7 @@ from adlens.functions.frames import literal_rows
 from adlens.plans.catalog import JOBS, SUBJECTS, jobs_of
 from adlens.session import build_session
 from adlens.sources.csv_files import read_csv, read_deliveries, write_csv
-from adlens.warehouse import Table, Warehouse, mart, publishing, report
+from adlens.warehouse import MissingTableError, Table, Warehouse, mart, publishing, report, staging
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -25,7 +27,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if "warehouse_dir" not in inspect.signature(JOBS[options.job]).parameters:
             parser.error(f"{options.job} stores no tables, so it takes no --warehouse")
 
-    result = options.compute(spark or build_session(), options)
+    try:
+        result = options.compute(spark or build_session(), options)
+    except (AnalysisException, MissingTableError) as error:
+        parser.exit(2, f"adlens: {error}\n")
     if options.output is None:
         result.show(options.rows, truncate=60)
     elif options.format == "csv":
@@ -78,7 +83,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Stage the new CSV exports of a folder, rebuild the fact table and validate it."""
-    return mart.build_from_exports(Warehouse(spark, options.warehouse), read_deliveries(spark, options.exports))
+    warehouse = Warehouse(spark, options.warehouse)
+    checks = mart.build_from_exports(warehouse, read_deliveries(spark, options.exports))
+    for quarantine in (staging.INTAKE.quarantined_files, staging.INTAKE.quarantined_lines):
+        if entries := warehouse.read(quarantine).count():
+            print(f"Not loaded: {entries} in table {quarantine.name}", file=sys.stderr)
+    return checks
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

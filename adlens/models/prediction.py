@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.distributed.groups import with_group_totals
-from adlens.functions.frames import aggregate
+from adlens.functions.frames import aggregate, each
 from adlens.functions.metrics import sums
 from adlens.schemas import AD_GROUP, CAMPAIGN, GRAIN
 from adlens.session import materialize
@@ -80,36 +80,21 @@ def campaign_conversion_forecast(fact: DataFrame) -> DataFrame:
     ``baseline`` repeats the week before.
     """
     last = _last_date(fact)
+    # A day's age counts back from the last date, so the held-out week has the ages 0 to 6.
     recent = fact.where(f"date > {last} - {7 + _LEVEL_HISTORY_DAYS}")
     days = aggregate(recent, [*CAMPAIGN, f"datediff({last}, date) AS age"], *sums("conversions"))
     usual = f"avg(if(age >= 7, greatest(conversions, 0), NULL)) OVER (PARTITION BY {', '.join(CAMPAIGN)})"
     days = materialize(days.selectExpr("*", "age % 7 AS weekday", f"{usual} AS usual"))
     history = days.where("age >= 7")
 
-    # Both of these are broadcast: one has a row per weekday, the other a row per platform and date.
-    weekdays = aggregate(
-        history,
-        ["weekday"],
-        f"(sum(greatest(conversions, 0)) + {_WEEKDAY_PRIOR}) / (sum(usual) + {_WEEKDAY_PRIOR}) AS factor",
-    )
-    silences = history.select("platform", "age").distinct().selectExpr(
-        "platform", "age AS last_seen", "row_number() OVER (PARTITION BY platform ORDER BY age) - 1 AS silent_days"
-    )
-
-    weight = f"if(age >= 7, pow(0.5D, age / {_LEVEL_HALF_LIFE_DAYS}), NULL)"
-    fortnight = ", ".join(f"sum(if(age = {age}, conversions, 0))" for age in range(14))
-    campaigns = aggregate(
-        days.join(F.broadcast(weekdays), "weekday", "left"),
-        CAMPAIGN,
-        f"pow(sum({weight} * sqrt(greatest(conversions, 0) / factor)) / sum({weight}), 2) AS level",
-        "min(if(age >= 7, age, NULL)) AS last_seen",
-        f"array({fortnight}) AS by_age",
-    )
-    running = campaigns.where("last_seen < 14").join(F.broadcast(silences), ["platform", "last_seen"])
+    # The weekday factors and the silences are broadcast: they have at most one row per platform and date.
+    weekdays = F.broadcast(_weekday_factors(history))
+    campaigns = _campaign_levels(days.join(weekdays, "weekday", "left"))
+    running = campaigns.where("last_seen < 14").join(F.broadcast(_silences(history)), ["platform", "last_seen"])
     still_on = f"CASE silent_days WHEN 0 THEN 1 WHEN 1 THEN {_AFTER_ONE_SILENT_DAY}D ELSE 0 END"
     return (
-        running.selectExpr("*", "explode(sequence(0, 6)) AS weekday")
-        .join(F.broadcast(weekdays), "weekday", "left")
+        running.selectExpr("*", each("weekday", range(7)))
+        .join(weekdays, "weekday", "left")
         .selectExpr(
             *CAMPAIGN,
             f"{last} - weekday AS date",
@@ -148,3 +133,29 @@ def _platform_rates(days: DataFrame, known: str) -> DataFrame:
         "greatest(coalesce(own_rate, overall_rate), 0) AS prior_rate",
         f"round(({observed}) / ({expected}), 6) AS weekday_factor",
     )
+
+
+def _weekday_factors(history: DataFrame) -> DataFrame:
+    """How each weekday's conversions compare with what its campaigns bring on a usual day."""
+    factor = f"(sum(greatest(conversions, 0)) + {_WEEKDAY_PRIOR}) / (sum(usual) + {_WEEKDAY_PRIOR})"
+    return aggregate(history, ["weekday"], f"{factor} AS factor")
+
+
+def _campaign_levels(days: DataFrame) -> DataFrame:
+    """Each campaign's ``level`` and latest age before the held-out week, and its conversions ``by_age`` up to 13."""
+    weight = f"if(age >= 7, pow(0.5D, age / {_LEVEL_HALF_LIFE_DAYS}), NULL)"
+    fortnight = ", ".join(f"sum(if(age = {age}, conversions, 0))" for age in range(14))
+    return aggregate(
+        days,
+        CAMPAIGN,
+        f"pow(sum({weight} * sqrt(greatest(conversions, 0) / factor)) / sum({weight}), 2) AS level",
+        "min(if(age >= 7, age, NULL)) AS last_seen",
+        f"array({fortnight}) AS by_age",
+    )
+
+
+def _silences(history: DataFrame) -> DataFrame:
+    """How many of its platform's reporting days a campaign has missed if it was ``last_seen`` at an age."""
+    reported = history.select("platform", "age").distinct()
+    later_days = "row_number() OVER (PARTITION BY platform ORDER BY age) - 1"
+    return reported.selectExpr("platform", "age AS last_seen", f"{later_days} AS silent_days")

@@ -1,38 +1,17 @@
-"""What budget decisions are worth: meeting CPA targets, moving money, and splitting it optimally."""
+"""What proposed budget moves would do."""
 
 from pyspark.sql import DataFrame
 
-from adlens.distributed.ordering import with_running_totals
 from adlens.functions.frames import aggregate, with_constants
-from adlens.functions.metrics import summarize, summarize_once, sums
-from adlens.functions.money import micros
+from adlens.functions.metrics import total_delivery
 from adlens.functions.statistics import without_noise
 from adlens.operators.quadrants import quadrant_totals
-from adlens.schemas import CAMPAIGN
 from adlens.session import materialize
 
-# Spend beyond what the conversions would have cost at ``target_cpa``.
-SPEND_OVER_TARGET = f"(spend_micros - conversions * {micros('target_cpa')}) / 1e6"
-
 # The campaign attributes by which a scenario can choose its source and its target.
 SCENARIO_LEVELS = ("platform", "campaign_id", "quadrant")
 
 
-def lowest_targets(targets: DataFrame) -> DataFrame:
-    """The strictest target of each campaign, so that joining the hand-kept sheet cannot multiply rows."""
-    return aggregate(targets.dropna(), CAMPAIGN, "min(target_cpa) AS target_cpa")
-
-
-def target_cpa_savings(fact: DataFrame, targets: DataFrame) -> DataFrame:
-    """What each campaign would save at each of its distinct targets. Negative if it already beats one."""
-    distinct_targets = targets.select(*CAMPAIGN, "target_cpa").dropna().distinct()
-    # Against a stored side, unlike an aggregation, Spark can split a campaign that has very many targets.
-    matched = distinct_targets.join(summarize_once(fact, CAMPAIGN, "conversions"), list(CAMPAIGN))
-    return matched.selectExpr(
-        *CAMPAIGN, "target_cpa", "spend", "conversions", "cpa", f"{SPEND_OVER_TARGET} AS savings"
-    )
-
-
 def budget_reallocation(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Project each proposed budget move for its 'source', its 'target', all 'others' and the 'total'.
 
@@ -44,7 +23,7 @@ def budget_reallocation(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def project_scenarios(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
     """``budget_reallocation`` from campaigns that already have their quadrant."""
-    projected = scenario_sides(campaigns, scenarios).selectExpr(
+    projected = _scenario_sides(campaigns, scenarios).selectExpr(
         "*",
         "source_micros * (1 - fraction) AS source_new_micros",
         "source_conversions * (1 - fraction) AS source_new_conversions",
@@ -78,7 +57,7 @@ def reallocation_break_even(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
     ``best_case_gain`` is the change in conversions if the target's CPA holds, and ``break_even_degradation`` the
     rise in that CPA at which the gain is gone. The move ``pays`` if the scenario assumes less.
     """
-    moves = scenario_sides(quadrant_totals(fact), scenarios).selectExpr(
+    moves = _scenario_sides(quadrant_totals(fact), scenarios).selectExpr(
         "*",
         "source_conversions * fraction AS lost_conversions",
         "target_conversions * try_divide(source_micros * fraction, target_micros) AS won_conversions",
@@ -94,84 +73,44 @@ def reallocation_break_even(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
     )
 
 
-def scenario_sides(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
+def _scenario_sides(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Each scenario with the present ``_micros`` and ``_conversions`` of its source, its target and the total.
 
-    A campaign that fits both sides is a target. Campaigns that no scenario names by id are first merged per
-    platform and quadrant, so scenarios meet a few dozen cells however many campaigns there are.
+    Every attribute of a cell is a row that an ordinary join matches with the sides that name it. A campaign that
+    fits both sides is a target.
     """
     sides = scenarios.selectExpr(
-        *("scenario", "target_level", "target_value"),
-        "stack(2, 'source', source_level, source_value, 'target', target_level, target_value)"
-        " AS (side, level, value)",
-    )
-    named = sides.where("level = 'campaign_id'").selectExpr("value AS campaign_id", "value AS named_id")
-    cells = summarize(
-        campaigns.join(named.distinct(), "campaign_id", "left"), ["platform", "named_id", "quadrant"]
-    )
-    cells = materialize(
-        cells.selectExpr("platform", "named_id AS campaign_id", "quadrant", "spend_micros", "conversions")
+        "scenario",
+        "target_level",
+        "target_value",
+        "stack(2, 'source', source_level, source_value, 'target', target_level, target_value) AS (side, level, value)",
     )
-
+    cells = _cells(campaigns, sides)
     attributes = "map(" + ", ".join(f"'{level}', {level}" for level in SCENARIO_LEVELS) + ")"
     matches = (
         cells.selectExpr("*", f"explode({attributes}) AS (level, value)")
         .join(sides, ["level", "value"])
         .where(f"side = 'target' OR ({attributes}[target_level] = target_value) IS NOT TRUE")
     )
-    measures = {"micros": "spend_micros", "conversions": "conversions"}
-    side_totals = {
-        f"{side}_{name}": f"sum({column}) FILTER (WHERE side = '{side}')"
-        for side in ("source", "target")
-        for name, column in measures.items()
-    }
-    matched = aggregate(matches, ["scenario"], *(f"{total} AS {name}" for name, total in side_totals.items()))
-    portfolio = aggregate(cells, [], *(f"sum({column}) AS total_{name}" for name, column in measures.items()))
-    moves = scenarios.select("scenario", "fraction", "cpa_degradation").join(matched, "scenario", "left")
+    side_totals = aggregate(
+        matches,
+        ["scenario"],
+        "sum(spend_micros) FILTER (WHERE side = 'source') AS source_micros",
+        "sum(spend_micros) FILTER (WHERE side = 'target') AS target_micros",
+        "sum(conversions) FILTER (WHERE side = 'source') AS source_conversions",
+        "sum(conversions) FILTER (WHERE side = 'target') AS target_conversions",
+    )
+    portfolio = aggregate(cells, [], "sum(spend_micros) AS total_micros", "sum(conversions) AS total_conversions")
+    moves = scenarios.select("scenario", "fraction", "cpa_degradation").join(side_totals, "scenario", "left")
     return with_constants(moves, portfolio).fillna(0)
 
 
-def optimal_budget_split(fact: DataFrame, floor: float = 0.5, ceiling: float = 2.0) -> DataFrame:
-    """Spread today's budget so that conversions, taken to grow with the square root of spend, are greatest.
+def _cells(campaigns: DataFrame, sides: DataFrame) -> DataFrame:
+    """Merge the campaigns that no scenario can tell apart: those of one platform and quadrant that none names.
 
-    Each campaign with spend and conversions gets between ``floor`` and ``ceiling`` times its spend. At the
-    optimum all campaigns inside those limits return the same on their last dollar, which makes each one's
-    multiplier ``level / cpa**2`` for one common level. Total spend is piecewise linear in the level and bends
-    where a campaign meets a limit, so running totals over the sorted bends give the level without iterating.
+    Scenarios then meet a few dozen cells, however many campaigns there are.
     """
-    if not 0 < floor <= 1 <= ceiling:
-        raise ValueError("The limits must satisfy 0 < floor <= 1 <= ceiling.")
-    converting = summarize_once(fact, CAMPAIGN, "conversions").where("spend > 0 AND conversions > 0")
-    campaigns = converting.selectExpr("*", "cpa * cpa AS cpa_squared")
-
-    # Above the floors, a campaign draws level * spend / cpa**2 - floor * spend from its first bend on. The second
-    # bend cancels that slope and leaves (ceiling - floor) * spend.
-    bends = campaigns.selectExpr(
-        f"""stack(2, {floor}D * cpa_squared, spend / cpa_squared, -{floor}D * spend,
-                     {ceiling}D * cpa_squared, -spend / cpa_squared, {ceiling}D * spend
-            ) AS (level, slope_step, offset_step)"""
-    )
-    curve = with_running_totals(
-        aggregate(bends, ["level"], *sums("slope_step", "offset_step")),
-        ["level"],
-        slope="slope_step",
-        offset="offset_step",
-    )
-    spare = aggregate(campaigns, [], f"(1 - {floor}D) * sum(spend) AS spare")
-    crossing = aggregate(
-        with_constants(curve, spare).selectExpr("struct(level, level * slope + offset - spare AS excess) AS bend"),
-        [],
-        "max(bend) FILTER (WHERE bend.excess <= 0) AS below",
-        "min(bend) FILTER (WHERE bend.excess > 0) AS above",
-    )
-    between = "below.level - below.excess * (above.level - below.level) / (above.excess - below.excess)"
-    level = crossing.selectExpr(f"coalesce({between}, below.level, above.level) AS level")
-
-    multiplier = f"least(greatest(level / cpa_squared, {floor}D), {ceiling}D)"
-    return with_constants(campaigns, level).selectExpr(
-        *CAMPAIGN,
-        "spend",
-        "conversions",
-        f"spend * {multiplier} AS new_spend",
-        f"conversions * sqrt({multiplier}) AS new_conversions",
-    )
+    named = sides.where("level = 'campaign_id'").selectExpr("value AS campaign_id", "value AS named_id").distinct()
+    cell = ["platform", "named_id AS campaign_id", "quadrant"]
+    marked = campaigns.join(named, "campaign_id", "left")
+    return materialize(total_delivery(marked, cell))

@@ -12,7 +12,7 @@ from adlens.functions.dates import ACTIVE_DAYS, DAY_BLOCK, DAY_MASK
 from adlens.functions.frames import aggregate
 from adlens.functions.metrics import relative_change, summarize, sums, total_delivery, with_metrics
 from adlens.functions.money import cost_per, micros
-from adlens.operators.budget import SPEND_OVER_TARGET, lowest_targets
+from adlens.operators.targets import SPEND_OVER_TARGET, lowest_targets
 from adlens.schemas import AD_GROUP, CAMPAIGN, DELIVERY, NAMED_CAMPAIGN, RATIOS
 from adlens.session import materialize
 

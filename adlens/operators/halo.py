@@ -47,8 +47,9 @@ def halo_correlation(
     lags: Sequence[int] = (0, 1),
 ) -> DataFrame:
     """For each lag, Pearson's r between a day's stimulus spend and the response that many days later."""
+    lagged = daily_series(fact, stimulus, response).selectExpr("*", each("lag_days", lags))
     # Each date offers its spend to itself and its conversions to the date one lag earlier.
-    offers = daily_series(fact, stimulus, response).selectExpr("*", each("lag_days", lags)).selectExpr(
+    offers = lagged.selectExpr(
         "lag_days",
         "stack(2, date, tt_spend, NULL, date - lag_days, NULL, g_brand_conv) AS (date, spend, conversions)",
     )
@@ -95,28 +96,8 @@ def halo_carryover_fit(
     From the first date of the stimulus to its last, a day's stock is its spend plus ``decay_pct`` percent of the
     stock the day before. ``is_best`` marks the rate with the greatest r, the lowest of several.
     """
-    # The recurrence is folded over one array, whose length the calendar bounds.
-    timeline = aggregate(
-        daily_series(fact, stimulus, response),
-        [],
-        f"sort_array(collect_list(struct(date, {micros('tt_spend')} AS spent, g_brand_conv AS conversions))) AS days",
-        "min(date) FILTER (WHERE tt_rows > 0) AS first_date",
-        "max(date) FILTER (WHERE tt_rows > 0) AS last_date",
-    )
-    idle_days = "zeroifnull(datediff(day.date, get(days, size(stocks) - 1).date) - 1)"
-    carried = f"zeroifnull(try_element_at(stocks, -1)) * decay_pct / 100 * pow(decay_pct / 100, {idle_days})"
-    stocks = f"""
-        aggregate(days, cast(array() AS array<double>),
-                  (stocks, day) -> array_append(stocks, zeroifnull(day.spent) + {carried}))"""
-    pairs = (
-        timeline.selectExpr("*", each("decay_pct", decay_pcts))
-        .selectExpr(
-            "* EXCEPT (days)",
-            f"inline(zip_with(days, {stocks}, (day, stock) -> struct(day.date, day.conversions, stock / 1e6)))"
-            " AS (date, conversions, stock)",
-        )
-        .where("conversions IS NOT NULL AND date BETWEEN first_date AND last_date")
-    )
+    stocks = _stocks(daily_series(fact, stimulus, response), decay_pcts)
+    pairs = stocks.where("conversions IS NOT NULL")
     fits = aggregate(
         _with_every(pairs, "decay_pct", decay_pcts),
         ["decay_pct"],
@@ -129,6 +110,31 @@ def halo_carryover_fit(
     return fits.selectExpr("*", f"r IS NOT NULL AND {standing} = 1 AS is_best")
 
 
+def _stocks(series: DataFrame, decay_pcts: Sequence[int]) -> DataFrame:
+    """The ``stock`` and the ``conversions`` on each date of the stimulus's period, for each ``decay_pct``.
+
+    Each stock depends on the one before, so they are folded over one array, whose length the calendar bounds.
+    """
+    timeline = aggregate(
+        series,
+        [],
+        f"sort_array(collect_list(struct(date, {micros('tt_spend')} AS spent, g_brand_conv AS conversions))) AS days",
+        "min(date) FILTER (WHERE tt_rows > 0) AS first_date",
+        "max(date) FILTER (WHERE tt_rows > 0) AS last_date",
+    )
+    idle_days = "zeroifnull(datediff(day.date, get(days, size(earlier) - 1).date) - 1)"
+    carried = f"zeroifnull(try_element_at(earlier, -1)) * decay_pct / 100 * pow(decay_pct / 100, {idle_days})"
+    stocks = f"""
+        aggregate(days, cast(array() AS array<double>),
+                  (earlier, day) -> array_append(earlier, zeroifnull(day.spent) + {carried}))"""
+    with_stock = "(day, stock) -> struct(day.date, day.conversions, stock / 1e6 AS stock)"
+    return (
+        timeline.selectExpr("*", each("decay_pct", decay_pcts))
+        .selectExpr("* EXCEPT (days)", f"inline(zip_with(days, {stocks}, {with_stock}))")
+        .where("date BETWEEN first_date AND last_date")
+    )
+
+
 def _with_every(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
     """Add an otherwise null row for each value, so that one without any pairs is still reported."""
     return stack([rows, literal_rows(rows.sparkSession, [(value,) for value in values], f"{name} int")])

@@ -85,7 +85,8 @@ def reconcile(fact: DataFrame, staging: Staging) -> DataFrame:
     # Sums of money are exact up to billions. The allowance covers the last digits of larger ones.
     allowance = "if(check_name = 'total_spend', 1e-6 + 1e-12 * abs(expected), 0)"
     report = aggregate(stack(measured), ["check_name", "platform"], *sides)
-    return report.selectExpr("*", f"abs(actual - expected) <= {allowance} AS passed")
+    verdicts = report.selectExpr("*", f"abs(actual - expected) <= {allowance} AS passed")
+    return verdicts.coalesce(1).sortWithinPartitions("platform", "check_name")
 
 
 def _total(measure: str, column: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import budget, elasticity, frequency, halo, quadrants, search, trends, video
+from adlens.operators import budget, elasticity, frequency, halo, quadrants, search, targets, trends, video
 from adlens.platforms import FACEBOOK, GOOGLE, TIKTOK
 from adlens.sources.tables import InputTables
 from adlens.warehouse import Warehouse, publishing, report
@@ -50,7 +50,7 @@ def quality_score_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_cpa_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each campaign would save if it bought its conversions at a target CPA."""
     inputs = InputTables(spark, data_dir)
-    return budget.target_cpa_savings(inputs.fact(), inputs.cpa_targets())
+    return targets.target_cpa_savings(inputs.fact(), inputs.cpa_targets())
 
 
 def spend_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

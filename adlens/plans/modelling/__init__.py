@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.models import attribution, day_effects, growth, prediction, regressions, segments
-from adlens.operators import budget, halo
+from adlens.models import attribution, budget_split, day_effects, growth, prediction, regressions, segments
+from adlens.operators import halo
 from adlens.platforms import FACEBOOK, GOOGLE, TIKTOK
 from adlens.sources.tables import InputTables
 
@@ -50,7 +50,7 @@ def day_effects_net_of_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optimal_budget_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split of today's budget that gives the most conversions under diminishing returns."""
-    return budget.optimal_budget_split(InputTables(spark, data_dir).fact())
+    return budget_split.optimal_budget_split(InputTables(spark, data_dir).fact())
 
 
 def scale_up_projection(spark: SparkSession, data_dir: str) -> DataFrame:

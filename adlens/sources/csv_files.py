@@ -45,12 +45,12 @@ def stage_tiktok(spark: SparkSession, path: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.csv`` files below a landing folder, in the layout of the ``export_files`` table.
 
-    The platform is the last one named in the file's path. The id is a hash of the path and the modification
-    time, so a file that stays in the folder is not loaded again. A file must be smaller than 2 GB.
+    The platform is the last one named in the file's path. The id is a hash of the path and the content, so a file
+    that stays in the folder, or is copied there again, is not loaded twice. A file must be smaller than 2 GB.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
     return files.load(folder).selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
+        "xxhash64(path, content) AS file_id",
         f"regexp_extract(lower(path), '.*({'|'.join(PLATFORM_NAMES)})', 1) AS platform",
         "substring_index(path, '/', -1) AS file_name",
         "convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS received_at",

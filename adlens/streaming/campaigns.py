@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adlens.functions.dates import WEEK_START
 from adlens.functions.frames import stack
 from adlens.functions.metrics import summarize
-from adlens.operators.budget import SPEND_OVER_TARGET, lowest_targets
 from adlens.operators.flights import MAX_STEP_DAYS, join_flights, one_day_flights
+from adlens.operators.targets import SPEND_OVER_TARGET, lowest_targets
 from adlens.schemas import CAMPAIGN
 from adlens.session import materialize
 from adlens.streaming.sink import CATCH_UP, LARGE_STATE, Trigger, start_stream, starting_with

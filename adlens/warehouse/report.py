@@ -1,6 +1,6 @@
 """The insight report: twelve findings, stored as one consistent set of tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,13 @@ from adlens.operators import (
     profiling,
     quadrants,
     search,
+    targets,
     trends,
     video,
     views,
 )
 from adlens.session import run_concurrently
-from adlens.warehouse.store import Table, Warehouse
+from adlens.warehouse.store import Table, Update, Warehouse
 
 # The report's findings in reading order, and the tables that back each.
 FINDINGS = {
@@ -39,7 +40,7 @@ FINDINGS = {
 
 
 def publish_insight_report(
-    warehouse: Warehouse, fact: DataFrame, targets: DataFrame, scenarios: DataFrame
+    warehouse: Warehouse, fact: DataFrame, cpa_targets: DataFrame, scenarios: DataFrame
 ) -> DataFrame:
     """Store the tables behind the twelve findings, and return the report's table of contents.
 
@@ -47,50 +48,51 @@ def publish_insight_report(
     readers switch from the previous report to this one at once.
     """
     with warehouse.update() as update:
-
-        def store(name: str, compute: Callable[[], DataFrame]) -> None:
-            update.replace(Table(f"insight_{name}"), compute())
-
-        def stored(name: str) -> DataFrame:
-            return update.read(Table(f"insight_{name}"))
-
         from_fact = {
-            "dataset_profile": lambda: profiling.dataset_profile(fact),
-            "daily_channel_summary": lambda: views.daily_channel_summary(fact),
-            "campaign_quadrant": lambda: quadrants.campaign_quadrant(fact),
-            "halo_correlation": lambda: halo.halo_correlation(fact),
-            "quality_score_campaigns": lambda: search.quality_score_campaigns(fact),
-            "spend_elasticity": lambda: elasticity.spend_elasticity(fact),
-            "impression_share_headroom": lambda: search.impression_share_headroom(fact),
-            "tiktok_video_funnel": lambda: video.tiktok_video_funnel(fact),
-            "social_signal_correlation": lambda: video.social_signal_correlation(fact),
-            "frequency_fatigue": lambda: frequency.frequency_fatigue(fact),
+            "dataset_profile": profiling.dataset_profile,
+            "daily_channel_summary": views.daily_channel_summary,
+            "campaign_quadrant": quadrants.campaign_quadrant,
+            "halo_correlation": halo.halo_correlation,
+            "quality_score_campaigns": search.quality_score_campaigns,
+            "spend_elasticity": elasticity.spend_elasticity,
+            "impression_share_headroom": search.impression_share_headroom,
+            "tiktok_video_funnel": video.tiktok_video_funnel,
+            "social_signal_correlation": video.social_signal_correlation,
+            "frequency_fatigue": frequency.frequency_fatigue,
         }
-        run_concurrently(warehouse.spark, (partial(store, *table) for table in from_fact.items()))
+        stored = _store(update, {name: partial(operator, fact) for name, operator in from_fact.items()})
 
         # Sums of sums are the same sums, so the other tables need no further pass over the fact table.
-        daily, campaigns = stored("daily_channel_summary"), stored("campaign_quadrant")
+        daily, campaigns = stored["daily_channel_summary"], stored["campaign_quadrant"]
         from_summaries = {
-            "allocation_gap": lambda: views.allocation_gap(daily),
-            "platform_summary": lambda: views.platform_summary(daily),
-            "quadrant_summary": lambda: quadrants.quadrant_shares(campaigns),
-            "quality_score_leverage": lambda: search.quality_score_steps(stored("quality_score_campaigns")),
-            "target_cpa_savings": lambda: budget.target_cpa_savings(campaigns, targets),
-            "video_retention": lambda: video.compare_with_baseline(stored("tiktok_video_funnel")),
-            "weekly_momentum": lambda: trends.weekly_momentum(daily),
-            "period_growth": lambda: trends.period_growth(daily),
-            "weekday_averages": lambda: trends.weekday_averages(daily),
-            "budget_reallocation": lambda: budget.project_scenarios(campaigns, scenarios),
+            "allocation_gap": partial(views.allocation_gap, daily),
+            "platform_summary": partial(views.platform_summary, daily),
+            "quadrant_summary": partial(quadrants.quadrant_shares, campaigns),
+            "quality_score_leverage": partial(search.quality_score_steps, stored["quality_score_campaigns"]),
+            "target_cpa_savings": partial(targets.target_cpa_savings, campaigns, cpa_targets),
+            "video_retention": partial(video.compare_with_baseline, stored["tiktok_video_funnel"]),
+            "weekly_momentum": partial(trends.weekly_momentum, daily),
+            "period_growth": partial(trends.period_growth, daily),
+            "weekday_averages": partial(trends.weekday_averages, daily),
+            "budget_reallocation": partial(budget.project_scenarios, campaigns, scenarios),
         }
-        run_concurrently(warehouse.spark, (partial(store, *table) for table in from_summaries.items()))
+        stored |= _store(update, from_summaries)
 
     return stack(
-        stored(name).selectExpr(
-            f"{number} AS finding",
-            f"'{title}' AS title",
-            f"'insight_{name}' AS table_name",
-            "count(*) AS row_count",
+        stored[name].selectExpr(
+            f"{number} AS finding", f"'{title}' AS title", f"'insight_{name}' AS table_name", "count(*) AS row_count"
         )
         for number, (title, names) in enumerate(FINDINGS.items(), start=1)
         for name in names
     )
+
+
+def _store(update: Update, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Compute and write the reports side by side, and return them as stored."""
+    tables = {name: Table(f"insight_{name}") for name in reports}
+
+    def store(name: str) -> None:
+        update.replace(tables[name], reports[name]())
+
+    run_concurrently(update.spark, (partial(store, name) for name in reports))
+    return {name: update.read(table) for name, table in tables.items()}

@@ -30,6 +30,10 @@ class ConcurrentUpdateError(RuntimeError):
     """Another application published first. Nothing of this update is visible, so it can be run again."""
 
 
+class MissingTableError(LookupError):
+    """No job has published the table yet."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table's name and file layout. ``partition_by`` is a date column, and first in ``order_by``."""
@@ -74,7 +78,7 @@ class Snapshot:
     def read(self, table: Table, partitions: Iterable[date] | None = None) -> DataFrame:
         """A table's rows, or only those of some partitions."""
         if not self.has(table):
-            raise LookupError(f"The warehouse at {self._root.path} has no table {table.name}.")
+            raise MissingTableError(f"The warehouse at {self._root.path} has no table {table.name}.")
         columns, folders = self._tables[table.name]["columns"], self.folders(table)
         if partitions is not None:
             wanted = table.folder_endings(partitions)

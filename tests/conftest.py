@@ -1,4 +1,6 @@
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,11 +18,13 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
+            # Thousands of tiny queries spend their time compiling and listing files, which these settings shorten.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -43,3 +47,20 @@ def datasets(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request, spark):
+    """Starts ``work(session, **parameters)`` for every selected case of a test, and maps the cases to futures.
+
+    Small jobs mostly wait, so several run at a time, each thread in a session of its own.
+    """
+    worker = threading.local()
+    pool = ThreadPoolExecutor(4, initializer=lambda: setattr(worker, "spark", spark.newSession()))
+
+    def start(test, work) -> dict:
+        cases = (item for item in request.session.items if item.function is test)
+        return {case: pool.submit(lambda given: work(worker.spark, **given), case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -34,9 +34,24 @@ def test_from_csv_files_to_a_queried_report(spark, tmp_path, warehouse):
     for name in ("facebook_monday.csv", "facebook_tuesday.csv"):
         (landing / name).write_text(f"{FACEBOOK.header}\n{facebook_line()}")
         assert main(["build", "--exports", str(landing), *stored], spark) == 0
+        (landing / name).touch()
     assert main(["report", "--targets", str(targets), *stored], spark) == 0
 
     statement = "SELECT * FROM v_platform_summary JOIN insight_target_cpa_savings USING (platform)"
     assert main(["sql", statement, "--output", str(tmp_path / "answer"), *stored], spark) == 0
     answer = spark.read.parquet(str(tmp_path / "answer"))
     assert keyed(answer, "platform", "total_spend", "savings") == {"facebook": (20, 12)}
+
+
+def test_a_build_says_what_it_could_not_load(spark, tmp_path, warehouse, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "facebook.csv").write_text(facebook_line())
+    main(["build", "--exports", str(landing), "--warehouse", warehouse.root], spark)
+    assert "Not loaded: 1 in table staging_quarantined_files" in capsys.readouterr().err
+
+
+def test_reporting_from_an_empty_warehouse_is_a_usage_error(spark, warehouse, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["report", "--warehouse", warehouse.root], spark)
+    assert "has no table unified_ad_performance" in capsys.readouterr().err

@@ -1,8 +1,5 @@
 """Every job that has an SQL statement must return the same rows as DuckDB does for it."""
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from adlens.plans.catalog import JOBS
@@ -13,25 +10,16 @@ STATED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, datasets):
-    """The result of each selected case, as a future. Small jobs mostly wait, so several run at a time."""
-    worker = threading.local()
-
-    def open_session():
-        worker.spark = spark.newSession()
-
-    def run(name, dataset):
-        return JOBS[name](worker.spark, datasets[dataset]).toArrow()
+def results(run_ahead, datasets):
+    def run(spark, name, dataset):
+        return JOBS[name](spark, datasets[dataset]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4, initializer=open_session)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return run_ahead(test_job_matches_its_statement, run)
 
 
 @pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(results, datasets, name, dataset):
+def test_job_matches_its_statement(request, results, datasets, name, dataset):
     expected = run_sql(sql_definition(JOBS[name]), datasets[dataset])
     assert expected.num_rows or dataset == "empty", "the data does not exercise this job"
-    assert_same_rows(results.pop((name, dataset)).result(), expected)
+    assert_same_rows(results.pop(request.node).result(), expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from adlens.models import attribution, day_effects, prediction, regressions, segments
-from adlens.operators.budget import optimal_budget_split
+from adlens.models.budget_split import optimal_budget_split
 from adlens.schemas import CAMPAIGN, DELIVERY, GRAIN
 from adlens.sources.tables import InputTables
 from tests.support import day, facts, keyed

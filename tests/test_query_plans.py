@@ -1,6 +1,7 @@
 """Properties of the physical plans that small test data cannot reveal through results."""
 
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -33,17 +34,27 @@ def scans(rows) -> list[str]:
     return [line for line in plan_of(rows).splitlines() if "FileScan" in line]
 
 
-@pytest.fixture
-def plans_of_job(spark, datasets, monkeypatch):
+@pytest.fixture(scope="module")
+def plans_of_job(spark, datasets):
     """Runs a job, and returns the plan of its result and those of everything that it writes on the way."""
-    plans, write = [], DataFrameWriter.parquet
+    written, write = defaultdict(list), DataFrameWriter.parquet
 
     def record(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
+        written[writer._df.sparkSession].append(plan_of(writer._df))
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return lambda name: [plan_of(JOBS[name](spark, datasets["tiny"])), *plans]
+    def run(name, session=spark):
+        written[session].clear()
+        return [plan_of(JOBS[name](session, datasets["tiny"])), *written[session]]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield run
+
+
+@pytest.fixture(scope="module")
+def all_plans(run_ahead, plans_of_job):
+    return run_ahead(test_nothing_that_stops_scaling, lambda session, name: plans_of_job(name, session))
 
 
 @pytest.fixture
@@ -52,8 +63,9 @@ def fact(spark, datasets):
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_cross_join_no_row_udf_and_no_table_in_one_window(plans_of_job, name):
-    for plan in plans_of_job(name):
+def test_nothing_that_stops_scaling(request, all_plans, name):
+    """No cross join, no row-by-row Python, and only bounded aggregates are gathered in one partition."""
+    for plan in all_plans[request.node].result():
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
         for gathering in re.finditer("Exchange SinglePartition", plan):
             keys = re.search(r"Aggregate\(keys?=\[(.*?)\]", plan[gathering.end() :])[1]

@@ -17,6 +17,7 @@ from adlens.operators import (
     quadrants,
     rankings,
     search,
+    targets,
     trends,
     video,
     views,
@@ -205,7 +206,7 @@ class TestBudget:
     def test_savings_per_distinct_target(self, spark):
         fact = facts(spark, {"spend": 627 * 24.8, "conversions": 627})
         sheet = [{"platform": "facebook", "campaign_id": "c", "target_cpa": cpa} for cpa in (15.0, 15.0, 12.0, None)]
-        savings = budget.target_cpa_savings(fact, frame(spark, sheet, CPA_TARGETS))
+        savings = targets.target_cpa_savings(fact, frame(spark, sheet, CPA_TARGETS))
         assert keyed(savings, "target_cpa", "savings") == approx({15: 6144.6, 12: 8025.6})
 
     def move(self, spark, degradation):
