@@ -1,5 +1,6 @@
 """Exactly-once delivery of micro-batches into the warehouse."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from types import MappingProxyType
@@ -25,6 +26,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_changing_settings = threading.Lock()
+
 
 def start_stream(
     name: str,
@@ -56,14 +59,18 @@ def start_stream(
 @contextmanager
 def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Queries started in this block take a copy of these settings. The session gets its own back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _apply_settings(spark, settings)
+            yield
+        finally:
+            _apply_settings(spark, before)
+
+
+def _apply_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -3,6 +3,7 @@ import pytest
 from adlens.cli import main
 from adlens.plans.catalog import JOBS
 from adlens.platforms import FACEBOOK
+from adlens.warehouse import mart
 from tests.support import facebook_line, keyed
 
 
@@ -51,6 +52,13 @@ def test_a_build_says_what_it_could_not_load(spark, tmp_path, warehouse, capsys)
     assert "Not loaded: 1 in table staging_quarantined_files" in capsys.readouterr().err
 
 
+def test_a_build_that_loses_rows_exits_with_a_failure(spark, tmp_path, warehouse, monkeypatch):
+    (tmp_path / "facebook.csv").write_text(f"{FACEBOOK.header}\n{facebook_line()}")
+    faithful = mart.unify
+    monkeypatch.setattr(mart, "unify", lambda staged: faithful(staged).where("clicks = 0"))
+    assert main(["build", "--exports", str(tmp_path), "--warehouse", warehouse.root], spark) == 1
+
+
 def test_reporting_from_an_empty_warehouse_is_a_usage_error(spark, warehouse, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["report", "--warehouse", warehouse.root], spark)
