@@ -63,7 +63,8 @@ def append_exports_incrementally(
     """Add new exports to the fact table, which is built first if absent, and return the daily summary."""
     inputs, warehouse = InputTables(spark, data_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.snapshot().has(mart.UNIFIED):
-        mart.save_fact(warehouse, inputs.fact())
+        with warehouse.update() as update:
+            mart.replace_fact(update, inputs.fact())
     return mart.append_exports(warehouse, inputs.export_files())
 
 

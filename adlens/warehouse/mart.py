@@ -24,10 +24,18 @@ VALIDATION_REPORT = Table("validation_report")
 INTAKE = Intake("unified")
 
 
+def replace_fact(update: Update, fact: DataFrame) -> None:
+    """Make ``fact`` the whole fact table. What was recorded about incremental loads into the old one starts afresh."""
+    update.replace(UNIFIED, fact)
+    INTAKE.reset(update)
+    if update.has(DAILY_LOAD_SUMMARY):
+        _summarize_fact(update)
+
+
 def save_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Replace the stored fact table, ordered by date, platform and campaign, and return it."""
     with warehouse.update() as update:
-        _replace_fact(update, fact)
+        replace_fact(update, fact)
     return warehouse.read(UNIFIED)
 
 
@@ -40,7 +48,7 @@ def build_from_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     staging.stage_exports(warehouse, files)
     with warehouse.update() as update:
         staged = staging.read_staging(update)
-        _replace_fact(update, unify(staged))
+        replace_fact(update, unify(staged))
         update.replace(INTAKE.loaded_files, update.read(staging.INTAKE.loaded_files))
         update.replace(VALIDATION_REPORT, reconcile(update.read(UNIFIED), staged))
     register_views(update.read(UNIFIED))
@@ -56,6 +64,7 @@ def append_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     Only the dates that got rows are refreshed, by adding to their stored totals, so the cost follows the size
     of the delivery. ``old_rows`` counts the rows of the last full build and ``new_rows`` those added since.
+    The files bypass staging, so the next full build must be offered them too.
     """
     with warehouse.update() as update:
         if not update.has(DAILY_LOAD_SUMMARY):
@@ -73,13 +82,6 @@ def _fact_rows(parsed: DataFrame) -> DataFrame:
     return exports.fact_rows(parsed).selectExpr(*FACT)
 
 
-def _replace_fact(update: Update, fact: DataFrame) -> None:
-    update.replace(UNIFIED, fact)
-    INTAKE.reset(update)
-    if update.has(DAILY_LOAD_SUMMARY):
-        _summarize_fact(update)
-
-
 def _summarize_fact(update: Update) -> None:
     counted = update.read(UNIFIED).selectExpr("*", "1L AS old_rows", "0L AS new_rows")
     update.replace(DAILY_LOAD_SUMMARY, _load_summary(counted))

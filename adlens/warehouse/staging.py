@@ -30,12 +30,13 @@ def save_staging(warehouse: Warehouse, rows: DataFrame, platform: Platform) -> D
     File formats do not enforce NOT NULL, so a null in a required column fails the write here. Nothing is
     added then.
     """
+    typed = rows.selectExpr(*(f"cast({column} AS {kind}) AS {column}" for column, kind in platform.layout.items()))
     checked = (
         f"coalesce({column}, raise_error('{platform.table}.{column} must not be null')) AS {column}"
         for column in platform.required
     )
     with warehouse.update() as update:
-        update.append(staging_table(platform), rows.selectExpr(*checked, *platform.optional))
+        update.append(staging_table(platform), typed.selectExpr(*checked, *platform.optional))
     return warehouse.read(staging_table(platform))
 
 

@@ -12,6 +12,10 @@ STATED = [name for name, job in JOBS.items() if sql_definition(job)]
 @pytest.fixture(scope="module")
 def results(run_ahead, datasets):
     def run(spark, name, dataset):
+        # Results must not depend on the session, so the sample is run with other settings than the rest.
+        unusual = dataset == "sample"
+        spark.conf.set("spark.sql.ansi.enabled", not unusual)
+        spark.conf.set("spark.sql.session.timeZone", "America/Santiago" if unusual else "UTC")
         return JOBS[name](spark, datasets[dataset]).toArrow()
 
     return run_ahead(test_job_matches_its_statement, run)
