@@ -7,20 +7,19 @@ from adlens.schemas import CORE, Layout
 
 @dataclass(frozen=True)
 class Platform:
-    """An export layout: the required core columns under the platform's own names, then its optional ones."""
+    """A platform's export starts with the required core columns, under its own names. The rest are optional."""
 
     name: str
     label: str
-    own_names: dict[str, str]
-    optional: Layout
+    layout: Layout
 
     @property
     def required(self) -> Layout:
-        return {self.own_name(column): sql_type for column, sql_type in CORE.items()}
+        return dict(list(self.layout.items())[: len(CORE)])
 
     @property
-    def layout(self) -> Layout:
-        return {**self.required, **self.optional}
+    def optional(self) -> Layout:
+        return dict(list(self.layout.items())[len(CORE) :])
 
     @property
     def header(self) -> str:
@@ -32,22 +31,43 @@ class Platform:
 
     def own_name(self, fact_column: str) -> str:
         """What the platform calls a column of the fact table."""
-        return self.own_names.get(fact_column, fact_column)
+        return dict(zip(CORE, self.required, strict=True)).get(fact_column, fact_column)
 
 
 # Column names and types of each platform's export, in file order.
 FACEBOOK = Platform(
     name="facebook",
     label="Facebook",
-    own_names={"ad_group_id": "ad_set_id", "ad_group_name": "ad_set_name"},
-    optional={"video_views": "bigint", "engagement_rate": "double", "reach": "bigint", "frequency": "double"},
+    layout={
+        "date": "date",
+        "campaign_id": "string",
+        "campaign_name": "string",
+        "ad_set_id": "string",
+        "ad_set_name": "string",
+        "impressions": "bigint",
+        "clicks": "bigint",
+        "spend": "double",
+        "conversions": "bigint",
+        "video_views": "bigint",
+        "engagement_rate": "double",
+        "reach": "bigint",
+        "frequency": "double",
+    },
 )
 
 GOOGLE = Platform(
     name="google",
     label="Google",
-    own_names={"spend": "cost"},
-    optional={
+    layout={
+        "date": "date",
+        "campaign_id": "string",
+        "campaign_name": "string",
+        "ad_group_id": "string",
+        "ad_group_name": "string",
+        "impressions": "bigint",
+        "clicks": "bigint",
+        "cost": "double",
+        "conversions": "bigint",
         "conversion_value": "double",
         "ctr": "double",
         "avg_cpc": "double",
@@ -59,8 +79,16 @@ GOOGLE = Platform(
 TIKTOK = Platform(
     name="tiktok",
     label="TikTok",
-    own_names={"ad_group_id": "adgroup_id", "ad_group_name": "adgroup_name", "spend": "cost"},
-    optional={
+    layout={
+        "date": "date",
+        "campaign_id": "string",
+        "campaign_name": "string",
+        "adgroup_id": "string",
+        "adgroup_name": "string",
+        "impressions": "bigint",
+        "clicks": "bigint",
+        "cost": "double",
+        "conversions": "bigint",
         "video_views": "bigint",
         "video_watch_25": "bigint",
         "video_watch_50": "bigint",
