@@ -194,7 +194,7 @@ class TestRestatements:
 
 class TestPublishing:
     def test_each_view_is_the_report_of_its_name(self, spark, datasets):
-        spark.range(1).createOrReplaceTempView("v_tiktok_video_funnel")
+        JOBS["tiktok_video_funnel_basic"](spark, datasets["tiny"]).createOrReplaceTempView("v_tiktok_video_funnel")
         names = publishing.register_views(InputTables(spark, datasets["awkward"]).fact())
         assert len(names) == 11
         for name in names:
