@@ -44,6 +44,7 @@ def weekly_top_campaigns(fact: DataFrame, top: int = 5) -> DataFrame:
     Ranking a platform's whole week would sort it in one task. Instead every task keeps its own leaders, and a
     leader's earlier rank is the count of campaigns that then did at least as well.
     """
+    # Each campaign week is compared with each leader, which suits a short list and not a full ranking.
     if not 1 <= top <= 100:
         raise ValueError("A leader board has between 1 and 100 places.")
     board = ["week_start", "platform"]

@@ -36,6 +36,20 @@ def by_position(result, column):
     return [values[str(n)] for n in range(len(values))]
 
 
+@pytest.mark.parametrize(
+    "report, options",
+    [
+        (quadrants.campaign_quadrant, {"median": "mean"}),
+        (dashboard.cpa_extremes, {"by": ["region"]}),
+        (frequency.frequency_fatigue, {"width": 0}),
+        (rankings.weekly_top_campaigns, {"top": 0}),
+    ],
+)
+def test_a_senseless_option_is_refused(spark, report, options):
+    with pytest.raises(ValueError):
+        report(facts(spark, {}), **options)
+
+
 class TestViews:
     def test_a_metric_that_the_platform_lacks_stays_null(self, spark):
         summary = views.daily_channel_summary(facts(spark, {}, {"platform": "tiktok", "likes": 0}))
@@ -239,6 +253,17 @@ class TestCampaigns:
         ranks = keyed(board, "campaign_id", "week_rank", "previous_rank")
         assert ranks == {"0": (1, None), "1": (2, None), "29": (1, 30)}
 
+    def test_a_days_score_exactly_on_the_threshold_is_no_anomaly(self, spark):
+        usual = [93.255] * 4 + [100.0] * 2 + [106.745] * 2
+        fact = facts(spark, *({"date": day(n), "spend": spend} for n, spend in enumerate([*usual, 135.0, 135.01])))
+        assert keyed(campaigns.campaign_spend_anomalies(fact), "spend", "median_spend", "mad") == {135.01: (100, 6.745)}
+
+    def test_rolling_weeks_are_calendar_days(self, spark):
+        spends = {0: 999.0, 1: 20.0, 7: 40.0, 8: 10.0, 14: 20.0}
+        fact = facts(spark, *({"date": day(n), "spend": spend} for n, spend in spends.items()))
+        rolling = keyed(campaigns.rolling_campaign_metrics(fact), "date", "cpa_7d", "prior_cpa_7d", "cpa_change")
+        assert (rolling[day(0)], rolling[day(14)]) == ((999, None, None), (15, 30, -0.5))
+
     def test_returning_to_a_name_starts_a_new_version(self, spark):
         names = {0: "A", 9: "A", 10: "B", 20: "A"}
         history = campaigns.campaign_name_history(
