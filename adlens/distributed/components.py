@@ -5,32 +5,28 @@ The method is randomized contraction (Bögeholz, Brand and Todor, "In-database c
 shrinks the graph by a constant factor on average, so the total work is linear in the edges.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from adlens.functions.frames import aggregate
 from adlens.session import materialize
 
-SINGLE_TASK_EDGES = 500_000
+# The first steps merge into the least neighbour instead, which settles cliques and most stars at once.
+_ORDERED_STEPS = 3
 
 
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge ``(a, b)`` links to another with its ``component``.
 
-    The label is one of the component's nodes. The graph is contracted until at most ``single_task_edges``
-    edges are left, which one task then finishes.
+    The label is one of the component's nodes. The graph is contracted until no edge is left.
     """
     edges = materialize(_undirected(edges))
     merges = []
-    while edges.count() > single_task_edges:
-        merge = materialize(_least_neighbours(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        merge = materialize(_least_neighbours(edges, step=len(merges)))
         edges = materialize(_undirected(_follow(_follow(edges, "a", merge), "b", merge)))
         merges.append(merge)
 
-    labels = _label_small_graph(edges)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = _follow(merge, "component", labels)
     return labels
@@ -40,11 +36,15 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS priority, {end} AS node)" for end in "ab")
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS offer")
-    return aggregate(offers, ["node"], "min(offer).node AS component")
+def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the one that comes first in this step's order among itself and its neighbours."""
+    if step < _ORDERED_STEPS:
+        offers = edges.selectExpr("explode(array(a, b)) AS node", "a AS offer")
+        return aggregate(offers, ["node"], "min(offer) AS component")
+    offers = edges.selectExpr(
+        "explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS offer"
+    )
+    return aggregate(offers, ["node"], f"min_by(offer, xxhash64({step}, offer)) AS component")
 
 
 def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -53,24 +53,3 @@ def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.selectExpr(
         *(f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns)
     )
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors do not need this package installed.
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = [batch.to_numpy() for batch in batches]
-        if not pairs:
-            return
-        ends, nodes = pd.factorize(np.concatenate(pairs).ravel())
-        a, b = ends[0::2], ends[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        # The least node does not depend on the order of the edges, so a retried task repeats its labels.
-        labelled = pd.DataFrame({"node": nodes, "root": root}).sort_values("node")
-        yield labelled.assign(component=labelled.groupby("root")["node"].transform("first")).drop(columns="root")
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")

@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from adlens.distributed.components import SINGLE_TASK_EDGES, connected_components
+from adlens.distributed.components import connected_components
 from adlens.distributed.groups import with_group_totals
 from adlens.functions.frames import aggregate
 from adlens.functions.metrics import sums, total_delivery
@@ -20,7 +20,7 @@ _MEMBER = "platform || '/' || campaign_id"
 _PLATFORM_BITS = ", ".join(f"'{name}', {1 << bit}" for bit, name in enumerate(PLATFORM_NAMES))
 
 
-def campaign_families(fact: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def campaign_families(fact: DataFrame) -> DataFrame:
     """Each campaign with its family: all campaigns that a chain of shared names leads to, on any platform.
 
     Names match regardless of ASCII case, underscores and spacing. ``family_id`` is the least member, as
@@ -32,7 +32,7 @@ def campaign_families(fact: DataFrame, single_task_edges: int = SINGLE_TASK_EDGE
     # Tying every bearer of a name to its least one connects the same campaigns as tying all pairs would.
     bearers = names.where("plain_name != ''").selectExpr("plain_name", f"{_MEMBER} AS a")
     links = with_group_totals(bearers, group="plain_name", member=["a"], b=("min", "a"))
-    components = connected_components(links, single_task_edges)
+    components = connected_components(links)
 
     campaigns = (
         aggregate(names, CAMPAIGN, *sums("spend_micros", "conversions"))

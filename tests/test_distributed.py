@@ -81,8 +81,7 @@ def test_group_totals_refuse_an_aggregate_that_cannot_be_merged(spark):
         with_group_totals(spark.range(1), "id", ["id"], mean=("avg", "id"))
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 60, 10_000])
-def test_components_of_chains_hubs_and_loops(spark, single_task_edges):
+def test_components_of_chains_hubs_and_loops(spark):
     draw = random.Random(0)
     chain = [f"chain {n}" for n in draw.sample(range(300), 300)]
     edges = list(zip(chain, chain[1:], strict=False))
@@ -94,7 +93,7 @@ def test_components_of_chains_hubs_and_loops(spark, single_task_edges):
         merged = ends.union(*(group for group in expected if group & ends))
         expected = [group for group in expected if not group & ends] + [merged]
 
-    labels = connected_components(literal_rows(spark, edges, "a string, b string"), single_task_edges)
+    labels = connected_components(literal_rows(spark, edges, "a string, b string"))
     found = {}
     for node, component in keyed(labels, "node", "component").items():
         found.setdefault(component, set()).add(node)

@@ -279,14 +279,13 @@ class TestCampaigns:
         fact = facts(spark, {}, {"date": day(3)}, {"date": day(5), "spend": 0.0}, {"date": day(7)})
         assert keyed(flights.campaign_flights(fact), "flight_start", "flight_end") == {day(0): day(3), day(7): day(7)}
 
-    @pytest.mark.parametrize("single_task_edges", [3, 1000])
-    def test_a_chain_of_renames_is_one_family(self, spark, single_task_edges):
+    def test_a_chain_of_renames_is_one_family(self, spark):
         chain = [
             {"campaign_id": f"{n:02d}", "campaign_name": name}
             for n in range(40)
             for name in (f"Wave_{n}", f" WAVE  {n + 1}_")
         ]
         loners = [{"campaign_id": name, "campaign_name": name} for name in ("_", "__", "É", "é")]
-        result = families.campaign_families(facts(spark, *chain, *loners), single_task_edges)
+        result = families.campaign_families(facts(spark, *chain, *loners))
         sizes = keyed(result.drop("campaign_id").distinct(), "family_id", "family_size")
         assert sizes == {"facebook/00": 40, **{f"facebook/{row['campaign_id']}": 1 for row in loners}}
