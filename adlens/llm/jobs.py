@@ -31,7 +31,9 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT, capacity=4096)
-    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids")
+    return pieces.selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,8 +131,10 @@ def _sampled_frequencies(labelled: DataFrame, per_language: int, most_languages:
 
 
 def _vectors(texts: pa.Table) -> list[_Sparse]:
-    stored = zip(texts["features"].to_pylist(), texts["weights"].to_pylist(), strict=True)
-    return [_Sparse(np.frombuffer(features, np.uint32), np.frombuffer(weights, np.float32)) for features, weights in stored]
+    return [
+        _Sparse(np.frombuffer(features, np.uint32), np.frombuffer(weights, np.float32))
+        for features, weights in zip(texts["features"].to_pylist(), texts["weights"].to_pylist(), strict=True)
+    ]
 
 
 def _count_holders(texts: pa.Table) -> pa.Table:

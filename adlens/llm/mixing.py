@@ -183,7 +183,8 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
         f"try_divide({budget:f}D * all_sizes - {max_epochs} * stream_start, all_weights - weights + weight) AS level",
     )
     return with_overall(filled, "zeroifnull(max(level) FILTER (WHERE weight > 0)) AS true_level").selectExpr(
-        "name", "stream", "stream_start", "source_size", f"least(weight * true_level, {max_epochs} * source_size) AS target"
+        *("name", "stream", "stream_start", "source_size"),
+        f"least(weight * true_level, {max_epochs} * source_size) AS target",
     )
 
 

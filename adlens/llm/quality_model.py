@@ -8,7 +8,6 @@ one aggregation over all labelled rows.
 
 from dataclasses import dataclass
 from functools import cache
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.frames import aggregate
 from adlens.llm.tasks import id_and_text, make_importable, map_texts, run_starts, scramble
 from adlens.llm.words import code_points, split_words, unicode_categories
 
@@ -45,7 +43,7 @@ _LEAST_VARIANCE = 1e-4
 
 
 class Gaussian(NamedTuple):
-    """One class: its mean, the Cholesky factor of its covariance, and the log of its prior over that factor's volume."""
+    """One class: its mean, the Cholesky factor of its covariance, and the log of its prior over its volume."""
 
     mean: np.ndarray
     factor: np.ndarray
@@ -164,12 +162,19 @@ def _character_kinds() -> np.ndarray:
 def _class_moments(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The count, mean and covariance of both classes, which are zero for one without rows."""
     size = len(STATISTICS)
-    firsts = ", ".join(f"avg(statistics[{i}])" for i in range(size))
-    seconds = ", ".join(f"avg(statistics[{i}] * statistics[{j}])" for i, j in combinations_with_replacement(range(size), 2))
-    moments = aggregate(labelled.where("label IN (0, 1)"), ["int(label)"], "count(*)", f"array({firsts})", f"array({seconds})")
+    rows, columns = np.triu_indices(size)
+    values = F.col("statistics")
+    moments = (
+        labelled.where("label IN (0, 1)")
+        .groupBy(F.col("label").cast("int"))
+        .agg(
+            F.count("*"),
+            F.array(*(F.avg(values[i]) for i in range(size))),
+            F.array(*(F.avg(values[i] * values[j]) for i, j in zip(rows.tolist(), columns.tolist(), strict=True))),
+        )
+    )
 
     counts, means, covariances = np.zeros(2), np.zeros((2, size)), np.zeros((2, size, size))
-    rows, columns = np.triu_indices(size)
     for label, count, mean, products in moments.collect():
         counts[label], means[label] = count, mean
         covariances[label, rows, columns] = covariances[label, columns, rows] = products

@@ -47,9 +47,8 @@ class CellSearch:
         distinct = checkpoint(
             aggregate(passages, ["owner", "passage"], "min(doc_id) AS first_doc_id", "count(*) > 1 AS copied")
         )
-        large = checkpoint(
-            aggregate(distinct, ["owner"], f"ceil(sum(length(passage)) / {self.cell_bytes}) AS salts").where("salts > 1")
-        )
+        owners = aggregate(distinct, ["owner"], f"ceil(sum(length(passage)) / {self.cell_bytes}) AS salts")
+        large = checkpoint(owners.where("salts > 1"))
         n_cells = (distinct.agg(F.sum(F.length("passage"))).first()[0] or 0) // self.cell_bytes + 1
         return distinct.join(large, "owner", "left").selectExpr(
             f"pmod(xxhash64(owner, pmod(xxhash64(passage), salts)), {n_cells}) AS cell",
@@ -88,7 +87,9 @@ class CellSearch:
         repeats = _all_occurrences(suffixes, docs) if self.every_group else covering
         decided = np.concatenate([repeats, whole[:, cell["copied"].to_numpy()]], axis=1)
         undecided = _uncovered(whole[:, cell["spread"].to_numpy()], covering, self.min_bytes)
-        return pa.concat_tables([self._rows(cell, passages, decided, False), self._rows(cell, passages, undecided, True)])
+        return pa.concat_tables(
+            [self._rows(cell, passages, decided, False), self._rows(cell, passages, undecided, True)]
+        )
 
     def _rows(self, cell: pa.Table, passages: list[bytes], stretches: np.ndarray, undecided: bool) -> pa.Table:
         passage, offset, length, first_doc = stretches

@@ -58,7 +58,7 @@ FROM counts
 ARCHIVED_PAYLOADS_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-        CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+        if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -87,8 +87,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """A row per record of the plain or gzipped archives at ``path``, with segmented records put together again.
 
     The columns are ``record_id``, ``record_type``, ``url``, ``date``, ``content_type``, ``stated_digest``,
-    ``refers_to`` (a record id), ``file``, ``error``, ``page_id`` and ``payload``. The payload of an HTTP response is its
-    decoded body, that of a revisit is null, and that of any other record is its block.
+    ``refers_to`` (a record id), ``file``, ``error``, ``page_id`` and ``payload``. The payload of an HTTP response is
+    its decoded body, that of a revisit is null, and that of any other record is its block.
 
     Nothing damaged is dropped silently: such a record, or the unreadable rest of a file, is a row with an ``error``
     and no payload. A continuation that is stored twice counts once. A task holds one file at a time in memory.

@@ -65,7 +65,7 @@ class TestQuality:
 
     def test_scores_equal_the_ratio_of_two_normal_densities(self, spark):
         random, size = np.random.default_rng(0), len(STATISTICS)
-        classes = [random.normal(size=(n, size)) @ (np.eye(size) + random.normal(0, 0.1, (size, size))) for n in (80, 300)]
+        classes = [random.normal(size=(n, size)) @ random.normal(np.eye(size), 0.1) for n in (80, 300)]
         everything = np.concatenate(classes)
         model = fit_quality_model(self.labelled(spark, everything, [0] * 80 + [1] * 300), pooling=0.2, shrinkage=0.3)
 

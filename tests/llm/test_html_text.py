@@ -17,6 +17,7 @@ FIRST, SECOND, NOISE = prose(1, 60), prose(2, 45), prose(3, 12)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 STORY = f"<p>{FIRST}<h2>Part two</h2><p>Yes.<ul><li>one<li>two</ul><table><tr><td>cell</table><p>{SECOND}</p>"
 STORY_LINES = ["Title", FIRST, "Part two", "Yes.", "one", "two", "cell", SECOND]
+FRAGMENTS = [" ", *"< > </ <p> <li> <ul> </ul> <h1> <td> <article> <a href = ' & # x . <svg/>".split()]
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1>{NOISE}</header><nav>{MENU}</nav><main><article><header><h1>Title</h1>
@@ -61,7 +62,7 @@ def test_deep_or_unclosed_markup_takes_linear_time(repeated):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> <li> <ul> </ul> <h1> <td> <article> <a href = ' & # x . <svg/>".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

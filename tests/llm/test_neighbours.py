@@ -57,8 +57,9 @@ def test_data_with_structure_needs_few_leaves():
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     nan, inf = float("nan"), float("inf")
-    unusable = [(1, None), (2, []), (3, [0.0, -0.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [-inf, 1.0]), (None, [9.0, 9.0])]
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [2.0, 5.0]), (8, [2.0, -1.0]), (7, [-1.0, 0.0]), (10, [1.0, 1.0, 1.0])]
+    unusable = [(1, None), (2, []), (3, [0.0, -0.0]), (4, [1.0, None]), (5, [nan, 1.0]), (6, [-inf, 1.0])]
+    unusable += [(None, [9.0, 9.0])]
+    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [2.0, 5.0]), (8, [2.0, -1.0]), (7, [-1.0, 0.0]), (10, [1.0])]
     rows = with_clashes(embeddings(spark, unusable + usable))
     found = ranked(search(build_index(rows), rows))
     assert sorted(found) == [0, 7, 8, 9] and found[0] == [(8, 2.0), (9, 2.0), (7, -1.0)]

@@ -55,7 +55,8 @@ def test_junk_goes_and_then_copies(stages):
 
 def test_a_passage_stays_only_where_it_comes_first(stages):
     texts = CLEAN | {103: PLANTED[103], 104: f"{prose(104, 90)}B"}
-    assert keyed(stages["suffix_array_dedup"], "doc_id", "text", "n_chars") == {n: (t, len(t)) for n, t in texts.items()}
+    found = keyed(stages["suffix_array_dedup"], "doc_id", "text", "n_chars")
+    assert found == {doc_id: (text, len(text)) for doc_id, text in texts.items()}
 
 
 def test_the_mix_follows_the_weights_and_all_of_it_is_packed(stages):

@@ -37,9 +37,9 @@ def counts_of(text: str | None) -> tuple[int, ...]:
 
 def test_the_job_counts_odd_texts_like_python_and_sql(spark, tmp_path):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, *JUNK.values(), " ".join(WORDS[:50]), " ".join(WORDS[:20] * 2 + WORDS[30:70]), "a a a", "a a a a"]
+    texts = [*ODD_TEXTS, *JUNK.values(), " ".join(WORDS[:50]), " ".join(WORDS[:20] * 2 + WORDS[30:70])]
     texts += ["".join(draw.choices("ab😀#  \n\r", k=draw.randrange(300))) for _ in range(100)]
-    texts += [prose("very long", 150_000)]
+    texts += ["a a a", "a a a a", prose("very long", 150_000)]
     docs = documents(spark, enumerate(texts))
     result = jobs.quality_rules(spark, data_folder(tmp_path, documents=with_clashes(docs)))
     assert keyed(result, *result.columns[:6]) == dict(enumerate(map(counts_of, texts)))
@@ -76,7 +76,10 @@ def test_the_sample_measures_cost_and_selectivity(spark):
 def test_a_rejected_document_never_reaches_later_rules(spark, monkeypatch):
     monkeypatch.setitem(MEASURES, "fragile", lambda text: F.when(text == "", F.raise_error("reached")).otherwise(1))
     monkeypatch.setattr(quality_rules, "profile_rules", lambda *_: RuleProfile({"empty": 1, "later": 2}, {}))
-    rules = [Rule("later", lambda doc: doc["fragile"] > doc["fragile"] + 1), Rule("empty", lambda doc: doc["text"] == "")]
+    rules = [
+        Rule("later", lambda doc: doc["fragile"] > doc["fragile"] + 1),
+        Rule("empty", lambda doc: doc["text"] == ""),
+    ]
     kept = judge_documents(documents(spark, enumerate(["", "text"])), rules).where("kept")
     assert [row.doc_id for row in kept.collect()] == [1]
 

@@ -75,7 +75,8 @@ def test_the_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(passage
 @pytest.mark.parametrize("width, cell_bytes", [(50, 256 << 10), (50, 1500), (13, 3000)])
 def test_removal_equals_a_dictionary_of_all_windows(spark, width, cell_bytes):
     draw, line = random.Random(width), prose("line", 14)
-    texts = [*ODD_TEXTS, "a" * 40_000, "a" * 49, "a" * 50, "b" + "a" * 70, "ab" * 300, "ba" * 90, "中文😀" * 30, "文😀中" * 20]
+    texts = [*ODD_TEXTS, "a" * 40_000, "a" * 49, "a" * 50, "b" + "a" * 70, "ab" * 300, "ba" * 90]
+    texts += ["中文😀" * 30, "文😀中" * 20]
     texts += [prose("long", 9000), edited(prose("long", 9000), 1, 3), prose("long", 9000)]
     texts += [edited(prose(n % 2, 80), n, draw.randrange(4)) for n in range(90)]
     texts += [f"{prose(n, 8)} {line} {prose(-n, 8)} {line * (n % 3)}" for n in range(90)]

@@ -16,7 +16,8 @@ from adlens.llm.warc_format import DamagedRecord, format_record, format_response
 from tests.llm.corpora import ODD_TEXTS, data_folder, prose, run_sql, with_clashes
 from tests.support import assert_same_rows, keyed
 
-CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n5;x=1\r\nhello\r\nA\r\n, big\r\nweb\r\n0\r\nT: 1\r\n\r\n"
+FOLDED_HEADER = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
+CHUNKED = FOLDED_HEADER + b"5;x=1\r\nhello\r\nA\r\n, big\r\nweb\r\n0\r\nT: 1\r\n\r\n"
 
 
 def pages(spark, rows):
@@ -36,22 +37,27 @@ def test_chunked_framing_is_undone_exactly(payload, chunk_bytes):
     assert parse_response(format_response(payload, chunk_bytes)) == payload
 
 
-@pytest.mark.parametrize("block", [CHUNKED[:60], CHUNKED.replace(b"5;", b"4;"), CHUNKED.replace(b"A\r", b"Z\r"), b"text"])
+@pytest.mark.parametrize(
+    "block", [CHUNKED[:60], CHUNKED.replace(b"5;", b"4;"), CHUNKED.replace(b"A\r", b"Z\r"), b"text"]
+)
 def test_broken_framing_is_refused(block):
     with pytest.raises(DamagedRecord):
         parse_response(block)
 
 
 def test_pages_survive_segments_that_lie_in_different_files(spark, tmp_path):
-    texts = [*ODD_TEXTS, "\r\n0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(0, 8000), *("y" * n for n in range(395, 410))]
+    texts = [*ODD_TEXTS, "\r\n0\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(0, 8000)]
+    texts += ["y" * n for n in range(370, 410)]
     rows = [(n, f"https://example.org/{n}", text) for n, text in enumerate(texts)]
     rows += [*[(50, None, prose(1, 300))] * 2, (None, "https://example.org/a b\r\nWARC-Type: x", prose(1, 300))]
-    write_warc(with_clashes(pages(spark, rows)), str(tmp_path / "w"), segment_bytes=500, chunk_bytes=77, records_per_file=25)
+    folder = str(tmp_path / "w")
+    write_warc(with_clashes(pages(spark, rows)), folder, segment_bytes=500, chunk_bytes=77, records_per_file=25)
 
-    found = read_warc(spark, str(tmp_path / "w")).collect()
+    found = read_warc(spark, folder).collect()
     assert Counter((row.page_id, row.payload) for row in found) == Counter((n, (t or "").encode()) for n, _, t in rows)
     assert {(row.record_type, row.error) for row in found} == {("response", None)}
-    assert {row.url for row in found if row.page_id in (None, 50)} == {None, "https://example.org/a%20b%0D%0AWARC-Type:%20x"}
+    odd_addresses = {row.url for row in found if row.page_id in (None, 50)}
+    assert odd_addresses == {None, "https://example.org/a%20b%0D%0AWARC-Type:%20x"}
 
     archives = [file.read_bytes() for file in (tmp_path / "w").glob("part-*")]
     assert len(archives) > 4 and sum(gzip.decompress(own).count(b"Type: continuation") for own in archives) > 100
