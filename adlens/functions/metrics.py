@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from adlens.functions.dates import ACTIVE_DAYS, DAY_BLOCK, DAY_MASK
 from adlens.functions.frames import aggregate
-from adlens.functions.money import cost_per, micros
+from adlens.functions.money import cost_per, micros, sum_micros
 from adlens.session import materialize
 
 ROW_RATIOS = {
@@ -55,7 +55,7 @@ def total_delivery(rows: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
     """
     spend = "spend_micros" if "spend_micros" in rows.columns else micros("spend")
     counts = sums(*(count for count in _COUNTS if count in rows.columns))
-    return aggregate(rows, by, f"sum({spend}) AS spend_micros", *counts, *more)
+    return aggregate(rows, by, f"{sum_micros(spend)} AS spend_micros", *counts, *more)
 
 
 def with_metrics(totals: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 A sum of doubles depends on the order of the rows, and 0.10 + 0.20 is not 0.30, so ties and thresholds would
 change from run to run. Amounts are therefore scaled to whole millionths ("micros") first. Doubles add whole
-numbers exactly up to 2**53, which is nine billion currency units per group, and beyond that they lose the
-sixteenth digit instead of overflowing. The quotient of two such sums is rounded once, so equal fractions give
-equal doubles. Unlike wide decimals, all of this stays in primitive generated code.
+numbers exactly only up to 2**53, so the high and the low bits are added apart and the total is rounded once. That
+holds up to 5e14 currency units per group, and beyond that a sum loses its sixteenth digit instead of overflowing.
+Equal fractions give equal doubles. Unlike wide decimals, all of this stays in primitive generated code.
 """
 
+_LOW_RANGE = 2**16
+
 
 def micros(amount: str) -> str:
     """``amount`` in millionths: a whole number, unless the amount really has more than six decimals."""
@@ -14,9 +16,15 @@ def micros(amount: str) -> str:
     return f"if(rint({scaled}) / 1e6 = ({amount}), rint({scaled}), {scaled})"
 
 
+def sum_micros(value: str) -> str:
+    """Aggregate: the sum of whole millionths, whatever the order of the rows."""
+    high = f"rint(({value}) / {_LOW_RANGE}) * {_LOW_RANGE}"
+    return f"(sum({high}) + sum(({value}) - {high}))"
+
+
 def exact_sum(amount: str) -> str:
     """Aggregate: the sum of a decimal amount, whatever the order of its rows."""
-    return f"sum({micros(amount)}) / 1e6"
+    return f"{sum_micros(micros(amount))} / 1e6"
 
 
 def cost_per(spend_micros: str, count: str) -> str:

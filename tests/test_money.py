@@ -28,3 +28,11 @@ def test_equal_fractions_give_the_same_cpa(spark):
 def test_amounts_outside_the_exact_range_are_neither_cut_off_nor_overflow(spark, amount):
     total = summarize(facts(spark, {}, {}, {}, spend=amount), []).first().spend
     assert total == pytest.approx(3 * amount, rel=1e-14, abs=0)
+
+
+def test_a_total_of_trillions_does_not_depend_on_the_partitioning(spark):
+    cents = "id * 7919 % 100003 + 1000000000"
+    (exact,) = spark.range(200_000).selectExpr(f"sum({cents})").first()
+    for partitions in (1, 7, 24):
+        fact = spark.range(200_000, numPartitions=partitions).selectExpr(f"({cents}) / 100 AS spend")
+        assert summarize(fact, []).first().spend_micros == float(exact * 10_000)
