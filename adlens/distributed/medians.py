@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from adlens.functions.frames import aggregate, with_constants
 
-SINGLE_TASK_ROWS = 1_000_000
-
 # Histogram buckets between a value and its double. There are 2**52 doubles in that range.
 _RESOLUTIONS = (2**12, 2**32)
 
@@ -26,16 +24,11 @@ _MEDIANS = {
 
 
 def with_medians(
-    rows: DataFrame,
-    columns: Sequence[str],
-    period: str | None = None,
-    kind: str = "continuous",
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    rows: DataFrame, columns: Sequence[str], period: str | None = None, kind: str = "continuous"
 ) -> DataFrame:
     """Add ``median_<column>`` for each column, over all rows or over those of the same ``period`` date.
 
-    Each median skips its own nulls. The histograms are left out if a count finds at most ``single_task_rows``
-    rows; with 0 nothing is counted and no job starts. ``rows`` is read repeatedly, so it should be materialized.
+    Each median skips its own nulls. No job starts, but ``rows`` is read repeatedly, so it should be materialized.
     """
     if kind not in _MEDIANS:
         raise ValueError(f"Unknown median {kind!r}; expected one of {sorted(_MEDIANS)}.")
@@ -45,12 +38,11 @@ def with_medians(
     clamped = values = values.where("value IS NOT NULL")
 
     # Both broadcast sides have at most one row per period and column.
-    if not single_task_rows or rows.count() > single_task_rows:
-        for resolution in _RESOLUTIONS:
-            ranges = _middle_ranges(clamped, series, resolution)
-            clamped = values.join(F.broadcast(ranges), series).selectExpr(
-                *series, "least(greatest(value, lowest), highest) AS value"
-            )
+    for resolution in _RESOLUTIONS:
+        ranges = _middle_ranges(clamped, series, resolution)
+        clamped = values.join(F.broadcast(ranges), series).selectExpr(
+            *series, "least(greatest(value, lowest), highest) AS value"
+        )
     medians = aggregate(
         clamped,
         by,

@@ -2,8 +2,8 @@
 
 The points are cut into evenly filled rows by their first coordinate and columns by their second. Whatever
 beats a point lies in the same row, in the same column, or in a cell that is better on both axes. The last case
-needs only each cell's best third coordinate; the others are one sweep over a row or column. No task sees more
-than a row or a column, even if every point is optimal.
+needs only each cell's best third coordinate, and removes most points without leaving the JVM; the others are one
+sweep over a row or column. No task sees more than a row or a column, even if every point is optimal.
 """
 
 from bisect import bisect_left, bisect_right
@@ -17,6 +17,7 @@ from adlens.functions.frames import aggregate
 from adlens.session import materialize
 
 POINTS_PER_TASK = 500_000
+_LEAST_SLICES = 8
 
 
 def pareto_optimal(rows: DataFrame, costs: Sequence[str], points_per_task: int = POINTS_PER_TASK) -> DataFrame:
@@ -27,12 +28,8 @@ def pareto_optimal(rows: DataFrame, costs: Sequence[str], points_per_task: int =
     """
     axes = ["_x", "_y", "_z"]
     located = rows.selectExpr("*", *(f"{cost} AS {axis}" for cost, axis in zip(costs, axes, strict=True)))
-    points = located.select(*axes).distinct()
-
-    # Most points are already beaten by one in their own partition.
-    candidates = materialize(_sweep_partitions(points))
-    slices = -(-candidates.count() // points_per_task)
-    optimal = _sweep_grid(candidates, slices) if slices > 1 else _sweep_partitions(candidates.coalesce(1))
+    points = materialize(located.select(*axes).distinct())
+    optimal = _sweep_grid(points, slices=_LEAST_SLICES + points.count() // points_per_task)
     return located.join(materialize(optimal), axes, "left_semi").drop(*axes)
 
 

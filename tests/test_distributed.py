@@ -1,4 +1,4 @@
-"""The distributed algorithms against brute force, with limits so low that small inputs take the large-data path."""
+"""The distributed algorithms against brute force."""
 
 import random
 import statistics
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adlens.distributed.components import connected_components
 from adlens.distributed.groups import with_group_totals
+from adlens.distributed.joins import SaltedJoin
 from adlens.distributed.medians import with_medians
 from adlens.distributed.ordering import with_running_totals, with_slice
 from adlens.distributed.skyline import pareto_optimal
@@ -25,14 +26,14 @@ few_examples = settings(max_examples=15, deadline=None, derandomize=True, databa
 def test_medians_of_any_short_list(spark, values):
     rows = literal_rows(spark, [(value,) for value in values], "v double")
     present = [value for value in values if value is not None]
-    found = with_medians(rows, ["v"], single_task_rows=0).first().median_v
+    found = with_medians(rows, ["v"]).first().median_v
     assert found == (pytest.approx(statistics.median(present)) if present else None)
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 100, 10**6])
+@pytest.mark.parametrize("seed", [0, 100, 10**6])
 @pytest.mark.parametrize("kind, median", [("continuous", statistics.median), ("upper", statistics.median_high)])
-def test_medians_per_period_are_exact_with_and_without_histograms(spark, single_task_rows, kind, median):
-    draw = random.Random(single_task_rows)
+def test_medians_per_period_are_exact(spark, seed, kind, median):
+    draw = random.Random(seed)
     periods = {
         day(0): [draw.lognormvariate(0, 3) for _ in range(20_000)],
         day(1): [draw.choice([2.0, draw.uniform(0, 5), draw.uniform(0, 5)]) for _ in range(5001)],
@@ -42,7 +43,7 @@ def test_medians_per_period_are_exact_with_and_without_histograms(spark, single_
         day(5): [-1e300, -5e-324, 0.0, 5e-324, 1e300],
     }
     rows = literal_rows(spark, [(on, v) for on, values in periods.items() for v in values], "date date, v double")
-    found = with_medians(rows.repartition(7), ["v"], "date", kind, single_task_rows).drop("v").distinct()
+    found = with_medians(rows.repartition(7), ["v"], "date", kind).drop("v").distinct()
     assert keyed(found, "date", "median_v") == {on: median(values) for on, values in periods.items()}
 
 
@@ -81,6 +82,21 @@ def test_group_totals_refuse_an_aggregate_that_cannot_be_merged(spark):
         with_group_totals(spark.range(1), "id", ["id"], mean=("avg", "id"))
 
 
+def test_a_salted_join_spreads_a_much_repeated_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(60_000).selectExpr("if(id % 10 < 3, 0, id) AS key")
+    other = session.range(0, 60_000, 7).selectExpr("id AS key", "-id AS value")
+    salted = SaltedJoin(rows, ["key"])
+    loads = [n for _, n in salted.join(other, "left").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 32 and max(loads) < 2 * statistics.median(loads)
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        found, expected = salted.join(other, how), rows.join(other, "key", how)
+        assert found.toArrow().sort_by("key").to_pydict() == expected.toArrow().sort_by("key").to_pydict()
+
+
 def test_components_of_chains_hubs_and_loops(spark):
     draw = random.Random(0)
     chain = [f"chain {n}" for n in draw.sample(range(300), 300)]
@@ -116,7 +132,6 @@ def test_pareto_optimal_rows_equal_all_pairs_comparison(spark, shape, points_per
         return any(rival != own and all(r <= o for r, o in zip(rival, own, strict=True)) for rival in points)
 
     rows = literal_rows(spark, [(n, *p) for n, p in enumerate(points)], "id int, x int, y int, z bigint")
-    # The first sweep then sees only an eighth of the points, which leaves work for the grid.
     with without_coalescing(spark):
         found = pareto_optimal(rows, ["x", "y", "z"], points_per_task).collect()
     assert sorted(row.id for row in found) == [n for n, own in enumerate(points) if not beaten(own)]
