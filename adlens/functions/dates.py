@@ -12,6 +12,12 @@ DAY_MASK = "bit_or(shiftleft(1L, unix_date(date) & 63)) AS day_mask"
 ACTIVE_DAYS = "sum(bit_count(day_mask)) AS active_days"
 
 
+def masked_dates(masks: DataFrame) -> DataFrame:
+    """One row for each ``date`` in a ``day_mask``."""
+    days = masks.selectExpr("*", "explode(sequence(0, 63)) AS day").where("getbit(day_mask, day) = 1")
+    return days.selectExpr("* EXCEPT (day_block, day_mask, day)", "date_from_unix_date(day_block * 64 + day) AS date")
+
+
 def streak_edges(masks: DataFrame) -> DataFrame:
     """One row for each ``date`` that opens or closes a streak of consecutive days in a ``day_mask``.
 

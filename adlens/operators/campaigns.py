@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.distributed.groups import with_group_totals
-from adlens.functions.dates import ACTIVE_DAYS, DAY_BLOCK, DAY_MASK
+from adlens.functions.dates import ACTIVE_DAYS, DAY_BLOCK, DAY_MASK, masked_dates
 from adlens.functions.frames import aggregate
 from adlens.functions.metrics import relative_change, summarize, sums, total_delivery, with_metrics
 from adlens.functions.money import cost_per, micros
@@ -147,7 +147,9 @@ def campaign_name_history(fact: DataFrame) -> DataFrame:
     Of several names on one date the greatest counts. Going back to an earlier name starts a new version.
     """
     in_order = f"OVER ({_PER_CAMPAIGN} ORDER BY date)"
-    days = aggregate(fact, [*CAMPAIGN, "date"], "max(campaign_name) AS campaign_name").selectExpr(
+    # The greatest of some texts takes a sort, so the fact rows are first reduced to each name's masks of days.
+    masks = aggregate(fact, [*CAMPAIGN, "campaign_name", DAY_BLOCK], DAY_MASK).repartition(*CAMPAIGN)
+    days = aggregate(masked_dates(masks), [*CAMPAIGN, "date"], "max(campaign_name) AS campaign_name").selectExpr(
         "*",
         f"campaign_name IS DISTINCT FROM lag(campaign_name) {in_order} AS renamed",
         f"row_number() {in_order} AS position",

@@ -9,6 +9,7 @@ from adlens.functions.money import micros
 from adlens.operators.unify import Staging, by_platform, common_columns
 from adlens.platforms import Platform
 from adlens.schemas import AD_GROUP, GRAIN
+from adlens.session import materialize
 
 _COMMON_RULES = {
     "negative_spend": "spend < 0",
@@ -35,7 +36,26 @@ def check_duplicate_grain(staging: Staging) -> DataFrame:
     ``kind`` is 'copy' if all those rows agree in every staged column, else 'conflict'. The excess figures are
     what the surplus copies add to every total; conflicting rows may both be right, so they are not excess.
     """
-    return stack(_duplicate_grain(*table) for table in by_platform(staging))
+    rows = stack(_digested(*table) for table in by_platform(staging))
+    figures = ("min(spend_micros) AS spend_micros", "min(conversions) AS conversions")
+    keys = aggregate(rows, GRAIN, "count(*) AS row_count", "min(digest) = max(digest) AS alike", *figures)
+    keys = materialize(keys.where("row_count > 1"))
+
+    # Rows that are all alike are one version, and two that differ are two. Only more need a second look.
+    plain = keys.where("alike OR row_count = 2").selectExpr(
+        "*", "explode(if(alike, array(row_count), array(1L, 1L))) AS copies"
+    )
+    tangled = materialize(keys.where("NOT alike AND row_count > 2").select(*GRAIN))
+    versions = aggregate(rows, [*GRAIN, "digest"], "count(*) AS copies", *figures)
+    return aggregate(
+        stack([plain, versions.join(tangled, list(GRAIN), "left_semi")]),
+        GRAIN,
+        "sum(copies) AS row_count",
+        "count(*) AS distinct_rows",
+        "if(count(*) = 1, 'copy', 'conflict') AS kind",
+        "sum((copies - 1) * spend_micros) / 1e6 AS excess_spend",
+        "sum((copies - 1) * conversions) AS excess_conversions",
+    )
 
 
 def check_metric_consistency(staging: Staging) -> DataFrame:
@@ -69,19 +89,11 @@ def reporting_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
-def _duplicate_grain(platform: Platform, staged: DataFrame) -> DataFrame:
-    rows = staged.selectExpr(*common_columns(platform), *platform.optional)
-    versions = aggregate(rows, rows.columns, "count(*) AS copies")
-    keys = aggregate(
-        versions,
-        GRAIN,
-        "sum(copies) AS row_count",
-        "count(*) AS distinct_rows",
-        "if(count(*) = 1, 'copy', 'conflict') AS kind",
-        f"sum((copies - 1) * {micros('spend')}) / 1e6 AS excess_spend",
-        "sum((copies - 1) * conversions) AS excess_conversions",
-    )
-    return keys.where("row_count > 1")
+def _digested(platform: Platform, staged: DataFrame) -> DataFrame:
+    """Each row's key and figures, with a hash in place of its other columns. Spark's hashes alone skip nulls."""
+    digest = ", ".join([*platform.layout, *(f"{column} IS NULL" for column in platform.optional)])
+    rows = staged.selectExpr(*common_columns(platform), f"xxhash64({digest}) AS digest")
+    return rows.selectExpr(*GRAIN, "digest", f"{micros('spend')} AS spend_micros", "conversions")
 
 
 def _rule_violations(platform: Platform, staged: DataFrame) -> DataFrame:
