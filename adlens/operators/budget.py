@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from adlens.functions.frames import aggregate, with_constants
+from adlens.functions.frames import aggregate, with_constants, with_overall
 from adlens.functions.metrics import total_delivery
+from adlens.functions.money import cost_per, sum_micros
 from adlens.functions.statistics import without_noise
-from adlens.operators.quadrants import quadrant_totals
+from adlens.operators.quadrants import FIX_OR_KILL, SCALE, quadrant_totals
+from adlens.schemas import NAMED_CAMPAIGN
 from adlens.session import materialize
 
 # The campaign attributes by which a scenario can choose its source and its target.
@@ -21,6 +23,40 @@ def budget_reallocation(fact: DataFrame, scenarios: DataFrame) -> DataFrame:
     return project_scenarios(quadrant_totals(fact), scenarios)
 
 
+def funded_scale_doubling(fact: DataFrame, growth: float = 1.0) -> DataFrame:
+    """Each campaign's budget and conversions when 'Scale' grows by the fraction ``growth``, paid by 'Fix or Kill'.
+
+    Only campaigns with positive spend take part, each in proportion to it, and no more moves than 'Fix or Kill' has.
+    Every campaign keeps its CPA, and total spend does not change.
+    """
+    campaigns = materialize(quadrant_totals(fact).select(*NAMED_CAMPAIGN, "quadrant", "spend_micros", "conversions"))
+    receives, gives = (f"quadrant = '{quadrant}' AND spend_micros > 0" for quadrant in (SCALE, FIX_OR_KILL))
+    funded = with_overall(
+        campaigns,
+        f"{sum_micros(f'if({receives}, spend_micros, 0)')} AS receiving_micros",
+        f"{sum_micros(f'if({gives}, spend_micros, 0)')} AS giving_micros",
+        f"{sum_micros('spend_micros')} AS all_micros",
+        f"sum(if({receives}, conversions, 0)) AS receiving_conversions",
+        f"sum(if({gives}, conversions, 0)) AS giving_conversions",
+        f"sum(if({receives} OR {gives}, 0, conversions)) AS other_conversions",
+    ).selectExpr(
+        "*",
+        f"least({growth}D * receiving_micros, giving_micros) AS moved",
+        "1 + zeroifnull(try_divide(moved, receiving_micros)) AS raised",
+        "1 - zeroifnull(try_divide(moved, giving_micros)) AS lowered",
+        f"CASE WHEN {receives} THEN raised WHEN {gives} THEN lowered ELSE 1 END AS factor",
+    )
+    before = "receiving_conversions + giving_conversions + other_conversions"
+    after = "receiving_conversions * raised + giving_conversions * lowered + other_conversions"
+    return funded.selectExpr(
+        *(*NAMED_CAMPAIGN, "quadrant", "spend_micros / 1e6 AS spend", "conversions"),
+        "spend * factor AS new_spend",
+        "conversions * factor AS new_conversions",
+        f"{cost_per('all_micros', before)} AS blended_cpa",
+        f"{cost_per('all_micros', after)} AS new_blended_cpa",
+    )
+
+
 def project_scenarios(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
     """``budget_reallocation`` from campaigns that already have their quadrant."""
     projected = _scenario_sides(campaigns, scenarios).selectExpr(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import budget, elasticity, frequency, halo, quadrants, search, targets, trends, video
+from adlens.operators import budget, elasticity, frequency, halo, holdouts, quadrants, search, targets, trends, video
 from adlens.platforms import FACEBOOK, GOOGLE, TIKTOK
 from adlens.sources.tables import InputTables
 from adlens.warehouse import Warehouse, publishing, report
@@ -113,3 +113,14 @@ def reallocation_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the target's CPA may rise before each proposed budget move stops paying."""
     inputs = InputTables(spark, data_dir)
     return budget.reallocation_break_even(inputs.fact(), inputs.budget_scenarios())
+
+
+def funded_scale_doubling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign's new budget when the 'Scale' campaigns are doubled at the expense of 'Fix or Kill'."""
+    return budget.funded_scale_doubling(InputTables(spark, data_dir).fact())
+
+
+def geo_holdout_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each channel's conversions a regional pause of a platform cost, and how certain that is."""
+    inputs = InputTables(spark, data_dir)
+    return holdouts.geo_holdout_effects(inputs.regional_daily(), inputs.holdout_tests())

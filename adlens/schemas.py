@@ -74,6 +74,17 @@ BUDGET_SCENARIOS: Layout = {
     "cpa_degradation": "double",
 }
 
+REGIONAL_DAILY: Layout = {
+    "date": "date",
+    "platform": "string",
+    "campaign_id": "string",
+    "campaign_name": "string",
+    "region": "string",
+    **{name: CORE[name] for name in DELIVERY},
+}
+
+HOLDOUT_TESTS: Layout = {"test_id": "bigint", "platform": "string", "start_date": "date", "regions": "array<string>"}
+
 
 def ddl(layout: Layout) -> str:
     """The layout as a schema string for Spark's readers."""

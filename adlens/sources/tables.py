@@ -8,6 +8,8 @@ from adlens import schemas
 from adlens.operators.unify import unify
 from adlens.platforms import PLATFORMS, Platform
 
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class InputTables:
@@ -40,20 +42,28 @@ class InputTables:
     def budget_scenarios(self) -> DataFrame:
         return self._read("budget_scenarios", schemas.BUDGET_SCENARIOS)
 
+    def regional_daily(self) -> DataFrame:
+        return self._read("regional_daily", schemas.REGIONAL_DAILY)
+
+    def holdout_tests(self) -> DataFrame:
+        return self._read("holdout_tests", schemas.HOLDOUT_TESTS)
+
     def _read(self, table: str, layout: schemas.Layout) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(layout)).parquet(f"{self.folder}/{table}.parquet")
 
 
 @dataclass(frozen=True)
 class InputStreams(InputTables):
-    """The same tables as streams, which pick up every file that is added to a table's folder."""
+    """The same tables as streams, which pick up every file that is added to a table's folder.
+
+    A backlog is worked off in batches of ``max_files_per_batch`` per table, so a failure loses only one batch's work.
+    """
 
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = FILES_PER_BATCH
 
     def _read(self, table: str, layout: schemas.Layout) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.ddl(layout))
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # By default the source ignores files that are a week older than the newest, as a backfill's may be.
         reader = reader.option("maxFileAge", "36500d")
         # The source refuses a plain path to a single file, but accepts a pattern that matches only it.

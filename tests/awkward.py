@@ -53,6 +53,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "ad_restatements": _restatements(draw),
         "cpa_targets": _targets(draw),
         "budget_scenarios": _scenarios(draw),
+        "regional_daily": _regional_rows(draw),
+        "holdout_tests": _holdout_tests(draw),
     }
 
 
@@ -145,3 +147,23 @@ def _scenarios(draw: random.Random) -> list[dict]:
         }
         for number in range(60)
     ]
+
+
+def _regional_rows(draw: random.Random) -> list[dict]:
+    return [
+        {
+            **_core(draw, draw.choice(DATES), "00", draw.choice(NAMES[1:5])),
+            "platform": draw.choice([*PLATFORM_NAMES * 9, "Google"]),
+            "region": draw.choice(["north", "North", "south", "east", "", None]),
+            "conversions": draw.choice([*COUNTS, -9]),
+        }
+        for _ in range(500)
+    ]
+
+
+def _holdout_tests(draw: random.Random) -> list[dict]:
+    lists = [None, [], ["north"], ["north", None, "north"], ["south", "nowhere"], ["north", "North", "south", "east"]]
+    return [
+        {"test_id": number, "platform": draw.choice(PLATFORM_NAMES), "start_date": start, "regions": draw.choice(lists)}
+        for number, start in enumerate([*DATES, date(2030, 1, 1)])
+    ]

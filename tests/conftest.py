@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the sample tables in two sizes, a small hostile set, and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01.", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "tiny": str(samples / "sf0.001"),

@@ -21,6 +21,8 @@ LAYOUTS = {
     "ad_restatements": schemas.RESTATEMENTS,
     "cpa_targets": schemas.CPA_TARGETS,
     "budget_scenarios": schemas.BUDGET_SCENARIOS,
+    "regional_daily": schemas.REGIONAL_DAILY,
+    "holdout_tests": schemas.HOLDOUT_TESTS,
 }
 
 ARROW_TYPES = {
@@ -29,6 +31,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
 }
 
 MONDAY = date(2024, 1, 1)
