@@ -8,7 +8,8 @@ another platform only where its effect is clearly positive.
 In a shopping season all platforms spend more and all convert better, which looks like a halo in every direction.
 So the regression holds fixed the weekday, a trend that may bend every fortnight, and the rest of the market's lift.
 
-This is observational evidence. It says where a holdout experiment is worth running, and does not replace one.
+This is observational evidence, and the conversions caused are a line extended to zero spend. It says where a holdout
+experiment is worth running, and does not replace ``geo_holdout_effects``.
 """
 
 import numpy as np
@@ -17,37 +18,60 @@ from pyspark.sql import DataFrame
 
 from adlens.functions.frames import aggregate, literal_rows, stack
 from adlens.functions.metrics import relative_change, summarize, sums, total_delivery
+from adlens.models.carryover import Estimate, estimate_halo, stock
 from adlens.platforms import BRAND_SEARCH_ROWS
 from adlens.schemas import CAMPAIGN
 from adlens.session import materialize
 
 DECAY_PCTS = range(0, 100, 10)
-MIN_DAYS = 28
+CONFIDENCE = 0.95
 
-# Some eighty combinations of channel, platform and decay are tried. This keeps the chance that any of them passes
-# by luck below one percent.
-MIN_T_STATISTIC = 4.0
+# Eight pairs of a channel and a platform are tested. This keeps the chance that any is credited by luck below 1%.
+_CONFIDENCE_TO_CREDIT = 0.998
 
 _TREND_DAYS = 14
 
 _EFFECT_COLUMNS = (
-    "platform string, brand_search boolean, caused_by string, decay_pct int, t_statistic double,"
-    " halo_conversions double"
+    "platform string, brand_search boolean, caused_by string, days int, channel_conversions bigint, status string,"
+    " decay_pct int, halo_conversions double, halo_low double, halo_high double"
 )
 
 
 def halo_effects(fact: DataFrame, brand_search: str = BRAND_SEARCH_ROWS) -> DataFrame:
-    """One row per effect found: the conversions of a channel that were ``caused_by`` another platform."""
+    """For every channel and other platform, the conversions ``caused_by`` that platform, with a 95% interval.
+
+    The ``status`` is 'clear' if the effect is positive beyond reasonable doubt and 'unclear' if not. It is
+    'undetermined', with null figures, if the channel's days are too few or the platform's spend too regular to tell.
+    """
     return _halo_effects(_channel_days(fact, brand_search))
 
 
 def cross_platform_attribution(fact: DataFrame, brand_search: str = BRAND_SEARCH_ROWS) -> DataFrame:
-    """Each platform's conversions and CPA by last click and after halo effects. The total does not change."""
+    """Each platform's conversions and CPA by last click and after the clear halo effects. The total does not change.
+
+    A channel cannot give away more than it has, so effects that overshoot are scaled down together. The interval from
+    ``attributed_low`` to ``attributed_high`` covers the uncertainty of the credited effects, and the last three columns
+    count the platform's effects, given or received, by their status.
+    """
     days = _channel_days(fact, brand_search)
-    transfers = _halo_effects(days).selectExpr(
-        "stack(2, caused_by, halo_conversions, 0D, platform, 0D, halo_conversions) AS (platform, gained, ceded)"
+    claimed = "sum(if(status = 'clear', halo_conversions, 0)) OVER (PARTITION BY platform, brand_search)"
+    credited = _halo_effects(days).selectExpr(
+        "*", f"if(status = 'clear', least(try_divide(greatest(channel_conversions, 0), {claimed}), 1), NULL) AS share"
+    )
+    transfers = credited.selectExpr(
+        "status",
+        "pow(share * (halo_high - halo_conversions), 2) AS squared_margin",
+        "stack(2, caused_by, share * halo_conversions, 0D, platform, 0D, share * halo_conversions)"
+        " AS (platform, gained, ceded)",
+    )
+    statuses = {status: f"{status}_effects" for status in ("clear", "unclear", "undetermined")}
+    platforms = summarize(
+        stack([days, transfers]),
+        ["platform"],
+        *sums("gained", "ceded"),
+        "sqrt(zeroifnull(sum(squared_margin))) AS margin",
+        *(f"count_if(status = '{status}') AS {name}" for status, name in statuses.items()),
     )
-    platforms = summarize(stack([days, transfers]), ["platform"], *sums("gained", "ceded"))
     return platforms.selectExpr(
         "platform",
         "spend",
@@ -55,9 +79,12 @@ def cross_platform_attribution(fact: DataFrame, brand_search: str = BRAND_SEARCH
         "zeroifnull(gained) AS halo_gained",
         "zeroifnull(ceded) AS halo_ceded",
         "conversions + halo_gained - halo_ceded AS attributed_conversions",
+        "attributed_conversions - margin AS attributed_low",
+        "attributed_conversions + margin AS attributed_high",
         "cpa AS last_click_cpa",
         "try_divide(spend, attributed_conversions) AS attributed_cpa",
         f"{relative_change('attributed_cpa', 'cpa')} AS cpa_change",
+        *statuses.values(),
     )
 
 
@@ -79,27 +106,22 @@ def _halo_effects(channel_days: DataFrame) -> DataFrame:
     # At most two rows per platform and date reach the application.
     days = channel_days.toArrow().to_pandas().set_index("day").sort_index()
     spend = days.pivot_table("spend_micros", index="day", columns="platform", aggfunc="sum", fill_value=0.0)
-    stocks = {(platform, pct): _stock(spend[platform], pct / 100) for platform in spend for pct in DECAY_PCTS}
-
-    effects, days = [], days[days["expected"] > 0]
-    for (platform, is_brand_search), channel in days.groupby(["platform", "brand_search"]):
-        if len(channel) < MIN_DAYS:
-            continue
-        causes = {key: stock[channel.index].to_numpy() for key, stock in stocks.items() if key[0] != platform}
-        market = days[~days["brand_search"] & (is_brand_search | (days["platform"] != platform))]
-        found = _explain(channel, causes, _controls(channel.index.to_numpy(), market))
-        effects += [(platform, bool(is_brand_search), *effect) for effect in found]
+    stocks = {
+        platform: pd.DataFrame({pct: stock(own.index, own.to_numpy(), pct / 100) for pct in DECAY_PCTS}, own.index)
+        for platform, own in spend.items()
+    }
+
+    effects, markets = [], days[(days["expected"] > 0) & ~days["brand_search"]]
+    for (platform, is_brand_search), reported in days.groupby(["platform", "brand_search"]):
+        channel = reported[reported["expected"] > 0]
+        market = markets[is_brand_search | (markets["platform"] != platform)]
+        causes = {other: own.loc[channel.index] for other, own in stocks.items() if other != platform}
+        described = (len(channel), int(reported["conversions"].sum()))
+        for other, estimate in _explain(channel, causes, _controls(channel.index.to_numpy(), market)).items():
+            effects.append((platform, bool(is_brand_search), other, *described, *_verdict(estimate)))
     return literal_rows(channel_days.sparkSession, effects, _EFFECT_COLUMNS)
 
 
-def _stock(spend: pd.Series, decay: float) -> pd.Series:
-    """Each day's spend plus what is left of all earlier days', for a series indexed by day number."""
-    stock = spend.to_numpy(copy=True)
-    for position, days_passed in enumerate(np.diff(spend.index), start=1):
-        stock[position] += stock[position - 1] * decay**days_passed
-    return pd.Series(stock, spend.index)
-
-
 def _controls(days: np.ndarray, market: pd.DataFrame) -> np.ndarray:
     totals = market.groupby("day")[["conversions", "expected"]].sum()
     market_lift = (totals["conversions"] / totals["expected"]).reindex(days, fill_value=1.0)
@@ -108,49 +130,28 @@ def _controls(days: np.ndarray, market: pd.DataFrame) -> np.ndarray:
     return np.column_stack([market_lift, *weekdays, *trend])
 
 
-def _explain(channel: pd.DataFrame, causes: dict[tuple[str, int], np.ndarray], controls: np.ndarray) -> list[tuple]:
-    """The stocks that lift one channel, as (platform, decay, t statistic, conversions).
-
-    Forward selection: the platform and decay with the clearest effect enters, until none is clear.
-    """
-    expected, conversions = channel["expected"].to_numpy(), channel["conversions"].to_numpy()
-
-    def fit(keys: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
-        stocks = np.column_stack([causes[key] for key in keys])
-        return _weighted_fit(conversions / expected, stocks, controls, weights=expected)
-
-    chosen = []
-    while open_keys := [key for key in causes if key[0] not in dict(chosen)]:
-        clarity, key = max((fit([*chosen, key])[1].min(), key) for key in open_keys)
-        if clarity < MIN_T_STATISTIC:
+def _explain(
+    channel: pd.DataFrame, causes: dict[str, pd.DataFrame], controls: np.ndarray
+) -> dict[str, Estimate | None]:
+    """Each platform's effect on one channel. The clearest joins the controls for the others, until none is clear."""
+    if channel.empty:
+        return dict.fromkeys(causes)
+    series = (channel.index.to_numpy(), channel["conversions"].to_numpy(), channel["expected"].to_numpy())
+    estimates, waiting = {}, dict(causes)
+    while waiting:
+        for platform, stocks in waiting.items():
+            estimates[platform] = estimate_halo(*series, {pct: own.to_numpy() for pct, own in stocks.items()}, controls)
+        if not (clear := [platform for platform in waiting if _verdict(estimates[platform])[0] == "clear"]):
             break
-        chosen.append(key)
-    if not chosen:
-        return []
-
-    coefficients, t_statistics = fit(chosen)
-    caused = (coefficients * [causes[key] @ expected for key in chosen]).clip(min=0)
-    # Extending a line to zero spend can overshoot, but a channel cannot give away more than it has.
-    if caused.sum() > (available := max(conversions.sum(), 0)):
-        caused *= available / caused.sum()
-    return [(*key, t, amount) for key, t, amount in zip(chosen, t_statistics, caused, strict=True)]
-
-
-def _weighted_fit(
-    response: np.ndarray, causes: np.ndarray, controls: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The causes' least-squares coefficients and t statistics, all zero if they cannot be told from the controls."""
-    count = causes.shape[1]
-    design, response = np.hstack([causes, controls]) * np.sqrt(weights)[:, None], response * np.sqrt(weights)
-    norms = np.linalg.norm(design, axis=0)
-    design = design / np.where(norms > 0, norms, 1)
-    rank = np.linalg.matrix_rank(design, tol=1e-8)
-    if rank < count + np.linalg.matrix_rank(design[:, count:], tol=1e-8):
-        return np.zeros(count), np.zeros(count)
-
-    solver = np.linalg.pinv(design, 1e-9)
-    solution = solver @ response
-    noise = np.linalg.norm(response - design @ solution) / np.sqrt(len(response) - rank)
-    # Without a floor, a perfect fit would make floating-point error look like a clear effect.
-    errors = max(noise, 1e-9 * np.linalg.norm(response), 1e-12) * np.linalg.norm(solver[:count], axis=1)
-    return solution[:count] / norms[:count], solution[:count] / errors
+        clearest = min(clear, key=lambda platform: estimates[platform].error / estimates[platform].conversions)
+        controls = np.column_stack([controls, waiting.pop(clearest)[estimates[clearest].decay_pct]])
+    return estimates
+
+
+def _verdict(estimate: Estimate | None) -> tuple:
+    """The status, the decay, the conversions and their interval."""
+    if estimate is None:
+        return "undetermined", None, None, None, None
+    caused, margin = estimate.conversions, estimate.margin(CONFIDENCE)
+    status = "clear" if caused > estimate.margin(_CONFIDENCE_TO_CREDIT) else "unclear"
+    return status, estimate.decay_pct, caused, caused - margin, caused + margin

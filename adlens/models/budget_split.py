@@ -6,6 +6,7 @@ where a campaign meets a limit, so running totals over the sorted bends give the
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adlens.distributed.ordering import with_running_totals
 from adlens.functions.frames import aggregate, with_constants
@@ -21,8 +22,8 @@ def optimal_budget_split(fact: DataFrame, floor: float = 0.5, ceiling: float = 2
     if not 0 < floor <= 1 <= ceiling:
         raise ValueError("The limits must satisfy 0 < floor <= 1 <= ceiling.")
     campaigns = summarize_once(fact, CAMPAIGN, "conversions").where("spend > 0 AND conversions > 0")
-    spare = aggregate(campaigns, [], f"(1 - {floor}D) * sum(spend) AS spare")
-    level = _level_that_draws(spare, _demand_curve(campaigns, floor, ceiling))
+    lacking = aggregate(campaigns, [], f"({ceiling}D - 1) * sum(spend) AS lacking")
+    level = _level_that_withholds(lacking, _demand_curve(campaigns, floor, ceiling))
 
     multiplier = f"least(greatest(level / (cpa * cpa), {floor}D), {ceiling}D)"
     return with_constants(campaigns, level).selectExpr(
@@ -35,22 +36,26 @@ def optimal_budget_split(fact: DataFrame, floor: float = 0.5, ceiling: float = 2
 
 
 def _demand_curve(campaigns: DataFrame, floor: float, ceiling: float) -> DataFrame:
-    """At each ``level`` where a campaign meets a limit, the spend ``drawn`` by all campaigns above their floors."""
-    # From its first bend on, a campaign draws level * spend / cpa**2 - floor * spend. The second bend cancels that
+    """At each ``level`` where a campaign meets a limit, how much is ``withheld`` from all campaigns' ceilings.
+
+    The totals run from the highest level down. A cheap campaign's slope is huge, but it then enters only at its own
+    tiny level, so its rounding error is never multiplied by a large one and stays far below its own spend.
+    """
+    # Below its first bend, a campaign lacks ceiling * spend - level * spend / cpa**2. The second bend cancels that
     # slope and leaves (ceiling - floor) * spend.
     bends = campaigns.selectExpr(
-        f"""stack(2, {floor}D * cpa * cpa, spend / (cpa * cpa), -{floor}D * spend,
-                     {ceiling}D * cpa * cpa, -spend / (cpa * cpa), {ceiling}D * spend
+        f"""stack(2, {ceiling}D * cpa * cpa, spend / (cpa * cpa), {ceiling}D * spend,
+                     {floor}D * cpa * cpa, -spend / (cpa * cpa), -{floor}D * spend
             ) AS (level, slope_step, offset_step)"""
     )
     levels = aggregate(bends, ["level"], *sums("slope_step", "offset_step"))
-    lines = with_running_totals(levels, ["level"], slope="slope_step", offset="offset_step")
-    return lines.selectExpr("level", "level * slope + offset AS drawn")
+    lines = with_running_totals(levels, [F.desc("level")], slope="slope_step", offset="offset_step")
+    return lines.selectExpr("level", "offset - level * slope AS withheld")
 
 
-def _level_that_draws(spare: DataFrame, curve: DataFrame) -> DataFrame:
-    """One row with the ``level`` at which the curve reaches the spare budget, between the two nearest bends."""
-    bends = with_constants(curve, spare).selectExpr("struct(level, drawn - spare AS excess) AS bend")
+def _level_that_withholds(lacking: DataFrame, curve: DataFrame) -> DataFrame:
+    """One row with the ``level`` at which the curve reaches what the budget lacks, between the two nearest bends."""
+    bends = with_constants(curve, lacking).selectExpr("struct(level, lacking - withheld AS excess) AS bend")
     nearest = aggregate(
         bends,
         [],

@@ -1,50 +1,80 @@
 """What more budget for the best campaigns would bring."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from adlens.functions.frames import aggregate, each
+from adlens.functions.frames import aggregate, each, with_constants
 from adlens.functions.metrics import relative_change, summarize
 from adlens.functions.statistics import slope
 from adlens.operators.quadrants import SCALE, with_quadrant
-from adlens.schemas import CAMPAIGN
+from adlens.schemas import NAMED_CAMPAIGN
 from adlens.session import materialize
 
-# Assumed for a campaign with too few days to measure: conversions grow with the square root of spend.
-CAUTIOUS_ELASTICITY = 0.5
-
 
 def scale_up_projection(
-    fact: DataFrame, increase_pcts: Sequence[int] = (10, 20, 30, 50, 100), min_days: int = 7
+    fact: DataFrame,
+    increase_pcts: Sequence[int] = (10, 20, 30, 50, 100),
+    elasticity_bounds: tuple[float, float] = (-math.inf, math.inf),
 ) -> DataFrame:
     """The portfolio's spend, conversions and CPA if every 'Scale' campaign got ``increase_pct`` more budget.
 
-    Each campaign follows its own response curve, as in ``spend_response_curves``. The elasticity is kept between
-    0 and 1, so that no campaign is assumed to get cheaper by growing. Campaigns are followed across renames.
+    The campaigns are those of ``campaign_quadrant``. Each one's elasticity is its own log-log slope, drawn towards the
+    ``pooled_elasticity`` of all campaigns as far as its standard error calls for; ``own_curve_weight`` is the mean
+    weight left to the own slopes. ``bounded_campaigns`` counts those that ``elasticity_bounds`` then changed. If no
+    campaign's spend ever varied, nothing can be projected and the conversions are null.
     """
-    fitted = "spend > 0 AND conversions > 0"
-    days = summarize(fact, [*CAMPAIGN, "date"]).selectExpr(
-        "*", f"if({fitted}, ln(spend), NULL) AS x", f"if({fitted}, ln(conversions), NULL) AS y"
+    campaigns = materialize(_own_curves(fact))
+    lowest, highest = (f"double('{bound}')" for bound in elasticity_bounds)
+    shrunk = with_constants(with_quadrant(campaigns), _pooled_curve(campaigns)).selectExpr(
+        "*",
+        f"quadrant = '{SCALE}' AND spend_micros > 0 AS scaled",
+        "zeroifnull(try_divide(diversity * sxx, diversity * sxx + noise)) AS own_weight",
+        "pooled + own_weight * zeroifnull(slope - pooled) AS estimate",
+        f"CASE WHEN estimate < {lowest} THEN {lowest} WHEN estimate > {highest} THEN {highest} END AS bound",
     )
-    measured = f"coalesce(if(count(x) >= {min_days:d}, {slope('x', 'y')}, NULL), {CAUTIOUS_ELASTICITY}D)"
-    campaigns = summarize(days, CAMPAIGN, f"least(greatest({measured}, 0), 1) AS elasticity")
-    campaigns = materialize(campaigns.select("spend_micros", "conversions", "cpa", "cvr", "elasticity"))
-
-    growth = f"if(quadrant = '{SCALE}' AND spend_micros > 0, increase_pct / 100, NULL) AS growth"
+    gain = "conversions * (pow(1 + increase_pct / 100, coalesce(bound, estimate)) - 1)"
     plans = aggregate(
-        with_quadrant(campaigns).selectExpr("*", each("increase_pct", increase_pcts)).selectExpr("*", growth),
+        shrunk.selectExpr("*", each("increase_pct", increase_pcts)),
         ["increase_pct"],
-        "count(growth) AS scaled_campaigns",
-        "zeroifnull(sum(spend_micros * growth)) / 1e6 AS extra_spend",
-        "zeroifnull(sum(conversions * (pow(1 + growth, elasticity) - 1))) AS extra_conversions",
+        "count_if(scaled) AS scaled_campaigns",
+        "count(bound) FILTER (WHERE scaled) AS bounded_campaigns",
+        "max(pooled) AS pooled_elasticity",
+        "avg(own_weight) FILTER (WHERE scaled) AS own_curve_weight",
+        "sum(if(scaled, spend_micros * increase_pct / 100, 0)) / 1e6 AS extra_spend",
+        f"if(count_if(scaled) = 0, 0, sum({gain}) FILTER (WHERE scaled)) AS extra_conversions",
         "sum(spend_micros) / 1e6 AS spend",
         "sum(conversions) AS conversions",
     )
     return plans.selectExpr(
-        *("increase_pct", "scaled_campaigns", "extra_spend", "extra_conversions"),
+        "* EXCEPT (spend, conversions)",
         "try_divide(extra_spend, extra_conversions) AS marginal_cpa",
         "try_divide(spend, conversions) AS cpa",
         "try_divide(spend + extra_spend, conversions + extra_conversions) AS new_cpa",
         f"{relative_change('new_cpa', 'cpa')} AS cpa_change",
     )
+
+
+def _own_curves(fact: DataFrame) -> DataFrame:
+    """Each campaign's totals, and its fit of log conversions to log spend over the days that have both."""
+    fitted = "spend > 0 AND conversions > 0"
+    days = summarize(fact, [*NAMED_CAMPAIGN, "date"]).selectExpr(
+        "*", f"if({fitted}, ln(spend), NULL) AS x", f"if({fitted}, ln(conversions), NULL) AS y"
+    )
+    fit = (f"{slope('x', 'y')} AS slope", "regr_sxx(y, x) AS sxx", "regr_syy(y, x) AS syy", "count(x) AS days")
+    campaigns = summarize(days, NAMED_CAMPAIGN, *fit)
+    return campaigns.select("spend_micros", "conversions", "cpa", "cvr", "slope", "sxx", "syy", "days")
+
+
+def _pooled_curve(campaigns: DataFrame) -> DataFrame:
+    """One row: the ``pooled`` slope, the daily ``noise`` variance, and the variance of true slopes as ``diversity``.
+
+    The last is how much more the slopes differ than noise explains (DerSimonian and Laird, 1986).
+    """
+    return campaigns.where("slope IS NOT NULL").selectExpr(
+        "try_divide(sum(slope * sxx), sum(sxx)) AS pooled",
+        "try_divide(sum(greatest(syy - slope * slope * sxx, 0)), sum(days - 2)) AS noise",
+        """greatest(try_divide(sum(slope * slope * sxx) - pooled * pooled * sum(sxx) - (count(*) - 1) * noise,
+                               sum(sxx) - try_divide(sum(sxx * sxx), sum(sxx))), 0) AS diversity""",
+    )

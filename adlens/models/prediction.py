@@ -17,7 +17,6 @@ _WEEKDAY_PRIOR = 200
 
 _RATE_HALF_LIFE_DAYS = 56
 _LEVEL_HALF_LIFE_DAYS = 4
-_LEVEL_HISTORY_DAYS = 28
 
 # What is left of a forecast when the campaign missed the last day on which its platform reported.
 _AFTER_ONE_SILENT_DAY = 0.7
@@ -72,7 +71,7 @@ def conversion_prediction(fact: DataFrame, holdout_days: int = 14) -> DataFrame:
 
 
 def campaign_conversion_forecast(fact: DataFrame) -> DataFrame:
-    """Forecast each running campaign's daily conversions for the latest week from the four weeks before it.
+    """Forecast each running campaign's daily conversions for the latest week from all the days before it.
 
     A campaign is running if it reported in the week before. Its level is an exponentially weighted mean of the
     square roots of its daily conversions, which a single spike moves little, and the portfolio's weekday pattern
@@ -81,8 +80,7 @@ def campaign_conversion_forecast(fact: DataFrame) -> DataFrame:
     """
     last = _last_date(fact)
     # A day's age counts back from the last date, so the held-out week has the ages 0 to 6.
-    recent = fact.where(f"date > {last} - {7 + _LEVEL_HISTORY_DAYS}")
-    days = aggregate(recent, [*CAMPAIGN, f"datediff({last}, date) AS age"], *sums("conversions"))
+    days = aggregate(fact, [*CAMPAIGN, f"datediff({last}, date) AS age"], *sums("conversions"))
     usual = f"avg(if(age >= 7, greatest(conversions, 0), NULL)) OVER (PARTITION BY {', '.join(CAMPAIGN)})"
     days = materialize(days.selectExpr("*", "age % 7 AS weekday", f"{usual} AS usual"))
     history = days.where("age >= 7")
@@ -148,7 +146,7 @@ def _campaign_levels(days: DataFrame) -> DataFrame:
     return aggregate(
         days,
         CAMPAIGN,
-        f"pow(sum({weight} * sqrt(greatest(conversions, 0) / factor)) / sum({weight}), 2) AS level",
+        f"pow(try_divide(sum({weight} * sqrt(greatest(conversions, 0) / factor)), sum({weight})), 2) AS level",
         "min(if(age >= 7, age, NULL)) AS last_seen",
         f"array({fortnight}) AS by_age",
     )

@@ -1,15 +1,19 @@
 """The models against single-machine versions, planted effects and held-out days."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
 
-from adlens.models import attribution, day_effects, prediction, regressions, segments
+from adlens.models import attribution, carryover, day_effects, growth, prediction, regressions, segments
 from adlens.models.budget_split import optimal_budget_split
+from adlens.operators import budget, quadrants
 from adlens.schemas import CAMPAIGN, DELIVERY, GRAIN
 from adlens.sources.tables import InputTables
 from tests.support import day, facts, keyed
@@ -115,6 +119,12 @@ class TestDayEffects:
         fact = facts(spark, {}, {"date": day(1), "conversions": 0}, {"date": day(1), "campaign_id": "late"})
         assert self.effects(fact) == approx({day(0): 2, day(1): 0}, abs=1e-7)
 
+    def test_a_sparse_design_whose_scale_keeps_drifting_follows_plain_rescaling(self, spark):
+        drifting = [{}, {"date": day(1), "conversions": 0}, {"date": day(1), "campaign_id": "late"}]
+        fact = facts(spark, *drifting, {"date": day(9), "campaign_id": "apart"})
+        assert self.effects(fact) == approx({day(0): 3, day(1): 0, day(9): 0}, abs=1e-5)
+        assert self.rescaled_until_settled(fact) == approx({day(0): 3, day(1): 0, day(9): 0}, abs=0.05)
+
     def test_without_conversions_there_are_no_effects(self, spark):
         assert self.effects(facts(spark, {}, {"date": day(1), "spend": 0.0}, conversions=0)) == {day(0): None}
 
@@ -152,6 +162,53 @@ class TestOptimalBudgetSplit:
         found = optimal_budget_split(facts(spark, *rows)).orderBy("campaign_id").collect()
         assert [row.new_spend for row in found] == approx(new_spends, rel=1e-11)
 
+    @settings(max_examples=8, deadline=None, derandomize=True, database=None)
+    @given(st.lists(st.tuples(st.integers(1, 9), st.integers(0, 7), st.sampled_from([1, 15, 10**6])), min_size=2))
+    @example([(1, 0, 10_000), (3, 0, 20_000), (1, 7, 10), (2, 7, 15)])
+    @example([(1, 0, 10**6), (1, 8, 1), (9, 7, 1), (7, 0, 10**6)])
+    def test_equals_exact_fractions_at_any_spread_of_costs(self, spark, campaigns):
+        campaigns = [(Fraction(digit * 10**zeros, 100), won) for digit, zeros, won in campaigns]
+        total = sum(spend for spend, _ in campaigns)
+
+        def allocation(level):
+            return [spend * min(max(level * (won / spend) ** 2, Fraction(1, 2)), 2) for spend, won in campaigns]
+
+        bends = [limit * (spend / won) ** 2 for spend, won in campaigns for limit in (Fraction(1, 2), 2)]
+        low = max(bend for bend in bends if sum(allocation(bend)) <= total)
+        high = min(bend for bend in bends if sum(allocation(bend)) > total)
+        level = low + (high - low) * (total - sum(allocation(low))) / (sum(allocation(high)) - sum(allocation(low)))
+
+        rows = (
+            {"campaign_id": str(n), "spend": float(spend), "conversions": won}
+            for n, (spend, won) in enumerate(campaigns)
+        )
+        found = keyed(optimal_budget_split(facts(spark, *rows)), "campaign_id", "new_spend")
+        assert sum(found.values()) == approx(float(total), rel=1e-12)
+        exact = {str(n): float(own) for n, own in enumerate(allocation(level))}
+        assert found == approx(exact, rel=1e-9, abs=1e-12 * total)
+
+
+class TestScalingUp:
+    def test_the_scaled_campaigns_are_those_of_the_published_quadrant(self, fact):
+        published = quadrants.campaign_quadrant(fact).where("quadrant = 'Scale' AND spend > 0").count()
+        assert {row.scaled_campaigns for row in growth.scale_up_projection(fact).collect()} == {published}
+
+    def test_a_well_measured_elasticity_stands_unless_it_is_bounded(self, spark):
+        rows = [
+            {"campaign_id": str(power), "date": day(n), "spend": float(n), "conversions": int(n**power * 999)}
+            for power in (1.89, 0.5)
+            for n in range(100, 105)
+        ]
+        fact, converted = facts(spark, *rows), sum(row["conversions"] for row in rows[:5])
+        free, bounded = (growth.scale_up_projection(fact, [100], *bounds).first() for bounds in ([], [(0, 1)]))
+        assert (free.bounded_campaigns, free.extra_conversions) == (0, approx(converted * (2**1.89 - 1), rel=1e-3))
+        assert (bounded.bounded_campaigns, bounded.extra_conversions) == (1, approx(converted))
+
+    def test_funded_doubling_conserves_spend(self, fact):
+        found = local(budget.funded_scale_doubling(fact))
+        assert found.new_spend.sum() == approx(found.spend.sum(), rel=1e-12)
+        assert found.new_blended_cpa[0] == approx(found.spend.sum() / found.new_conversions.sum())
+
 
 class TestSegments:
     @on_datasets("tiny", "sample", "awkward")
@@ -239,6 +296,11 @@ class TestPrediction:
         blind = prediction.campaign_conversion_forecast(self.with_other_latest(fact, 7, *DELIVERY).repartition(5))
         assert sorted(blind.drop("actual").collect()) == sorted(found.drop("actual").collect())
 
+    def test_old_days_shape_the_weekday_pattern(self, spark):
+        rows = [{"date": day(n), "conversions": 900 if n == 6 else 100} for n in range(70)]
+        forecasts = keyed(prediction.campaign_conversion_forecast(facts(spark, *rows)), "date", "forecast")
+        assert forecasts[day(69)] > 1.5 * forecasts[day(68)]
+
     def test_a_platform_outage_is_not_mistaken_for_a_stopped_campaign(self, spark):
         def running(campaign_id, until, platform):
             return [{"campaign_id": campaign_id, "platform": platform, "date": day(n)} for n in range(until)]
@@ -251,13 +313,13 @@ class TestPrediction:
 
 class TestAttribution:
     @staticmethod
-    def market(spark, strength, season=0.0):
+    def market(spark, strength, season=0.0, days=120):
         """Brand search converts better with TikTok's stock, which halves daily. Facebook has no such effect.
 
         For ten days, all platforms spend more and convert better by the fraction ``season``.
         """
         draw, rows, stock, caused = random.Random(0), [], 0.0, 0.0
-        for n in range(120):
+        for n in range(days):
             demand = 1 + season * (55 <= n < 65)
             spends = {name: demand * draw.uniform(500, 1500) for name in ("tiktok", "facebook", "google")}
             stock = spends["tiktok"] + stock / 2
@@ -268,19 +330,40 @@ class TestAttribution:
                 caused += halo
         return facts(spark, *rows, campaign_name="Search_Brand_Terms"), caused
 
-    def test_a_planted_halo_is_credited_to_its_platform(self, spark):
-        fact, caused = self.market(spark, strength=0.5)
-        (effect,) = attribution.halo_effects(fact).collect()
-        assert effect[:4] == ("google", True, "tiktok", 50)
+    @pytest.mark.parametrize("days, tolerance", [(120, 0.1), (27, 0.25)])
+    def test_a_planted_halo_is_credited_to_its_platform(self, spark, days, tolerance):
+        fact, caused = self.market(spark, strength=0.5, days=days)
+        effects = attribution.halo_effects(fact).collect()
+        (effect,) = (effect for effect in effects if effect.status == "clear")
+        assert len(effects) == 6 and (*effect[:3], effect.decay_pct) == ("google", True, "tiktok", 50)
+        assert effect.halo_low < caused < effect.halo_high
 
         moves = keyed(attribution.cross_platform_attribution(fact), "platform", "halo_gained", "halo_ceded")
-        about = approx(caused, rel=0.1)
+        about = approx(caused, rel=tolerance)
         assert moves == {"tiktok": (about, 0), "google": (0, about), "facebook": (0, 0)}
 
     @pytest.mark.parametrize("season", [0.0, 0.5])
     def test_without_a_halo_last_click_stands(self, spark, season):
         fact, _ = self.market(spark, strength=0, season=season)
-        assert attribution.halo_effects(fact).isEmpty()
+        assert {effect.status for effect in attribution.halo_effects(fact).collect()} == {"unclear"}
+
+    def test_too_few_days_give_no_figure_rather_than_zero(self, spark):
+        fact, _ = self.market(spark, strength=0.5, days=6)
+        assert {effect[-5:] for effect in attribution.halo_effects(fact).collect()} == {("undetermined", *[None] * 4)}
+
+    @pytest.mark.parametrize("persistence", [0.0, 0.7])
+    def test_intervals_cover_a_planted_halo_under_autocorrelated_noise(self, persistence):
+        days, expected, covered = np.arange(90), np.full(90, 1000.0), 0
+        controls = np.column_stack([*(days % 7 == weekday for weekday in range(7)), days])
+        for seed in range(200):
+            draw = np.random.default_rng(seed)
+            spend = 1000 + carryover.stock(days, draw.normal(0, 150, 90), 0.6)
+            stocks = {pct: carryover.stock(days, spend, pct / 100) for pct in attribution.DECAY_PCTS}
+            halo = 0.2 * carryover.stock(days, spend, 0.45)
+            noise = carryover.stock(days, draw.normal(0, 40, 90), persistence)
+            estimate = carryover.estimate_halo(days, expected + halo + noise, expected, stocks, controls)
+            covered += abs(estimate.conversions - halo.sum()) <= estimate.margin(0.95)
+        assert covered >= 180
 
     @on_datasets("sample", "awkward")
     def test_conversions_are_moved_but_never_made(self, fact):
