@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, build a warehouse from CSV exports, and report from it."""
+"""The command line: list and run jobs, build a warehouse from CSV exports, audit it and report from it."""
 
 import argparse
 import inspect
@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens import schemas
 from adlens.functions.frames import literal_rows
+from adlens.operators.validation import audit_by_day
 from adlens.plans.catalog import JOBS, SUBJECTS, jobs_of
-from adlens.session import build_session
+from adlens.session import build_session, materialize
 from adlens.sources.csv_files import read_csv, read_deliveries, write_csv
 from adlens.warehouse import MissingTableError, Table, Warehouse, mart, publishing, report, staging
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a build fails its validation."""
+    """Run one command and return the exit status, which is 1 if a build or an audit finds a fault."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         write_csv(result, options.output)
     else:
         result.write.parquet(options.output)
-    return int(options.command == "build" and not result.where("NOT passed").isEmpty())
+    return int(options.command in ("build", "audit") and not result.where("NOT passed").isEmpty())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -60,6 +61,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("build", _build).add_argument("--exports", required=True, help="folder of the platforms' CSV files")
 
+    command("audit", _audit)
+
     findings = command("report", _report)
     findings.add_argument("--targets", help="CSV file of CPA targets")
     findings.add_argument("--scenarios", help="CSV file of proposed budget moves")
@@ -91,6 +94,12 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return checks
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare a warehouse's fact table with its staging tables day by day, damaged days first, and change nothing."""
+    tables = mart.audited_tables(Warehouse(spark, options.warehouse).snapshot())
+    return materialize(audit_by_day(*tables)).orderBy("passed", "date", "platform")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the dashboard extracts and the insight report for a warehouse's fact table."""
 

@@ -29,29 +29,23 @@ def export_load_audit(files: DataFrame) -> DataFrame:
     ``repeat_of`` is the first delivery of the same content for the same platform. Contents are matched by
     SHA-256, so only digests are shuffled.
     """
-    files = exports.with_status(files)
-    loads = f"status = 'accepted' AND {exports.line_fault()} IS NULL"
+    digested = files.selectExpr("*", "sha2(coalesce(content, ''), 256) || platform AS digest")
+    loads = f"{exports.DATA_LINE} AND {exports.line_fault()} IS NULL"
     line_date = typed_value(f"get({split_fields('line')}, 0)", "date")
-    line_counts = aggregate(
-        exports.data_lines(files).selectExpr("file_id", f"if({loads}, {line_date}, NULL) AS date"),
-        ["file_id"],
-        "count(*) AS data_lines",
+    counted = aggregate(
+        exports.numbered_lines(digested).selectExpr("*", f"if({loads}, {line_date}, NULL) AS date"),
+        ["file_id", "platform", "status", "received_at", "digest"],
+        "count_if(line_no > 1) AS data_lines",
         "count(date) AS good_lines",
         "min(date) AS first_date",
         "max(date) AS last_date",
     )
-    digest = "sha2(coalesce(content, ''), 256) || platform AS digest"
     deliveries = with_group_totals(
-        materialize(files.selectExpr("file_id", "platform", "status", "received_at", digest)),
-        group="digest",
-        member=["file_id"],
-        original=("min", "struct(received_at, file_id)"),
+        materialize(counted), group="digest", member=["file_id"], original=("min", "struct(received_at, file_id)")
     )
-    return deliveries.join(line_counts, "file_id", "left").selectExpr(
-        *("file_id", "platform", "status"),
-        "zeroifnull(data_lines) AS data_lines",
-        "zeroifnull(good_lines) AS good_lines",
-        "zeroifnull(data_lines - good_lines) AS bad_lines",
+    return deliveries.selectExpr(
+        *("file_id", "platform", "status", "data_lines", "good_lines"),
+        "data_lines - good_lines AS bad_lines",
         *("first_date", "last_date"),
         "if(status = 'empty', NULL, nullif(original.file_id, file_id)) AS repeat_of",
     )

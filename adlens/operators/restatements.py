@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from adlens.distributed.joins import SaltedJoin
 from adlens.functions.dates import WEEK_START
 from adlens.functions.frames import aggregate, stack
 from adlens.functions.metrics import sums
 from adlens.functions.money import cost_per, micros
-from adlens.schemas import GRAIN
+from adlens.operators.unify import row_metrics
+from adlens.schemas import FACT, GRAIN, PLATFORM_SPECIFIC
 
 
 def newest_restatements(restatements: DataFrame) -> DataFrame:
@@ -19,6 +21,19 @@ def newest_restatements(restatements: DataFrame) -> DataFrame:
     return aggregate(restatements, GRAIN, newest).selectExpr(*GRAIN, "newest.*")
 
 
+def apply_restatements(fact: DataFrame, standing: DataFrame) -> DataFrame:
+    """The fact rows, with each of the ``standing`` corrections in place of all rows of its ad group and date.
+
+    Corrections carry no platform-specific figures. Each of those keeps its value if the replaced rows that have one
+    agree on it, and is null otherwise. Both inputs are read more than once, so they should be stored.
+    """
+    reported = SaltedJoin(fact, GRAIN)
+    agreed = (f"if(min({name}) = max({name}), min({name}), NULL) AS {name}" for name in PLATFORM_SPECIFIC)
+    inherited = aggregate(reported.join(standing, "left_semi"), GRAIN, *agreed)
+    corrected = row_metrics(standing.join(inherited, list(GRAIN), "left"))
+    return reported.join(standing, "left_anti").select(*FACT).union(corrected.select(*FACT))
+
+
 def restatement_impact(fact: DataFrame, restatements: DataFrame) -> DataFrame:
     """Each platform's weekly spend, conversions and CPA before and after the corrections.
 

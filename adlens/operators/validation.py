@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from adlens.functions.frames import aggregate, literal_rows, stack
 from adlens.functions.metrics import ROW_RATIOS
-from adlens.functions.money import exact_sum
-from adlens.operators.unify import Staging, by_platform
+from adlens.functions.money import exact_sum, micros, sum_micros
+from adlens.operators.unify import Staging, by_platform, common_columns
+from adlens.schemas import DELIVERY
 
 CTR_TOLERANCE = 0.0001
 
+_CTR_MISMATCH = f"abs(ctr - {ROW_RATIOS['ctr']}) > {CTR_TOLERANCE}D"
 _TOTALLED = ("spend", "impressions", "clicks", "conversions")
 
 # The null checks' names, and the required column that each one watches.
@@ -24,10 +26,13 @@ _NULL_CHECKS = {
 }
 
 
-def check_row_counts(fact: DataFrame, staging: Staging) -> DataFrame:
-    """The number of rows in the fact table and in each staging table."""
+def check_row_counts(fact: DataFrame, staging: Staging, adjustments: DataFrame | None = None) -> DataFrame:
+    """The number of rows in the fact table and in each staging table, and the net number that corrections add."""
     tables = {"unified_total": fact, **{f"{name}_source": staged for name, staged in staging.items()}}
-    return stack(rows.selectExpr(f"'{name}' AS check_name", "count(*) AS row_count") for name, rows in tables.items())
+    counts = [rows.selectExpr(f"'{name}' AS check_name", "count(*) AS row_count") for name, rows in tables.items()]
+    if adjustments is not None:
+        counts.append(adjustments.selectExpr("'corrections' AS check_name", "zeroifnull(sum(weight)) AS row_count"))
+    return stack(counts)
 
 
 def check_totals(fact: DataFrame) -> DataFrame:
@@ -61,20 +66,23 @@ def check_reported_ctr(google: DataFrame, tolerance: float = CTR_TOLERANCE, limi
     return check_ctr(google.selectExpr("*", "'google' AS platform"), tolerance, limit)
 
 
-def reconcile(fact: DataFrame, staging: Staging) -> DataFrame:
+def reconcile(fact: DataFrame, staging: Staging, adjustments: DataFrame | None = None) -> DataFrame:
     """All checks as rows of ``check_name, platform, actual, expected, passed``, from one pass over each side.
 
     Staging is measured in its own columns, not through the normalization that is being checked. A failed check
-    is reported like any other.
+    is reported like any other. ``adjustments`` are signed rows with a ``weight``, by which corrections change what
+    is expected.
     """
     platforms = by_platform(staging)
     faults = {name: f"{column} IS NULL" for name, column in _NULL_CHECKS.items()}
-    faults["ctr_mismatches"] = f"abs(ctr - {ROW_RATIOS['ctr']}) > {CTR_TOLERANCE}D"
+    faults["ctr_mismatches"] = _CTR_MISMATCH
 
     measured = [_measure(fact, "actual", "spend", faults)]
     for platform, staged in platforms:
         rows = staged.selectExpr("*", f"'{platform.name}' AS platform")
         measured.append(_measure(rows, "expected", platform.own_name("spend"), faults={}))
+    if adjustments is not None:
+        measured.append(_measure(adjustments, "expected", "spend", faults={}, row_count="sum(weight)"))
 
     checks = [(name, "all") for name in ("unified_total", *faults)]
     for name in staging:
@@ -89,16 +97,48 @@ def reconcile(fact: DataFrame, staging: Staging) -> DataFrame:
     return verdicts.coalesce(1).sortWithinPartitions("platform", "check_name")
 
 
+def audit_by_day(fact: DataFrame, staging: Staging, adjustments: DataFrame | None = None) -> DataFrame:
+    """Where a fact table is damaged and how: a row for each date and platform that either side has.
+
+    The differences are stored minus staged sums. ``null_values`` counts the nulls in the required columns, and
+    ``ctr_mismatches`` the rows whose click rate disagrees with their counts. ``adjustments`` count as staged.
+    """
+    nulls = " + ".join(f"int({column} IS NULL)" for column in _NULL_CHECKS.values())
+    faults = (f"{nulls} AS null_values", f"{_CTR_MISMATCH} AS mismatch")
+    sides = [fact.selectExpr("date", "platform", *_TOTALLED, "1 AS sign", *faults)]
+    sides += [rows.selectExpr(*common_columns(platform), "1L AS weight") for platform, rows in by_platform(staging)]
+    sides += [] if adjustments is None else [adjustments]
+
+    def difference(measure: str) -> str:
+        signed = f"coalesce(sign, -1) * {micros(measure) if measure == 'spend' else measure}"
+        total = f"{sum_micros(signed)} / 1e6" if measure == "spend" else f"sum({signed})"
+        return f"zeroifnull({total}) AS {measure}_diff"
+
+    days = aggregate(
+        stack(sides),
+        ["date", "platform"],
+        "zeroifnull(sum(weight)) AS staged_rows",
+        "count(sign) AS stored_rows",
+        *map(difference, DELIVERY),
+        "zeroifnull(sum(null_values)) AS null_values",
+        "count_if(mismatch) AS ctr_mismatches",
+    )
+    clean = " AND ".join(f"{column} = 0" for column in days.columns[4:])
+    return days.selectExpr("*", f"staged_rows = stored_rows AND {clean} AS passed")
+
+
 def _total(measure: str, column: str) -> str:
     return exact_sum(column) if measure == "spend" else f"sum({column})"
 
 
-def _measure(rows: DataFrame, side: str, spend_column: str, faults: dict[str, str]) -> DataFrame:
+def _measure(
+    rows: DataFrame, side: str, spend_column: str, faults: dict[str, str], row_count: str = "count(*)"
+) -> DataFrame:
     """What each platform's rows contribute to each check, in the column ``side``."""
     columns = {measure: spend_column if measure == "spend" else measure for measure in _TOTALLED}
     figures = [
-        ("'unified_total'", "'all'", "count(*)"),
-        ("platform || '_source'", "platform", "count(*)"),
+        ("'unified_total'", "'all'", row_count),
+        ("platform || '_source'", "platform", row_count),
         *((f"'total_{measure}'", "platform", _total(measure, column)) for measure, column in columns.items()),
         *((f"'{name}'", "'all'", f"count_if({fault})") for name, fault in faults.items()),
     ]

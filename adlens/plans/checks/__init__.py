@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import deliveries, profiling, quality, restatements, validation
 from adlens.platforms import GOOGLE
 from adlens.sources.tables import InputTables
-from adlens.warehouse import Warehouse, mart, staging
+from adlens.warehouse import Snapshot, Warehouse, mart, staging
 
 
 def export_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,31 +24,33 @@ def check_export_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_unified_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the fact table and reconcile it with staging: row counts, totals, nulls and click rates."""
-    inputs = InputTables(spark, data_dir)
-    stored = mart.save_fact(Warehouse(spark, warehouse_dir), inputs.fact())
-    return validation.reconcile(stored, inputs.staging())
+    """Reconcile the stored fact table with staging: row counts, totals, nulls and click rates."""
+    return validation.reconcile(*mart.audited_tables(_as_it_stands(spark, data_dir, warehouse_dir)))
 
 
-def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the unified rows and those of each staging table, which must add up to them."""
-    inputs = InputTables(spark, data_dir)
-    return validation.check_row_counts(inputs.fact(), inputs.staging())
+def audit_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Compare the stored fact table with staging day by day, to show which days and platforms are damaged and how."""
+    return validation.audit_by_day(*mart.audited_tables(_as_it_stands(spark, data_dir, warehouse_dir)))
+
 
+def check_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the stored fact rows and those of each staging table, which must add up to them."""
+    return validation.check_row_counts(*mart.audited_tables(_as_it_stands(spark, data_dir, warehouse_dir)))
 
-def check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each platform's spend and delivery, for comparison with its invoices."""
-    return validation.check_totals(InputTables(spark, data_dir).fact())
 
+def check_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Total each platform's stored spend and delivery, for comparison with its invoices."""
+    return validation.check_totals(_as_it_stands(spark, data_dir, warehouse_dir).read(mart.UNIFIED))
 
-def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in the fact table's required columns."""
-    return validation.check_nulls(InputTables(spark, data_dir).fact())
 
+def check_nulls(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the nulls in the stored fact table's required columns."""
+    return validation.check_nulls(_as_it_stands(spark, data_dir, warehouse_dir).read(mart.UNIFIED))
 
-def check_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fact rows whose click rate disagrees with their clicks and impressions. None should."""
-    return validation.check_ctr(InputTables(spark, data_dir).fact())
+
+def check_ctr(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the stored fact rows whose click rate disagrees with their clicks and impressions. None should."""
+    return validation.check_ctr(_as_it_stands(spark, data_dir, warehouse_dir).read(mart.UNIFIED))
 
 
 def check_reported_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,8 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric staging column: nulls, zeros, distinct values, range, mean and spread."""
     return profiling.column_profile(InputTables(spark, data_dir).staging())
+
+
+def _as_it_stands(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Snapshot:
+    """The warehouse to be checked. Only one without a fact table is built from the ad tables first."""
+    return mart.build_if_absent(Warehouse(spark, warehouse_dir), InputTables(spark, data_dir).staging).snapshot()

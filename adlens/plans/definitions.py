@@ -25,9 +25,12 @@ _RELATIONS = (
 def sql_definition(job: Callable) -> str | None:
     """The self-contained statement for a job, or none if SQL cannot state its result."""
     source = files(job.__module__) / f"{job.__name__}.sql"
-    if not source.is_file():
-        return None
-    parts = [f"result AS (\n{source.read_text(encoding='utf-8')})"]
+    return with_relations(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def with_relations(statement: str) -> str:
+    """A statement together with the shared relations that it reads."""
+    parts = [f"result AS (\n{statement})"]
     for name in reversed(_RELATIONS):
         if any(re.search(rf"\b(FROM|JOIN) {name}\b", part) for part in parts):
             relation = files(__package__) / "relations" / f"{name}.sql"

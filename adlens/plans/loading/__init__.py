@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.functions.frames import stack
 from adlens.platforms import FACEBOOK, GOOGLE, TIKTOK, Platform
-from adlens.session import scratch_path
+from adlens.schemas import COMMON
+from adlens.session import materialize, scratch_path
 from adlens.sources.csv_files import export_fact_csv
 from adlens.sources.tables import InputTables
 from adlens.warehouse import Warehouse, corrections, mart, staging
 
+_AS_CLIENTS_SEE_IT = """
+    SELECT :stage AS stage, date, platform, row_count, impressions, clicks, spend, conversions, cpa, video_views,
+           conversion_value
+    FROM v_daily_channel_summary
+    FULL JOIN (SELECT date, platform, count(*) AS row_count FROM unified_ad_performance GROUP BY ALL)
+    USING (date, platform)"""
+
 
 def load_facebook_exports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the delivered Facebook exports, quarantine what does not fit, and return the staging table."""
@@ -45,8 +54,10 @@ def unified_ad_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_unified_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the stored fact table from the three staging tables, and return it."""
-    return mart.save_fact(Warehouse(spark, warehouse_dir), InputTables(spark, data_dir).fact())
+    """Rebuild the stored fact table from the three ad tables and all stored loads and corrections, and return it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    mart.rebuild(warehouse, InputTables(spark, data_dir).staging())
+    return warehouse.read(mart.UNIFIED)
 
 
 def build_warehouse_from_exports(
@@ -61,19 +72,36 @@ def append_exports_incrementally(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Add new exports to the fact table, which is built first if absent, and return the daily summary."""
-    inputs, warehouse = InputTables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    if not warehouse.snapshot().has(mart.UNIFIED):
-        with warehouse.update() as update:
-            mart.replace_fact(update, inputs.fact())
+    inputs = InputTables(spark, data_dir)
+    warehouse = mart.build_if_absent(Warehouse(spark, warehouse_dir), inputs.staging)
     return mart.append_exports(warehouse, inputs.export_files())
 
 
 def merge_restatements(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert the platforms' corrections into a stored copy of the facts, and return the corrected table."""
+    """Upsert the platforms' corrections into the fact table, which is built first if absent, and return its rows."""
+    inputs = InputTables(spark, data_dir)
+    warehouse = mart.build_if_absent(Warehouse(spark, warehouse_dir), inputs.staging)
+    mart.merge_restatements(warehouse, inputs.restatements())
+    merged = warehouse.snapshot()
+    return corrections.with_restatement_ids(merged, merged.read(mart.UNIFIED)).select(*COMMON, "restatement_id")
+
+
+def maintain_live_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build, append, correct and rebuild one warehouse, and return what its named views show after each stage."""
     inputs, warehouse = InputTables(spark, data_dir), Warehouse(spark, warehouse_dir)
-    if not warehouse.snapshot().has(corrections.RESTATED):
-        corrections.rebuild_restated_table(warehouse, inputs.fact())
-    return corrections.merge_restatements(warehouse, inputs.restatements())
+
+    def observe(stage: str) -> DataFrame:
+        return materialize(spark.sql(_AS_CLIENTS_SEE_IT, args={"stage": stage}))
+
+    mart.rebuild(warehouse, inputs.staging())
+    mart.publish_views(warehouse)
+    built = observe("built")
+    mart.load_exports(warehouse, inputs.export_files())
+    appended = observe("appended")
+    mart.merge_restatements(warehouse, inputs.restatements())
+    corrected = observe("corrected")
+    mart.rebuild(warehouse)
+    return stack([built, appended, corrected, observe("rebuilt")])
 
 
 def export_unified_csv(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
@@ -83,5 +111,5 @@ def export_unified_csv(spark: SparkSession, data_dir: str, csv_dir: str | None =
 
 def _load_exports(spark: SparkSession, data_dir: str, warehouse_dir: str | None, only: Platform) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
-    staging.stage_exports(warehouse, InputTables(spark, data_dir).export_files(), only)
+    mart.load_exports(warehouse, InputTables(spark, data_dir).export_files(), only)
     return warehouse.read(staging.staging_table(only))

@@ -11,8 +11,8 @@ from adlens.warehouse import Warehouse, mart, publishing
 def publish_reporting_views(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the fact table, publish the eleven views over it, and return each view's size and conversions."""
-    publishing.register_views(mart.save_fact(Warehouse(spark, warehouse_dir), InputTables(spark, data_dir).fact()))
+    """Publish the eleven views over the fact table, built first if absent, and return their sizes and conversions."""
+    mart.publish_views(mart.build_if_absent(Warehouse(spark, warehouse_dir), InputTables(spark, data_dir).staging))
     return publishing.view_inventory(spark)
 
 

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.functions.frames import aggregate, literal_rows, stack
 from adlens.platforms import FACEBOOK, GOOGLE, PLATFORM_NAMES, TIKTOK
 from adlens.schemas import FACT, Layout, ddl
+from adlens.session import materialize
+from adlens.sources.exports import LINES_PER_BLOCK
 
 # RFC 4180: a quote inside quotes is doubled, and backslashes and outer spaces are ordinary characters.
 _DIALECT = {
@@ -43,18 +46,44 @@ def stage_tiktok(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files below a landing folder, in the layout of the ``export_files`` table.
+    """Every file below a landing folder, as the deliveries that the loaders take, whatever its name or size.
 
-    The platform is the last one named in the file's path. The id is a hash of the path and the content, so a file
-    that stays in the folder, or is copied there again, is not loaded twice. A file must be smaller than 2 GB.
+    Compressed files are unpacked, and files are read by line and come in parts, so none has to fit in a row. Only names
+    that start with a dot or an underscore are passed over, as files that are still being written.
+
+    The platform is the last one named in the file's path. The id is a hash of the path and the lines, so a file that
+    stays in the folder, or is copied there again, is not loaded twice.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.load(folder).selectExpr(
-        "xxhash64(path, content) AS file_id",
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    numbered = lines.selectExpr("value", "_metadata.*", "monotonically_increasing_id() AS place")
+    split = [_plain_path("file_path"), "file_modification_time", "file_block_start"]
+    parts = aggregate(
+        numbered,
+        [*split, f"place DIV {LINES_PER_BLOCK} AS part"],
+        "sort_array(collect_list(struct(place, value))).value AS lines",
+        "count(*) AS n_lines",
+        "min_by(value, place) AS opening",
+        "sum(CAST(xxhash64(value) AS decimal(28, 0))) AS checksum",
+    )
+    parts = materialize(parts)
+
+    part = ["path", "file_block_start", "part"]
+    in_order = "OVER (PARTITION BY path ORDER BY file_block_start, part)"
+    placed = parts.selectExpr(
+        *part,
+        "xxhash64(path, sum(checksum) OVER (PARTITION BY path)) AS file_id",
+        f"sum(n_lines) {in_order} - n_lines AS earlier_lines",
+        f"first(opening) {in_order} AS header",
+    )
+    listed = literal_rows(spark, [(path,) for path in lines.inputFiles()], "uri string").selectExpr(_plain_path("uri"))
+    without_lines = listed.join(parts, "path", "left_anti").selectExpr("path", "xxhash64(path) AS file_id")
+    return stack([parts.join(placed, part), without_lines]).selectExpr(
+        "file_id",
         f"regexp_extract(lower(path), '.*({'|'.join(PLATFORM_NAMES)})', 1) AS platform",
         "substring_index(path, '/', -1) AS file_name",
-        "convert_timezone('UTC', cast(modificationTime AS timestamp_ntz)) AS received_at",
-        "cast(content AS string) AS content",
+        "convert_timezone('UTC', cast(file_modification_time AS timestamp_ntz)) AS received_at",
+        r"coalesce(if(earlier_lines > 0, header || '\n', '') || array_join(lines, '\n') || '\n', '') AS content",
+        "greatest(earlier_lines - 1, 0) AS skipped_lines",
     )
 
 
@@ -77,3 +106,9 @@ def export_fact_csv(fact: DataFrame, path: str) -> DataFrame:
     """Deliver the fact table as CSV files, and return what they hold."""
     write_csv(fact.selectExpr(*FACT), path)
     return read_fact_csv(fact.sparkSession, path)
+
+
+def _plain_path(uri: str) -> str:
+    """Spark spells a file's address with one slash or with three, and with or without escapes."""
+    unescaped = f"coalesce(try_url_decode(replace({uri}, '+', '%2B')), {uri})"
+    return f"replace({unescaped}, ':///', ':/') AS path"

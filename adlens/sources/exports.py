@@ -3,6 +3,9 @@
 ``files`` has one row per delivery, with the whole CSV text in ``content``. A file counts only if its first line
 is its platform's header. Lines end in LF or CRLF and no field spans lines, so each line is judged alone and a
 bad line never takes its neighbours with it.
+
+A file may also come as several rows with one ``file_id``. Each then repeats the file's first line, and says in a
+column ``skipped_lines`` how many lines lie between that and its own.
 """
 
 from collections.abc import Mapping
@@ -10,14 +13,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from adlens.functions.csv_fields import first_misfit, plainly_fits, split_fields, typed_value
-from adlens.operators.unify import row_metrics
+from adlens.functions.metrics import ROW_RATIOS
 from adlens.platforms import PLATFORMS, Platform
 from adlens.schemas import CORE, FACT
 
-# A file above this size is not parsed by the task that reads it, but handed out in blocks of lines.
-LARGE_FILE_BYTES = 4 * 2**20
 LINES_PER_BLOCK = 5000
 
+DATA_LINE = "status = 'accepted' AND line_no > 1"
+
+_LINES = r"split(replace(coalesce(content, ''), '\r\n', '\n'), '\n')"
+
 
 def per_platform(choices: Mapping[str, object]) -> str:
     """SQL that picks an expression by the row's platform, null for any other platform."""
@@ -36,34 +41,31 @@ def with_status(files: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """Each non-empty ``line`` after a file's first, with its ``line_no`` from 1 and the file's other columns.
+def numbered_lines(files: DataFrame, lines: str = _LINES) -> DataFrame:
+    """Each file's first and its non-empty later lines, as ``line`` and ``line_no`` from 1, with its ``status``.
 
-    Cutting a file into lines is cheap and parsing them is not, so one huge delivery cannot hold up a load. The
-    ordinary ones are not shuffled.
+    Cutting a file into lines is cheap and parsing them is not. So the lines are handed out in blocks, and one huge
+    delivery cannot hold up a load.
     """
-    lines = ["* EXCEPT (content)", r"split(replace(content, '\r\n', '\n'), '\n') AS lines"]
-    is_large = f"octet_length(content) > {LARGE_FILE_BYTES}"
-    whole = files.where(f"NOT {is_large}").selectExpr(*lines, "1 AS first_line")
-    blocks = (
-        files.where(is_large)
-        .selectExpr(*lines)
+    if "skipped_lines" not in files.columns:
+        files = files.selectExpr("*", "0L AS skipped_lines")
+    return (
+        with_status(files)
+        .selectExpr("* EXCEPT (content)", f"{lines} AS lines")
         .selectExpr("*", f"explode(sequence(1, size(lines), {LINES_PER_BLOCK})) AS first_line")
         .selectExpr("* EXCEPT (lines)", f"slice(lines, first_line, {LINES_PER_BLOCK}) AS lines")
-        .repartition("file_id", "first_line")
-    )
-    return (
-        whole.unionByName(blocks)
+        .repartition("file_id", "skipped_lines", "first_line")
         # For a plain explode, Spark would infer a filter on the array's size and split every file again for it.
         .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
-        .selectExpr("* EXCEPT (first_line, position)", "bigint(first_line + position) AS line_no")
-        .where("line_no > 1 AND line != ''")
+        .where("if(first_line + position = 1, skipped_lines = 0, line != '' OR status = 'empty')")
+        .selectExpr("*", "skipped_lines + first_line + position AS line_no")
+        .drop("skipped_lines", "first_line", "position")
     )
 
 
 def accepted_lines(files: DataFrame) -> DataFrame:
     """The data lines of the files that have the right header."""
-    return data_lines(with_status(files).where("status = 'accepted'"))
+    return numbered_lines(files).where(DATA_LINE)
 
 
 def line_fault() -> str:
@@ -90,29 +92,48 @@ def line_fault() -> str:
     return f"if({per_platform(quick_test)}, NULL, {examined})"
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """The accepted files' data lines: a good one as typed values, a bad one as its ``line`` and ``fault``.
+def parse_files(files: DataFrame) -> DataFrame:
+    """Everything that a load stores, from one pass over the files.
 
+    Every file has a row with ``line_no`` 1. One that is not accepted has a second, with all its content as the
+    ``line``. An accepted one has its data lines: a good one as typed values, a bad one as its ``line`` and ``fault``.
     Values are under the fact table's names where it has them, and null where the platform lacks the column.
     """
     columns = {**CORE, **{name: sql_type for platform in PLATFORMS for name, sql_type in platform.optional.items()}}
-    checked = accepted_lines(files).selectExpr("*", f"{line_fault()} AS fault")
-    return checked.selectExpr("*", f"if(fault IS NULL, {split_fields('line')}, NULL) AS fields").selectExpr(
-        *("file_id", "line_no", "platform", "fault"),
-        "if(fault IS NULL, NULL, line) AS line",
-        *(f"{typed_value(f'get(fields, {_position(name)})', kind)} AS {name}" for name, kind in columns.items()),
+    return (
+        numbered_lines(files, f"if(status = 'accepted', {_LINES}, array('', content))")
+        .selectExpr("*", f"if({DATA_LINE}, {line_fault()}, NULL) AS fault")
+        .selectExpr("*", f"if({DATA_LINE} AND fault IS NULL, {split_fields('line')}, NULL) AS fields")
+        .selectExpr(
+            "* EXCEPT (fields)",
+            *(f"{typed_value(f'get(fields, {_position(name)})', kind)} AS {name}" for name, kind in columns.items()),
+        )
     )
 
 
+def parse_lines(files: DataFrame) -> DataFrame:
+    """Only the data lines of ``parse_files``."""
+    return parse_files(files).where(DATA_LINE)
+
+
+def staging_columns(platform: Platform) -> dict[str, str]:
+    """The columns of a platform's staging table, each with the parsed value that it takes."""
+    return {platform.own_name(column): column for column in (*CORE, *platform.optional)}
+
+
+def fact_columns() -> dict[str, str]:
+    """A parsed line's origin and the fact table's columns, each with the SQL that gives it."""
+    return {column: ROW_RATIOS.get(column, column) for column in ("file_id", "line_no", *FACT)}
+
+
 def staging_rows(parsed: DataFrame, platform: Platform) -> DataFrame:
     """One platform's good lines, untransformed and under the platform's own column names."""
-    required = (f"{column} AS {platform.own_name(column)}" for column in CORE)
-    return parsed.where(f"fault IS NULL AND platform = '{platform.name}'").selectExpr(*required, *platform.optional)
+    return _good_lines(parsed.where(f"platform = '{platform.name}'"), staging_columns(platform))
 
 
 def fact_rows(parsed: DataFrame) -> DataFrame:
     """All platforms' good lines as fact rows, each with the ``file_id`` and ``line_no`` it came from."""
-    return row_metrics(parsed.where("fault IS NULL")).selectExpr("file_id", "line_no", *FACT)
+    return _good_lines(parsed, fact_columns())
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -120,9 +141,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NOT NULL").selectExpr("file_id", "line_no", "platform", "fault.*", "line")
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files of which nothing can be loaded, whole, with their ``status``."""
-    return with_status(files).where("status != 'accepted'")
+def _good_lines(parsed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return parsed.where("fault IS NULL").selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
 
 def _position(column: str) -> str:

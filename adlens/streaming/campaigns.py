@@ -46,21 +46,27 @@ def keep_campaign_flights(fact: DataFrame, warehouse: Warehouse, trigger: Trigge
     """Keep each campaign's flights in ``CAMPAIGN_FLIGHTS``, joining two when a late row bridges their pause.
 
     Session windows can only be closed by a watermark, which would drop such rows. The stored flights are the
-    state instead, and months in which only flights well before the batch ended are neither read nor rewritten.
+    state instead. Only the campaigns in a batch are merged, and only the months in which their reachable flights end
+    are rewritten.
     """
 
+    def merged(flights: DataFrame) -> DataFrame:
+        return join_flights(flights).selectExpr("*", "trunc(flight_end, 'month') AS end_month")
+
     def merge(update: Update, batch: DataFrame) -> None:
-        flights, reachable = one_day_flights(batch), []
-        if update.has(CAMPAIGN_FLIGHTS):
-            flights = materialize(flights)
-            (earliest,) = flights.selectExpr("min(flight_start)").first()
-            if earliest is None:
-                return
-            first_month = (earliest - timedelta(days=MAX_STEP_DAYS)).replace(day=1)
-            reachable = [month for month in update.partitions(CAMPAIGN_FLIGHTS) if month >= first_month]
-            flights = stack([update.read(CAMPAIGN_FLIGHTS, reachable), flights])
-        merged = join_flights(flights).selectExpr("*", "trunc(flight_end, 'month') AS end_month")
-        update.replace_partitions(CAMPAIGN_FLIGHTS, merged, reachable)
+        if not update.has(CAMPAIGN_FLIGHTS):
+            update.replace(CAMPAIGN_FLIGHTS, merged(one_day_flights(batch)))
+            return
+        arrived = materialize(one_day_flights(batch))
+        (earliest,) = arrived.selectExpr("min(flight_start)").first()
+        if earliest is None:
+            return
+        first_month = (earliest - timedelta(days=MAX_STEP_DAYS)).replace(day=1)
+        reachable = [month for month in update.partitions(CAMPAIGN_FLIGHTS) if month >= first_month]
+        affected = materialize(update.read(CAMPAIGN_FLIGHTS, reachable).join(arrived, list(CAMPAIGN), "left_semi"))
+        months = CAMPAIGN_FLIGHTS.partitions_in(affected)
+        others = update.read(CAMPAIGN_FLIGHTS, months).join(arrived, list(CAMPAIGN), "left_anti")
+        update.replace_partitions(CAMPAIGN_FLIGHTS, merged(stack([affected, arrived])), months, carried=others)
 
     spending = fact.where("spend > 0").select(*CAMPAIGN, "date", "spend", "conversions")
     return start_stream(CAMPAIGN_FLIGHTS.name, spending, warehouse, merge, trigger=trigger)

@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adlens.sources import exports
 from adlens.streaming.sink import CATCH_UP, Trigger, start_stream
-from adlens.warehouse import Table, Update, Warehouse
+from adlens.warehouse import Route, Table, Update, Warehouse
 from adlens.warehouse.intake import Intake
 
-STREAMED_FACT = Table("streamed_ad_performance", partition_by="date")
+STREAMED_FACT = Table("streamed_ad_performance")
 INTAKE = Intake("streamed")
 
 
@@ -16,6 +16,6 @@ def load_arriving_exports(files: DataFrame, warehouse: Warehouse, trigger: Trigg
     """Append each good line to ``STREAMED_FACT``, with all fact columns and its origin, and quarantine the rest."""
 
     def load(update: Update, batch: DataFrame) -> None:
-        INTAKE.load(update, batch, {STREAMED_FACT: exports.fact_rows})
+        INTAKE.load(update, batch, [Route(STREAMED_FACT, "true", exports.fact_columns())])
 
     return start_stream(STREAMED_FACT.name, files, warehouse, load, trigger=trigger)

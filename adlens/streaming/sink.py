@@ -1,5 +1,6 @@
 """Exactly-once delivery of micro-batches into the warehouse."""
 
+import json
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.warehouse import Update, Warehouse
+from adlens.warehouse.folder import Folder
 
 Trigger = Mapping[str, object]
 
@@ -29,6 +31,10 @@ LARGE_STATE = {
 _changing_settings = threading.Lock()
 
 
+class CheckpointMismatchError(RuntimeError):
+    """A stream's checkpoint and the warehouse disagree about what has been delivered."""
+
+
 def start_stream(
     name: str,
     rows: DataFrame,
@@ -40,12 +46,21 @@ def start_stream(
     """Call ``apply`` once for each micro-batch of ``rows``, within a warehouse update.
 
     After a failure Spark offers the last batch again. Its number is published together with its writes, so a
-    batch that was already applied is recognised.
+    batch that was already applied is recognised. Numbers mean nothing under another checkpoint, so the query's id is
+    published too, and a stream whose checkpoint was lost or replaced fails instead of skipping or repeating rows.
     """
+    checkpoint = f"{warehouse.root}/_streams/{name}"
 
     def deliver(batch: DataFrame, number: int) -> None:
+        query_id = json.loads(Folder(warehouse.spark, checkpoint).read_text("metadata"))["id"]
         with warehouse.update() as update:
-            if number > update.stream_batches.get(name, -1):
+            last = update.stream_batches.get(name, -1)
+            if update.stream_ids.setdefault(name, query_id) != query_id or number not in (last, last + 1):
+                raise CheckpointMismatchError(
+                    f"{checkpoint} is not the checkpoint that wrote batch {last} of {name}. Restore it together with"
+                    " the warehouse, or stream into a new warehouse."
+                )
+            if number > last:
                 apply(update, batch)
                 update.stream_batches[name] = number
             else:
@@ -53,7 +68,7 @@ def start_stream(
                 batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(deliver).trigger(**trigger)
-    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    return writer.start(checkpointLocation=checkpoint)
 
 
 @contextmanager

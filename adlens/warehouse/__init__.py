@@ -1,5 +1,5 @@
 """The stored layers, from staging to published reports, and the restartable steps that fill them."""
 
-from adlens.warehouse.store import ConcurrentUpdateError, MissingTableError, Table, Update, Warehouse
+from adlens.warehouse.store import ConcurrentUpdateError, MissingTableError, Route, Snapshot, Table, Update, Warehouse
 
-__all__ = ["ConcurrentUpdateError", "MissingTableError", "Table", "Update", "Warehouse"]
+__all__ = ["ConcurrentUpdateError", "MissingTableError", "Route", "Snapshot", "Table", "Update", "Warehouse"]

@@ -1,46 +1,55 @@
-"""The facts with the platforms' corrections merged in.
-
-The table has only the columns that all platforms share, because corrections carry no others.
-"""
+"""The platforms' corrections that stand, stored next to staging so that any rebuild applies them again."""
 
 from pyspark.sql import DataFrame
 
+from adlens.distributed.joins import SaltedJoin
 from adlens.functions.dates import MONTH_START
 from adlens.functions.frames import stack
-from adlens.operators.restatements import newest_restatements
-from adlens.operators.unify import row_metrics
-from adlens.schemas import COMMON, GRAIN
+from adlens.operators.restatements import apply_restatements, newest_restatements
+from adlens.operators.unify import unify
+from adlens.schemas import DELIVERY, GRAIN
 from adlens.session import materialize
-from adlens.warehouse.store import Table, Update, Warehouse
+from adlens.warehouse.staging import read_staging
+from adlens.warehouse.store import Snapshot, Table, Update
 
-RESTATED = Table("restated_ad_performance", partition_by="date")
 APPLIED = Table("applied_restatements", partition_by="month_start")
 
 
-def rebuild_restated_table(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Store ``fact`` as the table that corrections are merged into. Those merged earlier are applied again."""
-    with warehouse.update() as update:
-        update.replace(RESTATED, fact.selectExpr(*COMMON, "bigint(NULL) AS restatement_id"))
-        if update.has(APPLIED):
-            _apply(update, update.read(APPLIED))
+def record(update: Update, restatements: DataFrame) -> DataFrame:
+    """Store the corrections that are the newest of their ad group and day, and return those that are new.
+
+    Offering a correction again changes nothing, and an older one that turns up later does not displace a newer one.
+    """
+    winners = materialize(newest_restatements(restatements).selectExpr("*", MONTH_START))
+    if update.has(APPLIED):
+        applied = update.read(APPLIED, APPLIED.partitions_in(winners))
+        standing = newest_restatements(stack([applied, winners]))
+        winners = materialize(standing.join(applied, "restatement_id", "left_anti"))
+    update.upsert(APPLIED, winners, GRAIN)
+    return winners
+
+
+def corrected_staging(snapshot: Snapshot) -> DataFrame:
+    """What the fact table should hold: all staged rows, with all stored corrections applied."""
+    fact = unify(read_staging(snapshot))
+    return apply_restatements(fact, snapshot.read(APPLIED)) if snapshot.has(APPLIED) else fact
 
 
-def merge_restatements(warehouse: Warehouse, restatements: DataFrame) -> DataFrame:
-    """Make the newest correction of each ad group and day its only row, and return the whole table.
+def adjustments(snapshot: Snapshot) -> DataFrame | None:
+    """By what the corrections make the fact table differ from staging, or none if there are no corrections.
 
-    Corrections that were applied before are remembered. Offering them again rewrites nothing, and an older one
-    that turns up in a later merge does not displace them.
+    A correction is a row of ``weight`` 1. A staged row that it replaces has weight -1 and its figures negated.
     """
-    with warehouse.update() as update:
-        winners = materialize(newest_restatements(restatements).selectExpr("*", MONTH_START))
-        if update.has(APPLIED):
-            applied = update.read(APPLIED, APPLIED.partitions_in(winners))
-            standing = newest_restatements(stack([applied, winners]))
-            winners = materialize(standing.join(applied, "restatement_id", "left_anti"))
-        update.upsert(APPLIED, winners, GRAIN)
-        _apply(update, winners)
-    return warehouse.read(RESTATED)
-
-
-def _apply(update: Update, corrections: DataFrame) -> None:
-    update.upsert(RESTATED, row_metrics(corrections).selectExpr(*COMMON, "restatement_id"), GRAIN)
+    if not snapshot.has(APPLIED):
+        return None
+    applied = snapshot.read(APPLIED)
+    replaced = SaltedJoin(unify(read_staging(snapshot)), GRAIN).join(applied, "left_semi")
+    return stack(
+        rows.selectExpr("date", "platform", f"{sign}L AS weight", *(f"{sign} * {name} AS {name}" for name in DELIVERY))
+        for sign, rows in ((1, applied), (-1, replaced))
+    )
+
+
+def with_restatement_ids(snapshot: Snapshot, fact: DataFrame) -> DataFrame:
+    """Add the ``restatement_id`` of the correction that each fact row comes from, null for a row as reported."""
+    return SaltedJoin(fact, GRAIN).join(snapshot.read(APPLIED).select(*GRAIN, "restatement_id"), "left")

@@ -9,9 +9,12 @@ class Folder:
     """A folder behind Hadoop's file system API. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(self._path_class(path)).toString()
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._resolve(name))
 
     def list(self, name: str) -> list[str]:
         """The names in a subfolder, none if it does not exist."""
@@ -37,5 +40,12 @@ class Folder:
             stream.close()
         return not self._files.exists(final) and self._files.rename(draft, final)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a folder a name that is not taken."""
+        target = self._resolve(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._resolve(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
+
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -1,13 +1,19 @@
 """The bookkeeping of loads: which export files a destination holds, and what in them was refused."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from adlens.session import materialize, run_concurrently
+from adlens.session import materialize
 from adlens.sources import exports
-from adlens.warehouse.store import Snapshot, Table, Update
+from adlens.warehouse.store import Route, Snapshot, Table, Update
+
+_FILE_COLUMNS = ("file_id", "platform", "file_name", "received_at")
+
+
+def unchanged(*columns: str) -> dict[str, str]:
+    """Columns of a route that keep their names."""
+    return {column: column for column in columns}
 
 
 class Intake:
@@ -21,29 +27,24 @@ class Intake:
         self.quarantined_files = Table(f"{destination}_quarantined_files")
         self.quarantined_lines = Table(f"{destination}_quarantined_lines")
 
-    def load(
-        self, update: Update, files: DataFrame, good_rows: Mapping[Table, Callable[[DataFrame], DataFrame]]
-    ) -> DataFrame:
-        """Parse the new files once, append what ``good_rows`` picks from their lines, and quarantine the rest.
+    def load(self, update: Update, files: DataFrame, good_lines: Sequence[Route]) -> dict[Table, DataFrame]:
+        """Read the new files once, append their good lines by the given routes, and quarantine the rest.
 
         The files are recorded as loaded in the same update, which is why none can be loaded twice or in part.
-        Returns the parsed lines.
+        Returns the rows that each table got.
         """
-        files = self._new_files(update, files)
-        parsed = materialize(exports.parse_lines(files))
-        additions = {
-            **{table: pick(parsed) for table, pick in good_rows.items()},
-            self.quarantined_lines: exports.rejected_lines(parsed),
-            self.quarantined_files: exports.rejected_files(files),
-            self.loaded_files: files.select("file_id", "platform", "file_name", "received_at"),
+        refused_line = unchanged("file_id", "line_no", "platform") | {
+            "reason": "fault.reason",
+            "column_name": "fault.column_name",
+            "line": "line",
         }
-        run_concurrently(update.spark, (partial(update.append, table, rows) for table, rows in additions.items()))
-        return parsed
-
-    def reset(self, update: Update) -> None:
-        """Forget all loads, because the destination is being replaced."""
-        for table in (self.loaded_files, self.quarantined_files, self.quarantined_lines):
-            update.drop(table)
+        refused_file = unchanged(*_FILE_COLUMNS) | {"content": "line", "status": "status"}
+        bookkeeping = [
+            Route(self.loaded_files, "line_no = 1", unchanged(*_FILE_COLUMNS)),
+            Route(self.quarantined_files, "status != 'accepted'", refused_file),
+            Route(self.quarantined_lines, "fault IS NOT NULL", refused_line),
+        ]
+        return update.append_routed(exports.parse_files(self._new_files(update, files)), [*bookkeeping, *good_lines])
 
     def _new_files(self, snapshot: Snapshot, files: DataFrame) -> DataFrame:
         """The files whose id has not been loaded. The same content under another id is a new file."""
@@ -51,4 +52,4 @@ class Intake:
             return files
         # Ids are compared on their own, so that the contents of old files are not shuffled for a small delivery.
         new_ids = files.select("file_id").join(snapshot.read(self.loaded_files), "file_id", "left_anti")
-        return materialize(files.join(materialize(new_ids), "file_id", "left_semi"))
+        return files.join(materialize(new_ids), "file_id", "left_semi")

@@ -1,44 +1,64 @@
-"""The stored fact table: full rebuilds and incremental loads."""
+"""The stored fact table: rebuilds, incremental loads and corrections.
+
+Staging and the stored corrections are the source of truth. Every step here changes them and the fact table in one
+update, so the fact table always equals what a rebuild would give, and no input ever has to be offered twice.
+"""
 
 import logging
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adlens.functions.frames import stack
 from adlens.functions.metrics import summarize, sums
-from adlens.operators.unify import unify
-from adlens.operators.validation import reconcile
-from adlens.schemas import DELIVERY, FACT
+from adlens.operators import validation
+from adlens.operators.restatements import apply_restatements
+from adlens.operators.unify import Staging, unify
+from adlens.platforms import Platform
+from adlens.schemas import DELIVERY, GRAIN
 from adlens.session import materialize
-from adlens.sources import exports
-from adlens.warehouse import staging
-from adlens.warehouse.intake import Intake
+from adlens.warehouse import corrections, staging
 from adlens.warehouse.publishing import register_views
-from adlens.warehouse.store import Table, Update, Warehouse
+from adlens.warehouse.store import Snapshot, Table, Update, Warehouse
 
 log = logging.getLogger(__name__)
 
 UNIFIED = Table("unified_ad_performance", partition_by="date", order_by=("date", "platform", "campaign_id"))
 DAILY_LOAD_SUMMARY = Table("daily_load_summary")
 VALIDATION_REPORT = Table("validation_report")
-INTAKE = Intake("unified")
 
-
-def replace_fact(update: Update, fact: DataFrame) -> None:
-    """Make ``fact`` the whole fact table. What was recorded about incremental loads into the old one starts afresh."""
-    update.replace(UNIFIED, fact)
-    INTAKE.reset(update)
-    if update.has(DAILY_LOAD_SUMMARY):
-        _summarize_fact(update)
+_DAY = ["date", "platform"]
 
 
 def save_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Replace the stored fact table, ordered by date, platform and campaign, and return it."""
+    """Store any rows as the fact table, ordered by date, platform and campaign, and return it.
+
+    Staging is not touched, so the next ``rebuild`` replaces them.
+    """
     with warehouse.update() as update:
-        replace_fact(update, fact)
+        _replace_fact(update, fact)
     return warehouse.read(UNIFIED)
 
 
+def rebuild(warehouse: Warehouse, history: Staging | None = None) -> None:
+    """Replace the fact table by what stored staging and the stored corrections give.
+
+    ``history`` first takes the place of the staged rows that were given this way before. Loaded files stay.
+    """
+    with warehouse.update() as update:
+        staging.replace_history(update, history or {})
+        _replace_fact(update, corrections.corrected_staging(update))
+
+
+def build_if_absent(warehouse: Warehouse, history: Callable[[], Staging]) -> Warehouse:
+    """The warehouse, whose fact table is left as it stands if it has one. Only otherwise is ``history`` read."""
+    if not warehouse.snapshot().has(UNIFIED):
+        rebuild(warehouse, history())
+    return warehouse
+
+
 def build_from_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """The whole build: stage new files, rebuild and validate the fact table, and publish the views.
 
@@ -47,11 +67,9 @@ def build_from_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     staging.stage_exports(warehouse, files)
     with warehouse.update() as update:
-        staged = staging.read_staging(update)
-        replace_fact(update, unify(staged))
-        update.replace(INTAKE.loaded_files, update.read(staging.INTAKE.loaded_files))
-        update.replace(VALIDATION_REPORT, reconcile(update.read(UNIFIED), staged))
-    register_views(update.read(UNIFIED))
+        _replace_fact(update, corrections.corrected_staging(update))
+        update.replace(VALIDATION_REPORT, validation.reconcile(*audited_tables(update)))
+    publish_views(warehouse)
 
     report = update.read(VALIDATION_REPORT)
     for check in report.where("NOT passed").collect():
@@ -59,34 +77,82 @@ def build_from_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return report
 
 
+def publish_views(warehouse: Warehouse) -> list[str]:
+    """Name staging, the fact table and the reporting views in the session. They follow every later update."""
+    warehouse.register(UNIFIED, *staging.stored_tables(warehouse.snapshot()).values())
+    return register_views(warehouse.spark.table(UNIFIED.name))
+
+
+def audited_tables(snapshot: Snapshot) -> tuple[DataFrame, Staging, DataFrame | None]:
+    """What the checks compare: the fact table and staging as they stand, and the adjustments for corrections."""
+    return snapshot.read(UNIFIED), staging.read_staging(snapshot), corrections.adjustments(snapshot)
+
+
+def load_exports(warehouse: Warehouse, files: DataFrame, only: Platform | None = None) -> None:
+    """Stage the new files, of all platforms or ``only`` one, and add their rows to the fact table if there is one."""
+    with warehouse.update() as update:
+        added = staging.load(update, files, only)
+        if update.has(UNIFIED):
+            _add_to_fact(update, unify(added))
+
+
 def append_exports(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Add new files to the stored fact table without rebuilding it, and return the refreshed daily summary.
+    """Add new files to staging and the fact table without a rebuild, and return the refreshed daily summary.
 
-    Only the dates that got rows are refreshed, by adding to their stored totals, so the cost follows the size
-    of the delivery. ``old_rows`` counts the rows of the last full build and ``new_rows`` those added since.
-    The files bypass staging, so the next full build must be offered them too.
+    Only the dates that got rows are refreshed, by adding to their stored totals, so the cost follows the size of the
+    delivery. ``old_rows`` counts a date's rows when it was last rebuilt or corrected, and ``new_rows`` those added
+    since.
     """
-    with warehouse.update() as update:
-        if not update.has(DAILY_LOAD_SUMMARY):
-            _summarize_fact(update)
-        added = _fact_rows(INTAKE.load(update, files, {UNIFIED: _fact_rows}))
-
-        day = ["date", "platform"]
-        increments = materialize(_load_summary(added.selectExpr("*", "0L AS old_rows", "1L AS new_rows")))
-        affected = update.read(DAILY_LOAD_SUMMARY).join(increments, day, "left_semi")
-        update.upsert(DAILY_LOAD_SUMMARY, _load_summary(stack([affected, increments])), day)
+    load_exports(warehouse, files)
     return warehouse.read(DAILY_LOAD_SUMMARY)
 
 
-def _fact_rows(parsed: DataFrame) -> DataFrame:
-    return exports.fact_rows(parsed).selectExpr(*FACT)
+def merge_restatements(warehouse: Warehouse, restatements: DataFrame) -> None:
+    """Make the newest correction of each ad group and day its only row. Only dates with a new one are rewritten."""
+    with warehouse.update() as update:
+        winners = corrections.record(update, restatements)
+        dates = UNIFIED.partitions_in(winners)
+        _replace_dates(update, apply_restatements(update.read(UNIFIED, dates), winners), dates)
+
+
+def _add_to_fact(update: Update, added: DataFrame) -> None:
+    if not update.has(DAILY_LOAD_SUMMARY):
+        update.replace(DAILY_LOAD_SUMMARY, _load_summary(_as_old(update.read(UNIFIED))))
+    update.append(UNIFIED, added)
+    increments = materialize(_load_summary(added.selectExpr("*", "0L AS old_rows", "1L AS new_rows")))
+    affected = update.read(DAILY_LOAD_SUMMARY).join(increments, _DAY, "left_semi")
+    _refresh_summary(update, _load_summary(stack([affected, increments])))
+
+    # A late row of a key that is corrected already does not count, so its date is derived from staging again.
+    if update.has(corrections.APPLIED):
+        applied = update.read(corrections.APPLIED)
+        if dates := UNIFIED.partitions_in(applied.join(added.select(*GRAIN).distinct(), list(GRAIN), "left_semi")):
+            wanted = F.col("date").isin(dates)
+            reported = unify(staging.read_staging(update)).where(wanted)
+            _replace_dates(update, apply_restatements(reported, applied.where(wanted)), dates)
+
+
+def _replace_fact(update: Update, fact: DataFrame) -> None:
+    update.replace(UNIFIED, fact)
+    if update.has(DAILY_LOAD_SUMMARY):
+        update.replace(DAILY_LOAD_SUMMARY, _load_summary(_as_old(update.read(UNIFIED))))
+
+
+def _replace_dates(update: Update, fact: DataFrame, dates: list[date]) -> None:
+    update.replace_partitions(UNIFIED, fact, dates)
+    if update.has(DAILY_LOAD_SUMMARY):
+        _refresh_summary(update, materialize(_load_summary(_as_old(update.read(UNIFIED, dates)))))
+
+
+def _refresh_summary(update: Update, days: DataFrame) -> None:
+    others = update.read(DAILY_LOAD_SUMMARY).join(days, _DAY, "left_anti")
+    update.replace(DAILY_LOAD_SUMMARY, others.unionByName(days))
 
 
-def _summarize_fact(update: Update) -> None:
-    counted = update.read(UNIFIED).selectExpr("*", "1L AS old_rows", "0L AS new_rows")
-    update.replace(DAILY_LOAD_SUMMARY, _load_summary(counted))
+def _as_old(fact: DataFrame) -> DataFrame:
+    return fact.selectExpr("*", "1L AS old_rows", "0L AS new_rows")
 
 
 def _load_summary(rows: DataFrame) -> DataFrame:
-    totals = summarize(rows, ["date", "platform"], *sums("old_rows", "new_rows"))
-    return totals.selectExpr("date", "platform", "old_rows", "new_rows", *DELIVERY, "cpa")
+    totals = summarize(rows, _DAY, *sums("old_rows", "new_rows"))
+    return totals.selectExpr(*_DAY, "old_rows", "new_rows", *DELIVERY, "cpa")

@@ -35,8 +35,8 @@ DAILY_SKETCHES = Table("daily_activity_sketches")
 def register_views(fact: DataFrame, all_sessions: bool = False) -> list[str]:
     """Publish the reporting views for SQL users, in place of any of the same names, and return the names.
 
-    The full video funnel thereby replaces a basic one. Nothing is computed until a view is queried, but views
-    show the version of the table that ``fact`` was read from, so publish them again after a load. With
+    The full video funnel thereby replaces a basic one. Nothing is computed until a view is queried. Views
+    over a table that ``Warehouse.register`` has named follow its updates. With
     ``all_sessions`` they go to the ``global_temp`` database, where every session of the application finds them.
     """
     for name, (define, _) in VIEWS.items():

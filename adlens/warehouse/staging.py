@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.unify import Staging, by_platform
 from adlens.platforms import PLATFORMS, Platform
+from adlens.session import run_concurrently
 from adlens.sources import exports
 from adlens.warehouse.intake import Intake
-from adlens.warehouse.store import Snapshot, Table, Warehouse
+from adlens.warehouse.store import MissingTableError, Route, Snapshot, Table, Update, Warehouse
 
 INTAKE = Intake("staging")
 REJECTED_LINES = Table("rejected_export_lines")
@@ -18,10 +20,25 @@ def staging_table(platform: Platform) -> Table:
     return Table(f"stg_{platform.table}")
 
 
+def stored_tables(snapshot: Snapshot) -> dict[str, Table]:
+    """The staging tables that exist, by platform name."""
+    return {platform.name: staging_table(platform) for platform in PLATFORMS if snapshot.has(staging_table(platform))}
+
+
 def read_staging(snapshot: Snapshot) -> dict[str, DataFrame]:
     """The stored staging tables by platform name."""
-    stored = [platform for platform in PLATFORMS if snapshot.has(staging_table(platform))]
-    return {platform.name: snapshot.read(staging_table(platform)) for platform in stored}
+    if not (tables := stored_tables(snapshot)):
+        raise MissingTableError("The warehouse has no staging table.")
+    return {name: snapshot.read(table) for name, table in tables.items()}
+
+
+def replace_history(update: Update, history: Staging) -> None:
+    """Start the given platforms' staging tables from these rows. What was loaded or saved into them stays."""
+    writes = (
+        partial(update.replace, staging_table(platform), rows.select(*platform.layout), keep_appended=True)
+        for platform, rows in by_platform(history)
+    )
+    run_concurrently(update.spark, writes)
 
 
 def save_staging(warehouse: Warehouse, rows: DataFrame, platform: Platform) -> DataFrame:
@@ -40,16 +57,23 @@ def save_staging(warehouse: Warehouse, rows: DataFrame, platform: Platform) -> D
     return warehouse.read(staging_table(platform))
 
 
-def stage_exports(warehouse: Warehouse, files: DataFrame, only: Platform | None = None) -> None:
-    """Load the files that are new, of all platforms or ``only`` one, into staging and the quarantine."""
+def stage_exports(warehouse: Warehouse, files: DataFrame) -> None:
+    """Load the files that are new into staging and the quarantine. The fact table gets them at its next rebuild."""
+    with warehouse.update() as update:
+        load(update, files)
+
+
+def load(update: Update, files: DataFrame, only: Platform | None = None) -> Staging:
+    """Stage the files that are new, of all platforms or ``only`` one, and return the rows that this added."""
     if only:
         files = files.where(F.col("platform") == only.name)
-    good_rows = {
-        staging_table(platform): partial(exports.staging_rows, platform=platform)
-        for platform in ([only] if only else PLATFORMS)
-    }
-    with warehouse.update() as update:
-        INTAKE.load(update, files, good_rows)
+    platforms = [only] if only else PLATFORMS
+    routes = [
+        Route(staging_table(platform), f"platform = '{platform.name}'", exports.staging_columns(platform))
+        for platform in platforms
+    ]
+    added = INTAKE.load(update, files, routes)
+    return {platform.name: added[staging_table(platform)] for platform in platforms}
 
 
 def quarantine_lines(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -7,24 +7,35 @@ ends by publishing one small list of the folders that are current::
     <root>/<table>/write=<id>/[<partition column>=<date>/]part-*.parquet
     <root>/_published/<version>.json
 
-Until then readers see none of the update. Nothing is ever deleted or overwritten.
+Until then readers see none of the update. Nothing is ever deleted or overwritten. Appended folders are merged eight
+at a time, so their number grows only with the logarithm of the number of appends.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.distributed.joins import SaltedJoin
+from adlens.functions.frames import literal_rows
 from adlens.schemas import ddl
 from adlens.session import scratch_path
+from adlens.warehouse.catalog import Catalog
 from adlens.warehouse.folder import Folder
 
+# An appended folder is named "write=added<tier>-<id>". So many of one tier become one of the next.
+_ADDED = "write=added"
+_FOLDERS_PER_TIER = 8
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another application published first. Nothing of this update is visible, so it can be run again."""
@@ -50,17 +61,26 @@ class Table:
         return tuple(f"/{self.partition_by}={day.isoformat()}" for day in partitions)
 
 
+@dataclass(frozen=True)
+class Route:
+    """Sends the rows that meet an SQL ``condition`` to a table, as the ``columns`` that SQL expressions give."""
+
+    table: Table
+    condition: str
+    columns: Mapping[str, str]
+
+
 class Snapshot:
     """All tables as of one published version, whatever is published later."""
 
     def __init__(self, spark: SparkSession, root: Folder) -> None:
         self.spark = spark
         self._root = root
-        versions = [int(name.removesuffix(".json")) for name in root.list("_published") if name.endswith(".json")]
-        self.version = max(versions, default=0)
-        state = json.loads(root.read_text(_listing(self.version))) if versions else {}
+        self.version = _latest_version(root)
+        state = json.loads(root.read_text(_listing(self.version))) if self.version else {}
         self._tables: dict[str, dict] = state.get("tables", {})
         self.stream_batches: dict[str, int] = state.get("stream_batches", {})
+        self.stream_ids: dict[str, str] = state.get("stream_ids", {})
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -77,13 +97,22 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable[date] | None = None) -> DataFrame:
         """A table's rows, or only those of some partitions."""
-        if not self.has(table):
-            raise MissingTableError(f"The warehouse at {self._root.path} has no table {table.name}.")
-        columns, folders = self._tables[table.name]["columns"], self.folders(table)
+        folders = self.folders(table)
         if partitions is not None:
             wanted = table.folder_endings(partitions)
             folders = [folder for folder in folders if folder.endswith(wanted)]
-        base = f"{self._root.path}/{table.name}"
+        return self._read_folders(table, folders)
+
+    def describe(self, table: Table) -> dict:
+        """A table's ``columns``, ``partition_by`` and ``folders``."""
+        if not self.has(table):
+            raise MissingTableError(f"The warehouse at {self._root.path} has no table {table.name}.")
+        return self._tables[table.name]
+
+    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        columns, base = self.describe(table)["columns"], f"{self._root.path}/{table.name}"
+        if not folders:
+            return literal_rows(self.spark, [], ddl(columns))
         reader = self.spark.read.schema(ddl({**columns, "write": "string"})).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*columns)
 
@@ -91,26 +120,58 @@ class Snapshot:
 class Update(Snapshot):
     """Changes that become visible together. Reading through the update shows them already."""
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace(self, table: Table, rows: DataFrame, keep_appended: bool = False) -> None:
+        """Make ``rows`` the whole content of the table, or all of it but for what was appended."""
         if table.order_by:
             # The input partition is the last range key, so that even one very frequent key is split.
             rows = rows.repartitionByRange(*table.order_by, F.spark_partition_id())
         elif table.partition_by:
             rows = _clustered(rows, table)
-        self._write(table, rows, keep=[])
+        self._write(table, rows, [folder for folder in self.folders(table) if keep_appended and _ADDED in folder])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        self.replace_partitions(table, rows, partitions=[])
+        self._write(table, _clustered(rows, table), self.folders(table), prefix=f"{_ADDED}0-")
+        self._merge_appended(table)
+
+    def append_routed(self, rows: DataFrame, routes: Sequence[Route]) -> dict[Table, DataFrame]:
+        """Add each row to the unpartitioned table of its first route, and return the rows that each table got.
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[date]) -> None:
-        """Drop some partitions and add rows. The files of other partitions are not touched."""
-        if self.has(table) and dict(rows.dtypes) != self._tables[table.name]["columns"]:
-            raise ValueError(f"The columns {rows.dtypes} are not those of table {table.name}.")
+        It takes one pass and one write, whose folders then move to their tables.
+        """
+        cases = " ".join(f"WHEN {route.condition} THEN {number}" for number, route in enumerate(routes))
+        values = defaultdict(str)
+        for number, route in enumerate(routes):
+            for column, value in route.columns.items():
+                values[column] += f" WHEN {number} THEN {value}"
+        folder = f"{_ADDED}0-{uuid.uuid4().hex}"
+        rows.selectExpr("*", f"CASE {cases} END AS route").selectExpr(
+            "route", *(f"CASE route {whens} END AS {column}" for column, whens in values.items())
+        ).write.parquet(f"{self._root.path}/_routed/{folder}", partitionBy="route")
+
+        added = {}
+        for number, route in enumerate(routes):
+            table, written = route.table, f"_routed/{folder}/route={number}"
+            new = [folder] if self._root.exists(written) else []
+            if new:
+                self._root.move(written, f"{table.name}/{folder}")
+            typed = rows.selectExpr(*(f"{value} AS {column}" for column, value in route.columns.items()))
+            self._enter(table, dict(typed.dtypes), self.folders(table), new)
+            added[table] = self._read_folders(table, new)
+            self._merge_appended(table)
+        return added
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Iterable[date], carried: DataFrame | None = None
+    ) -> None:
+        """Drop some partitions and add rows. The files of other partitions are not touched.
+
+        ``carried`` are rows of the dropped partitions that stay. They are written as they were read, without a shuffle.
+        """
         dropped = table.folder_endings(partitions)
         keep = [folder for folder in self.folders(table) if not folder.endswith(dropped)]
-        self._write(table, _clustered(rows, table), keep)
+        rows = _clustered(rows, table)
+        self._write(table, rows if carried is None else rows.unionByName(carried), keep)
 
     def upsert(self, table: Table, changes: DataFrame, key: Sequence[str], keep_if: str = "true") -> None:
         """Put each change in place of all rows of its key, or delete them if it fails ``keep_if``.
@@ -118,35 +179,44 @@ class Update(Snapshot):
         The key must determine the partition. Only the partitions that have changes are read and rewritten.
         ``changes`` is read more than once, so it should be materialized.
         """
-        if not self.has(table):
-            self.append(table, changes.where(keep_if))
-            return
-        touched = table.partitions_in(changes) if table.partition_by else None
-        unchanged = self.read(table, touched).join(changes, list(key), "left_anti")
-        merged = unchanged.selectExpr(*changes.columns).unionByName(changes.where(keep_if))
-        if touched is None:
-            self.replace(table, merged)
-        else:
-            self.replace_partitions(table, merged, touched)
-
-    def drop(self, table: Table) -> None:
-        """Take the table off the list, if it is on it. Its files stay."""
-        self._tables.pop(table.name, None)
+        merged, touched = changes.where(keep_if), []
+        if self.has(table):
+            touched = table.partitions_in(changes)
+            merged = merged.unionByName(SaltedJoin(self.read(table, touched), key).join(changes, "left_anti"))
+        self.replace_partitions(table, merged, touched)
 
     def publish(self) -> None:
-        state = json.dumps({"tables": self._tables, "stream_batches": self.stream_batches}, indent=1)
-        if not self._root.create_text(_listing(self.version + 1), state):
+        state = {"tables": self._tables, "stream_batches": self.stream_batches, "stream_ids": self.stream_ids}
+        if not self._root.create_text(_listing(self.version + 1), json.dumps(state, indent=1)):
             raise ConcurrentUpdateError(f"{self._root.path} changed after version {self.version} was read.")
+        Catalog(self.spark, self._root.path).follow(self._tables)
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> None:
-        folder = f"write={uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, keep: list[str], prefix: str = "write=") -> None:
+        folder = f"{prefix}{uuid.uuid4().hex}"
         writer = (rows.sortWithinPartitions(*table.order_by) if table.order_by else rows).write
         writer.parquet(f"{self._root.path}/{table.name}/{folder}", partitionBy=table.partition_by)
         written = [folder]
         if table.partition_by:
             names = self._root.list(f"{table.name}/{folder}")
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{table.partition_by}=")]
-        self._tables[table.name] = {"columns": dict(rows.dtypes), "folders": keep + written}
+        self._enter(table, dict(rows.dtypes), keep, written)
+
+    def _enter(self, table: Table, columns: dict[str, str], kept: list[str], new: list[str]) -> None:
+        if kept and columns != self.describe(table)["columns"]:
+            raise ValueError(f"The columns {columns} are not those of table {table.name}.")
+        self._tables[table.name] = {"columns": columns, "partition_by": table.partition_by, "folders": kept + new}
+
+    def _merge_appended(self, table: Table) -> None:
+        for tier in count():
+            by_partition = defaultdict(list)
+            for folder in self.folders(table):
+                if folder.startswith(f"{_ADDED}{tier}-"):
+                    by_partition[folder.partition("/")[2]].append(folder)
+            crowded = {folder for own in by_partition.values() if len(own) >= _FOLDERS_PER_TIER for folder in own}
+            if not crowded:
+                return
+            keep = [folder for folder in self.folders(table) if folder not in crowded]
+            self._write(table, _clustered(self._read_folders(table, crowded), table), keep, f"{_ADDED}{tier + 1}-")
 
 
 class Warehouse:
@@ -165,6 +235,15 @@ class Warehouse:
         """A table as last published."""
         return self.snapshot().read(table)
 
+    def register(self, *tables: Table) -> None:
+        """Name stored tables in the session, for SQL.
+
+        The names, and views over them, show every later update by this application. To see another application's, call
+        this again. A query that starts during an update may miss its partitions; ``snapshot`` never does.
+        """
+        snapshot = self.snapshot()
+        Catalog(self.spark, self._folder.path).register({table.name: snapshot.describe(table) for table in tables})
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Publish the block's writes if it ends without an error. Threads of one application take turns."""
@@ -192,6 +271,14 @@ def _listing(version: int) -> str:
     return f"_published/{version:010d}.json"
 
 
+def _latest_version(root: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last however long the history is."""
+    beyond = 1
+    while root.exists(_listing(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, beyond // 2, key=lambda version: not root.exists(_listing(version)))
+
+
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
     """Bring each partition's rows together in evenly sized tasks, so that files are neither tiny nor huge."""
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")

@@ -3,7 +3,7 @@ import pytest
 from adlens.cli import main
 from adlens.plans.catalog import JOBS
 from adlens.platforms import FACEBOOK
-from adlens.warehouse import mart
+from adlens.warehouse import corrections
 from tests.support import facebook_line, keyed
 
 
@@ -36,6 +36,7 @@ def test_from_csv_files_to_a_queried_report(spark, tmp_path, warehouse):
         (landing / name).write_text(f"{FACEBOOK.header}\n{facebook_line()}")
         assert main(["build", "--exports", str(landing), *stored], spark) == 0
         (landing / name).touch()
+    assert main(["audit", *stored], spark) == 0
     assert main(["report", "--targets", str(targets), *stored], spark) == 0
 
     statement = "SELECT * FROM v_platform_summary JOIN insight_target_cpa_savings USING (platform)"
@@ -53,10 +54,13 @@ def test_a_build_says_what_it_could_not_load(spark, tmp_path, warehouse, capsys)
 
 
 def test_a_build_that_loses_rows_exits_with_a_failure(spark, tmp_path, warehouse, monkeypatch):
-    (tmp_path / "facebook.csv").write_text(f"{FACEBOOK.header}\n{facebook_line()}")
-    faithful = mart.unify
-    monkeypatch.setattr(mart, "unify", lambda staged: faithful(staged).where("clicks = 0"))
-    assert main(["build", "--exports", str(tmp_path), "--warehouse", warehouse.root], spark) == 1
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "facebook.csv").write_text(f"{FACEBOOK.header}\n{facebook_line()}")
+    faithful = corrections.unify
+    monkeypatch.setattr(corrections, "unify", lambda staged: faithful(staged).where("clicks = 0"))
+    assert main(["build", "--exports", str(landing), "--warehouse", warehouse.root], spark) == 1
+    assert main(["audit", "--warehouse", warehouse.root], spark) == 1
 
 
 def test_reporting_from_an_empty_warehouse_is_a_usage_error(spark, warehouse, capsys):

@@ -1,5 +1,6 @@
 """Reading exports. The damaged lines are made up for the tests."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from adlens.platforms import FACEBOOK, GOOGLE, TIKTOK
 from adlens.schemas import EXPORT_FILES
 from adlens.sources import csv_files, exports
 from adlens.sources.tables import InputTables
+from adlens.warehouse import staging
 from tests.support import assert_same_rows, delivery, facebook_line, facts, frame, keyed, without_coalescing
 
 
@@ -82,7 +84,7 @@ def test_line_numbers_count_the_header_and_empty_lines(spark):
 
 def test_a_huge_file_is_shared_out_and_keeps_its_line_numbers(spark):
     name = "n" * 300
-    count = 2 * exports.LARGE_FILE_BYTES // len(name)
+    count = 5 * exports.LINES_PER_BLOCK + 3000
     lines = (facebook_line(campaign_name=name, clicks=str(line_no)) for line_no in range(2, count + 2))
     rows = exports.fact_rows(parsed(spark, *lines)).selectExpr("line_no", "clicks", "spark_partition_id() AS task")
     with without_coalescing(spark):
@@ -144,15 +146,41 @@ def test_a_trusted_file_with_a_fault_fails_the_read(spark, tmp_path, header, lin
 def test_a_landing_folder_is_read_as_deliveries(spark, tmp_path):
     (tmp_path / "google").mkdir()
     for name in ("January_Facebook.csv", "google/day1.csv", "google/misfiled_tiktok.csv", "other.csv", "notes.txt"):
-        (tmp_path / name).write_text(name)
+        (tmp_path / name).write_text(f"{name}\n")
     assert keyed(csv_files.read_deliveries(spark, str(tmp_path)), "content", "platform") == {
-        "January_Facebook.csv": "facebook",
-        "google/day1.csv": "google",
-        "google/misfiled_tiktok.csv": "tiktok",
-        "other.csv": "",
+        "January_Facebook.csv\n": "facebook",
+        "google/day1.csv\n": "google",
+        "google/misfiled_tiktok.csv\n": "tiktok",
+        "other.csv\n": "",
+        "notes.txt\n": "",
     }
 
 
+def test_every_landing_file_is_loaded_or_quarantined_once_however_it_is_split(spark, tmp_path, warehouse):
+    landing, short = tmp_path / "facebook", f"{FACEBOOK.header}\r\n{facebook_line()}\r\n".encode()
+    long = [FACEBOOK.header, *[facebook_line()] * 11_000, "oops", facebook_line()]
+    landing.mkdir()
+    (landing / "UPPER + é.CSV").write_bytes(short)
+    (landing / "packed.csv.gz").write_bytes(gzip.compress(short))
+    (landing / "empty.csv").touch()
+    (landing / "notes.txt").write_text("remember")
+    (landing / "long.csv").write_text("\n".join(long))
+
+    for split_bytes in (100_000, 300_000):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            staging.stage_exports(warehouse, csv_files.read_deliveries(spark, str(landing)))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert warehouse.read(staging.staging_table(FACEBOOK)).count() == 11_003
+    assert keyed(warehouse.read(staging.INTAKE.quarantined_lines), "line", "line_no") == {"oops": 11_002}
+    refused = keyed(warehouse.read(staging.INTAKE.quarantined_files), "file_name", "status")
+    assert refused == {"empty.csv": "empty", "notes.txt": "bad_header"}
+    recorded = keyed(warehouse.read(staging.INTAKE.loaded_files), "file_name", "platform")
+    assert recorded == {file.name: "facebook" for file in landing.iterdir()}
+
+
 def test_fact_csv_keeps_every_text_and_number(spark, tmp_path):
     names = ["", " ", '"', '""', ",", "\\", '\\"', "#1", "null", "\t", "\n", "\r", "\r\n", "a\n\nb", "\ufeffa", "\x00"]
     rows = [{"campaign_id": name, "campaign_name": f"{name}x{name}", "ad_group_name": name} for name in names]

@@ -93,6 +93,27 @@ def test_number_of_shuffles(plans_of_job, name, shuffles):
     assert plan.count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_facebook_exports",
+        "export_load_audit",
+        "export_rejected_lines",
+        "check_export_nulls",
+        "build_warehouse_from_exports",
+        "append_exports_incrementally",
+    ],
+)
+def test_exports_are_read_once(plans_of_job, name):
+    plans = plans_of_job(name)
+    assert len(re.findall(r"FileScan parquet \[[^]]*content#", "".join(plans))) == 1
+    assert not name.startswith("load") or len(plans) == 2
+
+
+def test_the_duplicate_check_shuffles_no_names(plans_of_job):
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*_name#", "".join(plans_of_job("check_duplicate_grain")))
+
+
 def test_a_platforms_view_reads_only_that_platform(fact):
     for name in ("v_google_quality_score", "v_tiktok_video_funnel"):
         define, _ = publishing.VIEWS[name]

@@ -1,5 +1,7 @@
 """Streams reach the batch answer whatever the arrival order, and however they are interrupted."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +10,7 @@ from adlens.plans.catalog import jobs_of
 from adlens.plans.definitions import sql_definition
 from adlens.platforms import FACEBOOK
 from adlens.sources.tables import InputStreams
-from adlens.streaming import exports, summaries
+from adlens.streaming import campaigns, exports, summaries
 from adlens.warehouse import Update
 from tests import awkward
 from tests.support import PLAIN_ROW, assert_same_rows, day, delivery, facebook_line, keyed, run_sql, write_tables
@@ -62,6 +64,37 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, warehouse):
         query.stop()
 
 
+def test_a_warehouse_restored_without_its_checkpoint_refuses_to_go_on(spark, tmp_path, warehouse):
+    live.stream_campaign_flights(spark, write_tables(tmp_path / "data", google_ads({})), warehouse.root)
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
+    data_dir = write_tables(tmp_path / "data", google_ads({"date": day(1)}), part=1)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="is not the checkpoint that wrote"):
+            live.stream_campaign_flights(spark, data_dir, str(restored))
+
+
+def test_a_backlog_is_consumed_whole_in_several_batches(spark, tmp_path, warehouse):
+    for part in range(3):
+        data_dir = write_tables(tmp_path / "data", google_ads({"date": day(part)}), part)
+    fact = InputStreams(spark, data_dir, max_files_per_batch=1).fact()
+    campaigns.keep_campaign_flights(fact, warehouse).awaitTermination()
+    assert warehouse.snapshot().stream_batches == {campaigns.CAMPAIGN_FLIGHTS.name: 2}
+    assert keyed(warehouse.read(campaigns.CAMPAIGN_FLIGHTS), "flight_start", "observations") == {day(0): 3}
+
+
+def test_a_late_row_merges_only_its_own_campaign(spark, tmp_path, warehouse, monkeypatch):
+    others = ({"campaign_id": "other", "date": day(n)} for n in (0, 40))
+    live.stream_campaign_flights(spark, write_tables(tmp_path / "data", google_ads({}, *others)), warehouse.root)
+    february = warehouse.snapshot().folders(campaigns.CAMPAIGN_FLIGHTS)[-1]
+    merged, join_flights = [], campaigns.join_flights
+    monkeypatch.setattr(campaigns, "join_flights", lambda rows: merged.extend(rows.collect()) or join_flights(rows))
+
+    data_dir = write_tables(tmp_path / "data", google_ads({"date": day(1)}), part=1)
+    assert live.stream_campaign_flights(spark, data_dir, warehouse.root).count() == 3
+    assert {flight.campaign_id for flight in merged} == {"c"}
+    assert february in warehouse.snapshot().folders(campaigns.CAMPAIGN_FLIGHTS)
+
+
 def test_an_alert_is_withdrawn_when_conversions_catch_up(spark, tmp_path, warehouse):
     target = {"cpa_targets": [{"platform": "google", "campaign_id": "c", "target_cpa": 0.1}]}
     data_dir = write_tables(tmp_path / "data", {**google_ads({"cost": 0.1}, {"cost": 0.2}), **target})

@@ -6,15 +6,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from adlens.plans import insights, loading
+from adlens.functions.frames import literal_rows
+from adlens.plans import checks, insights, loading
 from adlens.plans.catalog import JOBS
 from adlens.plans.definitions import sql_definition
 from adlens.platforms import FACEBOOK
-from adlens.schemas import EXPORT_FILES, RESTATEMENTS
+from adlens.schemas import EXPORT_FILES, FACT, RESTATEMENTS
 from adlens.sources.tables import InputTables
 from adlens.warehouse import ConcurrentUpdateError, Table, Update, Warehouse, corrections, mart, publishing, staging
 from tests.support import (
+    PLAIN_ROW,
     assert_same_rows,
     day,
     delivery,
@@ -52,7 +55,25 @@ def expected(job, data_dir):
     return run_sql(sql_definition(job), data_dir)
 
 
+def history(spark, *rows):
+    filled = [{FACEBOOK.own_name(column): value for column, value in (PLAIN_ROW | row).items()} for row in rows]
+    return {"facebook": frame(spark, filled, FACEBOOK.layout)}
+
+
+def facebook_file(spark, file_id, *lines):
+    return frame(spark, [delivery(file_id, "facebook", "\n".join([FACEBOOK.header, *lines]))], EXPORT_FILES)
+
+
 class TestStore:
+    @pytest.mark.parametrize("table, appends, folders", [(Table("log"), 200, 4), (DAYS, 17, 3)])
+    def test_many_appends_leave_few_folders(self, spark, warehouse, table, appends, folders):
+        for number in range(appends):
+            with warehouse.update() as update:
+                update.append(table, literal_rows(spark, [(day(number % 2), number)], "date date, number int"))
+            assert warehouse.snapshot().version == number + 1
+        assert len(update.folders(table)) == folders
+        assert sorted(row.number for row in warehouse.read(table).collect()) == list(range(appends))
+
     def test_a_reader_keeps_its_version_and_a_failed_update_leaves_no_trace(self, spark, warehouse):
         with warehouse.update() as update:
             update.replace(DAYS, facts(spark, {}))
@@ -150,46 +171,89 @@ class TestFactTable:
         assert warehouse.read(mart.UNIFIED).count() == summary.selectExpr("sum(old_rows + new_rows)").first()[0]
         assert set(built) <= set(warehouse.snapshot().folders(mart.UNIFIED))
 
-    def test_builds_and_appends_can_alternate(self, spark, warehouse):
-        def files(*ids):
-            content = f"{FACEBOOK.header}\n{facebook_line()}"
-            return frame(spark, [delivery(file_id, "facebook", content) for file_id in ids], EXPORT_FILES)
-
+    def test_builds_and_appends_can_alternate_with_each_file_offered_once(self, spark, warehouse):
         for delivered, load in enumerate([mart.build_from_exports, mart.append_exports] * 2, start=1):
-            load(warehouse, files(*range(delivered)))
+            load(warehouse, facebook_file(spark, delivered, facebook_line()))
             assert warehouse.read(mart.UNIFIED).count() == delivered
 
-    def test_a_rebuild_resets_the_summary_and_the_record_of_files(self, spark, warehouse):
-        files = frame(spark, [delivery(1, "facebook", f"{FACEBOOK.header}\n{facebook_line()}")], EXPORT_FILES)
-        mart.save_fact(warehouse, facts(spark, {}))
+    def test_a_rebuild_from_new_history_keeps_the_loaded_files(self, spark, warehouse):
+        files = facebook_file(spark, 1, facebook_line())
+        mart.rebuild(warehouse, history(spark, {}))
         assert keyed(mart.append_exports(warehouse, files), "old_rows", "new_rows") == {1: 1}
-        mart.save_fact(warehouse, facts(spark, {}, {}, {}))
-        assert keyed(warehouse.read(mart.DAILY_LOAD_SUMMARY), "old_rows", "new_rows") == {3: 0}
-        assert keyed(mart.append_exports(warehouse, files), "old_rows", "new_rows") == {3: 1}
+        mart.rebuild(warehouse, history(spark, {}, {}, {}))
+        assert keyed(warehouse.read(mart.DAILY_LOAD_SUMMARY), "old_rows", "new_rows") == {4: 0}
+        assert keyed(mart.append_exports(warehouse, files), "old_rows", "new_rows") == {4: 0}
+
+    def test_views_that_are_published_once_show_every_row_and_correction(self, spark, datasets, warehouse):
+        def seen():
+            return keyed(spark.sql("SELECT * FROM v_daily_channel_summary"), "date", "spend", "video_views")
+
+        mart.rebuild(warehouse, history(spark, {"video_views": 5}))
+        mart.publish_views(warehouse)
+        assert seen() == {day(0): (10, 5)}
+        elsewhere = Warehouse(spark.newSession(), f"{warehouse.root}/")
+        mart.append_exports(elsewhere, facebook_file(elsewhere.spark, 1, facebook_line(), facebook_line(date=day(1))))
+        assert seen() == {day(0): (20, 5), day(1): (10, None)}
+        mart.merge_restatements(warehouse, frame(spark, [restatement(1, hour=1, spend=7.0)], RESTATEMENTS))
+        assert seen() == {day(0): (7, 5), day(1): (10, None)}
+
+        final = {day(0): (7, None), day(1): (10, None)}
+        summary = mart.append_exports(warehouse, facebook_file(spark, 2, facebook_line(video_views="6")))
+        assert seen() == final and keyed(summary, "date", "spend") == {day(0): 7, day(1): 10}
+        JOBS["publish_reporting_views"](spark, datasets["tiny"], warehouse.root)
+        assert seen() == final
+        mart.rebuild(warehouse)
+        assert seen() == final and spark.table("stg_facebook_ads").count() == 4
+        assert spark.table("unified_ad_performance").dtypes == list(FACT.items())
+        for check in (checks.validate_unified_table, checks.audit_warehouse):
+            assert all(row.passed for row in check(spark, datasets["tiny"], warehouse.root).collect())
+
+    def test_the_checks_report_a_damaged_table_and_leave_it_alone(self, spark, warehouse):
+        def check(job):
+            return job(spark, "no such folder", warehouse.root)
+
+        mart.rebuild(warehouse, history(spark, {}, {"date": day(1)}))
+        mart.save_fact(warehouse, facts(spark, {"spend": None}).withColumn("ctr", F.lit(0.5)))
+        version = warehouse.snapshot().version
+        counts = keyed(check(checks.check_row_counts), "check_name", "row_count")
+        assert counts == {"unified_total": 1, "facebook_source": 2}
+        assert keyed(check(checks.check_ctr), "date", "diff") == {day(0): 0.4}
+        assert check(checks.check_nulls).first().null_spend == 1
+        findings = ("stored_rows", "spend_diff", "null_values", "ctr_mismatches")
+        audit = keyed(check(checks.audit_warehouse), "date", *findings)
+        assert audit == {day(0): (1, -10, 1, 1), day(1): (0, -10, 0, 0)}
+        assert warehouse.snapshot().version == version
 
 
 class TestRestatements:
     def test_merges_in_any_order_and_after_a_stop_equal_one_merge(self, spark, datasets, warehouse):
         merge, inputs = loading.merge_restatements, InputTables(spark, datasets["awkward"])
-        corrections.rebuild_restated_table(warehouse, inputs.fact())
-        corrections.merge_restatements(warehouse, inputs.restatements().where("day(received_at) = 8"))
+        mart.rebuild(warehouse, inputs.staging())
+        mart.merge_restatements(warehouse, inputs.restatements().where("day(received_at) = 8"))
         with stopping_before_publication():
-            corrections.merge_restatements(warehouse, inputs.restatements())
-        merged = corrections.merge_restatements(warehouse, inputs.restatements().where("day(received_at) != 8"))
-        assert_same_rows(merged, expected(merge, inputs.folder))
+            mart.merge_restatements(warehouse, inputs.restatements())
+        mart.merge_restatements(warehouse, inputs.restatements().where("day(received_at) != 8"))
 
-        folders = warehouse.snapshot().folders(corrections.RESTATED)
-        assert_same_rows(merge(spark, inputs.folder, warehouse.root), merged)
-        assert warehouse.snapshot().folders(corrections.RESTATED) == folders
+        folders = warehouse.snapshot().folders(mart.UNIFIED)
+        assert_same_rows(merge(spark, inputs.folder, warehouse.root), expected(merge, inputs.folder))
+        assert warehouse.snapshot().folders(mart.UNIFIED) == folders
+
+        merged = warehouse.read(mart.UNIFIED)
+        mart.rebuild(warehouse)
+        assert_same_rows(warehouse.read(mart.UNIFIED), merged)
 
     def test_a_correction_replaces_every_row_of_its_key_and_outlives_a_rebuild(self, spark, warehouse):
-        corrections.rebuild_restated_table(warehouse, facts(spark, {}, {}))
+        def stored():
+            rows = corrections.with_restatement_ids(warehouse.snapshot(), warehouse.read(mart.UNIFIED))
+            return keyed(rows, "restatement_id", "spend", "reach", "video_views")
+
+        mart.rebuild(warehouse, history(spark, {"reach": 1, "video_views": 3}, {"reach": 2}))
         offered = [restatement(9, hour=1), restatement(3, hour=2), restatement(4, hour=2, spend=0.0)]
-        merged = corrections.merge_restatements(warehouse, frame(spark, offered, RESTATEMENTS))
-        assert keyed(merged, "restatement_id", "spend") == {4: 0}
+        mart.merge_restatements(warehouse, frame(spark, offered, RESTATEMENTS))
+        assert stored() == {4: (0, None, 3)}
 
-        corrections.rebuild_restated_table(warehouse, facts(spark, {}, {"date": day(1)}))
-        assert keyed(warehouse.read(corrections.RESTATED), "restatement_id", "spend") == {4: 0, None: 10}
+        mart.rebuild(warehouse, history(spark, {}, {"date": day(1)}))
+        assert stored() == {4: (0, None, None), None: (10, None, None)}
 
 
 class TestPublishing:
