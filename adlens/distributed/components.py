@@ -7,6 +7,7 @@ shrinks the graph by a constant factor on average, so the total work is linear i
 
 from pyspark.sql import DataFrame
 
+from adlens.distributed.joins import SaltedJoin
 from adlens.functions.frames import aggregate
 from adlens.session import materialize
 
@@ -23,12 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         merge = materialize(_least_neighbours(edges, step=len(merges)))
-        edges = materialize(_undirected(_follow(_follow(edges, "a", merge), "b", merge)))
+        edges = materialize(_undirected(_contracted(edges, merge)))
         merges.append(merge)
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        labels = _follow(merge, "component", labels)
+        joined = SaltedJoin(merge, ["component"]).join(labels.toDF("component", "label"), "left")
+        labels = joined.selectExpr("node", "coalesce(label, component) AS component")
     return labels
 
 
@@ -47,9 +49,8 @@ def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
     return aggregate(offers, ["node"], f"min_by(offer, xxhash64({step}, offer)) AS component")
 
 
-def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels. Adaptive execution splits the rows of a hub."""
-    joined = rows.join(labels.selectExpr(f"node AS {column}", "component AS _label"), column, "left")
-    return joined.selectExpr(
-        *(f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns)
-    )
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between the merged nodes. The edges of a hub are spread over all tasks."""
+    by_b = SaltedJoin(edges, ["b"])
+    halfway = SaltedJoin(by_b.salted, ["a"]).join(merge.toDF("a", "merged_a"))
+    return by_b.join(merge.toDF("b", "merged_b"), salted=halfway).selectExpr("merged_a AS a", "merged_b AS b")

@@ -9,23 +9,26 @@ _MOST_HOT_KEYS = 1000
 
 
 class SaltedJoin:
-    """Joins with the rows of one table, in which the rows of a hot key are spread over all tasks.
+    """Joins with the rows of one stored table, in which the rows of a hot key are spread over all tasks.
 
     Adaptive execution goes by bytes, and so misses a much-repeated row, which compresses to nothing. Here one narrow
-    pass with a frequent-items sketch finds the keys with over a quarter of a task's rows. Those rows get a salt, and
-    the other side's row of such a key is repeated for every salt.
+    pass with a frequent-items sketch finds the keys with over a quarter of a task's rows. Those rows get a salt from
+    their place in the files, and the other side's rows of such a key are repeated for every salt.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        self._rows, self._key = rows, list(key)
         salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hashes = rows.select(F.xxhash64(*key).alias("key"))
         total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(key, {min(salts, _MOST_HOT_KEYS)})").first()
         hot = [item for item, count in frequent if count > max(total / salts, salts)]
         self._salts = F.when(F.xxhash64(*key).isin(hot), salts).otherwise(1)
+        self._key, self._salt = list(key), "_".join(["_salt", *key])
+        self.salted = rows.withColumn(self._salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._salts))
 
-    def join(self, other: DataFrame, how: str) -> DataFrame:
-        """An inner, left, semi or anti join with a table whose key columns have the same types."""
-        rows = self._rows.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._salts))
-        copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), self._salts - 1)))
-        return rows.join(copies, [*self._key, "_salt"], how).drop("_salt")
+    def join(self, other: DataFrame, how: str = "inner", salted: DataFrame | None = None) -> DataFrame:
+        """An inner, left, semi or anti join with a table whose key columns have the same types.
+
+        For a chain of joins, ``salted`` can be anything that was derived from the attribute of that name.
+        """
+        copies = other.withColumn(self._salt, F.explode(F.sequence(F.lit(0).cast("long"), self._salts - 1)))
+        return (self.salted if salted is None else salted).join(copies, [*self._key, self._salt], how).drop(self._salt)
