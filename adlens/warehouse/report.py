@@ -6,6 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from adlens.functions.frames import stack
+from adlens.functions.metrics import sums, total_delivery, with_metrics
+from adlens.functions.money import exact_sum
 from adlens.operators import (
     budget,
     elasticity,
@@ -19,7 +21,8 @@ from adlens.operators import (
     video,
     views,
 )
-from adlens.session import run_concurrently
+from adlens.schemas import NAMED_CAMPAIGN
+from adlens.session import materialize, run_concurrently
 from adlens.warehouse.store import Table, Update, Warehouse
 
 # The report's findings in reading order, and the tables that back each.
@@ -50,17 +53,20 @@ def publish_insight_report(
     with warehouse.update() as update:
         from_fact = {
             "dataset_profile": profiling.dataset_profile,
+            "quality_score_campaigns": search.quality_score_campaigns,
+            "impression_share_headroom": search.impression_share_headroom,
+            "social_signal_correlation": video.social_signal_correlation,
+            "frequency_fatigue": frequency.frequency_fatigue,
+        }
+        from_days = {
             "daily_channel_summary": views.daily_channel_summary,
             "campaign_quadrant": quadrants.campaign_quadrant,
             "halo_correlation": halo.halo_correlation,
-            "quality_score_campaigns": search.quality_score_campaigns,
             "spend_elasticity": elasticity.spend_elasticity,
-            "impression_share_headroom": search.impression_share_headroom,
             "tiktok_video_funnel": video.tiktok_video_funnel,
-            "social_signal_correlation": video.social_signal_correlation,
-            "frequency_fatigue": frequency.frequency_fatigue,
         }
-        stored = _store(update, {name: partial(operator, fact) for name, operator in from_fact.items()})
+        sources = ((from_fact, fact), (from_days, _campaign_days(fact)))
+        stored = _store(update, {name: partial(own[name], rows) for own, rows in sources for name in own})
 
         # Sums of sums are the same sums, so the other tables need no further pass over the fact table.
         daily, campaigns = stored["daily_channel_summary"], stored["campaign_quadrant"]
@@ -87,6 +93,14 @@ def publish_insight_report(
     )
 
 
+def _campaign_days(fact: DataFrame) -> DataFrame:
+    """Each campaign's daily sums, which stand in for the fact rows in every report that only adds them up."""
+    counts = ("video_views", *(f"video_watch_{stage}" for stage in (25, 50, 75, 100)), "likes", "shares", "comments")
+    revenue = f"{exact_sum('conversion_value')} AS conversion_value"
+    days = total_delivery(fact, [*NAMED_CAMPAIGN, "date"], revenue, *sums(*counts))
+    return with_metrics(materialize(days))
+
+
 def _store(update: Update, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Compute and write the reports side by side, and return them as stored."""
     tables = {name: Table(f"insight_{name}") for name in reports}
