@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.distributed.components import connected_components
+from adlens.distributed.joins import SaltedJoin
 from adlens.functions.frames import aggregate
 from adlens.llm.census import SHARD_BYTES
 from adlens.llm.jaccard.blocking import profile_documents
@@ -49,14 +50,14 @@ def jaccard_components(
 
     links = checkpoint(RegionJoin(threshold, count_links, region_bytes).links(members))
     labels = checkpoint(connected_components(links.selectExpr("doc_id AS a", "linked_to AS b")))
-    groups = labels.join(aggregate(labels, ["component"], "min(node) AS least_id"), "component")
-    result = profiles.join(groups.withColumnRenamed("node", "representative"), "representative", "left")
+    groups = SaltedJoin(labels, ["component"]).join(aggregate(labels, ["component"], "min(node) AS least_id"))
+    groups = groups.withColumnRenamed("node", "representative")
     columns = ["doc_id", "n_shingles", "coalesce(least_id, representative) AS component_id"]
     if count_links:
         others = aggregate(links, ["doc_id AS representative"], "sum(n_links) AS others")
-        result = result.join(copies.join(others, "representative", "left"), "representative", "left")
+        groups = copies.join(others, "representative", "left").join(groups, "representative", "left")
         columns.append("zeroifnull(others) + zeroifnull(copies - 1) AS n_links")
-    return result.selectExpr(*columns)
+    return SaltedJoin(profiles, ["representative"]).join(groups, "left").selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlens.distributed.joins import SaltedJoin
 from adlens.functions.frames import aggregate, stack
 from adlens.llm.jaccard import voronoi
 from adlens.llm.tasks import checkpoint
@@ -50,12 +51,13 @@ class RegionJoin:
         for level in range(_LEVELS + 1):
             large = checkpoint(self._large_regions(members, last_level=level == _LEVELS))
             fates = {row.fate for row in large.select("fate").distinct().collect()}
-            tasks.append(members.join(large, "region", "anti").select("region", "marks", *_MEMBER))
+            by_region = SaltedJoin(members, ["region"])
+            tasks.append(by_region.join(large, "anti").select("region", "marks", *_MEMBER))
             if "chunk" in fates:
-                tasks.append(self._chunk_pairs(members.join(large.where("fate = 'chunk'"), "region", "semi")))
+                tasks.append(self._chunk_pairs(members, large.where("fate = 'chunk'")))
             if "divide" not in fates:
                 break
-            members = checkpoint(self._divide(members, large.where("fate = 'divide'"), level))
+            members = checkpoint(self._divide(by_region.join(large.where("fate = 'divide'")), level))
             pivot_links.append(members.where("pivot IS NOT NULL").selectExpr("doc_id", "pivot AS linked_to"))
         joined = stack(tasks).groupBy("region").applyInArrow(lambda region: self._join(region), _LINKS)
         return stack([joined, *pivot_links])
@@ -69,9 +71,8 @@ class RegionJoin:
             .selectExpr("region", "load", "fate", f"ceil(load / {self.region_bytes}) AS slices")
         )
 
-    def _divide(self, members: DataFrame, regions: DataFrame, level: int) -> DataFrame:
+    def _divide(self, members: DataFrame, level: int) -> DataFrame:
         """Every slice of a region gets the same candidates, and so chooses the same pivots."""
-        members = members.join(regions, "region")
         drawn = F.row_number().over(Window.partitionBy("region").orderBy("draw", "doc_id"))
         candidates = (
             members.withColumn("draw", F.xxhash64(F.lit(level), "shingles"))
@@ -110,11 +111,10 @@ class RegionJoin:
             }
         )
 
-    def _chunk_pairs(self, members: DataFrame) -> DataFrame:
+    def _chunk_pairs(self, members: DataFrame, regions: DataFrame) -> DataFrame:
         """A region for each two chunks without a common mark. A chunk's documents all have the same marks."""
-        kinds = checkpoint(
-            aggregate(members, ["region", "marks"], f"ceil(2 * sum({_LOAD}) / {self.region_bytes}) AS chunks")
-        )
+        kinds = aggregate(members, ["region", "marks"], f"ceil(2 * sum({_LOAD}) / {self.region_bytes}) AS chunks")
+        kinds = checkpoint(kinds.join(regions, "region", "semi"))
         chunks = kinds.selectExpr("region", "marks", "explode(sequence(0, chunks - 1)) AS chunk")
         others = chunks.selectExpr("region", "struct(marks, chunk) AS other")
         meetings = (
@@ -130,7 +130,8 @@ class RegionJoin:
             )
         )
         return (
-            members.join(kinds, ["region", "marks"])
+            SaltedJoin(members, ["region", "marks"])
+            .join(kinds)
             .withColumn("chunk", F.expr("pmod(xxhash64(doc_id), chunks)"))
             .join(meetings, ["region", "marks", "chunk"])
             .selectExpr("meeting AS region", "marks | side AS marks", *_MEMBER)

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.distributed.joins import SaltedJoin
 from adlens.functions.frames import aggregate
 from adlens.llm import html_text, jaccard, language, mixing, neighbours, packing, quality_model, repeats, warc
 from adlens.llm.quality_rules import BASE_RULES, judge_documents
@@ -54,13 +55,15 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when the 50-byte strings of earlier documents go, and a digest of the rest."""
-    return repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 50).selectExpr(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = "aggregate(removed_spans, 0L, (so_far, span) -> so_far + span.end - span.start)"
+    return repeats.remove_repeats(docs, min_bytes=50).selectExpr(
         "doc_id",
-        "aggregate(removed_spans, 0L, (so_far, span) -> so_far + span.end - span.start) AS n_removed",
-        "n_removed + length(kept_bytes) AS n_bytes",
+        f"{removed} + length(kept_bytes) AS n_bytes",
+        f"{removed} AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
-    )["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    )
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +122,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_warc(read_table(spark, data_dir, "pages"), archives, revisit_bytes=1000, segment_bytes=16 << 10)
     records = checkpoint(
         warc.read_warc(spark, archives).selectExpr(
-            "* EXCEPT (payload, url, date, content_type, stated_digest, file, error)",
+            *("record_id", "record_type", "refers_to", "page_id"),
             "bigint(length(payload)) AS size",
             "if(error IS NULL, sha1(payload), raise_error(concat(file, ': ', error))) AS digest",
         )
@@ -127,7 +130,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     described = ["size AS payload_bytes", "digest AS payload_digest"]
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("record_id AS refers_to", "page_id AS original_id", *described).distinct()
-    revisits = records.where("record_type = 'revisit'").join(originals, "refers_to", "left")
+    revisits = SaltedJoin(records.where("record_type = 'revisit'"), ["refers_to"]).join(originals, "left")
     return responses.selectExpr("page_id", *described, "record_type", "bigint(NULL) AS refers_to").union(
         revisits.select("page_id", "payload_bytes", "payload_digest", "record_type", "original_id")
     )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.distributed.joins import SaltedJoin
 from adlens.distributed.ordering import with_running_totals
 from adlens.functions.frames import aggregate, with_overall
 from adlens.llm.expressions import let, uniform
@@ -96,7 +97,9 @@ def plan_mix(
     )
     shards = (sources.agg(F.sum("quota")).first()[0] or 0) // shard_words + 1
 
-    ordered = sized.join(sources, F.expr("source <=> name"))
+    # Within an array, a null source is a join key like any other.
+    keyed = SaltedJoin(sized.withColumn("key", F.array("source")), ["key"])
+    ordered = keyed.join(sources.withColumn("key", F.array("name"))).drop("key", "source", "name")
     order = ["stream", F.xxhash64(F.lit(seed), "row_key"), "row_key"]
     documents = checkpoint(with_running_totals(ordered, order, row="1", end="size"))
     uses = (

@@ -24,6 +24,7 @@ from adlens.llm.tasks import checkpoint, enumerate_runs, make_importable, run_st
 
 _PART_BYTES = 1 << 20
 _CALIBRATION_QUERIES = 100
+_BROADCAST_LENGTHS = 100_000
 
 
 class Forest(NamedTuple):
@@ -163,11 +164,11 @@ def search(
 
     make_importable(index.sparkSession)
     blocks, block_counts = _deal(queries, "block", f"ceil(count(*) / {block_queries})")
-    shard_counts = aggregate(index, ["dimensions"], "max(shard) + 1 AS groups")
+    shard_counts = _groups_per_length(index, "max(shard) + 1")
     every_group = F.expr("explode(sequence(0, groups - 1))")
     meeting = ("dimensions", "shard", "block")
     forests = index.join(block_counts, "dimensions").withColumn("block", every_group).groupBy(*meeting)
-    visitors = blocks.join(checkpoint(shard_counts), "dimensions").withColumn("shard", every_group).groupBy(*meeting)
+    visitors = blocks.join(shard_counts, "dimensions").withColumn("shard", every_group).groupBy(*meeting)
     found = forests.cogroup(visitors).applyInArrow(search_block, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -181,11 +182,17 @@ def _deal(vectors: DataFrame, name: str, groups: str) -> tuple[DataFrame, DataFr
     )
     distinct = aggregate(usable, ["vec_id"], "min(embedding) AS embedding", "size(min(embedding)) AS dimensions")
     distinct = checkpoint(distinct)
-    counts = checkpoint(aggregate(distinct, ["dimensions"], f"{groups} AS groups"))
+    counts = _groups_per_length(distinct, groups)
     dealt = distinct.join(counts, "dimensions").withColumn(name, F.expr(f"pmod(xxhash64('{name}', vec_id), groups)"))
     return dealt.drop("groups"), counts
 
 
+def _groups_per_length(rows: DataFrame, groups: str) -> DataFrame:
+    """A row per length of vector, which is normally just one."""
+    counts = checkpoint(aggregate(rows, ["dimensions"], f"{groups} AS groups"))
+    return F.broadcast(counts) if counts.count() <= _BROADCAST_LENGTHS else counts
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.distributed.joins import SaltedJoin
 from adlens.functions.frames import aggregate
 from adlens.llm.repeats.suffix_array import SuffixArray
 from adlens.llm.tasks import checkpoint
@@ -38,7 +39,7 @@ class CellSearch:
             .withColumn("repeat_id", F.md5("content"))
         )
         places = passages.selectExpr("doc_id", "text_crc", "start", _PASSAGE_ID)
-        return places.join(repeats, "passage_id").selectExpr(
+        return SaltedJoin(places, ["passage_id"]).join(repeats).selectExpr(
             "doc_id", "text_crc", "start + offset AS start", "length", "first_doc_id", "repeat_id"
         )
 
@@ -50,7 +51,7 @@ class CellSearch:
         owners = aggregate(distinct, ["owner"], f"ceil(sum(length(passage)) / {self.cell_bytes}) AS salts")
         large = checkpoint(owners.where("salts > 1"))
         n_cells = (distinct.agg(F.sum(F.length("passage"))).first()[0] or 0) // self.cell_bytes + 1
-        return distinct.join(large, "owner", "left").selectExpr(
+        return SaltedJoin(distinct, ["owner"]).join(large, "left").selectExpr(
             f"pmod(xxhash64(owner, pmod(xxhash64(passage), salts)), {n_cells}) AS cell",
             "salts IS NOT NULL AS spread",
             _PASSAGE_ID,

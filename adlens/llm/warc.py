@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from adlens.distributed.joins import SaltedJoin
 from adlens.functions.frames import aggregate
 from adlens.llm import warc_format
 from adlens.llm.tasks import checkpoint, make_importable, map_texts
 from adlens.llm.warc_format import DamagedRecord
+from adlens.warehouse.folder import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
@@ -61,7 +63,7 @@ def write_warc(
 
     Of the pages with the same payload of at least ``revisit_bytes``, that with the largest id is a response and the
     others are revisits of it. A response of more than ``segment_bytes`` is segmented. Spark commits the files, so a
-    lost task leaves nothing behind; it also names them, ``part-*.txt``, although they are ``.warc.gz`` files.
+    lost task leaves nothing behind.
 
     A null page has an empty payload. A null id or address is left out of the record, and a row without an id is always
     a response. White space and control characters in an address are percent-encoded. Repeated rows are each written,
@@ -71,16 +73,22 @@ def write_warc(
         raise ValueError("Segments must hold up to 8 MB, and chunks at least a byte.")
     pages = pages.selectExpr("bigint(page_id)", "string(url)", "binary(coalesce(html, '')) AS payload")
     pages = pages.withColumn("content_key", F.unhex(F.sha2("payload", 256)))
-    eligible = pages.where(F.length("payload") >= revisit_bytes)
-    originals = aggregate(eligible, ["content_key"], "max(page_id) AS original_id", "min(page_id) AS least_id")
-    originals = checkpoint(originals.where("least_id < original_id").drop("least_id"))
+    eligible = checkpoint(pages.where(F.length("payload") >= revisit_bytes).select("page_id", "content_key"))
+    originals = aggregate(eligible, ["content_key"], "max(page_id) AS original_id", "count(*) AS copies")
+    revisits = SaltedJoin(eligible, ["content_key"]).join(originals.where("copies > 1").drop("copies"))
+    revisits = checkpoint(revisits.where("page_id < original_id").distinct())
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer = _Writer(date, segment_bytes, chunk_bytes)
-    members = map_texts(pages.join(originals, "content_key", "left"), writer.members, "member binary", column="payload")
+    pages = pages.join(revisits, ["page_id", "content_key"], "left")
+    members = map_texts(pages, writer.members, "member binary", column="payload")
     # The text writer copies bytes as they are and ends each row with a separator. A gzip member of under 16 MB ends in
     # a zero byte, so the rows leave that byte out and the separator puts it back.
     members.selectExpr("string(member)").write.option("maxRecordsPerFile", records_per_file).text(path, "none", "\0")
+    archives = Folder(pages.sparkSession, path)
+    for name in archives.list("."):
+        if name.endswith(".txt"):
+            archives.move(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -137,7 +145,7 @@ class _Writer:
             "Page-ID": page_id,
             "Content-Type": "application/http; msgtype=response",
         }
-        if None not in (page_id, original_id) and page_id != original_id:
+        if original_id is not None:
             original = _record_id(content_key, original_id)
             fields |= {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": original}
             yield warc_format.format_record(fields, warc_format.format_response(None, self.chunk_bytes))

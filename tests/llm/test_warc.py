@@ -59,7 +59,7 @@ def test_pages_survive_segments_that_lie_in_different_files(spark, tmp_path):
     odd_addresses = {row.url for row in found if row.page_id in (None, 50)}
     assert odd_addresses == {None, "https://example.org/a%20b%0D%0AWARC-Type:%20x"}
 
-    archives = [file.read_bytes() for file in (tmp_path / "w").glob("part-*")]
+    archives = [file.read_bytes() for file in (tmp_path / "w").glob("part-*.warc.gz")]
     assert len(archives) > 4 and sum(gzip.decompress(own).count(b"Type: continuation") for own in archives) > 100
     assert all(zlib.decompressobj(31).decompress(own).count(b"WARC-Record-ID") == 1 for own in archives)
 
