@@ -44,10 +44,11 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. ``names`` are the words of its class, id and role."""
+    """A block-level element. Its ``label`` is its class, id and role, and ``names`` are the words in those."""
 
     tag: str
     parent: "Element | None"
+    label: str = ""
     names: frozenset[str] = frozenset()
     hidden: bool = False
 
@@ -127,6 +128,6 @@ def _element(tag: str, parent: Element, attributes: str) -> Element:
     if not attributes:
         return Element(tag, parent)
     values = {name.lower(): "".join(spellings) for name, *spellings in _ATTRIBUTE.findall(attributes)}
-    names = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    label = " ".join(values.get(name, "") for name in ("class", "id", "role")).strip()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return Element(tag, parent, frozenset(map(str.lower, names)), bool(hidden))
+    return Element(tag, parent, label, frozenset(map(str.lower, _NAME_PART.findall(label))), bool(hidden))

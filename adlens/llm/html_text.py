@@ -1,13 +1,14 @@
 """Extracts the article of a web page by tag-path ratios (Wu et al., "Web news extraction via path ratios", 2013).
 
 The blocks of an article share few root-to-leaf tag paths, and those paths hold much text and much punctuation per
-block. Both ratios are taken per path and fused into one score. Smoothing then lends score to the paths that sit among
-content, such as headlines, lists and quotations, and the paths above a share of the best one are the article.
+block. Both ratios are taken per path and fused into one score, which counts for less away from the headline. Smoothing
+then lends score to the paths that sit among content, such as headings, lists and quotations, and the paths above a
+share of the best one are the article.
 """
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -24,11 +25,14 @@ _FURNITURE_NAMES = frozenset(
     contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
-_PROSE_TAGS = HEADINGS | frozenset("blockquote dl ol p pre table ul".split())
-_ITEM_TAGS = frozenset("caption dd dt li tbody td tfoot th thead tr".split())
+_PROSE_TAGS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
+_ITEM_TAGS = frozenset("caption dd dt figcaption li tbody td tfoot th thead tr".split())
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
+# Prose outside the part of the page that has the headline and a text of its own counts for this share.
+_AWAY_FROM_HEADLINE = 0.1
+
 # Gaussian weights for the runs of blocks one to four places away.
 _KERNEL = [math.exp(-(distance**2) / 18) for distance in range(1, 5)]
 
@@ -81,7 +85,8 @@ def main_text(page: str, threshold: float = 0.25) -> str:
         path.chars += len(block.text)
         path.link_chars += block.link_chars
         path.punctuation += len(_PUNCTUATION.findall(block.text))
-    scores = _smooth([path for path, _ in groupby(path for path, _ in nodes)])
+    runs = [path for path, _ in groupby(path for path, _ in nodes)]
+    scores = _smooth(runs, _favour_headline(list(dict.fromkeys(paths.values())), runs))
     least = threshold * max(scores.values(), default=0)
     return "\n".join(block.text for path, block in nodes if scores[path] >= least and scores[path] > 0)
 
@@ -92,8 +97,12 @@ def _is_link(block: Block) -> bool:
 
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
-    """Elements with the same tags and names all the way from the body share a path."""
+    """Elements with the same tags and labels all the way from the body share a path.
+
+    Paragraphs and their like go by their tag alone. An unlabelled division of several blocks goes by its place.
+    """
     wrappers = _wrappers(elements, blocks)
+    n_blocks = _summed_upwards(elements, Counter(block.element for block in blocks))
     paths = {elements[0]: _Path("body", None)}
     known: dict[tuple, _Path] = {}
     for element in elements[1:]:
@@ -101,8 +110,9 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
         header = not parent.article and (element.tag == "header" or "header" in element.names)
         suspect = header or element.tag == "form" or not _FURNITURE_NAMES.isdisjoint(element.names)
         furniture = element.hidden or element.tag in _FURNITURE_TAGS or (suspect and element not in wrappers)
-        step = (parent, element.tag, element.names, furniture)
-        if step not in known:
+        by_place = element.tag in ("div", "td") and not element.label and n_blocks[element] > 1
+        label = element if by_place else "" if element.tag in _PROSE_TAGS else element.label
+        if (step := (parent, element.tag, label, furniture)) not in known:
             path = known[step] = _Path(element.tag, parent, parent.furniture or furniture)
             path.article = parent.article or (path if element.tag == "article" else None)
         paths[element] = known[step]
@@ -111,30 +121,56 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
 
 def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements that hold the headline or main part and most of the text, whatever their names claim."""
-    chars = dict.fromkeys(elements, 0)
+    chars: Counter[Element] = Counter()
     for block in blocks:
         chars[block.element] += 0 if block.element.tag in HEADINGS else len(block.text) - block.link_chars
-    central = {element for element in elements if element.tag in ("h1", "main")}
+    chars = _summed_upwards(elements, chars)
+    central = _summed_upwards(elements, Counter(element for element in elements if element.tag in ("h1", "main")))
+    return {element for element in +central if element.tag != "header" and 2 * chars[element] > chars[elements[0]]}
+
+
+def _summed_upwards(elements: list[Element], counts: Counter[Element]) -> Counter[Element]:
     for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        if element in central:
-            central.add(element.parent)
-    return {element for element in central if element.tag != "header" and 2 * chars[element] > chars[elements[0]]}
+        counts[element.parent] += counts[element]
+    return counts
 
 
-def _smooth(runs: list[_Path]) -> dict[_Path, float]:
-    """Raise each path towards the best of its container, and towards its related neighbours in the page.
+def _favour_headline(paths: list[_Path], runs: list[_Path]) -> dict[_Path, float]:
+    """The fused scores, lowered outside the smallest part around the headline that has a text of its own.
 
-    ``runs`` has a path for each run of blocks. What a path is lent shrinks with its share of links.
+    That tells an article from teasers and comments that are just as well written. ``paths`` has parents first.
     """
     fused = {path: path.fused_score() for path in runs}
+    best_text: dict[_Path | None, float] = defaultdict(float)
+    for path in reversed(paths):
+        best_text[path] = max(best_text[path], 0 if path.tag in HEADINGS else fused.get(path, 0))
+        best_text[path.parent] = max(best_text[path.parent], best_text[path])
+
+    story = max((path for path in runs if path.tag == "h1"), key=lambda path: best_text[path.parent], default=paths[0])
+    while story is not story.article and best_text[story] < _AWAY_FROM_HEADLINE * best_text[paths[0]]:
+        story = story.parent
+    inside = {story.article or story}
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+    return {path: score * (1 if path in inside else _AWAY_FROM_HEADLINE) for path, score in fused.items()}
+
+
+def _smooth(runs: list[_Path], fused: dict[_Path, float]) -> dict[_Path, float]:
+    """Raise each path of prose towards the best of its container, and towards its related neighbours in the page.
+
+    ``runs`` has a path for each run of blocks. What a path is lent shrinks with its share of links.
+    """
     best_inside: dict[_Path | None, float] = defaultdict(float)
     for path, score in fused.items():
         for container in (_container(path), path.article):
             if container and container.parent:
                 best_inside[container] = max(best_inside[container], score)
 
-    lent = {path: max(best_inside[around] for around in (path.article, *_ancestry(path))) for path in fused}
+    lent = {}
+    for path in fused:
+        lenders = [path] if _container(path) is path else [path.article, *_ancestry(path)]
+        lent[path] = max(best_inside[lender] for lender in lenders)
     for place, path in enumerate(runs):
         for later, weight in zip(runs[place + 1 : place + 1 + len(_KERNEL)], _KERNEL, strict=False):
             siblings = _container(path) is _container(later)

@@ -29,6 +29,12 @@ LAYOUTS = {
         <div class=c>{STORY}</div><div class=d><h3>More</h3><p>Buy now</p>{MENU}</div><div class=e>{NOISE}</div>""",
     "one wrapper": f"""<div class=w><div class=a>Sign in</div><div class=c><h1>Title</h1>{STORY}</div>
         <div class=e>{NOISE}</div></div>""",
+    "numbered names": f"""<div class=c1><p>{NOISE}</div><div class=c2><h1>Title</h1>{STORY}<div class=c3>Buy now</div>
+        </div><div class=c4><h3>3 opinions</h3>{f"<div class=c5><b>Ann</b><p>{prose(5, 40)}</div>" * 3}</div>""",
+    "no names": f"""<div><div><p>{NOISE}</div><div><h1>Title</h1>{STORY}</div>
+        <div><h3>About us</h3><p>{prose(6, 50)}</div></div><div><p>{NOISE}</div>""",
+    "headline with its own division": f"""<div class=top><h1>Title</h1></div>
+        <div class=text>{"".join(f"<div>{line}</div>" for line in STORY_LINES[1:])}</div><div class=end>Imprint""",
     "no structure": f"<div>Sign in</div>{MENU}<h1>Title</h1>{STORY}<div>All rights reserved</div>",
     "layout table in a form": f"<form><table><tr><td class=l>{MENU}<td class=r><h1>Title</h1>{STORY}</table></form>",
 }
