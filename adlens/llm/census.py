@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.tasks import checkpoint, count_shards, id_and_text, make_importable, run_starts
+from adlens.llm.tasks import checkpoint, count_shards, make_importable, run_starts
 
 SHARD_BYTES = 4 << 20
 _SHARDS_PER_BUCKET = 4
@@ -57,14 +57,15 @@ def map_with_shared_keys(
     finish: Callable[[pa.Table, SharedKeys], pa.Table],
     schema: str,
     shard_bytes: int = SHARD_BYTES,
+    column: str = "text",
 ) -> DataFrame:
     """Count ``keys_of(shard)`` over all shards, and return the rows of ``finish(shard, its shared keys)``.
 
-    A shard is a table of ``doc_id`` and ``text`` of about ``shard_bytes``. Rows without an id are left out.
+    A shard is a table of rows whose ``column`` holds about ``shard_bytes``. Rows without a ``doc_id`` are left out.
     """
     make_importable(docs.sparkSession)
-    docs = id_and_text(docs).where("doc_id IS NOT NULL")
-    n_shards = count_shards(docs, shard_bytes)
+    docs = docs.where("doc_id IS NOT NULL")
+    n_shards = count_shards(docs, shard_bytes, column)
     n_buckets = -(-n_shards // _SHARDS_PER_BUCKET)
     shards = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards)).groupBy("shard")
     offers = shards.applyInArrow(

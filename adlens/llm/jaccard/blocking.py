@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adlens.llm.census import HeldKeys, SharedKeys, map_with_shared_keys
-from adlens.llm.jaccard.shingles import shingle_sets
+from adlens.llm.jaccard.shingles import Overlaps, shingle_sets, unpack_sets
 from adlens.llm.tasks import enumerate_runs, id_and_text, map_texts, run_starts, scramble
 
 _PROFILES = "doc_id bigint, n_shingles bigint, representative bigint, partners array<bigint>, shingles binary"
@@ -33,7 +33,7 @@ def profile_documents(docs: DataFrame, width: int, threshold: Fraction, shard_by
     are connected through partners.
     """
     profiles = map_with_shared_keys(
-        docs,
+        id_and_text(docs),
         lambda shard: _Shard(shard, width, threshold).keys(),
         lambda shard, shared: _Shard(shard, width, threshold).profiles(shared),
         _PROFILES,
@@ -47,6 +47,28 @@ def profile_documents(docs: DataFrame, width: int, threshold: Fraction, shard_by
     return profiles.unionByName(without_id, allowMissingColumns=True)
 
 
+def without_loners(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Drop the rows ``(region, doc_id, shingles)`` that share too few shingles with their whole region to have a link.
+
+    Counting every shingle is too dear for a corpus, but it clears a region of documents that only share a template.
+    """
+
+    def keys_of(shard: pa.Table) -> HeldKeys:
+        sets = unpack_sets(shard["shingles"])
+        rows = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+        regions = shard["region_hash"].to_numpy().view(np.uint64)
+        return HeldKeys(np.concatenate(sets) ^ regions[rows], rows, shard["doc_id"].to_numpy())
+
+    def linkable(shard: pa.Table, shared: SharedKeys) -> pa.Table:
+        keys, rows, _ = keys_of(shard)
+        n_shared = np.bincount(rows[shared.find(keys)[0]], minlength=len(shard))
+        at_best = Overlaps(common=n_shared, union=np.bincount(rows))
+        return shard.drop_columns(["region_hash", "shard"]).filter(at_best.reach(threshold))
+
+    hashed = members.selectExpr("*", "xxhash64(region) AS region_hash")
+    return map_with_shared_keys(hashed, keys_of, linkable, members.schema.toNullable().toDDL(), column="shingles")
+
+
 class _Signatures(NamedTuple):
     """The offered signatures of one cutting, the document of each, and how many each document may ignore."""
 

@@ -2,8 +2,8 @@
 
 A region that is too large for a task is divided around pivots drawn from it, slice by slice, and its cells are the
 regions of the next level. Documents that link to their pivot are connected through it and need no comparison with
-each other, so a huge group of near copies costs one pass. A region that pivots cannot shrink is cut into chunks, and
-each two chunks that still have something to compare share a task.
+each other, so a huge group of near copies costs one pass. A region that pivots cannot shrink is rid of the documents
+that cannot link at all and cut into chunks, and each two chunks that still have something to compare share a task.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from adlens.distributed.joins import SaltedJoin
 from adlens.functions.frames import aggregate, stack
 from adlens.llm.jaccard import voronoi
+from adlens.llm.jaccard.blocking import without_loners
+from adlens.llm.jaccard.shingles import unpack_sets
 from adlens.llm.tasks import checkpoint
 
 REGION_BYTES = 8 << 20
@@ -54,7 +56,8 @@ class RegionJoin:
             by_region = SaltedJoin(members, ["region"])
             tasks.append(by_region.join(large, "anti").select("region", "marks", *_MEMBER))
             if "chunk" in fates:
-                tasks.append(self._chunk_pairs(members, large.where("fate = 'chunk'")))
+                stalled = by_region.join(large.where("fate = 'chunk'"), "semi").select("region", "marks", *_MEMBER)
+                tasks.append(self._chunk_pairs(checkpoint(without_loners(stalled, self.threshold))))
             if "divide" not in fates:
                 break
             members = checkpoint(self._divide(by_region.join(large.where("fate = 'divide'")), level))
@@ -96,8 +99,8 @@ class RegionJoin:
     def _place(self, members: pa.Table, candidates: pa.Table, level: int) -> pa.Table:
         if not len(members):
             return pa.table({})
-        pivots = candidates.take(voronoi.choose_pivots(_sets(candidates["pivot_shingles"]), self.threshold))
-        stays = voronoi.place(_sets(members["shingles"]), _sets(pivots["pivot_shingles"]), self.threshold)
+        pivots = candidates.take(voronoi.choose_pivots(unpack_sets(candidates["pivot_shingles"]), self.threshold))
+        stays = voronoi.place(unpack_sets(members["shingles"]), unpack_sets(pivots["pivot_shingles"]), self.threshold)
         connected = stays.linked & (not self.count_links)
         placed = members.take(stays.docs)
         region = members["region"][0].as_py()
@@ -111,10 +114,10 @@ class RegionJoin:
             }
         )
 
-    def _chunk_pairs(self, members: DataFrame, regions: DataFrame) -> DataFrame:
+    def _chunk_pairs(self, members: DataFrame) -> DataFrame:
         """A region for each two chunks without a common mark. A chunk's documents all have the same marks."""
         kinds = aggregate(members, ["region", "marks"], f"ceil(2 * sum({_LOAD}) / {self.region_bytes}) AS chunks")
-        kinds = checkpoint(kinds.join(regions, "region", "semi"))
+        kinds = checkpoint(kinds)
         chunks = kinds.selectExpr("region", "marks", "explode(sequence(0, chunks - 1)) AS chunk")
         others = chunks.selectExpr("region", "struct(marks, chunk) AS other")
         meetings = (
@@ -140,12 +143,8 @@ class RegionJoin:
     def _join(self, region: pa.Table) -> pa.Table:
         region = region.sort_by("doc_id")
         ids, copies = region["doc_id"].to_numpy(), region["copies"].to_numpy()
-        found = [np.empty((3, 0), np.int64)]
-        for docs, links in voronoi.join_locally(_sets(region["shingles"]), region["marks"].to_numpy(), self.threshold):
+        sets, found = unpack_sets(region["shingles"]), [np.empty((3, 0), np.int64)]
+        for docs, links in voronoi.join_locally(sets, region["marks"].to_numpy(), self.threshold):
             rows = np.stack([ids[docs], ids[docs[voronoi.least_reachable(links)]], links @ copies[docs]])
             found.append(rows[:, links.any(axis=1)])
         return pa.table(list(np.concatenate(found, axis=1)), ["doc_id", "linked_to", "n_links"])
-
-
-def _sets(shingles: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.frombuffer(packed, np.uint64) for packed in shingles.to_pylist()]

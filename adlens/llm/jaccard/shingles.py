@@ -33,6 +33,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.bincount(text[distinct], minlength=len(texts))
 
 
+def unpack_sets(shingles: pa.ChunkedArray) -> list[np.ndarray]:
+    """The sets of a column that holds each as bytes."""
+    return [np.frombuffer(packed, np.uint64) for packed in shingles.to_pylist()]
+
+
 class Overlaps(NamedTuple):
     """The sizes of the intersection and the union of each of some sets with each of some others."""
 

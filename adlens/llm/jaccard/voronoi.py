@@ -25,6 +25,7 @@ STALLED = 0.75
 # from all real pivots, which would otherwise lie in every window.
 _OUTER_DISTANCE = 0.5
 _ROUNDING = 1e-9
+_MOST_STAYS = 1.5
 
 _DIRECT_DOCUMENTS = 64
 LOCAL_MARKS = range(48, 61)
@@ -40,26 +41,34 @@ class Placement(NamedTuple):
 
 
 def choose_pivots(candidates: Sequence[np.ndarray], threshold: Fraction) -> list[int]:
-    """The candidates that lie outside each other's windows, central ones first."""
+    """Candidates outside each other's windows, central ones first, as long as they make few copies of the others."""
     distances = overlaps(candidates).distances()
-    chosen: list[int] = []
+    chosen = [distances.sum(axis=1).argmin()]
     for candidate in np.argsort(distances.sum(axis=1), kind="stable"):
         if (distances[candidate, chosen] > 2 * float(1 - threshold)).all():
-            chosen.append(candidate)
+            _, stays = _cells_and_windows(distances[:, [*chosen, candidate]], threshold)
+            chosen += [candidate] if stays.sum() <= _MOST_STAYS * len(candidates) else []
     return chosen
 
 
 def place(sets: Sequence[np.ndarray], pivots: Sequence[np.ndarray], threshold: Fraction) -> Placement:
     """Put each set into the cell of its nearest pivot and into the lower cells in whose window it lies."""
     measured = overlaps(sets, pivots)
-    distances = np.pad(measured.distances(), ((0, 0), (0, 1)), constant_values=_OUTER_DISTANCE)
+    home, stays = _cells_and_windows(measured.distances(), threshold)
+    docs, cells = np.nonzero(stays)
+    linked = np.pad(measured.reach(threshold), ((0, 0), (0, 1)))
+    return Placement(docs, cells, cells != home[docs], linked[docs, cells])
+
+
+def _cells_and_windows(to_pivots: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's own cell, and a mask of all cells that it stays in."""
+    outer = to_pivots.shape[1]
+    distances = np.pad(to_pivots, ((0, 0), (0, 1)), constant_values=_OUTER_DISTANCE)
     home = distances.argmin(axis=1)
     # The distance to the imagined pivot is the same for both documents of a pair, so half the window is enough.
-    window = float(1 - threshold) * np.where(home == len(pivots), 1, 2) + _ROUNDING
+    window = float(1 - threshold) * np.where(home == outer, 1, 2) + _ROUNDING
     near = distances <= (distances.min(axis=1) + window)[:, None]
-    docs, cells = np.nonzero(near & (np.arange(len(pivots) + 1) <= home[:, None]))
-    linked = np.pad(measured.reach(threshold), ((0, 0), (0, 1)))
-    return Placement(docs, cells, cells != home[docs], linked[docs, cells])
+    return home, near & (np.arange(outer + 1) <= home[:, None])
 
 
 def join_locally(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adlens.llm.census import HeldKeys, SharedKeys, map_with_shared_keys
-from adlens.llm.tasks import enumerate_runs, run_starts, scramble
+from adlens.llm.tasks import enumerate_runs, id_and_text, run_starts, scramble
 
 # A long document counts as several holders with so many windows each, which bounds the length of a passage.
 _PAGE_WINDOWS = 1 << 14
@@ -29,7 +29,7 @@ def shared_passages(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFr
     if min_bytes < _LEAST_WINDOW:
         raise ValueError(f"Repeats must have at least {_LEAST_WINDOW} bytes.")
     return map_with_shared_keys(
-        docs,
+        id_and_text(docs),
         lambda shard: _anchor_runs(shard, min_bytes).anchors,
         lambda shard, shared: _cut_passages(shard, shared, min_bytes),
         "doc_id bigint, text_crc bigint, start bigint, owner bigint, passage binary",

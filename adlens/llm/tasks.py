@@ -49,9 +49,9 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text")
 
 
-def count_shards(docs: DataFrame, shard_bytes: int) -> int:
-    """How many shards of about ``shard_bytes`` the texts fill, one at least."""
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES)).first()[0]
+def count_shards(docs: DataFrame, shard_bytes: int, column: str = "text") -> int:
+    """How many shards of about ``shard_bytes`` the values of a column fill, one at least."""
+    total = docs.agg(F.sum(F.zeroifnull(F.octet_length(column)).cast("long") + _ROW_BYTES)).first()[0]
     return -(-(total or 1) // shard_bytes)
 
 

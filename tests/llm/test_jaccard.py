@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from adlens.functions.frames import literal_rows
 from adlens.llm import jobs
 from adlens.llm.jaccard import drop_near_duplicates, jaccard_components, voronoi
-from adlens.llm.jaccard.blocking import profile_documents
+from adlens.llm.jaccard.blocking import profile_documents, without_loners
 from adlens.llm.jaccard.shingles import shingle_sets
 from adlens.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, run_sql, split, with_clashes
@@ -88,6 +89,15 @@ def test_a_common_line_does_not_make_documents_candidates(spark):
     assert profile_documents(docs, 5, Fraction(4, 5), 50_000).where("shingles IS NOT NULL").count() == 0
 
 
+def test_documents_that_only_share_a_template_leave_their_region(spark):
+    texts = [f"{prose('template', 150)} {prose(n, 50)}" for n in (*range(40), 0, 1)]
+    shingles, sizes = shingle_sets(pa.array(texts), 5)
+    sets = np.split(shingles, sizes.cumsum()[:-1])
+    rows = [("apart" if n == 41 else "together", n, own.tobytes()) for n, own in enumerate(sets)]
+    members = literal_rows(spark, rows, "region string, doc_id bigint, shingles binary")
+    assert sorted(row.doc_id for row in without_loners(members, Fraction(4, 5)).collect()) == [0, 40]
+
+
 def test_a_huge_group_of_near_copies_is_one_component(spark):
     texts = [edited(prose("hot", 300), n, 1) if n % 3 == 0 else prose(n, 30) for n in range(1800)]
     found = jaccard_components(documents(spark, enumerate(texts)), 3, 0.9, region_bytes=100_000)
