@@ -61,7 +61,8 @@ def extract_articles(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
     """A row per input row with its ``page_id``, its ``url`` and ``text``, the ``main_text`` of its whole ``html``.
 
     A page that is null, empty or without an article gives an empty text, and broken markup is read as far as it goes.
-    Null and repeated ids and addresses pass through, other columns are ignored, and no rows give no rows.
+    Time is linear in a page, however long or deeply nested. Null and repeated ids and addresses pass through, other
+    columns are ignored, and no rows give no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -36,8 +36,9 @@ def jaccard_components(
     ``count_links``, ``n_links`` is the number of documents that it is linked to directly. That takes every
     comparison within a group of near copies, most of which the groups alone do not need.
 
-    A text that is null or has no words is linked to nothing. Rows with the same ``doc_id`` are one document, and a
-    row with a null one takes no part and has a null group. Other columns are ignored, and no rows give no rows.
+    A text that is null or has no words is linked to nothing, and a very long one counts whole. Rows with the same
+    ``doc_id`` are one document, and a row with a null one takes no part and has a null group. Other columns are
+    ignored, and no rows give no rows.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("The similarity must be above 0 and at most 1, and a shingle needs a word.")

@@ -63,8 +63,9 @@ class LanguageModel:
         """A row per input row: ``doc_id``, ``language``, ``nearest_language`` and ``score``, the cosine from 0 to 1.
 
         ``language`` is the nearest one, or ``und`` if the text is too far from it. Both are ``und``, with score 0, if
-        the text is null or has no letter, or if nothing was learned. Ties go to the first language by name. Null and
-        repeated ids pass through, other columns are ignored, and no rows give no rows.
+        the text is null or has no letter, or if nothing was learned. A very long text counts whole. Ties go to the
+        first language by name. Null and repeated ids pass through, other columns are ignored, and no rows give no
+        rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

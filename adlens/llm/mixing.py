@@ -83,13 +83,15 @@ def plan_mix(
     whole if at least half of it fits, and left out otherwise. The same rows and seed give the same mix.
 
     A null source is a source like any other, and one without a positive weight gets nothing. Repeated weights add up.
-    Texts that are null or have no words have size 0 and are never drawn. Every row counts, also one that repeats
-    another or has a null ``doc_id``. Other columns are ignored, and no rows give an empty mix.
+    Texts that are null or have no words have size 0 and are never drawn, and a very long one goes whole to the shard
+    of its first block. Every row counts, also one that repeats another or has a null ``doc_id``. Other columns are
+    ignored, and no rows give an empty mix.
     """
     if budget < 0 or min(max_epochs, block_words, shard_words) < 1:
         raise ValueError("The budget must not be negative, and epochs, blocks and shards must be positive.")
     size = F.size(words_of(F.col("text"))).cast("long")
-    sized = checkpoint(docs.select(F.expr(_ROW_KEY).alias("row_key"), "doc_id", "source", size.alias("size")))
+    typed = docs.selectExpr(f"{_ROW_KEY} AS row_key", "bigint(doc_id)", "string(source)", "text")
+    sized = checkpoint(typed.withColumn("size", size).drop("text"))
     sources = checkpoint(
         _targets(sized, weights, budget, max_epochs).selectExpr(
             "*", "bigint(round(target)) AS quota", f"ceil(quota / {block_words}) AS blocks"
@@ -124,7 +126,8 @@ def plan_mix(
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows ``(source, weight)`` that repeat ``cycle`` over the sources in order of code points, a null one last."""
-    ranked = with_running_totals(checkpoint(docs.select("source").distinct()), [F.asc_nulls_last("source")], rank="1")
+    sources = checkpoint(docs.selectExpr("string(source)").distinct())
+    ranked = with_running_totals(sources, [F.asc_nulls_last("source")], rank="1")
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
     return ranked.select("source", weights[((F.col("rank") - 1) % len(cycle)).cast("int")].alias("weight"))
 

@@ -78,8 +78,8 @@ class QualityModel:
 def describe_documents(docs: DataFrame) -> DataFrame:
     """A row per input row with its ``doc_id`` and the ``STATISTICS`` of its whole text, as array ``statistics``.
 
-    A null text is described like an empty one, and both get a score. Null and repeated ids pass through, other
-    columns are ignored, and no rows give no rows.
+    A null text is described like an empty one, and both get a score, as does one of any length. Null and repeated ids
+    pass through, other columns are ignored, and no rows give no rows.
     """
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:

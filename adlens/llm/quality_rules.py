@@ -149,9 +149,9 @@ def judge_documents(
     The ``MEASURES`` named in ``report`` are added too. They are computed for all documents and the rules reuse them;
     any other is computed only for the documents that reach a rule that needs it.
 
-    A null text counts as empty, which the default rules find too short. A rule whose outcome is null passes. Each
-    row is judged by its text alone, so nulls elsewhere and repeated rows do not matter. Columns with the names of the
-    added ones are replaced, and no rows give no rows.
+    A null text counts as empty, which the default rules find too short, and a very long one is measured whole. A rule
+    whose outcome is null passes. Each row is judged by its text alone, so nulls elsewhere and repeated rows do not
+    matter. Columns with the names of the added ones are replaced, and no rows give no rows.
     """
     measures = _measures(F.col("text"))
     measured = docs.withColumns({name: measures[name] for name in report})

@@ -52,8 +52,9 @@ def remove_repeats(
     - ``kept_bytes``: exactly the remaining bytes;
     - ``text``: the remaining text, without any character that lost some of its bytes.
 
-    A null text stays null and keeps no bytes. Rows with the same ``doc_id`` remove nothing from each other, and a row
-    with a null one takes no part and stays whole. No rows give no rows.
+    A null or empty text stays as it is and keeps no bytes, and a very long one is searched whole. Rows with the same
+    ``doc_id`` remove nothing from each other, and a row with a null one takes no part and stays whole. No rows give
+    no rows.
     """
     passages = checkpoint(shared_passages(docs, min_bytes, shard_bytes))
     spans = checkpoint(
