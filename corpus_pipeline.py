@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns of ``documents``; any other column of the input is dropped. No documents give no rows at every stage.
+the columns of ``documents``; any other column of the input is dropped. Texts of any length are taken whole, a null
+``lang`` or ``n_chars`` passes through, and no documents give no rows at every stage.
 
     spark-submit --py-files adlens.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -19,17 +20,26 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them all with a null or empty text."""
+    """Drop the documents that a quality rule rejects.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return quality_rules.judge_documents(docs.select(DOCUMENT_COLUMNS)).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the first. Repeated rows become one."""
+    """Of documents that share 80% of their five-word shingles, keep the one with the least id.
+
+    Repeated rows become one. Texts without words resemble nothing and stay, as do all rows without an id.
+    """
     return jaccard.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=5, similarity=0.8)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the 50-byte strings that earlier documents have too, and drop a document that loses everything."""
+    """Cut out the 50-byte strings that earlier documents have too, and drop a document that loses everything.
+
+    Null and empty texts and rows without an id stay as they are. Repeated rows take nothing from each other.
+    """
     cut = F.size("removed_spans") > 0
     return (
         repeats.remove_repeats(docs.select(DOCUMENT_COLUMNS), min_bytes=50)
@@ -40,14 +50,20 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw whole documents to the sources' target weights. One that is drawn again is a repeated row."""
+    """Draw whole documents to the sources' target weights. One that is drawn again is a repeated row.
+
+    Texts without words are never drawn. A null source is a source of its own, and repeated rows each count.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     mix = mixing.plan_mix(docs, mixing.cycled_weights(docs, jobs.SOURCE_WEIGHTS), whole_documents=True)
     return mix.apply(docs).select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in the training sequences."""
+    """Tokenize every row, and return its pieces with their ids and their places in the training sequences.
+
+    A null or empty text is one end-of-document id. Repeated rows and rows without an id are packed like any other.
+    """
     return jobs.packed_pieces(docs)
 
 
