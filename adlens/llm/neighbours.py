@@ -53,6 +53,23 @@ class Forest(NamedTuple):
         grown = zip(*(_grow_tree(lifted, leaf_bounds, random) for _ in range(trees)), strict=True)
         return cls(points, ids[order], np.append(starts, len(ids)), *map(np.stack, grown), leaf_bounds)
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Self:
+        forest = cls(**np.load(io.BytesIO(stored)))
+        return forest._replace(points=forest.points.astype(np.float64), normals=forest.normals.astype(np.float32))
+
+    def to_bytes(self) -> bytes:
+        """The arrays in the narrowest types that lose nothing."""
+        with np.errstate(over="ignore"):
+            single = self.points.astype(np.float32)
+        narrow = self._replace(
+            points=single if (single == self.points).all() else self.points,
+            normals=self.normals.astype(np.float16),
+            layouts=self.layouts.astype(np.min_scalar_type(len(self.points))),
+        )
+        np.savez(stored := io.BytesIO(), **narrow._asdict())
+        return stored.getvalue()
+
     def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
         """The points of all leaves of all trees, the most promising leaf first."""
         lifted = _on_sphere(query[None])[0]
@@ -107,22 +124,22 @@ def build_index(
     recall: float = 0.96,
     trees: int = 32,
     leaf_size: int = 64,
-    shard_values: int = 4 << 20,
+    shard_values: int = 2 << 20,
     seed: int = 0,
 ) -> DataFrame:
     """Index every usable ``(vec_id, embedding)`` so that searches find about ``recall`` of the ``k`` nearest.
 
     A shard holds about ``shard_values`` numbers. The index is a plain table, with a few rows per shard, that can be
     stored and searched many times. A row is not usable if its id is null, or its vector is null, zero or holds a null
-    or non-finite number. Of rows with the same id, the least vector counts. Other columns are ignored.
+    or non-finite number. Of equally long vectors with one id, the least counts. Other columns are ignored.
     """
     if min(k, trees) < 1 or leaf_size < 2 or not 0 < recall <= 1:
         raise ValueError("An index needs a neighbour, a tree, leaves of two vectors and a recall above 0 and up to 1.")
 
     def grow(shard: pa.Table) -> pa.Table:
-        forest = Forest.grow(shard["vec_id"].to_numpy(), _matrix(shard), trees, leaf_size, seed)
-        np.savez(stored := io.BytesIO(), **forest._asdict())
-        parts = [stored.getbuffer()[start : start + _PART_BYTES] for start in range(0, stored.tell(), _PART_BYTES)]
+        forest = Forest.grow(*_ids_and_vectors(shard), trees, leaf_size, seed)
+        stored = forest.to_bytes()
+        parts = [stored[start : start + _PART_BYTES] for start in range(0, len(stored), _PART_BYTES)]
         return pa.table(
             {
                 **{name: pa.repeat(shard[name][0], len(parts)) for name in ("dimensions", "shard")},
@@ -139,7 +156,7 @@ def build_index(
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 20, skip_own_id: bool = True, block_queries: int = 1024
+    index: DataFrame, queries: DataFrame, k: int = 20, skip_own_id: bool = True, block_queries: int = 4096
 ) -> DataFrame:
     """The ``k`` indexed vectors with the largest inner product found for each usable ``(vec_id, embedding)``.
 
@@ -152,11 +169,11 @@ def search(
         if not len(parts) or not len(block):
             return pa.table({})
         stored = (parts["forest"][row].as_buffer() for row in np.argsort(parts["part"].to_numpy()))
-        forest = Forest(**np.load(io.BytesIO(b"".join(stored))))
-        query_ids, probes = block["vec_id"].to_numpy(), parts["probes"][0].as_py()
+        forest = Forest.from_bytes(b"".join(stored))
+        (query_ids, vectors), probes = _ids_and_vectors(block), parts["probes"][0].as_py()
         found = [
             forest.nearest(query, k, probes, without=query_id if skip_own_id else None)
-            for query_id, query in zip(query_ids, _matrix(block), strict=True)
+            for query_id, query in zip(query_ids, vectors, strict=True)
         ]
         ids, scores = map(np.concatenate, zip(*found, strict=True))
         askers = np.repeat(query_ids, [len(own) for own, _ in found])
@@ -176,14 +193,12 @@ def search(
 
 def _deal(vectors: DataFrame, name: str, groups: str) -> tuple[DataFrame, DataFrame]:
     """The usable vectors, hashed into ``groups`` per length as column ``name``, and those numbers of groups."""
-    usable = vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)").where(
+    usable = vectors.selectExpr("bigint(vec_id)", "embedding", "size(embedding) AS dimensions").where(
         """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
     )
-    distinct = aggregate(usable, ["vec_id"], "min(embedding) AS embedding", "size(min(embedding)) AS dimensions")
-    distinct = checkpoint(distinct)
-    counts = _groups_per_length(distinct, groups)
-    dealt = distinct.join(counts, "dimensions").withColumn(name, F.expr(f"pmod(xxhash64('{name}', vec_id), groups)"))
+    counts = _groups_per_length(usable, groups)
+    dealt = usable.join(counts, "dimensions").withColumn(name, F.expr(f"pmod(xxhash64('{name}', vec_id), groups)"))
     return dealt.drop("groups"), counts
 
 
@@ -193,8 +208,13 @@ def _groups_per_length(rows: DataFrame, groups: str) -> DataFrame:
     return F.broadcast(counts) if counts.count() <= _BROADCAST_LENGTHS else counts
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, each with its least vector in double precision."""
+    ids = rows["vec_id"].to_numpy()
+    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    order = np.lexsort((*vectors.T[::-1], ids))
+    firsts = order[run_starts(ids[order])]
+    return ids[firsts], vectors[firsts].astype(np.float64)
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
@@ -221,7 +241,7 @@ def _grow_tree(
         own = layout[leaf_bounds[first] : leaf_bounds[first + width]]
         one = int(draws[0] * len(own))
         direction = points[own[one]] - points[own[one - 1 - int(draws[1] * (len(own) - 1))]]
-        normals[node] = direction / (np.sqrt(direction.dot(direction)) or 1)
+        normals[node] = (direction / (np.sqrt(direction.dot(direction)) or 1)).astype(np.float16)
         heights = points[own] @ normals[node]
         order = np.argsort(heights)
         middle = leaf_bounds[first + width // 2] - leaf_bounds[first]
