@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adlens.distributed.joins import SaltedJoin
 from adlens.functions.frames import aggregate
+from adlens.llm.repeats.passages import shared_windows
 from adlens.llm.repeats.suffix_array import SuffixArray
 from adlens.llm.tasks import checkpoint
 
@@ -61,15 +62,18 @@ class CellSearch:
         )
 
     def _across_cells(self, undecided: DataFrame) -> DataFrame:
-        """A window arrives only from the first document of each cell, so none has many rows."""
+        """Compare the bytes of the windows that a count of hashes leaves.
+
+        A window arrives only from the first document of each cell, so none has many rows.
+        """
+        stretches = undecided.selectExpr("passage_id", "offset", "first_doc_id AS doc_id", "content")
         return (
-            undecided.selectExpr("*", f"explode(sequence(0, int(length) - {self.min_bytes})) AS shift")
-            .withColumn("content", F.expr(f"substring(content, shift + 1, {self.min_bytes})"))
+            shared_windows(stretches, self.min_bytes)
             .selectExpr(
                 "passage_id",
-                "offset + shift AS offset",
+                "offset",
                 f"{self.min_bytes}L AS length",
-                "min(first_doc_id) OVER (PARTITION BY content) AS first_doc_id",
+                "min(doc_id) OVER (PARTITION BY content) AS first_doc_id",
                 "count(*) OVER (PARTITION BY content) AS holders",
                 "content",
             )

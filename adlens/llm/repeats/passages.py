@@ -37,6 +37,37 @@ def shared_passages(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFr
     )
 
 
+def shared_windows(stretches: DataFrame, width: int) -> DataFrame:
+    """The single windows of the rows ``(passage_id, offset, doc_id, content)`` whose hash another row has too.
+
+    Every window is a key here, so a shard holds much less text.
+    """
+
+    def windows(shard: pa.Table) -> tuple[HeldKeys, np.ndarray]:
+        contents = shard["content"].to_pylist()
+        sizes = np.array([len(content) for content in contents])
+        rows, shifts = enumerate_runs(sizes - width + 1)
+        keys = _hash_substrings(b"".join(contents), (sizes.cumsum() - sizes)[rows] + shifts, width)
+        return HeldKeys(keys, rows, shard["doc_id"].to_numpy()), shifts
+
+    def spell_out(shard: pa.Table, shared: SharedKeys) -> pa.Table:
+        held, shifts = windows(shard)
+        places, contents = shared.find(held.keys)[0], shard["content"].to_pylist()
+        rows, shifts = held.holders[places], shifts[places]
+        spelled = [contents[row][shift : shift + width] for row, shift in zip(rows, shifts, strict=True)]
+        return pa.table(
+            {
+                "passage_id": shard["passage_id"].take(rows),
+                "offset": shard["offset"].to_numpy()[rows] + shifts,
+                "doc_id": shard["doc_id"].take(rows),
+                "content": pa.array(spelled, pa.binary()),
+            }
+        )
+
+    schema = "passage_id binary, offset bigint, doc_id bigint, content binary"
+    return map_with_shared_keys(stretches, lambda shard: windows(shard)[0], spell_out, schema, 512 << 10, "content")
+
+
 class _Runs(NamedTuple):
     """The runs of windows with one anchor: their document, and where in it their first and last window start."""
 
