@@ -39,6 +39,7 @@ def map_texts(
             starts = run_starts((sizes.cumsum() - sizes) // batch_bytes)
             for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
                 yield work(batch.slice(start, length))
+                pa.default_memory_pool().release_unused()
 
     make_importable(rows.sparkSession)
     return rows.mapInArrow(run, schema)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from adlens.llm.words import split_words
 
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 1_000_000
 _IDS = pa.list_(pa.uint32())
 
 # Words are tokenized many at a time, with this control character between them to tell their ids apart.
