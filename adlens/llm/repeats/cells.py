@@ -64,7 +64,7 @@ class CellSearch:
     def _across_cells(self, undecided: DataFrame) -> DataFrame:
         """Compare the bytes of the windows that a count of hashes leaves.
 
-        A window arrives only from the first document of each cell, so none has many rows.
+        A window arrives only from the first document of each cell that has it, as often as it occurs there.
         """
         stretches = undecided.selectExpr("passage_id", "offset", "first_doc_id AS doc_id", "content")
         return (
