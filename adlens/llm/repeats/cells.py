@@ -64,21 +64,13 @@ class CellSearch:
     def _across_cells(self, undecided: DataFrame) -> DataFrame:
         """Compare the bytes of the windows that a count of hashes leaves.
 
-        A window arrives only from the first document of each cell that has it, as often as it occurs there.
+        A window can arrive from every cell of its owner, so it is tallied by partial aggregates and a salted join.
         """
         stretches = undecided.selectExpr("passage_id", "offset", "first_doc_id AS doc_id", "content")
-        return (
-            shared_windows(stretches, self.min_bytes)
-            .selectExpr(
-                "passage_id",
-                "offset",
-                f"{self.min_bytes}L AS length",
-                "min(doc_id) OVER (PARTITION BY content) AS first_doc_id",
-                "count(*) OVER (PARTITION BY content) AS holders",
-                "content",
-            )
-            .where("holders > 1")
-            .drop("holders")
+        windows = checkpoint(shared_windows(stretches, self.min_bytes))
+        tallies = aggregate(windows, ["content"], "min(doc_id) AS first_doc_id", "sum(size(offsets)) AS occurrences")
+        return SaltedJoin(windows, ["content"]).join(tallies.where("occurrences > 1")).selectExpr(
+            "passage_id", "explode(offsets) AS offset", f"{self.min_bytes}L AS length", "first_doc_id", "content"
         )
 
     def _search(self, cell: pa.Table) -> pa.Table:

@@ -40,7 +40,8 @@ def shared_passages(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFr
 def shared_windows(stretches: DataFrame, width: int) -> DataFrame:
     """The single windows of the rows ``(passage_id, offset, doc_id, content)`` whose hash another row has too.
 
-    Every window is a key here, so a shard holds much less text.
+    A window has one row per passage, with all its ``offsets`` there. Every window is a key here, so a shard holds much
+    less text.
     """
 
     def windows(shard: pa.Table) -> tuple[HeldKeys, np.ndarray]:
@@ -55,16 +56,16 @@ def shared_windows(stretches: DataFrame, width: int) -> DataFrame:
         places, contents = shared.find(held.keys)[0], shard["content"].to_pylist()
         rows, shifts = held.holders[places], shifts[places]
         spelled = [contents[row][shift : shift + width] for row, shift in zip(rows, shifts, strict=True)]
-        return pa.table(
-            {
-                "passage_id": shard["passage_id"].take(rows),
-                "offset": shard["offset"].to_numpy()[rows] + shifts,
-                "doc_id": shard["doc_id"].take(rows),
-                "content": pa.array(spelled, pa.binary()),
-            }
-        )
-
-    schema = "passage_id binary, offset bigint, doc_id bigint, content binary"
+        keys = {
+            "passage_id": shard["passage_id"].take(rows),
+            "doc_id": shard["doc_id"].take(rows),
+            "content": pa.array(spelled, pa.binary()),
+        }
+        occurrences = pa.table({**keys, "offset": shard["offset"].to_numpy()[rows] + shifts})
+        gathered = occurrences.group_by(list(keys), use_threads=False).aggregate([("offset", "list")])
+        return gathered.rename_columns({"offset_list": "offsets"})
+
+    schema = "passage_id binary, doc_id bigint, content binary, offsets array<bigint>"
     return map_with_shared_keys(stretches, lambda shard: windows(shard)[0], spell_out, schema, 512 << 10, "content")
 
 

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from adlens.llm import jobs
 from adlens.llm.repeats import maximal_repeats, remove_repeats
+from adlens.llm.repeats.passages import shared_windows
 from adlens.llm.repeats.suffix_array import SuffixArray, common_prefixes, sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import keyed
@@ -89,6 +90,13 @@ def test_removal_equals_a_dictionary_of_all_windows(spark, width, cell_bytes):
     assert sorted(found, key=repr) == sorted(brute_force(rows, width), key=repr)
 
 
+def test_a_window_of_periodic_text_travels_once_per_passage(spark):
+    rows = [(b"p", 10, 1, b"ab" * 500), (b"q", 0, 2, b"ab" * 25), (b"r", 0, 3, b"c" * 60)]
+    stretches = spark.createDataFrame(rows, "passage_id binary, offset bigint, doc_id bigint, content binary")
+    windows = [(row.doc_id, row.content, row.offsets) for row in shared_windows(stretches, 50).collect()]
+    assert sorted(windows) == [(1, b"ab" * 25, list(range(10, 961, 2))), (2, b"ab" * 25, [0])]
+
+
 def test_a_character_that_loses_a_byte_leaves_the_text(spark):
     passage = "0123456789" * 6
     result = remove_repeats(documents(spark, [(1, f"{passage}é"), (2, f"own {passage}è rest"), (3, None)]))
