@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a year of date folders directly is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
 

@@ -6,7 +6,7 @@ from adlens.distributed.joins import SaltedJoin
 from adlens.functions.dates import MONTH_START
 from adlens.functions.frames import stack
 from adlens.operators.restatements import apply_restatements, newest_restatements
-from adlens.operators.unify import unify
+from adlens.operators.unify import Staging, unify
 from adlens.schemas import DELIVERY, GRAIN
 from adlens.session import materialize
 from adlens.warehouse.staging import read_staging
@@ -29,9 +29,9 @@ def record(update: Update, restatements: DataFrame) -> DataFrame:
     return winners
 
 
-def corrected_staging(snapshot: Snapshot) -> DataFrame:
-    """What the fact table should hold: all staged rows, with all stored corrections applied."""
-    fact = unify(read_staging(snapshot))
+def corrected_staging(snapshot: Snapshot, staged: Staging | None = None) -> DataFrame:
+    """What the fact table should hold: the ``staged`` rows, by default the stored ones, with all stored corrections."""
+    fact = unify(staged or read_staging(snapshot))
     return apply_restatements(fact, snapshot.read(APPLIED)) if snapshot.has(APPLIED) else fact
 
 

@@ -18,7 +18,7 @@ from adlens.operators.restatements import apply_restatements
 from adlens.operators.unify import Staging, unify
 from adlens.platforms import Platform
 from adlens.schemas import DELIVERY, GRAIN
-from adlens.session import materialize
+from adlens.session import materialize, run_concurrently
 from adlens.warehouse import corrections, staging
 from adlens.warehouse.publishing import register_views
 from adlens.warehouse.store import Snapshot, Table, Update, Warehouse
@@ -45,11 +45,17 @@ def save_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
 def rebuild(warehouse: Warehouse, history: Staging | None = None) -> None:
     """Replace the fact table by what stored staging and the stored corrections give.
 
-    ``history`` first takes the place of the staged rows that were given this way before. Loaded files stay.
+    ``history`` takes the place of the staged rows that were given this way before. Loaded files stay. It goes to
+    staging and to the fact table side by side, so it must give the same rows each time that it is read.
     """
+    history = history or {}
     with warehouse.update() as update:
-        staging.replace_history(update, history or {})
-        _replace_fact(update, corrections.corrected_staging(update))
+        staged = staging.with_history(update, history)
+        writes = [
+            lambda: staging.replace_history(update, history),
+            lambda: _replace_fact(update, corrections.corrected_staging(update, staged)),
+        ]
+        run_concurrently(warehouse.spark, writes)
 
 
 def build_if_absent(warehouse: Warehouse, history: Callable[[], Staging]) -> Warehouse:

@@ -32,10 +32,21 @@ def read_staging(snapshot: Snapshot) -> dict[str, DataFrame]:
     return {name: snapshot.read(table) for name, table in tables.items()}
 
 
+def with_history(snapshot: Snapshot, history: Staging) -> dict[str, DataFrame]:
+    """What ``read_staging`` will give after ``replace_history``, without waiting for its writes."""
+    if not history:
+        return read_staging(snapshot)
+    staged = {name: snapshot.read(table) for name, table in stored_tables(snapshot).items() if name not in history}
+    for platform, rows in by_platform(history):
+        rows, appended = rows.selectExpr(*platform.layout), snapshot.read_appended(staging_table(platform))
+        staged[platform.name] = rows if appended is None else rows.unionByName(appended)
+    return staged
+
+
 def replace_history(update: Update, history: Staging) -> None:
     """Start the given platforms' staging tables from these rows. What was loaded or saved into them stays."""
     writes = (
-        partial(update.replace, staging_table(platform), rows.select(*platform.layout), keep_appended=True)
+        partial(update.replace, staging_table(platform), rows.selectExpr(*platform.layout), keep_appended=True)
         for platform, rows in by_platform(history)
     )
     run_concurrently(update.spark, writes)

@@ -103,12 +103,20 @@ class Snapshot:
             folders = [folder for folder in folders if folder.endswith(wanted)]
         return self._read_folders(table, folders)
 
+    def read_appended(self, table: Table) -> DataFrame | None:
+        """The rows that were appended to a table, or none if nothing was."""
+        folders = self._appended_folders(table)
+        return self._read_folders(table, folders) if folders else None
+
     def describe(self, table: Table) -> dict:
         """A table's ``columns``, ``partition_by`` and ``folders``."""
         if not self.has(table):
             raise MissingTableError(f"The warehouse at {self._root.path} has no table {table.name}.")
         return self._tables[table.name]
 
+    def _appended_folders(self, table: Table) -> list[str]:
+        return [folder for folder in self.folders(table) if folder.startswith(_ADDED)]
+
     def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         columns, base = self.describe(table)["columns"], f"{self._root.path}/{table.name}"
         if not folders:
@@ -127,7 +135,7 @@ class Update(Snapshot):
             rows = rows.repartitionByRange(*table.order_by, F.spark_partition_id())
         elif table.partition_by:
             rows = _clustered(rows, table)
-        self._write(table, rows, [folder for folder in self.folders(table) if keep_appended and _ADDED in folder])
+        self._write(table, rows, self._appended_folders(table) if keep_appended else [])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
