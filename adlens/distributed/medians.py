@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.frames import aggregate, with_constants
+from adlens.functions.frames import aggregate, with_constants, with_literals
 
 # Histogram buckets between a value and its double. There are 2**52 doubles in that range.
 _RESOLUTIONS = (2**12, 2**32)
@@ -24,11 +24,12 @@ _MEDIANS = {
 
 
 def with_medians(
-    rows: DataFrame, columns: Sequence[str], period: str | None = None, kind: str = "continuous"
+    rows: DataFrame, columns: Sequence[str], period: str | None = None, kind: str = "continuous", lazy: bool = False
 ) -> DataFrame:
     """Add ``median_<column>`` for each column, over all rows or over those of the same ``period`` date.
 
-    Each median skips its own nulls. No job starts, but ``rows`` is read repeatedly, so it should be materialized.
+    Each median skips its own nulls. ``rows`` is read repeatedly, so it should be materialized. Medians over all rows
+    are computed now, unless ``lazy`` leaves them in the plan, as a view needs it.
     """
     if kind not in _MEDIANS:
         raise ValueError(f"Unknown median {kind!r}; expected one of {sorted(_MEDIANS)}.")
@@ -48,7 +49,9 @@ def with_medians(
         by,
         *(f"{_MEDIANS[kind]} FILTER (WHERE position = {at}) AS median_{name}" for at, name in enumerate(columns)),
     )
-    return rows.join(F.broadcast(medians), period, "left") if period else with_constants(rows, medians)
+    if period:
+        return rows.join(F.broadcast(medians), period, "left")
+    return with_constants(rows, medians) if lazy else with_literals(rows, medians)
 
 
 def _middle_ranges(values: DataFrame, series: list[str], resolution: int) -> DataFrame:

@@ -9,7 +9,7 @@ from adlens.session import materialize
 
 
 def with_slice(
-    rows: DataFrame, order: Sequence[Column | str], name: str, slices: int | None = None
+    rows: DataFrame, order: Sequence[Column | str], name: str = "_slice", slices: int | None = None
 ) -> DataFrame:
     """Cut the ordered rows into evenly filled slices and add the slice's number, from 0, as column ``name``.
 
@@ -28,7 +28,11 @@ def with_running_totals(
     The value ``"1"`` gives the row number. Each slice of the order accumulates on its own and then adds the
     totals of the slices before it. ``order`` must not have ties, and values must not be null.
     """
-    sliced = with_slice(rows, order, "_slice", slices)
+    return accumulate_slices(with_slice(rows, order, slices=slices), order, **totals)
+
+
+def accumulate_slices(sliced: DataFrame, order: Sequence[Column | str], **totals: str) -> DataFrame:
+    """``with_running_totals`` from the result of ``with_slice``, for a plan that has another use for those rows."""
     summed = {name: F.sum(F.expr(value)) for name, value in totals.items()}
 
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -31,6 +31,12 @@ def with_constants(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     return rows.withColumn("_constants", packed).selectExpr("*", "_constants.*").drop("_constants")
 
 
+def with_literals(rows: DataFrame, single_row: DataFrame) -> DataFrame:
+    """``with_constants``, but computed now. A long subquery would be copied and optimized again for every use."""
+    (values,) = single_row.collect()
+    return rows.withColumns({name: F.lit(values[name]).cast(kind) for name, kind in single_row.dtypes})
+
+
 def with_overall(rows: DataFrame, *aggregates: str) -> DataFrame:
     """Add aggregates over all rows to every row, without gathering the rows in one window partition."""
     return with_constants(rows, aggregate(rows, [], *aggregates))

@@ -113,10 +113,11 @@ def _scenario_sides(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Each scenario with the present ``_micros`` and ``_conversions`` of its source, its target and the total.
 
     Every attribute of a cell is a row that an ordinary join matches with the sides that name it. A campaign that
-    fits both sides is a target.
+    fits both sides is a target. The campaigns' totals are read twice, so they should be materialized.
     """
+    move = ["scenario", "fraction", "cpa_degradation"]
     sides = scenarios.selectExpr(
-        "scenario",
+        *move,
         "target_level",
         "target_value",
         "stack(2, 'source', source_level, source_value, 'target', target_level, target_value) AS (side, level, value)",
@@ -125,19 +126,20 @@ def _scenario_sides(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
     attributes = "map(" + ", ".join(f"'{level}', {level}" for level in SCENARIO_LEVELS) + ")"
     matches = (
         cells.selectExpr("*", f"explode({attributes}) AS (level, value)")
-        .join(sides, ["level", "value"])
+        .join(sides, ["level", "value"], "right")
         .where(f"side = 'target' OR ({attributes}[target_level] = target_value) IS NOT TRUE")
     )
-    side_totals = aggregate(
+    moves = aggregate(
         matches,
-        ["scenario"],
-        "sum(spend_micros) FILTER (WHERE side = 'source') AS source_micros",
-        "sum(spend_micros) FILTER (WHERE side = 'target') AS target_micros",
+        move,
+        sum_micros("if(side = 'source', spend_micros, 0)") + " AS source_micros",
+        sum_micros("if(side = 'target', spend_micros, 0)") + " AS target_micros",
         "sum(conversions) FILTER (WHERE side = 'source') AS source_conversions",
         "sum(conversions) FILTER (WHERE side = 'target') AS target_conversions",
     )
-    portfolio = aggregate(cells, [], "sum(spend_micros) AS total_micros", "sum(conversions) AS total_conversions")
-    moves = scenarios.select("scenario", "fraction", "cpa_degradation").join(side_totals, "scenario", "left")
+    portfolio = aggregate(
+        campaigns, [], f"{sum_micros('spend_micros')} AS total_micros", "sum(conversions) AS total_conversions"
+    )
     return with_constants(moves, portfolio).fillna(0)
 
 
@@ -149,4 +151,4 @@ def _cells(campaigns: DataFrame, sides: DataFrame) -> DataFrame:
     named = sides.where("level = 'campaign_id'").selectExpr("value AS campaign_id", "value AS named_id").distinct()
     cell = ["platform", "named_id AS campaign_id", "quadrant"]
     marked = campaigns.join(named, "campaign_id", "left")
-    return materialize(total_delivery(marked, cell))
+    return total_delivery(marked, cell)

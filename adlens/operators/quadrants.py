@@ -45,7 +45,7 @@ def campaign_quadrant(fact: DataFrame, median: str = "continuous") -> DataFrame:
 
 def campaign_quadrant_view(fact: DataFrame) -> DataFrame:
     """``campaign_quadrant`` as one lazy plan. It reads ``fact`` twice, but starts no job and stores nothing."""
-    return with_quadrant(campaign_performance(fact)).selectExpr(*_REPORT_COLUMNS)
+    return with_quadrant(campaign_performance(fact), lazy=True).selectExpr(*_REPORT_COLUMNS)
 
 
 def quadrant_totals(fact: DataFrame) -> DataFrame:

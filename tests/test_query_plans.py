@@ -110,6 +110,12 @@ def test_exports_are_read_once(plans_of_job, name):
     assert not name.startswith("load") or len(plans) == 2
 
 
+@pytest.mark.parametrize("name", ["budget_reallocation", "reallocation_break_even", "campaign_efficiency"])
+def test_campaign_totals_are_the_only_stored_step(plans_of_job, name):
+    result, stored = plans_of_job(name)
+    assert "_ads.parquet" not in result and stored.count("FileScan") == 3
+
+
 def test_the_duplicate_check_shuffles_no_names(plans_of_job):
     assert not re.search(r"Aggregate\(keys?=\[[^]]*_name#", "".join(plans_of_job("check_duplicate_grain")))
 
