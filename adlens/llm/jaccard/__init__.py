@@ -64,10 +64,18 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one row of each group of ``jaccard_components``, that with the least id, with all its columns.
 
-    Rows with a null ``doc_id`` all stay. Of several rows with the surviving id, one stays.
+    Rows with a null ``doc_id`` all stay. Of several rows with one id, only that with the longest text takes part,
+    and ties are settled by the rows' values, never by their order.
     """
-    groups = jaccard_components(docs, shingle_words, similarity).where("doc_id = component_id")
-    survivors = checkpoint(aggregate(groups, ["doc_id"], "count(*) > 1 AS repeated"))
-    single = docs.join(survivors.where("NOT repeated"), "doc_id", "semi")
-    repeated = docs.join(checkpoint(survivors.where("repeated")), "doc_id", "semi").dropDuplicates(["doc_id"])
-    return docs.where("doc_id IS NULL").unionByName(single).unionByName(repeated)
+    unique = _one_row_per_id(docs.where("doc_id IS NOT NULL"))
+    groups = jaccard_components(unique, shingle_words, similarity)
+    survivors = checkpoint(groups.where("doc_id = component_id").select("doc_id"))
+    return docs.where("doc_id IS NULL").unionByName(unique.join(survivors, "doc_id", "semi"))
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """A count of the ids alone comes first, so that only the texts of repeated ids are aggregated."""
+    repeated = checkpoint(aggregate(docs, ["doc_id"], "count(*) AS n_rows").where("n_rows > 1"))
+    rivals = docs.join(repeated, "doc_id", "semi").selectExpr("doc_id", "struct(*) AS own")
+    chosen = aggregate(rivals, ["doc_id"], "max_by(own, struct(length(own.text), to_json(own))) AS own")
+    return docs.join(repeated, "doc_id", "anti").unionByName(checkpoint(chosen.select("own.*")))

@@ -30,7 +30,8 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the one with the least id.
 
-    Repeated rows become one. Texts without words resemble nothing and stay, as do all rows without an id.
+    Of rows with one id, that with the longest text counts. Texts without words resemble nothing and stay, as do all
+    rows without an id.
     """
     return jaccard.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=5, similarity=0.8)
 

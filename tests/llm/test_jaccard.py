@@ -113,6 +113,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [-2, 7, 8, 9, None, None]
 
 
+def test_of_rows_with_one_id_the_longest_text_takes_part(spark):
+    first, longer = prose(0, 100), prose(1, 200)
+    rows = [(1, first), (2, first), (2, longer), (3, longer), (3, "short"), (4, None), (4, "b"), (4, "a")]
+    kept = drop_near_duplicates(documents(spark, [*rows, (5, None), (5, None)]))
+    assert sorted(map(tuple, kept.collect())) == [(1, first), (2, longer), (4, "b"), (5, None)]
+
+
 def test_rows_without_an_id_and_empty_tables(spark):
     assert [tuple(row) for row in jaccard_components(documents(spark, [(None, "a b")])).collect()] == [(None, 1, None)]
     assert jaccard_components(documents(spark, [])).collect() == []
