@@ -83,7 +83,7 @@ def pack_documents(
     cut = partial(_cut_pieces, tokenizer_path=tokenizer_path, end_id=end_id, capacity=capacity)
     return (
         map_texts(docs, cut, _PIECES, batch_bytes=2 << 20)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "length"), shards).cast("int"))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), shards).cast("int"))
         .repartitionById(shards, "shard")
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids")
         .mapInArrow(partial(_place_shard, capacity=capacity), f"{_PIECES}, sequence_id bigint, offset bigint")

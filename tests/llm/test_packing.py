@@ -3,7 +3,7 @@
 import os
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -103,5 +103,12 @@ def test_the_job_needs_as_few_sequences_as_best_fit_decreasing(spark, encode, tm
         assert piece.ids_crc32 == zlib.crc32(as_bytes([*encode(texts[piece.doc_id]), 1][piece.start :][:4096]))
 
 
+def test_equally_long_pieces_without_an_id_are_spread_over_the_shards(spark):
+    docs = documents(spark, [(None, f"{n:04d}") for n in range(2000)])
+    packed = pack_documents(docs, tokenizer_path(), end_id=1, shard_bytes=20_000)
+    shards = Counter(row.sequence_id >> 32 for row in packed.collect())
+    assert shards.total() == 2000 and max(shards.values()) < 500
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(), end_id=1).collect() == []
