@@ -21,7 +21,8 @@ class SaltedJoin:
         hashes = rows.select(F.xxhash64(*key).alias("key"))
         total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(key, {min(salts, _MOST_HOT_KEYS)})").first()
         hot = [item for item, count in frequent if count > max(total / salts, salts)]
-        self._salts = F.when(F.xxhash64(*key).isin(hot), salts).otherwise(1)
+        self.is_hot = F.xxhash64(*key).isin(hot)
+        self._salts = F.when(self.is_hot, salts).otherwise(1)
         self._key, self._salt = list(key), "_".join(["_salt", *key])
         self.salted = rows.withColumn(self._salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), self._salts))
 
