@@ -31,34 +31,37 @@ _STRIDE = 1_000_000_007
 # Outcomes beyond so many standard deviations are less likely than a double can tell from zero.
 _REACH = 9
 
-_ROW_KEY = "concat_ws(':', doc_id, xxhash64(source IS NULL, source, text))"
+# The part before the slash decides a row's place in the mix. The rest only tells apart rows that agree in that part.
+_ROW_KEY = """concat(
+    concat_ws(':', doc_id, xxhash64(source IS NULL, source, text)), '/', xxhash64(to_json(struct(* EXCEPT (text)))))"""
 
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix, without the texts.
+    """A planned mix of the rows of ``corpus``. Only ``apply`` moves any text.
 
     ``documents`` has a row per input row: ``row`` (its number), ``row_key``, ``doc_id``, ``size`` in words, and its
     source's ``source_size`` and ``target``. ``draws`` has a row per use of a document: ``row``, ``row_key``, ``size``,
     ``epoch`` (from 0), the ``words`` taken, the ``shard`` and the ``position`` by which that shard is ordered.
     """
 
+    corpus: DataFrame
     documents: DataFrame
     draws: DataFrame
     shards: int
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """The planned rows of ``docs``, a shuffled partition per shard, with ``epoch`` and ``shard`` added or replaced.
+    def apply(self) -> DataFrame:
+        """The planned rows, a shuffled partition per shard, with ``epoch`` and ``shard`` added or replaced.
 
         A document that is taken in part ends after its last taken word.
         """
-        rows = docs.selectExpr(f"{_ROW_KEY} AS row_key", "struct(*) AS document").dropDuplicates(["row_key"])
+        rows = self.corpus.selectExpr(f"{_ROW_KEY} AS row_key", "struct(*) AS document")
         text = F.col("document.text")
         start = F.slice(F.split(text, f"(?<={NOT_SPACE})(?={SPACE})"), 1, F.col("words").cast("int"))
         taken = F.when(F.col("words") < F.col("size"), F.array_join(start, "")).otherwise(text)
         document = F.col("document").withField("text", taken)
         return (
-            rows.join(self.draws, "row_key")
+            fetch_drawn_rows(checkpoint(self.draws.drop("row")), rows)
             .repartitionById(self.shards, "shard")
             .sortWithinPartitions("position")
             .select(document.withField("epoch", F.col("epoch")).withField("shard", F.col("shard")).alias("document"))
@@ -84,8 +87,8 @@ def plan_mix(
 
     A null source is a source like any other, and one without a positive weight gets nothing. Repeated weights add up.
     Texts that are null or have no words have size 0 and are never drawn, and a very long one goes whole to the shard
-    of its first block. Every row counts, also one that repeats another or has a null ``doc_id``. Other columns are
-    ignored, and no rows give an empty mix.
+    of its first block. Every row counts, also one that repeats another or has a null ``doc_id``. Other columns stay
+    with their rows but do not change what is drawn, and no rows give an empty mix.
     """
     if budget < 0 or min(max_epochs, block_words, shard_words) < 1:
         raise ValueError("The budget must not be negative, and epochs, blocks and shards must be positive.")
@@ -118,12 +121,24 @@ def plan_mix(
     )
     draws = uses.join(checkpoint(deal_blocks(sources, shards, seed)), ["stream", "block"])
     return Mix(
+        docs,
         documents.select("row", "row_key", "doc_id", "size", "source_size", "target"),
         draws.select("row", "row_key", "size", "epoch", "words", "shard", "position"),
         shards,
     )
 
 
+def fetch_drawn_rows(draws: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each of the stored ``draws`` the row with its ``row_key``. Rows with one key must be equal.
+
+    The draws of a much-repeated row are salted, so that no task writes all its copies. They are joined apart from the
+    others, whose texts then meet their draws in the shuffle that drops their repeats.
+    """
+    by_key, distinct = SaltedJoin(draws, ["row_key"]), rows.dropDuplicates(["row_key"])
+    hot = by_key.join(distinct.where(by_key.is_hot), salted=by_key.salted.where(by_key.is_hot))
+    return distinct.join(draws.where(~by_key.is_hot), "row_key").unionByName(hot)
+
+
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows ``(source, weight)`` that repeat ``cycle`` over the sources in order of code points, a null one last."""
     sources = checkpoint(docs.selectExpr("string(source)").distinct())

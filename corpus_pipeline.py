@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     mix = mixing.plan_mix(docs, mixing.cycled_weights(docs, jobs.SOURCE_WEIGHTS), whole_documents=True)
-    return mix.apply(docs).select(DOCUMENT_COLUMNS)
+    return mix.apply().select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

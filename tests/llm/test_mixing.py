@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.frames import literal_rows
 from adlens.llm import jobs
-from adlens.llm.mixing import cycled_weights, deal_blocks, hypergeometric, plan_mix
+from adlens.llm.mixing import cycled_weights, deal_blocks, fetch_drawn_rows, hypergeometric, plan_mix
 from tests.llm.corpora import ODD_TEXTS, data_folder, prose, split, with_clashes
 from tests.support import keyed
 
@@ -86,7 +86,7 @@ def test_the_mixed_texts_fill_shuffled_shards(spark, whole_documents):
     docs = sourced(spark, ROWS)
     weights = cycled_weights(docs, (5, 2, 1))
     mix = plan_mix(docs, weights, whole_documents=whole_documents, block_words=100, shard_words=4000)
-    mixed = mix.apply(docs).collect()
+    mixed = mix.apply().collect()
 
     taken, loads = Counter(), Counter()
     for row in mixed:
@@ -102,5 +102,24 @@ def test_the_mixed_texts_fill_shuffled_shards(spark, whole_documents):
 def test_sources_without_weight_and_empty_tables_give_nothing(spark):
     docs = sourced(spark, [(1, "a", "one two"), (2, "b", "three four"), (3, "c", "five six seven")])
     weights = literal_rows(spark, [("a", 1.0), ("b", 0.0), ("unknown", 9.0)], "source string, weight double")
-    assert [row.doc_id for row in plan_mix(docs, weights).apply(docs).collect()] == [1, 1, 1]
-    assert plan_mix(docs.limit(0), weights).apply(docs.limit(0)).collect() == []
+    assert [row.doc_id for row in plan_mix(docs, weights).apply().collect()] == [1, 1, 1]
+    assert plan_mix(docs.limit(0), weights).apply().collect() == []
+
+
+def test_rows_that_differ_only_in_other_columns_keep_their_own_values(spark):
+    rows = [(1, "a", "one two", *others) for others in [("en", None), (None, "en"), ("de", "x"), ("de", "x")]]
+    docs = literal_rows(spark, rows, "doc_id bigint, source string, text string, lang string, `a.b` string")
+    docs = docs.withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+    mixed = plan_mix(docs, cycled_weights(docs, [1])).apply()
+    assert Counter(row[:5] for row in mixed.collect()) == Counter(rows)
+
+
+def test_the_copies_of_a_much_repeated_row_are_fetched_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    draws = session.range(9000).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS row_key")
+    fetched = fetch_drawn_rows(draws, draws.selectExpr("row_key", "concat('text ', row_key) AS text"))
+    found = fetched.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.text) for row in found) == [(n, f"text {n if n % 3 else 0}") for n in range(9000)]
+    assert max(Counter(row.task for row in found if row.row_key == "0").values()) < 1000
