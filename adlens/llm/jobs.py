@@ -94,11 +94,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, learned from four fifths of the labels."""
+    """Each document's probability of being good, learned from four fifths of the labels.
+
+    A label that is repeated counts once, and a document with both labels counts for both classes.
+    """
     described = checkpoint(quality_model.describe_documents(read_table(spark, data_dir, "documents")))
     held_out = _fold(5) == 0
-    labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
-    scored = quality_model.fit_quality_model(described.join(labels, "doc_id")).score(described)
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isin(0, 1))
+    labels = labels.selectExpr("bigint(doc_id)", "quality AS label").distinct()
+    scored = quality_model.fit_quality_model(SaltedJoin(described, ["doc_id"]).join(labels)).score(described)
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.3D) AS predicted"))
 
 

@@ -101,3 +101,13 @@ class TestQuality:
 
         flipped = labels.withColumn("quality", F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)"))
         assert_same_rows(jobs.quality_classifier(spark, data_folder(tmp_path, documents=docs, labels=flipped)), scored)
+
+    def test_repeated_labels_do_not_multiply_the_rows_of_a_repeated_id(self, spark, tmp_path):
+        texts = [(n, prose(n, 40 + n)) for n in range(40)]
+        docs, marks = documents(spark, texts + texts[:4] * 50), [(n, n % 2) for n in range(40)]
+
+        def scored(name, rows):
+            labels = literal_rows(spark, rows, "doc_id int, quality int")
+            return jobs.quality_classifier(spark, data_folder(tmp_path / name, documents=docs, labels=labels))
+
+        assert_same_rows(scored("repeated", marks + marks[:4] * 50 + [(None, 1), (5, None)]), scored("once", marks))
