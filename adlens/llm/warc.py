@@ -28,6 +28,7 @@ from adlens.llm.warc_format import DamagedRecord
 from adlens.warehouse.folder import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_WHOLE_NUMBER = re.compile(r"-?[0-9]{1,64}")
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 # The columns that are read from a record's fields. The page id is an extension field of this writer.
@@ -177,18 +178,20 @@ def _parse(files: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             try:
                 for fields, block in warc_format.parse_records(content.as_py()):
-                    row = {column: fields.get(name) for column, name in _TEXT_FIELDS.items()}
-                    row |= {column: _number(fields[name]) for column, name in _NUMBER_FIELDS.items() if name in fields}
-                    origin = fields.get("warc-segment-origin-id", row["record_id"])
-                    yield row | {"record_id": origin, "file": path, "payload": block}
+                    yield _row(fields, block) | {"file": path}
             except (ValueError, EOFError, OSError, zlib.error) as damage:
                 yield {"file": path, "error": f"unreadable archive: {damage}"}
 
 
-def _number(field: str) -> int:
-    if not -(1 << 63) <= (number := int(field)) < 1 << 63:
-        raise DamagedRecord("a number is out of range")
-    return number
+def _row(fields: dict[str, str], block: bytes) -> dict:
+    row = {column: fields.get(name) for column, name in _TEXT_FIELDS.items()}
+    numbers = {}
+    for column, name in _NUMBER_FIELDS.items():
+        if name in fields:
+            if not _WHOLE_NUMBER.fullmatch(fields[name]) or not -(1 << 63) <= int(fields[name]) < 1 << 63:
+                return row | {"error": f"{name} is no 64-bit number"}
+            numbers[column] = int(fields[name])
+    return row | numbers | {"record_id": fields.get("warc-segment-origin-id", row["record_id"]), "payload": block}
 
 
 def _reassemble(segments: Iterator[dict]) -> Iterator[dict]:
@@ -212,9 +215,9 @@ def _reassemble(segments: Iterator[dict]) -> Iterator[dict]:
 
 
 def _decoded(record: dict) -> dict:
-    if record.get("record_type") == "revisit":
+    if record.get("error") or record["record_type"] == "revisit":
         return record | {"payload": None}
-    if record.get("record_type") != "response" or "application/http" not in (record["content_type"] or "").lower():
+    if record["record_type"] != "response" or "application/http" not in (record["content_type"] or "").lower():
         return record
     try:
         return record | {"payload": warc_format.parse_response(record["payload"])}

@@ -90,3 +90,13 @@ def test_the_job_matches_its_statement(spark, tmp_path, n_pages):
     rows = pages(spark, [(n - 9, "u", texts[n % 9] if n % 9 < 7 else prose(n, 200)) for n in range(n_pages)])
     result = jobs.warc_round_trip(spark, data_folder(tmp_path, pages=rows))
     assert_same_rows(result, run_sql(ARCHIVED_PAYLOADS_SQL, pages=rows))
+
+
+@pytest.mark.parametrize("field, value", [("Page-ID", "seven"), ("WARC-Segment-Number", 1 << 63)])
+def test_a_bad_number_spoils_only_its_own_record(spark, tmp_path, field, value):
+    records = [{"WARC-Record-ID": "bad", field: value}, {"WARC-Record-ID": "next"}]
+    (tmp_path / "one.warc").write_bytes(b"".join(format_record(fields, b"block") for fields in records))
+    assert keyed(read_warc(spark, str(tmp_path)), "record_id", "payload", "error") == {
+        "bad": (None, f"{field.lower()} is no 64-bit number"),
+        "next": (b"block", None),
+    }
