@@ -11,8 +11,10 @@ sample of its vectors, and keeps the number of leaves at which it meets the targ
 import heapq
 import io
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import islice
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ _CALIBRATION_QUERIES = 100
 _BROADCAST_LENGTHS = 100_000
 
 
-class Forest(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Forest:
     """Balanced trees over the distinct ``points`` of a shard. Node ``n`` has the children ``2n`` and ``2n + 1``.
 
     Point ``p`` stands for ``ids[id_bounds[p]:id_bounds[p + 1]]``. Leaf ``l`` of tree ``t`` holds the points
@@ -56,32 +59,46 @@ class Forest(NamedTuple):
     @classmethod
     def from_bytes(cls, stored: bytes) -> Self:
         forest = cls(**np.load(io.BytesIO(stored)))
-        return forest._replace(points=forest.points.astype(np.float64), normals=forest.normals.astype(np.float32))
+        return replace(forest, points=forest.points.astype(np.float64), normals=forest.normals.astype(np.float32))
 
     def to_bytes(self) -> bytes:
         """The arrays in the narrowest types that lose nothing."""
         with np.errstate(over="ignore"):
             single = self.points.astype(np.float32)
-        narrow = self._replace(
+        narrow = replace(
+            self,
             points=single if (single == self.points).all() else self.points,
             normals=self.normals.astype(np.float16),
             layouts=self.layouts.astype(np.min_scalar_type(len(self.points))),
         )
-        np.savez(stored := io.BytesIO(), **narrow._asdict())
+        np.savez(stored := io.BytesIO(), **vars(narrow))
         return stored.getvalue()
 
+    @cached_property
+    def _trees(self) -> list[tuple[list[np.ndarray], list[float], list[np.ndarray]]]:
+        """Each tree's normals, cuts and leaves as lists, from which single items are much quicker to take."""
+        return [
+            (list(normals), cuts.tolist(), np.split(layout.astype(np.intp), self.leaf_bounds[1:-1]))
+            for normals, cuts, layout in zip(self.normals, self.cuts, self.layouts, strict=True)
+        ]
+
+    @cached_property
+    def _lifted(self) -> np.ndarray:
+        return _on_sphere(self.points)
+
     def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
         """The points of all leaves of all trees, the most promising leaf first."""
-        lifted = _on_sphere(query[None])[0]
+        height = _on_sphere(query[None])[0].dot
         n_trees, n_leaves = self.cuts.shape
         queue = [(0.0, tree, 1) for tree in range(n_trees)]
         while queue:
             missed, tree, node = heapq.heappop(queue)
+            normals, cuts, leaves = self._trees[tree]
             while node < n_leaves:
-                margin = float(self.normals[tree, node].dot(lifted) - self.cuts[tree, node])
+                margin = float(height(normals[node])) - cuts[node]
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (missed + margin * margin, tree, node ^ 1))
-            yield self.layouts[tree, self.leaf_bounds[node - n_leaves] : self.leaf_bounds[node - n_leaves + 1]]
+            yield leaves[node - n_leaves]
 
     def probes_for(self, recall: float, k: int) -> int:
         """How many leaves it takes to find that share of the ``k`` true neighbours of a sample of the points."""
@@ -106,7 +123,7 @@ class Forest(NamedTuple):
         reached = np.zeros(len(self.points), bool)
         while np.count_nonzero(reached) <= k and (more := list(islice(leaves, probes))):
             reached[np.concatenate(more)] = True
-        points = np.flatnonzero(reached)
+        points = self._contenders(np.flatnonzero(reached), query, k + 1)
         scores = np.einsum("ij,j->i", self.points[points], query)
         best = ~(scores < np.sort(scores)[-(k + 1) :][0])
         points, scores = points[best], scores[best]
@@ -117,6 +134,13 @@ class Forest(NamedTuple):
         ranked = ranked[ids[ranked] != without][:k]
         return ids[ranked], scores[ranked]
 
+    def _contenders(self, points: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
+        """The points that single precision, with all its possible rounding error, cannot rule out of the best ``k``."""
+        rough = self._lifted.take(points, axis=0) @ _on_sphere(query[None])[0]
+        error = (len(query) + 4) * np.finfo(np.float32).eps
+        place = max(len(points) - k, 0)
+        return points[rough >= np.partition(rough, place)[place] - 2 * error]
+
 
 def build_index(
     vectors: DataFrame,

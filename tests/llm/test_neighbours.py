@@ -82,3 +82,14 @@ def test_the_job_answers_every_twentieth_embedding(spark, datasets):
     found = ranked(jobs.nearest_neighbours(spark, datasets["sample"]))
     assert {query: len(own) for query, own in found.items()} == dict.fromkeys(range(0, len(rows), 20), 20)
     assert recall(found, np.array([row.embedding for row in rows]), 20) >= 0.9
+
+
+@pytest.mark.parametrize("outlier", [1.0, 1e30])
+def test_reranking_sees_differences_that_single_precision_cannot(outlier):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(4, 16)).repeat(100, axis=0) + 1e-8 * random.normal(size=(400, 16))
+    vectors[0] *= outlier
+    forest = Forest.from_bytes(Forest.grow(np.arange(400), vectors, trees=2, leaf_size=16, seed=0).to_bytes())
+    for query in random.normal(size=(20, 16)):
+        ids, _ = forest.nearest(query, k=5, probes=64, without=None)
+        assert ids.tolist() == np.argsort(-vectors @ query)[:5].tolist()
