@@ -137,8 +137,8 @@ def _scenario_sides(campaigns: DataFrame, scenarios: DataFrame) -> DataFrame:
         "sum(conversions) FILTER (WHERE side = 'source') AS source_conversions",
         "sum(conversions) FILTER (WHERE side = 'target') AS target_conversions",
     )
-    portfolio = aggregate(
-        campaigns, [], f"{sum_micros('spend_micros')} AS total_micros", "sum(conversions) AS total_conversions"
+    portfolio = total_delivery(campaigns, []).selectExpr(
+        "spend_micros AS total_micros", "conversions AS total_conversions"
     )
     return with_constants(moves, portfolio).fillna(0)
 
