@@ -1,12 +1,19 @@
-"""Joins that stay even when one key holds much of a table."""
+"""Joins that stay even when one key holds much of a table, and cheap when few rows have a partner."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.session import materialize
+
 _MOST_HOT_KEYS = 1000
 
+# At this load about 1% of the other keys pass a Bloom filter. Its largest size is 32 MB.
+_WORDS_PER_BLOCK = 8
+_KEYS_PER_BLOCK = 48
+_MOST_BLOCKS = 1 << 19
+
 
 class SaltedJoin:
     """Joins with the rows of one stored table, in which the rows of a hot key are spread over all tasks.
@@ -33,3 +40,42 @@ class SaltedJoin:
         """
         copies = other.withColumn(self._salt, F.explode(F.sequence(F.lit(0).cast("long"), self._salts - 1)))
         return (self.salted if salted is None else salted).join(copies, [*self._key, self._salt], how).drop(self._salt)
+
+
+class SparseJoin:
+    """Joins of a large stored table with one that has few of its keys, which shuffle only the rows that may match.
+
+    Those are the ``candidates`` for the keys of the ``wanted`` table. A salted join decides on them exactly.
+    """
+
+    def __init__(self, rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> None:
+        self.candidates, self._rest = split_by_keys(rows, wanted, key)
+        self._salted = SaltedJoin(self.candidates, key)
+
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join with a table that has only wanted keys."""
+        keeps_rest = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+        joined = self._salted.join(other, how)
+        return joined.unionByName(self._rest, allowMissingColumns=True) if keeps_rest else joined
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the ``wanted`` table, and those whose key is not. Neither part is shuffled.
+
+    A Bloom filter tells them apart. Its size is bounded, so beyond 25 million keys the first part gets more and more
+    rows that are not wanted. Both tables are read more than once, so they should be stored.
+    """
+    blocks = min(wanted.count() // _KEYS_PER_BLOCK + 1, _MOST_BLOCKS)
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    block = f"pmod(xxhash64(_hash), {blocks}) AS _block"
+    bits = {f"_word{n}": f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_WORDS_PER_BLOCK)}
+
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    # A hash is smaller than a partly filled block, so the hashes are shuffled before they are aggregated.
+    hashes = wanted.select(hashed.alias("_hash")).selectExpr("*", block).repartition("_block")
+    bloom = materialize(hashes.groupBy("_block").agg(*words))
+
+    probed = rows.withColumn("_hash", hashed).selectExpr("*", block).join(F.broadcast(bloom), "_block", "left")
+    passes = F.expr(" AND ".join(f"(coalesce({word}, 0L) & {bit}) != 0" for word, bit in bits.items()))
+    helpers = ("_hash", "_block", *bits)
+    return probed.where(passes).drop(*helpers), probed.where(~passes).drop(*helpers)

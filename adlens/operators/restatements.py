@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from adlens.distributed.joins import SaltedJoin
+from adlens.distributed.joins import SparseJoin
 from adlens.functions.dates import WEEK_START
 from adlens.functions.frames import aggregate, stack
 from adlens.functions.metrics import sums
@@ -27,9 +27,9 @@ def apply_restatements(fact: DataFrame, standing: DataFrame) -> DataFrame:
     Corrections carry no platform-specific figures. Each of those keeps its value if the replaced rows that have one
     agree on it, and is null otherwise. Both inputs are read more than once, so they should be stored.
     """
-    reported = SaltedJoin(fact, GRAIN)
+    reported = SparseJoin(fact, standing, GRAIN)
     agreed = (f"if(min({name}) = max({name}), min({name}), NULL) AS {name}" for name in PLATFORM_SPECIFIC)
-    inherited = aggregate(reported.join(standing, "left_semi"), GRAIN, *agreed)
+    inherited = aggregate(reported.candidates, GRAIN, *agreed)
     corrected = row_metrics(standing.join(inherited, list(GRAIN), "left"))
     return reported.join(standing, "left_anti").select(*FACT).union(corrected.select(*FACT))
 

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.distributed.joins import split_by_keys
 from adlens.functions.frames import stack
-from adlens.functions.metrics import summarize, sums
+from adlens.functions.metrics import ROW_RATIOS, summarize, sums
 from adlens.operators import validation
 from adlens.operators.restatements import apply_restatements
 from adlens.operators.unify import Staging, unify
@@ -25,7 +26,12 @@ from adlens.warehouse.store import Snapshot, Table, Update, Warehouse
 
 log = logging.getLogger(__name__)
 
-UNIFIED = Table("unified_ad_performance", partition_by="date", order_by=("date", "platform", "campaign_id"))
+UNIFIED = Table(
+    "unified_ad_performance",
+    partition_by="date",
+    order_by=("date", "platform", "campaign_id"),
+    formulas=tuple(ROW_RATIOS.items()),
+)
 DAILY_LOAD_SUMMARY = Table("daily_load_summary")
 VALIDATION_REPORT = Table("validation_report")
 
@@ -118,7 +124,8 @@ def merge_restatements(warehouse: Warehouse, restatements: DataFrame) -> None:
     with warehouse.update() as update:
         winners = corrections.record(update, restatements)
         dates = UNIFIED.partitions_in(winners)
-        _replace_dates(update, apply_restatements(update.read(UNIFIED, dates), winners), dates)
+        candidates, others = split_by_keys(update.read(UNIFIED, dates), winners, GRAIN)
+        _replace_dates(update, apply_restatements(candidates, winners), dates, carried=others)
 
 
 def _add_to_fact(update: Update, added: DataFrame) -> None:
@@ -144,8 +151,8 @@ def _replace_fact(update: Update, fact: DataFrame) -> None:
         update.replace(DAILY_LOAD_SUMMARY, _load_summary(_as_old(update.read(UNIFIED))))
 
 
-def _replace_dates(update: Update, fact: DataFrame, dates: list[date]) -> None:
-    update.replace_partitions(UNIFIED, fact, dates)
+def _replace_dates(update: Update, fact: DataFrame, dates: list[date], carried: DataFrame | None = None) -> None:
+    update.replace_partitions(UNIFIED, fact, dates, carried)
     if update.has(DAILY_LOAD_SUMMARY):
         _refresh_summary(update, materialize(_load_summary(_as_old(update.read(UNIFIED, dates)))))
 

@@ -22,13 +22,15 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.distributed.joins import SaltedJoin
+from adlens.distributed.ranges import ROWS_PER_RANGE, repartition_by_range
 from adlens.functions.frames import literal_rows
 from adlens.schemas import ddl
-from adlens.session import scratch_path
+from adlens.session import reading_in_tasks, scratch_path
 from adlens.warehouse.catalog import Catalog
 from adlens.warehouse.folder import Folder
 
@@ -36,6 +38,8 @@ from adlens.warehouse.folder import Folder
 _ADDED = "write=added"
 _FOLDERS_PER_TIER = 8
 
+_FILE_FORMAT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another application published first. Nothing of this update is visible, so it can be run again."""
@@ -47,11 +51,16 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's name and file layout. ``partition_by`` is a date column, and first in ``order_by``."""
+    """A stored table's name and file layout. ``partition_by`` is a date column, and first in ``order_by``.
+
+    ``formulas`` pair columns with the SQL that normally gives them from other columns. They only save shuffling: a
+    value that departs from its formula is stored as it is.
+    """
 
     name: str
     partition_by: str | None = None
     order_by: tuple[str, ...] = ()
+    formulas: tuple[tuple[str, str], ...] = ()
 
     def partitions_in(self, rows: DataFrame) -> list[date]:
         """The partitions that the rows fall in. The calendar bounds their number."""
@@ -130,10 +139,7 @@ class Update(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, keep_appended: bool = False) -> None:
         """Make ``rows`` the whole content of the table, or all of it but for what was appended."""
-        if table.order_by:
-            # The input partition is the last range key, so that even one very frequent key is split.
-            rows = rows.repartitionByRange(*table.order_by, F.spark_partition_id())
-        elif table.partition_by:
+        if table.order_by or table.partition_by:
             rows = _clustered(rows, table)
         self._write(table, rows, self._appended_folders(table) if keep_appended else [])
 
@@ -155,7 +161,7 @@ class Update(Snapshot):
         folder = f"{_ADDED}0-{uuid.uuid4().hex}"
         rows.selectExpr("*", f"CASE {cases} END AS route").selectExpr(
             "route", *(f"CASE route {whens} END AS {column}" for column, whens in values.items())
-        ).write.parquet(f"{self._root.path}/_routed/{folder}", partitionBy="route")
+        ).write.options(**_FILE_FORMAT).parquet(f"{self._root.path}/_routed/{folder}", partitionBy="route")
 
         added = {}
         for number, route in enumerate(routes):
@@ -179,7 +185,10 @@ class Update(Snapshot):
         dropped = table.folder_endings(partitions)
         keep = [folder for folder in self.folders(table) if not folder.endswith(dropped)]
         rows = _clustered(rows, table)
-        self._write(table, rows if carried is None else rows.unionByName(carried), keep)
+        # Carried rows are sorted by the task that reads them, which must not get more than fit in memory.
+        tasks = carried.count() // ROWS_PER_RANGE + 1 if carried is not None and table.order_by else 1
+        with reading_in_tasks(self.spark, tasks):
+            self._write(table, rows if carried is None else rows.unionByName(carried), keep)
 
     def upsert(self, table: Table, changes: DataFrame, key: Sequence[str], keep_if: str = "true") -> None:
         """Put each change in place of all rows of its key, or delete them if it fails ``keep_if``.
@@ -201,7 +210,7 @@ class Update(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, keep: list[str], prefix: str = "write=") -> None:
         folder = f"{prefix}{uuid.uuid4().hex}"
-        writer = (rows.sortWithinPartitions(*table.order_by) if table.order_by else rows).write
+        writer = (rows.sortWithinPartitions(*table.order_by) if table.order_by else rows).write.options(**_FILE_FORMAT)
         writer.parquet(f"{self._root.path}/{table.name}/{folder}", partitionBy=table.partition_by)
         written = [folder]
         if table.partition_by:
@@ -289,4 +298,22 @@ def _latest_version(root: Folder) -> int:
 
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
     """Bring each partition's rows together in evenly sized tasks, so that files are neither tiny nor huge."""
+    if table.order_by:
+        return _in_ranges(rows, table)
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows.hint("rebalance")
+
+
+def _in_ranges(rows: DataFrame, table: Table) -> DataFrame:
+    """Ratios hardly compress. Those that follow their formula travel as nulls, and are computed again on arrival."""
+    formulas = {name: formula for name, formula in table.formulas if _can_give(rows, name, formula)}
+    departures = {name: F.expr(f"if({name} <=> ({sql}), NULL, struct({name}))") for name, sql in formulas.items()}
+    values = {name: F.expr(f"if({name} IS NULL, {sql}, {name}.{name})") for name, sql in formulas.items()}
+    return repartition_by_range(rows.withColumns(departures), table.order_by).withColumns(values)
+
+
+def _can_give(rows: DataFrame, column: str, formula: str) -> bool:
+    try:
+        stored, computed = rows.selectExpr(column, formula).schema
+    except AnalysisException:
+        return False
+    return stored.dataType == computed.dataType
