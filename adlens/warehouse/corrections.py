@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from adlens.distributed.joins import SaltedJoin
+from adlens.distributed.joins import SaltedJoin, SparseJoin
 from adlens.functions.dates import MONTH_START
 from adlens.functions.frames import stack
 from adlens.operators.restatements import apply_restatements, newest_restatements
@@ -52,4 +52,5 @@ def adjustments(snapshot: Snapshot) -> DataFrame | None:
 
 def with_restatement_ids(snapshot: Snapshot, fact: DataFrame) -> DataFrame:
     """Add the ``restatement_id`` of the correction that each fact row comes from, null for a row as reported."""
-    return SaltedJoin(fact, GRAIN).join(snapshot.read(APPLIED).select(*GRAIN, "restatement_id"), "left")
+    ids = snapshot.read(APPLIED).select(*GRAIN, "restatement_id")
+    return SparseJoin(fact, ids, GRAIN).join(ids, "left")

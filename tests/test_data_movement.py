@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from adlens.distributed import ranges
 from adlens.distributed.joins import SparseJoin
 from adlens.session import reading_in_tasks
-from adlens.warehouse import Warehouse, mart
-from tests.shuffles import ROWS, lightly_corrected, shuffled_by_writes
+from adlens.warehouse import Warehouse, corrections, mart
+from tests.shuffles import ROWS, lightly_corrected, shuffled, shuffled_by_writes
 from tests.support import assert_same_rows
 
 
@@ -47,6 +47,14 @@ def test_rebuilds_shuffle_few_bytes_and_a_merge_few_rows(inputs):
     assert len(stored) == ROWS and stored == sorted(stored)
 
 
+def test_restatement_ids_are_added_without_shuffling_the_other_rows(inputs):
+    with Warehouse(inputs.spark).update() as update:
+        corrections.record(update, inputs.restatements())
+    marked = corrections.with_restatement_ids(update, inputs.fact())
+    assert shuffled(marked)["rows"] < ROWS / 10
+    assert marked.selectExpr("count(*)", "count(restatement_id)").first() == (ROWS, ROWS / 100)
+
+
 def test_ratios_that_depart_from_their_formula_are_stored_as_they_are(inputs):
     wrong = {"ctr": F.expr("if(clicks % 3 = 0, NULL, if(clicks % 3 = 1, 0.5D, ctr))"), "cpc": F.lit("unknown")}
     fact = inputs.fact().withColumns(wrong).drop("conversions")
