@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from adlens.distributed.joins import SaltedJoin, SparseJoin
+from adlens.distributed.joins import SparseJoin
 from adlens.functions.dates import MONTH_START
 from adlens.functions.frames import stack
 from adlens.operators.restatements import apply_restatements, newest_restatements
@@ -43,7 +43,7 @@ def adjustments(snapshot: Snapshot) -> DataFrame | None:
     if not snapshot.has(APPLIED):
         return None
     applied = snapshot.read(APPLIED)
-    replaced = SaltedJoin(unify(read_staging(snapshot)), GRAIN).join(applied, "left_semi")
+    replaced = SparseJoin(unify(read_staging(snapshot)), applied, GRAIN).join(applied, "left_semi")
     return stack(
         rows.selectExpr("date", "platform", f"{sign}L AS weight", *(f"{sign} * {name} AS {name}" for name in DELIVERY))
         for sign, rows in ((1, applied), (-1, replaced))

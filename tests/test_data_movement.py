@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adlens.distributed import ranges
 from adlens.distributed.joins import SparseJoin
 from adlens.session import reading_in_tasks
-from adlens.warehouse import Warehouse, corrections, mart
+from adlens.warehouse import Warehouse, corrections, mart, staging
 from tests.shuffles import ROWS, lightly_corrected, shuffled, shuffled_by_writes
 from tests.support import assert_same_rows
 
@@ -55,6 +55,15 @@ def test_restatement_ids_are_added_without_shuffling_the_other_rows(inputs):
     assert marked.selectExpr("count(*)", "count(restatement_id)").first() == (ROWS, ROWS / 100)
 
 
+def test_an_audit_finds_the_replaced_rows_without_shuffling_staging(inputs):
+    with Warehouse(inputs.spark).update() as update:
+        staging.replace_history(update, inputs.staging())
+        corrections.record(update, inputs.restatements())
+    adjustments = corrections.adjustments(update)
+    assert shuffled(adjustments)["rows"] < ROWS / 10
+    assert adjustments.selectExpr("count(*)", "sum(weight)").first() == (2 * ROWS / 100, 0)
+
+
 def test_ratios_that_depart_from_their_formula_are_stored_as_they_are(inputs):
     wrong = {"ctr": F.expr("if(clicks % 3 = 0, NULL, if(clicks % 3 = 1, 0.5D, ctr))"), "cpc": F.lit("unknown")}
     fact = inputs.fact().withColumns(wrong).drop("conversions")
